@@ -1,23 +1,34 @@
 """Rounding, shares and totals, with the conventions of the dashboard's figures."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
+# A sum of doubles depends on the order of its terms. Rounding first snaps a value to this many
+# steps per last digit, so that a tie falls the same way in every run.
+NOISE_STEPS = 1e6
+
 
 def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
 def round_half_even(value: Column | str, digits: int) -> Column:
-    """Round the scaled double, ties to even. Adding 0.0 turns a negative zero into zero."""
-    scale = 10.0**digits
-    return F.rint(as_column(value) * scale) / scale + 0.0
+    """Round to ``digits`` decimals, ties to even."""
+    return _round(value, digits, F.rint)
 
 
 def round_half_up(value: Column | str, digits: int) -> Column:
-    """Round the scaled double, ties away from zero."""
+    """Round to ``digits`` decimals, ties away from zero."""
+    return _round(value, digits, F.round)
+
+
+def _round(value: Column | str, digits: int, to_whole: Callable[[Column], Column]) -> Column:
     scale = 10.0**digits
-    return F.round(as_column(value) * scale) / scale + 0.0
+    scaled = F.rint(as_column(value) * (scale * NOISE_STEPS)) / NOISE_STEPS
+    # Adding 0.0 turns a negative zero into zero.
+    return to_whole(scaled) / scale + 0.0
 
 
 def percent(part: Column | str, whole: Column | str, digits: int) -> Column:

@@ -28,11 +28,16 @@ def bins(segments: tuple[tuple, tuple], top: int | None = None) -> str:
 
 
 def even(value: str, digits: int) -> str:
-    return f"(round_even(({value})::DOUBLE * {10**digits}, 0) / {10**digits} + 0.0)"
+    return f"(round_even({_scaled(value, digits)}, 0) / {10**digits} + 0.0)"
 
 
 def away(value: str, digits: int) -> str:
-    return f"(round(({value})::DOUBLE * {10**digits}) / {10**digits} + 0.0)"
+    return f"(round({_scaled(value, digits)}) / {10**digits} + 0.0)"
+
+
+def _scaled(value: str, digits: int) -> str:
+    """The value in units of its last digit, without the noise of floating-point summation."""
+    return f"round(({value})::DOUBLE * {10**digits}, 6)"
 
 
 def pct(part: str, whole: str, digits: int) -> str:

@@ -27,6 +27,10 @@ READS = {
 }
 
 
+class RefusedCallError(ValueError):
+    """A call names no known endpoint, lacks its game or asks for an impossible horizon."""
+
+
 def answer(mart: Mart, endpoint: str, requests: DataFrame) -> DataFrame:
     """Answer all of an endpoint's calls in ``requests`` from the mart."""
     read, names = READS[endpoint]
@@ -42,14 +46,14 @@ def ask(
     date_to: str | None = None,
     max_day: int | str | None = None,
 ) -> DataFrame:
-    """Answer one call from the mart, in order. A refused call raises ``ValueError``."""
+    """Answer one call from the mart, in order. A bad call raises :class:`RefusedCallError`."""
     values = (1, endpoint, game_id, domain, date_from, date_to, max_day)
     call = mart.spark.range(1).select(
         *(F.lit(v).cast(c.dataType).alias(c.name) for v, c in zip(values, DASHBOARD_REQUESTS.schema))
     )
     status = dashboard.with_status(call).first().status
     if status != dashboard.ACCEPTED:
-        raise ValueError(f"call refused: {status}")
+        raise RefusedCallError(f"call refused: {status}")
     read, names = READS[endpoint]
     tables = mart.tables(*names).values()
     if endpoint != "games":
