@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reeltally.plans import dashboard, exports, refresh
 from reeltally.plans.catalog import all_jobs, stores_output
 from reeltally.session import build_session
-from reeltally.sources.extracts import load_extracts
+from reeltally.sources.extracts import load_exports, load_extracts
 from reeltally.sources.inputs import nan_to_null, read_table
 from reeltally.sources.mart import Mart
 from reeltally.sources.schemas import GAME_SOURCES
@@ -54,9 +54,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    registry = read_table(spark, args.data, GAME_SOURCES)
     if args.extracts:
-        registry = read_table(spark, args.data, GAME_SOURCES)
         sources = load_extracts(spark, args.extracts, registry).transform(nan_to_null)
+    elif args.exports:
+        sources = load_exports(spark, registry).transform(nan_to_null)
     else:
         sources = refresh.registered_sources(spark, args.data)
     mart = Mart(spark, args.mart)
@@ -121,7 +123,9 @@ def _parser() -> argparse.ArgumentParser:
     rebuild = command("refresh", _refresh, "rebuild the dashboard's summary tables")
     rebuild.add_argument("--data", required=True, help="folder of the source tables")
     rebuild.add_argument("--mart", required=True, help="folder of the summary tables")
-    rebuild.add_argument("--extracts", help="take rows from the per-game extracts in this folder")
+    origin = rebuild.add_mutually_exclusive_group()
+    origin.add_argument("--extracts", help="take rows from the per-game extracts in this folder")
+    origin.add_argument("--exports", action="store_true", help="take rows from each source_path")
     rebuild.add_argument("--since", type=_instant, help="only games with rows loaded since (UTC)")
 
     export = command("export", _export, "publish the summary tables as a SQL script")

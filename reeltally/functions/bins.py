@@ -77,18 +77,29 @@ EXIT_TYPES = (
     ExitType("light_loss", "小輸 (0.5 ~ 1.0)", 1.0),
     ExitType("profit", "贏錢離場 (≥ 1.0)", None),
 )
-UNKNOWN_EXIT = "unknown"
 RETAINED = "留下(D+1)"
 NOT_RETAINED = "未留下"
 
+UNKNOWN_EXIT = "unknown"
+EXIT_NAMES = [*(kind.name for kind in EXIT_TYPES), UNKNOWN_EXIT]
 
-def exit_type(win_ratio: Column | str) -> Column:
-    """The name of a win ratio's exit type; a ratio on a limit belongs to the better type."""
+
+def exit_order(win_ratio: Column | str) -> Column:
+    """A win ratio's place in ``EXIT_NAMES``; a ratio on a limit belongs to the better type."""
     win_ratio = as_column(win_ratio)
-    name = F.when(win_ratio.isNull(), UNKNOWN_EXIT)
-    for kind in EXIT_TYPES[:-1]:
-        name = name.when(win_ratio < kind.limit, kind.name)
-    return name.otherwise(EXIT_TYPES[-1].name)
+    place = F.when(win_ratio.isNull(), EXIT_NAMES.index(UNKNOWN_EXIT))
+    for index, kind in enumerate(EXIT_TYPES[:-1]):
+        place = place.when(win_ratio < kind.limit, index)
+    return place.otherwise(len(EXIT_TYPES) - 1)
+
+
+def exit_name(order: Column | str) -> Column:
+    return F.get(F.lit(EXIT_NAMES), as_column(order))
+
+
+def exit_type(win_ratio: Column | str) -> Column:
+    """The name of a win ratio's exit type."""
+    return exit_name(exit_order(win_ratio))
 
 
 def outcome_label(returned: Column | str) -> Column:

@@ -7,3 +7,8 @@ GAME_DAY = ["game_id", "date"]
 DOMAIN_DAY = ["date", "game_id", "domain"]
 COHORT = ["game_id", "cohort_day"]
 COHORT_CELL = ["game_id", "cohort_day", "day_index"]
+
+# The player grains for steps that sort: windows, joins and collecting aggregates. Spark sorts on
+# the first key and reads whole rows only on ties, which a game id would cause nearly every time.
+BY_PLAYER = ["player_id", "game_id"]
+BY_PLAYER_DAY = ["player_id", "game_id", "date"]

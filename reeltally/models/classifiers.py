@@ -4,14 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.bins import EXIT_TYPES, RTP_BINS, SPIN_BINS
+from reeltally.functions.bitsets import bits_of
 from reeltally.functions.dates import is_next_day
 from reeltally.functions.numbers import clip
 from reeltally.keys import GAME, PLAYER, PLAYER_DAY
-from reeltally.operators.activity import with_neighbours
+from reeltally.operators.calendars import history, with_neighbours
 from reeltally.operators.churn import INACTIVE_DAYS
 from reeltally.operators.lookups import last_dates
 from reeltally.sources.scratch import materialize
@@ -38,8 +39,7 @@ def day_histories(daily: DataFrame) -> DataFrame:
         F.max(F.when(rtp.between(0, RTP_BINS.edges[-1]), rtp)).alias("rtp"),
         *(F.max(name).alias(name) for name in ("avg_bet", "win_ratio", "exit_balance")),
     )
-    nth = F.row_number().over(Window.partitionBy(*PLAYER).orderBy("date"))
-    return with_neighbours(days).withColumn("earlier_days", nth - 1)
+    return with_neighbours(days).withColumn("earlier_days", F.row_number().over(history()) - 1)
 
 
 def entry_examples(daily: DataFrame) -> DataFrame:
@@ -87,9 +87,11 @@ def churn_risk(daily: DataFrame, inactive_days: int = INACTIVE_DAYS) -> DataFram
     is_past = age >= 0
 
     def active_days(within: int) -> Column:
-        return F.size(F.collect_set(F.when(is_past & (age < within), F.col("date"))))
+        return F.bit_count(bits_of(F.when(is_past & (age < within), age)))
 
-    latest = F.when(is_past & F.isnotnull("win_ratio"), F.struct("date", "win_ratio"))
+    # A day outweighs any capped ratio, so the maximum of these is the latest day's.
+    day_weight = 2 * MAX_RATIO
+    dated_ratio = F.when(is_past, clip("win_ratio", 0, MAX_RATIO) - age * day_weight)
     examples = (
         daily.join(last_dates(daily), GAME)
         .withColumn("periods_back", F.explode(F.lit([1, 2])))
@@ -103,7 +105,7 @@ def churn_risk(daily: DataFrame, inactive_days: int = INACTIVE_DAYS) -> DataFram
             active_days(7).alias("days_in_week"),
             active_days(RECENT_DAYS).alias("days_in_month"),
             F.avg(F.when(is_past, F.log1p(spins))).alias("mean_log_spins"),
-            F.max(latest)["win_ratio"].alias("last_win_ratio"),
+            F.pmod(F.max(dated_ratio), day_weight).alias("last_win_ratio"),
         )
         .where(F.col("days_away") < RECENT_DAYS)
     )
@@ -115,7 +117,7 @@ def churn_risk(daily: DataFrame, inactive_days: int = INACTIVE_DAYS) -> DataFram
         "log_days_in_month": F.log1p("days_in_month"),
         "single_visit": F.col("tenure") == F.col("days_away"),
         "mean_log_spins": F.col("mean_log_spins"),
-        "capped_win_ratio": clip("last_win_ratio", 0, MAX_RATIO),
+        "capped_win_ratio": F.col("last_win_ratio"),
         "busted": F.col("last_win_ratio") < EXIT_TYPES[0].limit,
     }
     return _fit_and_score(examples, [*PLAYER, "as_of"], features, "churned", "risk")

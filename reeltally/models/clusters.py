@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.bins import SPIN_BINS
 from reeltally.functions.numbers import sum_or_zero
-from reeltally.keys import GAME, PLAYER
+from reeltally.keys import GAME
 from reeltally.operators.lookups import lookup
+from reeltally.operators.segments import player_totals
 from reeltally.sources.scratch import materialize
 
 # A typical total in each of the dashboard's spin segments.
@@ -37,21 +38,22 @@ def spin_cut_points(
     nearest = _nearest([F.abs(F.col("log_spins") - F.col(f"centre_{i}")) for i in numbers])
     members = [F.when(F.col("segment") == i, F.col("players")) for i in numbers]
     means = [F.sum(member * F.col("log_spins")) / F.sum(member) for member in members]
-    sizes = F.array(*(sum_or_zero(member) for member in members))
+    sizes = [sum_or_zero(member) for member in members]
     moved = [
         *(F.coalesce(means[i], F.max(f"centre_{i}")).alias(f"centre_{i}") for i in numbers),
-        F.concat_ws(",", sizes).alias("sizes"),
+        *(sizes[i].alias(f"size_{i}") for i in numbers),
+        (F.array(*sizes) != F.array(*(F.max(f"size_{i}") for i in numbers))).alias("changed"),
     ]
 
-    placed = points.withColumns({f"centre_{i}": F.lit(math.log(start[i])) for i in numbers})
-    previous = None
+    placed = points.withColumns(
+        {f"centre_{i}": F.lit(math.log(start[i])) for i in numbers}
+        | {f"size_{i}": F.lit(0).cast("long") for i in numbers}
+    )
     for _ in range(iterations - 1):
         centres = lookup(placed.withColumn("segment", nearest).groupBy(GAME).agg(*moved))
         placed = points.join(centres, GAME)
-        (fingerprint,) = centres.agg(F.bit_xor(F.xxhash64(GAME, "sizes"))).first()
-        if fingerprint == previous:
+        if centres.where("changed").isEmpty():
             break
-        previous = fingerprint
 
     players = F.sum("players")
     return placed.groupBy(GAME, nearest.alias("segment")).agg(
@@ -67,17 +69,8 @@ def player_clusters(play: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
 
     Only positive amounts count. Segments are numbered by rising mean of the bet coordinate.
     """
-
-    def positive_sum(name: str) -> Column:
-        return sum_or_zero(F.when(F.col(name) > 0, F.col(name)))
-
-    players = materialize(
-        play.groupBy(*PLAYER).agg(
-            F.size(F.collect_set("date")).cast("long").alias("play_days"),
-            positive_sum("daily_spin_cnt").alias("total_spins"),
-            positive_sum("daily_total_bet").alias("total_bet"),
-        )
-    )
+    positive = {name: F.greatest(name, F.lit(0)) for name in ("daily_spin_cnt", "daily_total_bet")}
+    players = materialize(player_totals(play.withColumns(positive)))
     logs = [F.log1p(F.least(name, F.lit(1e300))) for name in MEASURES]
     moments = players.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     if not any(deviation for _, deviation in moments):

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.functions.bins import exit_type
-from reeltally.keys import GAME, PLAYER, PLAYER_DAY
-from reeltally.operators.churn import EXIT_NAMES, with_cutoff
+from reeltally.functions.bins import EXIT_NAMES, exit_type
+from reeltally.keys import GAME, PLAYER_DAY
+from reeltally.operators.calendars import history
+from reeltally.operators.churn import with_cutoff
 
 STEPS = 50
 
@@ -17,7 +18,7 @@ def expected_play_days(daily: DataFrame, steps: int = STEPS) -> DataFrame:
     since later ones have had too little time to be followed. The transition counts reduce each game
     to a 5 by 5 matrix, which is then iterated within its row.
     """
-    following = F.lead("exit_type").over(Window.partitionBy(*PLAYER).orderBy("date"))
+    following = F.lead("exit_type").over(history())
     days = (
         daily.groupBy(*PLAYER_DAY)
         .agg(exit_type(F.min("win_ratio")).alias("exit_type"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from reeltally.functions.bins import RTP_BINS
 from reeltally.functions.dates import utc_date
 from reeltally.functions.numbers import sum_or_zero
-from reeltally.keys import DOMAIN_DAY, GAME, GAME_DAY, PLAYER, PLAYER_DAY
+from reeltally.keys import BY_PLAYER_DAY, DOMAIN_DAY, GAME, GAME_DAY, PLAYER_DAY
+from reeltally.operators.calendars import active_days
 from reeltally.operators.lookups import of_games
 from reeltally.sources.inputs import NORMAL_MODE
 
@@ -23,40 +24,6 @@ def player_days(play: DataFrame) -> DataFrame:
     )
 
 
-def with_neighbours(days: DataFrame) -> DataFrame:
-    """Add the player's ``previous_date`` and ``next_date`` to one row per player-day."""
-    history = Window.partitionBy(*PLAYER).orderBy("date")
-    return days.withColumns(
-        {"previous_date": F.lag("date").over(history), "next_date": F.lead("date").over(history)}
-    )
-
-
-def calendars(rows: DataFrame) -> DataFrame:
-    """Each player's distinct active ``dates`` in a game, as a sorted array.
-
-    The array cannot outgrow the calendar however many rows a player has, and it takes one
-    shuffle where distinct days and a window over them take two.
-    """
-    return rows.groupBy(*PLAYER).agg(F.sort_array(F.collect_set("date")).alias("dates"))
-
-
-def days_of(player_calendars: DataFrame) -> DataFrame:
-    """Unfold calendars into one row per date, with ``previous_date`` and ``next_date``."""
-    place = F.col("place")
-    return (
-        player_calendars.select("*", F.posexplode("dates").alias("place", "date"))
-        .withColumns(
-            {"previous_date": F.get("dates", place - 1), "next_date": F.get("dates", place + 1)}
-        )
-        .drop("dates", "place")
-    )
-
-
-def active_days(rows: DataFrame) -> DataFrame:
-    """Distinct player-days with their neighbouring dates, for analyses that need no measures."""
-    return days_of(calendars(rows))
-
-
 def daily_as_play(daily: DataFrame) -> DataFrame:
     """The cohort source under the wide source's names. Its bet is spins times the average bet."""
     return daily.select(
@@ -71,7 +38,7 @@ def daily_as_play(daily: DataFrame) -> DataFrame:
 
 def play_or_daily(play: DataFrame, daily: DataFrame) -> DataFrame:
     """Every game's activity: its normal play, or its daily rows if it has none on any date."""
-    fallback = daily_as_play(daily.transform(of_games(play, keep=False)))
+    fallback = daily_as_play(daily.transform(of_games(play.select(GAME).distinct(), keep=False)))
     return play.select(*fallback.columns).unionByName(fallback)
 
 
@@ -252,7 +219,7 @@ def latest_revisions(daily: DataFrame) -> DataFrame:
     """One row per player, date and domain: the last loaded, ties going to the greater measures."""
     measures = ["spin_count", "avg_bet", "rtp", "win_ratio", "exit_balance"]
     return (
-        daily.groupBy(*PLAYER_DAY, "domain")
+        daily.groupBy(*BY_PLAYER_DAY, "domain")
         .agg(F.max(F.struct("loaded_at", *measures)).alias("latest"))
         .select(*PLAYER_DAY, "domain", *(f"latest.{name}" for name in [*measures, "loaded_at"]))
     )

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.bins import RTP_BINS, SPIN_BINS
 from reeltally.functions.numbers import group_total, percent
-from reeltally.keys import COHORT, GAME, GAME_DAY, PLAYER, PLAYER_DAY
-from reeltally.operators.cohorts import STORED_HORIZON, memberships
+from reeltally.keys import BY_PLAYER_DAY, COHORT, GAME, GAME_DAY, PLAYER, PLAYER_DAY
+from reeltally.operators.calendars import history, with_activity_on
+from reeltally.operators.cohorts import STORED_HORIZON, distinct_memberships, memberships
 from reeltally.operators.entries import ENTRY_WINDOW
 from reeltally.operators.inspection import first_rows
 from reeltally.operators.lookups import last_dates, lookup
+from reeltally.operators.skew import join_by_player
 
 # Upstream's return flags and the number of days that each looks ahead.
 FLAG_HORIZONS = {"d1": 1, "d7": 7}
@@ -63,12 +65,12 @@ def login_count_audit(daily: DataFrame) -> DataFrame:
     A game's first days are history only, since upstream also saw the days before them.
     """
     reach = ENTRY_WINDOW - 1
-    history = Window.partitionBy(*PLAYER).orderBy(F.unix_date("date"))
-    observed = F.col("nth_day") - F.min("nth_day").over(history.rangeBetween(-reach, 0)) + 1
+    by_day = history(F.unix_date("date"))
+    observed = F.col("nth_day") - F.min("nth_day").over(by_day.rangeBetween(-reach, 0)) + 1
     by_date = (
         daily.groupBy(*PLAYER_DAY, "login_count_d7")
         .agg(F.count("*").alias("n_rows"))
-        .withColumn("nth_day", F.dense_rank().over(history))
+        .withColumn("nth_day", F.dense_rank().over(by_day))
         .withColumn("observed_count", observed)
         .groupBy(*GAME_DAY, "login_count_d7", "observed_count")
         .agg(F.sum("n_rows").alias("n_rows"))
@@ -91,55 +93,38 @@ def retention_flag_audit(flags: DataFrame, play: DataFrame) -> DataFrame:
         )
         for flag, days in FLAG_HORIZONS.items()
     ]
-    counted = (
-        flags.groupBy(*PLAYER_DAY, *FLAG_HORIZONS)
-        .agg(F.count("*").alias("n_rows"))
-        .select(*PLAYER, "n_rows", F.inline(F.array(*claims)))
-    )
-    played = play.select(*PLAYER_DAY).distinct().withColumn("played", F.lit(1))
-    actual = F.when(F.col("date") <= F.col("game_end"), F.coalesce("played", F.lit(0)))
+    claimed = flags.select(*PLAYER, F.inline(F.array(*claims)))
+    actual = F.when(F.col("date") <= F.col("game_end"), F.col("played"))
     return (
-        counted.join(played, PLAYER_DAY, "left")
+        with_activity_on(claimed, F.col("date"), play, "played")
         .join(last_dates(play), GAME, "left")
         .groupBy(GAME, "horizon", "flag", actual.alias("actual"))
-        .agg(F.sum("n_rows").alias("n_rows"))
+        .agg(F.count("*").alias("n_rows"))
     )
 
 
 def cohort_base_audit(
     cohort_base: DataFrame, daily: DataFrame, horizon: int = STORED_HORIZON
 ) -> DataFrame:
-    """Per cohort, upstream's memberships against those that the daily rows imply.
-
-    A player's indexes in a cohort are packed into 64-bit masks before the shuffle, which then
-    moves about one row per player-day instead of one per membership.
-    """
-
-    def masks(members: DataFrame, name: str) -> DataFrame:
-        return members.select(
-            *COHORT,
-            "player_id",
-            F.shiftright("day_index", 6).alias("word"),
-            F.expr("shiftleft(1L, day_index & 63)").alias(name),
-        )
-
+    """Per cohort, upstream's memberships against those that the daily rows imply."""
+    upstream = cohort_base.where(F.col("day_index") <= horizon)
+    both = upstream.withColumn("is_upstream", F.lit(True)).unionByName(
+        memberships(daily, horizon).withColumn("is_upstream", F.lit(False))
+    )
     stored, expected = F.col("stored"), F.col("expected")
-    packed = (
-        masks(cohort_base.where(F.col("day_index") <= horizon), "stored")
-        .unionByName(masks(memberships(daily, horizon), "expected"), allowMissingColumns=True)
-        .groupBy(*COHORT, "player_id", "word")
-        .agg(
-            F.coalesce(F.bit_or(stored), F.lit(0)).alias("stored"),
-            F.coalesce(F.bit_or(expected), F.lit(0)).alias("expected"),
-            F.count(stored).alias("n_rows"),
-        )
+    verdicts = {
+        "matched": stored & expected,
+        "missing": ~stored,
+        "unexpected": ~expected,
+    }
+    compared = (
+        distinct_memberships(both, stored=F.col("is_upstream"), expected=~F.col("is_upstream"))
+        .groupBy(*COHORT)
+        .agg(*(F.count_if(met).alias(name) for name, met in verdicts.items()))
     )
-    matched = F.bit_count(stored.bitwiseAND(expected))
-    return packed.groupBy(*COHORT).agg(
-        F.sum(matched).alias("matched"),
-        F.sum(F.bit_count(expected) - matched).alias("missing"),
-        F.sum(F.bit_count(stored) - matched).alias("unexpected"),
-        F.sum(F.col("n_rows") - F.bit_count(stored)).alias("repeated_rows"),
+    repeated = F.coalesce("count", F.lit(0)) - F.col("matched") - F.col("unexpected")
+    return compared.join(upstream.groupBy(*COHORT).count(), COHORT, "left").select(
+        *COHORT, *verdicts, repeated.alias("repeated_rows")
     )
 
 
@@ -150,18 +135,15 @@ def with_verdicts(daily: DataFrame) -> DataFrame:
     telling which is right.
     """
     judged = daily.withColumn("verdict", _row_fault())
-    # Grouping on the day number makes the join exchange this side anew, so that adaptive
-    # execution can split a player-day with very many rows.
     repeated = (
         judged.where(F.col("verdict").isNull())
-        .groupBy(*PLAYER, F.unix_date("date").alias("day"))
+        .groupBy(*BY_PLAYER_DAY)
         .count()
         .where(F.col("count") > 1)
-        .select(*PLAYER, F.date_from_unix_date("day").alias("date"), F.lit("repeated_day"))
-        .toDF(*PLAYER_DAY, "repeat")
+        .select(*PLAYER_DAY, F.lit("repeated_day").alias("repeat"))
     )
     verdict = F.coalesce("verdict", "repeat", F.lit(ACCEPTED)).alias("verdict")
-    return judged.join(repeated, PLAYER_DAY, "left").select(*daily.columns, verdict)
+    return join_by_player(judged, repeated, ["date"], "left").select(*daily.columns, verdict)
 
 
 def _row_fault() -> Column:

@@ -4,10 +4,10 @@ A game's cutoff lies ``inactive_days`` before its own last date. A player whose
 before the cutoff has churned; one seen on the cutoff or later is active. Any row is activity.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.functions.bins import EXIT_TYPES, UNKNOWN_EXIT, exit_type
+from reeltally.functions.bins import EXIT_TYPES, UNKNOWN_EXIT, exit_name, exit_order
 from reeltally.functions.numbers import (
     group_total,
     percent,
@@ -15,13 +15,14 @@ from reeltally.functions.numbers import (
     round_half_up,
     sum_or_zero,
 )
-from reeltally.keys import GAME, PLAYER, PLAYER_DAY
+from reeltally.keys import BY_PLAYER, GAME, PLAYER, PLAYER_DAY
+from reeltally.operators.calendars import history
 from reeltally.operators.lookups import last_dates
 from reeltally.operators.quantiles import summarize
+from reeltally.operators.skew import join_by_player
 
 INACTIVE_DAYS = 7
 TREND_DAYS = 3
-EXIT_NAMES = [*(kind.name for kind in EXIT_TYPES), UNKNOWN_EXIT]
 SNAPSHOT_MEASURES = [
     "entry_balance",
     "exit_balance",
@@ -43,7 +44,7 @@ def with_cutoff(rows: DataFrame, daily: DataFrame, inactive_days: int = INACTIVE
 
 def churn_status(daily: DataFrame, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
     """One row per player: first and last date, distinct days, the cutoff and ``is_churned``."""
-    spans = daily.groupBy(*PLAYER).agg(
+    spans = daily.groupBy(*BY_PLAYER).agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.size(F.collect_set("date")).cast("long").alias("total_days"),
@@ -68,36 +69,40 @@ def churn_overview(status: DataFrame) -> DataFrame:
 def exit_summary(
     daily: DataFrame, days: int = TREND_DAYS, inactive_days: int = INACTIVE_DAYS
 ) -> DataFrame:
-    """Counts and sums over the players' last rows before the cutoff: a few rows per game.
+    """Counts and sums by ``exit_type`` over the players' last rows before the cutoff.
 
     ``day_rank`` is 1 plus the player's later rows before the cutoff, so rows of one date share a
-    rank and leave a gap. It is worked out from a row count per player-day, which spares the
-    window the raw rows. ``came_back`` marks players who were seen again after the cutoff. The
-    dashboard includes them; filter them out to study only those who really left.
+    rank and leave a gap. It is worked out from row counts per player-day, which spares the window
+    the raw rows. ``came_back`` marks players who were seen again after the cutoff. The dashboard
+    includes them; filter them out to study only those who really left.
     """
     amounts = {
         "n_rows": F.count("*"),
-        **{name: F.count_if(exit_type("win_ratio") == name) for name in EXIT_NAMES},
-        "losing": F.count_if(F.col("win_ratio") < 1),
         "win_ratio_sum": F.sum("win_ratio"),
-        "win_ratio_count": F.count("win_ratio"),
         "balance_sum": F.sum("exit_balance"),
         "balance_count": F.count("exit_balance"),
     }
-    per_day = daily.groupBy(*PLAYER_DAY).agg(*(c.alias(name) for name, c in amounts.items()))
-    backwards = Window.partitionBy(*PLAYER).orderBy(F.desc("date"))
+    per_day = daily.groupBy(*PLAYER_DAY, exit_order("win_ratio").alias("exit_order")).agg(
+        *(amount.alias(name) for name, amount in amounts.items())
+    )
+    later = history(F.unix_date("date").desc()).rangeBetween(Window.unboundedPreceding, -1)
     before_cutoff = F.col("date") < F.col("cutoff")
-    rows_from_here = F.sum(F.when(before_cutoff, F.col("n_rows"))).over(backwards)
+    later_rows = F.sum(F.when(before_cutoff, F.col("n_rows"))).over(later)
     return (
         with_cutoff(per_day, daily, inactive_days)
         .withColumns(
             {
-                "day_rank": rows_from_here - F.col("n_rows") + 1,
-                "came_back": F.max("date").over(backwards) >= F.col("cutoff"),
+                "day_rank": F.coalesce(later_rows, F.lit(0)) + 1,
+                "came_back": F.count_if(~before_cutoff).over(later) > 0,
             }
         )
         .where(before_cutoff & (F.col("day_rank") <= days))
-        .groupBy(GAME, F.col("day_rank").cast("int").alias("day_rank"), "came_back")
+        .groupBy(
+            GAME,
+            F.col("day_rank").cast("int").alias("day_rank"),
+            "came_back",
+            exit_name("exit_order").alias("exit_type"),
+        )
         .agg(*(F.sum(name).alias(name) for name in amounts))
     )
 
@@ -108,40 +113,42 @@ def exit_types(summary: DataFrame) -> DataFrame:
         F.struct(
             F.lit(kind.name).alias("exit_type"),
             F.lit(kind.label).alias("label"),
-            F.sum(kind.name).alias("player_count"),
-            percent(F.sum(kind.name), F.sum("n_rows"), 2).alias("pct"),
+            _rows_where(F.col("exit_type") == kind.name).alias("player_count"),
         )
         for kind in EXIT_TYPES
     ]
-    last_rows = summary.where(F.col("day_rank") == 1).groupBy(GAME)
-    return last_rows.agg(F.array(*kinds).alias("kinds")).select(GAME, F.inline("kinds"))
+    return (
+        summary.where(F.col("day_rank") == 1)
+        .groupBy(GAME)
+        .agg(F.array(*kinds).alias("kinds"), F.sum("n_rows").alias("last_rows"))
+        .select(GAME, F.inline("kinds"), "last_rows")
+        .withColumn("pct", percent("player_count", "last_rows", 2))
+        .drop("last_rows")
+    )
 
 
 def last_days_trend(summary: DataFrame) -> DataFrame:
     """Mean win ratio and balance, and the share of losing rows, on the way to the last day."""
-
-    def mean(measure: str):
-        return F.try_divide(F.sum(f"{measure}_sum"), F.sum(f"{measure}_count"))
-
+    rated = _rows_where(F.col("exit_type") != UNKNOWN_EXIT)
+    losing = rated - _rows_where(F.col("exit_type") == EXIT_TYPES[-1].name)
+    mean_balance = F.try_divide(F.sum("balance_sum"), F.sum("balance_count"))
     return summary.groupBy(GAME, "day_rank").agg(
         F.sum("n_rows").alias("n_players"),
-        round_half_up(mean("win_ratio"), 4).alias("avg_win_ratio"),
-        round_half_up(mean("balance"), 2).alias("avg_exit_balance"),
-        round_half_up(F.sum("losing") / F.sum("n_rows") * 100, 2).alias("pct_losing"),
+        round_half_up(F.try_divide(F.sum("win_ratio_sum"), rated), 4).alias("avg_win_ratio"),
+        round_half_up(mean_balance, 2).alias("avg_exit_balance"),
+        round_half_up(losing / F.sum("n_rows") * 100, 2).alias("pct_losing"),
     )
 
 
 def exit_types_by_fate(summary: DataFrame) -> DataFrame:
     """Per exit type, the last rows of players who stayed away beside those who came back."""
-    came_back, n_rows, churned = F.col("came_back"), F.col("n_rows"), F.col("churned_rows")
+    came_back, churned = F.col("came_back"), F.col("churned_rows")
     return (
         summary.where(F.col("day_rank") == 1)
-        .unpivot([GAME, "came_back"], EXIT_NAMES, "exit_type", "n_rows")
-        .where(n_rows > 0)
         .groupBy(GAME, "exit_type")
         .agg(
-            sum_or_zero(F.when(~came_back, n_rows)).alias("churned_rows"),
-            sum_or_zero(F.when(came_back, n_rows)).alias("came_back_rows"),
+            _rows_where(~came_back).alias("churned_rows"),
+            _rows_where(came_back).alias("came_back_rows"),
         )
         .withColumns(
             {
@@ -154,20 +161,31 @@ def exit_types_by_fate(summary: DataFrame) -> DataFrame:
 
 def last_day_snapshot(daily: DataFrame, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
     """All rows of each player's last date before the cutoff, and of their last date since."""
-    side = F.when(F.col("date") < F.col("cutoff"), "pre_cutoff").otherwise("active")
+    date, cutoff = F.col("date"), F.col("cutoff")
     latest = (
         with_cutoff(daily, daily, inactive_days)
-        .groupBy(*PLAYER, side.alias("side"))
-        .agg(F.max("date").alias("date"))
+        .groupBy(*BY_PLAYER)
+        .agg(
+            F.max(F.when(date < cutoff, date)).alias("before"),
+            F.max(F.when(date >= cutoff, date)).alias("since"),
+        )
+    )
+    side = F.when(date == F.col("before"), "pre_cutoff").when(date == F.col("since"), "active")
+    return (
+        join_by_player(daily, latest)
+        .select(*PLAYER, side.alias("side"), "date", *SNAPSHOT_MEASURES)
+        .dropna(subset=["side"])
     )
-    return daily.join(latest, PLAYER_DAY).select(*PLAYER, "side", "date", *SNAPSHOT_MEASURES)
 
 
 def final_day_rows(daily: DataFrame, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
     """All rows of each player's very last date, with ``is_churned``."""
-    status = churn_status(daily, inactive_days)
-    latest = status.select(*PLAYER, F.col("last_date").alias("date"), "is_churned")
-    return daily.join(latest, PLAYER_DAY)
+    status = churn_status(daily, inactive_days).select(*PLAYER, "last_date", "is_churned")
+    return (
+        join_by_player(daily, status)
+        .where(F.col("date") >= F.col("last_date"))
+        .select(*daily.columns, "is_churned")
+    )
 
 
 def balance_study(snapshot: DataFrame) -> DataFrame:
@@ -210,8 +228,8 @@ def churn_migration(status: DataFrame) -> DataFrame:
     """
     afterwards = (
         Window.partitionBy("player_id")
-        .orderBy(F.unix_date("last_date"))
-        .rangeBetween(1, Window.unboundedFollowing)
+        .orderBy(F.unix_date("last_date").desc())
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
     moves = (
         status.withColumn("later", F.collect_list(F.struct(GAME, "first_date")).over(afterwards))
@@ -247,3 +265,7 @@ def survival_curve(status: DataFrame) -> DataFrame:
         .select(GAME, "lifetime_days", at_risk.alias("at_risk"), "churned", "censored")
         .withColumn("survival", survival)
     )
+
+
+def _rows_where(condition: Column) -> Column:
+    return sum_or_zero(F.when(condition, F.col("n_rows")))

@@ -4,12 +4,13 @@ A cohort is everyone active on its day, not only new players, and a membership a
 active on exactly that later day. Rates may therefore rise from one index to the next.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltally.functions import bitsets
 from reeltally.functions.numbers import group_total
 from reeltally.keys import COHORT, COHORT_CELL, GAME, PLAYER
-from reeltally.operators.activity import calendars
+from reeltally.operators.calendars import active_days, date_lists
 
 # Days that the stored matrix covers, and the most that the dashboard lets a caller ask for.
 STORED_HORIZON = 30
@@ -23,12 +24,34 @@ def with_retention_rates(cells: DataFrame) -> DataFrame:
     return rated.where(F.col("retention_rate").isNotNull())
 
 
+def distinct_memberships(members: DataFrame, **marks: Column) -> DataFrame:
+    """Each membership once. A mark becomes a flag: whether any of its rows met that condition.
+
+    One day of play puts a player into many cohorts, and those rows arrive together. Packed into
+    one word per player-day, they cross the shuffle as a single row.
+    """
+    index = F.col("day_index")
+    played_on = F.unix_date("cohort_day").cast("long") + index
+    words = members.groupBy(
+        *PLAYER, played_on.alias("played_on"), bitsets.word_of(index).alias("word")
+    ).agg(
+        bitsets.bits_of(index).alias("bits"),
+        *(bitsets.bits_of(F.when(met, index)).alias(name) for name, met in marks.items()),
+    )
+    return bitsets.unpack(words, "day_index").select(
+        *PLAYER,
+        F.date_from_unix_date((F.col("played_on") - index).cast("int")).alias("cohort_day"),
+        index,
+        *(bitsets.has_bit(name, index).alias(name) for name in marks),
+    )
+
+
 def cohort_matrix(cohort_base: DataFrame, horizon: int = STORED_HORIZON) -> DataFrame:
     """Distinct players and retention rate per cohort and day index up to the horizon."""
     return with_retention_rates(
-        cohort_base.where(F.col("day_index") <= horizon)
+        distinct_memberships(cohort_base.where(F.col("day_index") <= horizon))
         .groupBy(*COHORT_CELL)
-        .agg(F.count_distinct("player_id").alias("cohort_size"))
+        .agg(F.count("*").alias("cohort_size"))
     )
 
 
@@ -56,7 +79,7 @@ def memberships(rows: DataFrame, horizon: int = STORED_HORIZON) -> DataFrame:
     """
     within_reach = F.slice("dates", F.col("place") + 1, horizon + 1)
     return (
-        calendars(rows)
+        date_lists(rows)
         .select("*", F.posexplode("dates").alias("place", "cohort_day"))
         .select(*PLAYER, "cohort_day", F.explode(within_reach).alias("later"))
         .select(*PLAYER, "cohort_day", F.datediff("later", "cohort_day").alias("day_index"))
@@ -69,17 +92,12 @@ def new_player_matrix(rows: DataFrame, horizon: int = STORED_HORIZON) -> DataFra
 
     Every index up to the horizon or the game's last date has a row, even if nobody played.
     """
-    days = calendars(rows).select(
-        GAME,
-        F.element_at("dates", 1).alias("cohort_day"),
-        F.element_at("dates", -1).alias("last_date"),
-        F.explode("dates").alias("date"),
-    )
+    days = active_days(rows).withColumnRenamed("first_date", "cohort_day")
     # Days beyond the horizon share one cell: they matter only as "or later".
     index = F.least(F.datediff("date", "cohort_day"), F.lit(horizon + 1)).alias("day_index")
     seen = days.groupBy(*COHORT, index).agg(
         F.count("*").alias("active"),
-        F.count_if(F.col("date") == F.col("last_date")).alias("leaving"),
+        F.count_if(F.isnull("next_date")).alias("leaving"),
         F.max("date").alias("latest"),
     )
     by_game = Window.partitionBy(GAME)

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import is_next_day
-from reeltally.keys import GAME, PLAYER, PLAYER_DAY
-from reeltally.operators.activity import player_days, with_neighbours
-from reeltally.operators.lookups import last_dates, of_games
+from reeltally.keys import BY_PLAYER, GAME, GAME_DAY, PLAYER
+from reeltally.operators.activity import player_days
+from reeltally.operators.calendars import history, with_activity_on, with_neighbours
+from reeltally.operators.lookups import last_dates, lookup, of_games
 
 # An entry day is the only active day among this many that end on it.
 ENTRY_WINDOW = 7
@@ -48,27 +49,15 @@ def wide_entries(play: DataFrame, window: int = ENTRY_WINDOW) -> DataFrame:
 
 def censor_last_date(entries: DataFrame, source: DataFrame) -> DataFrame:
     """Make the outcome null on each game's last date in ``source``, where it cannot be known."""
-    known = F.when(F.col("date") < F.col("game_end"), F.col("returned_next_day"))
-    return (
-        entries.join(last_dates(source), GAME)
-        .withColumn("returned_next_day", known)
-        .drop("game_end")
-    )
+    return _censor(entries, last_dates(source))
 
 
 def entries_by_login_count(daily: DataFrame) -> DataFrame:
     """Every row with a login count of 1, and whether the player has any row the next day.
 
-    The outcome is null on the game's last date. Shifting the dates after ``distinct`` gives both
-    sides of the join an exchange of their own, which adaptive execution needs to split a hot key.
+    The outcome is null on the game's last date.
     """
-    eves = (
-        daily.select(*PLAYER_DAY)
-        .distinct()
-        .select(*PLAYER, F.date_sub("date", 1).alias("date"), F.lit(1).alias("returned_next_day"))
-    )
-    entries = daily.where(F.col("login_count_d7") == 1).join(eves, PLAYER_DAY, "left")
-    return censor_last_date(entries.fillna(0, ["returned_next_day"]), daily)
+    return censor_last_date(_login_entries(daily), daily)
 
 
 def with_known_outcome(entries: DataFrame) -> DataFrame:
@@ -84,10 +73,20 @@ def cohort_source_outcomes(daily: DataFrame) -> DataFrame:
 
 def dashboard_outcomes(play: DataFrame, daily: DataFrame) -> DataFrame:
     """Entries with a known outcome, from the cohort source or, for games it lacks, the wide one."""
-    preferred = cohort_source_outcomes(daily).drop("avg_bet")
-    play = play.transform(of_games(daily, keep=False))
-    fallback = with_known_outcome(censor_last_date(wide_entries(play), play))
-    return preferred.unionByName(fallback.select(*preferred.columns))
+    dates = play.select(*GAME_DAY).unionByName(
+        daily.select(GAME, F.col("date").alias("daily_date")), allowMissingColumns=True
+    )
+    games = lookup(
+        dates.groupBy(GAME).agg(
+            F.coalesce(F.max("daily_date"), F.max("date")).alias("game_end"),
+            F.max("daily_date").isNull().alias("wide_only"),
+        )
+    )
+    columns = [*GAME_DAY, "spins", "rtp", "returned_next_day"]
+    preferred = _login_entries(daily).withColumnRenamed("spin_count", "spins")
+    fallback = wide_entries(play.transform(of_games(games.where("wide_only"))))
+    entries = preferred.select(*columns).union(fallback.select(*columns))
+    return with_known_outcome(_censor(entries, games)).drop("date", "wide_only")
 
 
 def single_day_spells(play: DataFrame) -> DataFrame:
@@ -106,13 +105,13 @@ def join_spells(spells: DataFrame, window: int = ENTRY_WINDOW) -> DataFrame:
 
     Joining is associative, so spells found in separate batches can be joined again later.
     """
-    by_start = Window.partitionBy(*PLAYER).orderBy("start_date")
+    by_start = history("start_date")
     reached = F.max("end_date").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.datediff("start_date", reached) >= window, F.lit(True))
     return (
         spells.withColumn("opens", opens)
         .withColumn("spell", F.count_if("opens").over(by_start))
-        .groupBy(*PLAYER, "spell")
+        .groupBy(*BY_PLAYER, "spell")
         .agg(
             F.min("start_date").alias("start_date"),
             F.max("end_date").alias("end_date"),
@@ -127,3 +126,13 @@ def describe_spells(spells: DataFrame) -> DataFrame:
     """Spells with the number of their active dates in place of the dates themselves."""
     play_days = F.size("dates").cast("long").alias("play_days")
     return spells.select(*PLAYER, "start_date", "end_date", play_days, "total_spins")
+
+
+def _login_entries(daily: DataFrame) -> DataFrame:
+    entries = daily.where(F.col("login_count_d7") == 1)
+    return with_activity_on(entries, F.date_add("date", 1), daily, "returned_next_day")
+
+
+def _censor(entries: DataFrame, game_ends: DataFrame) -> DataFrame:
+    known = F.when(F.col("date") < F.col("game_end"), F.col("returned_next_day"))
+    return entries.join(game_ends, GAME).withColumn("returned_next_day", known).drop("game_end")

@@ -17,7 +17,7 @@ from reeltally.functions.bins import (
 )
 from reeltally.functions.nesting import list_or_empty, ordered_list
 from reeltally.functions.numbers import group_total, percent, round_half_even, sum_or_zero
-from reeltally.keys import GAME, PLAYER
+from reeltally.keys import BY_PLAYER, GAME
 from reeltally.operators.quantiles import summarize
 
 # Suffixes of the columns that describe retained and other entries, by the value of the flag.
@@ -25,27 +25,37 @@ OUTCOMES = {"ret": 1, "not": 0}
 
 
 def overview(entries: DataFrame) -> DataFrame:
-    """Each game's retention, with typical spins and RTP of retained and other entries."""
-    split = entries.select(
-        GAME,
-        "returned_next_day",
-        *(_when_outcome(flag, "spins").alias(f"spin_{suffix}") for suffix, flag in OUTCOMES.items()),
-        *(_when_outcome(flag, "rtp").alias(f"rtp_{suffix}") for suffix, flag in OUTCOMES.items()),
-    )
-    means = [f"{measure}_{suffix}" for measure in ("spin", "rtp") for suffix in OUTCOMES]
-    summary = summarize(
-        split,
-        [GAME],
-        [*_outcome_counts(), *(F.avg(name).alias(f"avg_{name}") for name in means)],
-        {f"med_spin_{suffix}": (f"spin_{suffix}", 0.5) for suffix in OUTCOMES},
+    """Each game's retention, with typical spins and RTP of retained and other entries.
+
+    Entries are first counted by their spins, which leaves few rows to take the medians from.
+    """
+    counted = entries.groupBy(GAME, "returned_next_day", "spins").agg(
+        F.count("*").alias("entries"),
+        F.sum(F.col("spins").cast("double")).alias("spin_sum"),
+        F.count("spins").alias("spin_count"),
+        F.sum("rtp").alias("rtp_sum"),
+        F.count("rtp").alias("rtp_count"),
+        *(_when_outcome(flag, "spins").alias(f"spins_{name}") for name, flag in OUTCOMES.items()),
     )
-    total = F.col("retained") + F.col("not_retained")
-    return summary.select(
+    means = [
+        F.try_divide(
+            F.sum(_when_outcome(flag, f"{measure}_sum")),
+            F.sum(_when_outcome(flag, f"{measure}_count")),
+        ).alias(f"avg_{measure}_{name}")
+        for measure in ("spin", "rtp")
+        for name, flag in OUTCOMES.items()
+    ]
+    sizes = [
+        F.sum("entries").alias("total_records"),
+        sum_or_zero(_when_outcome(1, "entries")).alias("retained"),
+    ]
+    medians = {f"med_spin_{name}": (f"spins_{name}", 0.5) for name in OUTCOMES}
+    return summarize(counted, [GAME], sizes + means, medians, weight="entries").select(
         GAME,
-        total.alias("total_records"),
+        "total_records",
         "retained",
-        "not_retained",
-        percent("retained", total, 2).alias("retention_pct"),
+        (F.col("total_records") - F.col("retained")).alias("not_retained"),
+        percent("retained", "total_records", 2).alias("retention_pct"),
         *_rounded(2, "avg_spin_ret", "avg_spin_not", "med_spin_ret", "med_spin_not"),
         *_rounded(4, "avg_rtp_ret", "avg_rtp_not"),
     )
@@ -115,7 +125,7 @@ def stake_profile(entries: DataFrame) -> DataFrame:
 def volume_profile(entries: DataFrame) -> DataFrame:
     """Spins, RTP, distinct players and the summed ``total_bet`` of entries, by outcome."""
     # Entries are already partitioned by player, so marking each one's first costs no shuffle.
-    nth = F.row_number().over(Window.partitionBy(*PLAYER, "returned_next_day").orderBy("date"))
+    nth = F.row_number().over(Window.partitionBy(*BY_PLAYER, "returned_next_day").orderBy("date"))
     summary = _profile(
         entries.withColumn("is_first", nth == 1),
         ["is_first", "total_bet"],

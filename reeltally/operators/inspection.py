@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.keys import GAME, PLAYER
+from reeltally.keys import BY_PLAYER, GAME, PLAYER
 from reeltally.operators.lookups import lookup
+from reeltally.operators.skew import join_by_player
 
 COPIES_PER_CHUNK = 100_000
 
@@ -47,13 +48,13 @@ def player_histories(
     cluster, so a membership with very many copies does not end up in a single task.
     """
     cell = ["cohort_day", "day_index"]
-    last = F.sum("copies").over(Window.partitionBy(*PLAYER).orderBy(*cell))
+    last = F.sum("copies").over(Window.partitionBy(*BY_PLAYER).orderBy(*cell))
     chunk_starts = F.sequence(
         F.col("last") - F.col("copies") + 1, F.col("last"), F.lit(copies_per_chunk)
     )
     chunk = F.sequence("start", F.least(F.col("start") + copies_per_chunk - 1, "last"))
     return (
-        cohort_base.join(players, PLAYER, "left_semi")
+        join_by_player(cohort_base, players.select(*PLAYER).distinct())
         .groupBy(*PLAYER, *cell)
         .agg(F.count("*").alias("copies"))
         .withColumn("last", last)

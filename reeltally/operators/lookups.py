@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 
-import pyarrow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,22 +13,16 @@ MAX_BROADCAST_BYTES = 32 * 1024**2
 MAX_LISTED_GAMES = 1_000
 
 
-def fetch_if_small(frame: DataFrame, max_rows: int) -> pyarrow.Table | None:
-    """All rows of a frame, or None if there are too many to hold on every machine."""
-    head = frame.limit(max_rows + 1).toArrow()
-    return head if head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES else None
-
-
 def lookup(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute the small side of a join now, and mark it for broadcast if it really is small.
 
     Otherwise it is stored and joined by shuffle. Its lineage is cut either way, so iterations
     can feed one lookup into the next.
     """
-    rows = fetch_if_small(frame, max_rows)
-    if rows is None:
+    head = frame.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
         return materialize(frame)
-    return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
+    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
 
 
 def of_games(
@@ -39,12 +32,11 @@ def of_games(
 
     A short list becomes a filter, which reaches the scan and prunes files; a long one is joined.
     """
-    games = games.select(GAME).distinct()
-    few = fetch_if_small(games, max_listed)
-    if few is not None:
-        listed = F.col(GAME).isin(few[GAME].to_pylist())
+    head = games.select(GAME).take(max_listed + 1)
+    if len(head) <= max_listed:
+        listed = F.col(GAME).isin([game for (game,) in head])
         return lambda rows: rows.where(listed if keep else ~listed)
-    many = lookup(games)
+    many = lookup(games.select(GAME).distinct())
     how = "left_semi" if keep else "left_anti"
     return lambda rows: rows.join(many, GAME, how).select(*rows.columns)
 

@@ -1,50 +1,61 @@
 """Exact ranks and percentiles for groups too large for one task.
 
-Spark's own ``percentile`` gathers a group's distinct values in one task's memory. Here the
-values are counted, cut into even ranges by Spark's range partitioning and ranked within each
-range; only one subtotal per range is ever seen for a whole group.
+Spark's own ``percentile`` gathers a group's distinct values in one task's memory. Here a coarse
+histogram shows which ranges hold the wanted ranks, and only those ranges are counted more finely.
+Each pass is a scan with an aggregate; the values as a whole are neither shuffled nor sorted.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import group_total
+from reeltally.operators.lookups import lookup
 from reeltally.sources.scratch import materialize
 
 MAX_ROWS_IN_ONE_TASK = 200_000
 
+# Cells per unit of the logarithm in the first pass, and per crowded cell in each later one.
+CELLS_PER_LOG = 64
+CELLS_PER_SPLIT = 4_096
 
-def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct non-null value. The keys must not be null.
 
-    ``weight`` counts the rows with that value, ``below`` those with a smaller one, and ``total``
-    all of the group's.
+def ranked_cells(
+    values: DataFrame,
+    keys: Sequence[str],
+    ranks: Sequence[Column],
+    max_rows_in_one_task: int = MAX_ROWS_IN_ONE_TASK,
+) -> DataFrame:
+    """A histogram per group in which every cell that holds a wanted rank has a single value.
+
+    ``values`` has non-null keys, a ``value`` and its ``weight`` in rows. It is read several times
+    and must be the same each time. ``ranks`` count from 0 and may refer to the group's ``total``.
+
+    A cell has ``weight`` rows from ``low`` to ``high`` that add up to ``amount``, and ``below``
+    of the group's rows lie in earlier cells.
     """
-    counts = (
-        rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("weight"))
-    )
-    # Range boundaries come from a sample, so both uses below must read one stored outcome.
-    sliced = materialize(
-        counts.repartitionByRange(*keys, value).withColumn("slice", F.spark_partition_id())
-    )
-    by_slice = Window.partitionBy(*keys).orderBy("slice")
-    offsets = (
-        sliced.groupBy(*keys, "slice")
-        .agg(F.sum("weight").alias("size"))
-        .select(
-            *keys,
-            "slice",
-            (F.sum("size").over(by_slice) - F.col("size")).alias("offset"),
-            group_total("size", *keys).alias("total"),
-        )
-    )
-    by_value = Window.partitionBy(*keys, "slice").orderBy(value)
-    below = F.col("offset") + F.sum("weight").over(by_value) - F.col("weight")
-    return sliced.join(offsets, [*keys, "slice"]).select(
-        *keys, value, "weight", below.alias("below"), "total"
-    )
+    value, low, high, below = F.col("value"), F.col("low"), F.col("high"), F.col("below")
+    holds_rank = reduce(or_, (rank.between(below, below + F.col("weight") - 1) for rank in ranks))
+    is_open = holds_rank & (low < high)
+    is_crowded = F.col("size") > max_rows_in_one_task
+    coarse = F.rint(F.signum(value) * F.log1p(F.abs(value)) * CELLS_PER_LOG)
+    finer = F.when(is_crowded, F.rint((value - low) / (high - low) * CELLS_PER_SPLIT))
+
+    values = values.where(value.isNotNull())
+    cells = _histogram(values.withColumn("below", F.lit(0)), keys, coarse)
+    cells = cells.withColumn("total", group_total("weight", *keys))
+    settled = []
+    while True:
+        cells = materialize(cells)
+        settled.append(cells.where(~is_open))
+        ranges = lookup(cells.where(is_open).withColumnRenamed("weight", "size"))
+        inside = values.join(ranges, list(keys)).where(value.between(low, high))
+        cells = _histogram(inside, [*keys, "total"], finer.otherwise(value))
+        if ranges.where(is_crowded).isEmpty():
+            return reduce(DataFrame.unionByName, settled, cells)
 
 
 def summarize(
@@ -52,50 +63,69 @@ def summarize(
     keys: Sequence[str],
     aggregates: Sequence[Column],
     percentiles: Mapping[str, tuple[str, float]],
+    weight: str | None = None,
     max_rows_in_one_task: int = MAX_ROWS_IN_ONE_TASK,
 ) -> DataFrame:
     """Aggregate by non-null keys, adding exact, linearly interpolated percentiles.
 
-    ``percentiles`` maps each result's name to a column and a fraction. The rows are stored first,
-    so pass only the columns in use. Spark's aggregate serves as long as every group is small.
+    ``percentiles`` maps each result's name to a column and a fraction; with ``weight``, a row
+    counts that many times in them. The rows are stored first, so pass only the columns in use.
+    Spark's aggregate serves as long as every group is small.
     """
     rows = materialize(rows)
     groups = rows.groupBy(*keys)
+    times = F.col(weight) if weight else F.lit(1)
+    fractions = sorted({fraction for _, fraction in percentiles.values()})
+
     if groups.count().where(F.col("count") > max_rows_in_one_task).isEmpty():
-        return groups.agg(*aggregates, *_builtin_percentiles(percentiles))
-    exact = _ranked_percentiles(rows, keys, percentiles)
+        # Percentiles of one column ask for the same array, so they share an aggregation buffer.
+        builtin = [
+            F.percentile(column, fractions, times)[fractions.index(fraction)].alias(name)
+            for name, (column, fraction) in percentiles.items()
+        ]
+        return groups.agg(*aggregates, *builtin)
+
+    measures = list(dict.fromkeys(column for column, _ in percentiles.values()))
+    values = rows.select(
+        *keys, times.alias("weight"), *(F.col(name).cast("double") for name in measures)
+    ).unpivot([*keys, "weight"], measures, "ranked_column", "value")
+    ranks = [side(_position(fraction)) for fraction in fractions for side in (F.floor, F.ceil)]
+    exact = (
+        ranked_cells(values, [*keys, "ranked_column"], ranks, max_rows_in_one_task)
+        .groupBy(*keys)
+        .agg(*(_interpolate(*wanted).alias(name) for name, wanted in percentiles.items()))
+    )
     return groups.agg(*aggregates).join(exact, list(keys), "left")
 
 
-def _builtin_percentiles(percentiles: Mapping[str, tuple[str, float]]) -> list[Column]:
-    """Percentiles of one column ask for the same array, so they share an aggregation buffer."""
-    fractions = sorted({fraction for _, fraction in percentiles.values()})
-    return [
-        F.percentile(column, fractions)[fractions.index(fraction)].alias(name)
-        for name, (column, fraction) in percentiles.items()
-    ]
+def _histogram(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
+    """Split ranges of values into cells. A range is known by the number of rows ``below`` it."""
+    weight = F.col("weight")
+    in_range = Window.partitionBy(*keys, "below").orderBy("low")
+    return (
+        values.groupBy(*keys, "below", cell.alias("cell"))
+        .agg(
+            F.sum(weight).alias("weight"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.sum(weight * F.col("value")).alias("amount"),
+        )
+        .withColumn("below", F.col("below") + F.sum(weight).over(in_range) - weight)
+        .drop("cell")
+    )
 
 
-def _ranked_percentiles(
-    rows: DataFrame, keys: Sequence[str], percentiles: Mapping[str, tuple[str, float]]
-) -> DataFrame:
-    measures = dict.fromkeys(column for column, _ in percentiles.values())
-    values = rows.select(*keys, *(F.col(name).cast("double") for name in measures)).unpivot(
-        list(keys), list(measures), "ranked_column", "ranked_value"
-    )
-    ranked = ranked_values(values, [*keys, "ranked_column"], "ranked_value")
-    return ranked.groupBy(*keys).agg(
-        *(_interpolate(*wanted).alias(name) for name, wanted in percentiles.items())
-    )
+def _position(fraction: float) -> Column:
+    return (F.col("total") - 1) * fraction
 
 
 def _interpolate(column: str, fraction: float) -> Column:
     in_column = F.col("ranked_column") == column
-    position = (F.col("total") - 1) * fraction
+    position = _position(fraction)
 
     def value_at(rank: Column) -> Column:
-        return F.max(F.when(in_column & (F.col("below") <= rank), F.col("ranked_value")))
+        return F.max(F.when(in_column & (F.col("below") <= rank), F.col("low")))
 
-    low, high = value_at(F.floor(position)), value_at(F.ceil(position))
+    lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
     part = F.max(F.when(in_column, position - F.floor(position)))
-    return F.when(low == high, low).otherwise(low * (1 - part) + high * part)
+    return F.when(lower == upper, lower).otherwise(lower * (1 - part) + upper * part)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import percent, round_half_even, round_half_up, sum_or_zero
 from reeltally.keys import COHORT, GAME, GAME_DAY, PLAYER_DAY
-from reeltally.operators.activity import active_days
+from reeltally.operators.calendars import active_days
 from reeltally.operators.cohorts import cohort_day1
 from reeltally.operators.returns import returns_by_date
 

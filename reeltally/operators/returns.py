@@ -4,14 +4,14 @@ These studies need only the dates on which players were active. They count a gam
 as not returned rather than leaving it out.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.bins import GAP_BINS, Bins
 from reeltally.functions.dates import is_next_day
-from reeltally.functions.numbers import group_total, percent
+from reeltally.functions.numbers import group_total, percent, round_half_even
 from reeltally.keys import GAME, GAME_DAY
 from reeltally.operators.entries import ENTRY_WINDOW, is_entry
 
@@ -60,6 +60,25 @@ def returns_by_date(
     )
 
 
+def day1_rates(
+    by_date: DataFrame,
+    keys: Sequence[str] = (GAME,),
+    rounding: Callable[[Column, int], Column] = round_half_even,
+) -> DataFrame:
+    """Day-1 retention of each date's ``players``, of whom ``returned`` were back the next day.
+
+    ``mean_pct`` and ``total_players`` cover all the dates given, each weighing the same, so filter
+    the dates first to ask about a period.
+    """
+    mean_pct = round_half_even(F.avg("day1_pct").over(Window.partitionBy(*keys)), 1)
+    return (
+        by_date.where(F.col("players") > 0)
+        .select(*keys, "date", "players", "returned")
+        .withColumn("day1_pct", rounding(F.col("returned") * 100 / F.col("players"), 1))
+        .withColumns({"mean_pct": mean_pct, "total_players": group_total("players", *keys)})
+    )
+
+
 def new_player_retention(by_date: DataFrame) -> DataFrame:
     """Day-1 retention of each date's new players, with its range and median over the game."""
     by_game = Window.partitionBy(GAME)

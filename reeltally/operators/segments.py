@@ -13,8 +13,9 @@ from reeltally.functions.bins import (
     Bins,
 )
 from reeltally.functions.numbers import group_total, percent, round_half_even, sum_or_zero
-from reeltally.keys import GAME, PLAYER
-from reeltally.operators.quantiles import ranked_values, summarize
+from reeltally.keys import BY_PLAYER, GAME, PLAYER
+from reeltally.operators.calendars import day_words
+from reeltally.operators.quantiles import ranked_cells, summarize
 from reeltally.sources.scratch import materialize
 
 PROFILE_PERCENTILES = (10, 25, 50, 75, 90, 95, 99)
@@ -24,10 +25,15 @@ MARGIN = "All"
 
 def player_totals(play: DataFrame) -> DataFrame:
     """Each player's distinct play days, spins and bet in a game."""
-    return play.groupBy(*PLAYER).agg(
-        F.size(F.collect_set("date")).cast("long").alias("play_days"),
-        F.sum("daily_spin_cnt").alias("total_spins"),
-        F.sum("daily_total_bet").alias("total_bet"),
+    sums = {"total_spins": "daily_spin_cnt", "total_bet": "daily_total_bet"}
+    return (
+        day_words(play, *(F.sum(measure).alias(name) for name, measure in sums.items()))
+        .groupBy(*BY_PLAYER)
+        .agg(
+            F.sum(F.bit_count("bits")).alias("play_days"),
+            *(F.sum(name).alias(name) for name in sums),
+        )
+        .select(*PLAYER, "play_days", *sums)
     )
 
 
@@ -165,7 +171,7 @@ def segment_churn(totals: DataFrame, churn_status: DataFrame) -> DataFrame:
     return (
         with_segments(totals)
         .dropna(subset=["day_seg", "spin_seg"])
-        .join(churn_status.select(*PLAYER, "is_churned"), PLAYER)
+        .join(churn_status.select(*PLAYER, "is_churned"), BY_PLAYER)
         .groupBy(GAME, "day_seg", "spin_seg")
         .agg(
             F.count("*").alias("players"),
@@ -182,26 +188,32 @@ def bet_concentration(play: DataFrame, top_percents: tuple[int, ...] = TOP_PERCE
 
     The top group has exactly its share of the players, rounded up; ties do not enlarge it.
     """
-    # A floating-point sum may differ in its last digit when a lost task is run again, so the
-    # totals are stored before they serve as a shuffle key.
+    # A floating-point sum may differ in its last digit from run to run, so the totals are stored
+    # before they are ranked in several passes.
     bets = materialize(
         play.where(F.col("daily_total_bet") > 0)
         .groupBy(*PLAYER)
-        .agg(F.sum("daily_total_bet").alias("bet"))
+        .agg(F.sum("daily_total_bet").alias("value"))
         .drop("player_id")
     )
-    above = F.col("total") - F.col("below") - F.col("weight")
-    taken = F.least("weight", F.greatest(F.col("top_players") - above, F.lit(0)))
-    top_bet = F.sum(F.when(taken > 0, taken * F.col("bet")))
+    total, weight = F.col("total"), F.col("weight")
+
+    def top_players(pct: Column | int) -> Column:
+        return F.call_function("div", total * pct + 99, F.lit(100))
+
+    last_places = [total - top_players(pct) for pct in top_percents]
+    above = total - F.col("below") - weight
+    taken = F.least(weight, F.col("top_players") - above)
+    top_bet = F.sum(F.when(taken == weight, F.col("amount")).when(taken > 0, taken * F.col("low")))
     return (
-        ranked_values(bets, [GAME], "bet")
+        ranked_cells(bets.withColumn("weight", F.lit(1)), [GAME], last_places)
         .withColumn("top_pct", F.explode(F.lit(list(top_percents))))
-        .withColumn("top_players", F.expr("(total * top_pct + 99) div 100"))
+        .withColumn("top_players", top_players(F.col("top_pct")))
         .groupBy(GAME, "top_pct", "top_players")
         .agg(
             top_bet.alias("top_bet"),
-            F.min(F.when(taken > 0, F.col("bet"))).alias("min_bet"),
-            (top_bet / F.sum(F.col("weight") * F.col("bet"))).alias("bet_share"),
+            F.min(F.when(taken > 0, F.col("low"))).alias("min_bet"),
+            (top_bet / F.sum("amount")).alias("bet_share"),
         )
     )
 

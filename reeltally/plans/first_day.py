@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reeltally.keys import GAME, PLAYER_DAY
-from reeltally.operators import activity, entries, first_day, returns
+from reeltally.operators import calendars, entries, first_day, returns
 from reeltally.plans.refresh import store_table
 from reeltally.sources.inputs import read_normal_play, read_player_daily
 from reeltally.sources.parallel import run_together
@@ -148,7 +148,7 @@ def retention_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.active_days(read_normal_play(spark, data_dir))
+    return calendars.active_days(read_normal_play(spark, data_dir))
 
 
 def _bin_counts(spark: SparkSession, data_dir: str) -> DataFrame:

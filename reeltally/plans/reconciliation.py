@@ -1,15 +1,47 @@
 """Jobs that set the two upstream sources side by side."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reeltally.operators import reconciliation
-from reeltally.sources.inputs import Sources
+from reeltally.functions.numbers import round_half_up
+from reeltally.keys import GAME
+from reeltally.operators import cohorts, reconciliation, returns
+from reeltally.operators.calendars import active_days
+from reeltally.sources.inputs import (
+    COHORT,
+    WIDE,
+    read_cohort_base,
+    read_normal_play,
+    read_player_daily,
+)
+
+
+def new_player_day1_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-1 retention as the wide source sees it, among first-time players, with mean and total."""
+    by_date = returns.returns_by_date(active_days(read_normal_play(spark, data_dir)))
+    first_timers = {"players": F.col("new_players"), "returned": F.col("new_returned")}
+    return returns.day1_rates(by_date.withColumns(first_timers))
+
+
+def cohort_day1_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-1 retention as upstream's cohorts have it, with each game's mean and total."""
+    by_date = cohorts.cohort_day1(read_cohort_base(spark, data_dir))
+    return returns.day1_rates(by_date.withColumnRenamed("cohort_day", "date"), rounding=round_half_up)
+
+
+def active_day1_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day return of everyone active, in each source, also for games that have only one."""
+    wide, daily = (
+        returns.returns_by_date(active_days(read(spark, data_dir))).withColumn("source", F.lit(kind))
+        for kind, read in ((WIDE, read_normal_play), (COHORT, read_player_daily))
+    )
+    return returns.day1_rates(wide.unionByName(daily), [GAME, "source"])
 
 
 def compare_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-1 retention of the wide source's new players and of upstream's cohorts, by day."""
-    sources = Sources.read(spark, data_dir)
-    return reconciliation.compare_retention(sources.play, sources.cohort_base)
+    play, cohort_base = read_normal_play(spark, data_dir), read_cohort_base(spark, data_dir)
+    return reconciliation.compare_retention(play, cohort_base)
 
 
 def compare_retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,17 +51,17 @@ def compare_retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_dau(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active players per day in both sources, and how many of them are back the next day."""
-    sources = Sources.read(spark, data_dir)
-    return reconciliation.compare_dau(sources.play, sources.player_daily)
+    play, daily = read_normal_play(spark, data_dir), read_player_daily(spark, data_dir)
+    return reconciliation.compare_dau(play, daily)
 
 
 def cohort_vs_dau(spark: SparkSession, data_dir: str) -> DataFrame:
     """Is a cohort all of a day's players? Its day-0 rows beside that day's active players."""
-    sources = Sources.read(spark, data_dir)
-    return reconciliation.cohort_vs_dau(sources.cohort_base, sources.player_daily)
+    cohort_base, daily = read_cohort_base(spark, data_dir), read_player_daily(spark, data_dir)
+    return reconciliation.cohort_vs_dau(cohort_base, daily)
 
 
 def player_day_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the sources disagree on player-days, and whether logins without spins explain it."""
-    sources = Sources.read(spark, data_dir)
-    return reconciliation.player_day_reconciliation(sources.play, sources.player_daily)
+    play, daily = read_normal_play(spark, data_dir), read_player_daily(spark, data_dir)
+    return reconciliation.player_day_reconciliation(play, daily)

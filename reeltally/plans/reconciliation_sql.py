@@ -18,12 +18,39 @@ def returns_of(days: str) -> str:
     FROM ({days_with_history(days)}) GROUP BY ALL"""
 
 
+def day1_rates_of(by_date: str, keys: str = "game_id", rounding=even) -> str:
+    return f"""
+    SELECT *, {even("avg(day1_pct) OVER w", 1)} AS mean_pct,
+           (sum(players) OVER w)::BIGINT AS total_players
+    FROM (SELECT *, {rounding("returned / players * 100", 1)} AS day1_pct FROM ({by_date}))
+    WINDOW w AS (PARTITION BY {keys})"""
+
+
+COHORTS = """
+    SELECT game_id, cohort_day AS date,
+           count(DISTINCT player_id) FILTER (day_index = 0) AS started,
+           count(DISTINCT player_id) FILTER (day_index = 1) AS came_back
+    FROM members GROUP BY ALL HAVING started > 0"""
+
+NEW_PLAYER_DAY1_RETENTION_SQL = over_sources(
+    day1_rates_of(f"SELECT game_id, date, new_players AS players, returned FROM ({NEW_PLAYERS})")
+)
+
+COHORT_DAY1_RETENTION_SQL = over_sources(
+    day1_rates_of(f"FROM ({COHORTS}) c(game_id, date, players, returned)", rounding=away)
+)
+
+ACTIVE_DAY1_RETENTION_SQL = over_sources(
+    day1_rates_of(
+        f"""SELECT game_id, 'wide' AS source, * EXCLUDE (game_id) FROM ({returns_of("wide_days")})
+            UNION ALL
+            SELECT game_id, 'cohort', * EXCLUDE (game_id) FROM ({returns_of("daily_days")})""",
+        keys="game_id, source",
+    )
+)
+
 COMPARISON = f"""
-    WITH cohorts AS (
-        SELECT game_id, cohort_day AS date,
-               count(DISTINCT player_id) FILTER (day_index = 0) AS started,
-               count(DISTINCT player_id) FILTER (day_index = 1) AS came_back
-        FROM members GROUP BY ALL HAVING started > 0)
+    WITH cohorts AS ({COHORTS})
     SELECT game_id, date AS cohort_day, coalesce(new_players, 0) AS wide_new_players,
            coalesce(returned, 0) AS wide_returned, coalesce(day1_pct, 0) AS wide_day1_pct,
            coalesce(started, 0) AS cohort_players, coalesce(came_back, 0) AS cohort_returned,

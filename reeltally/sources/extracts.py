@@ -8,8 +8,11 @@ Extracts lie in one folder per kind and game, with a Parquet folder for each tab
 
 Cohort extracts do not name their game, so their rows take it from the folder. A wide extract may
 hold rows of other games, which are left out.
+
+:func:`load_exports` reads upstream's databases instead, exported to Parquet under their own names.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +34,15 @@ from reeltally.sources.scratch import no_rows
 
 TABLES_BY_KIND = {WIDE: (MECHANISM_STATS,), COHORT: (PLAYER_DAILY, COHORT_BASE)}
 
-# Upstream's column names, for those that are named differently here.
+# Every export is a scan of its own, so a larger registry needs the layout of the extracts.
+MAX_EXPORTS = 500
+
+# Upstream's names for its tables, and for those columns that are named differently here.
+UPSTREAM_TABLES = {
+    "mechanism_stats": "MechanismStats",
+    "player_daily": "VariableX",
+    "cohort_base": "CohortBase",
+}
 UPSTREAM_NAMES = {
     "GameID": "game_id",
     "PlayerID": "player_id",
@@ -88,16 +99,30 @@ def load_extracts(spark: SparkSession, root: str, registry: DataFrame) -> Source
 
     The game is a partition column, so the files of unregistered extracts are never opened.
     """
-    everything = Sources(
-        **{
-            table.name: _scan(spark, f"{root}/{kind}", table, names_game=kind == WIDE)
-            for kind, tables in TABLES_BY_KIND.items()
-            for table in tables
-        }
+    everything = _sources_from(
+        lambda kind, table: _scan(spark, f"{root}/{kind}", table, names_game=kind == WIDE)
     )
     return only_registered(everything, registry)
 
 
+def load_exports(spark: SparkSession, registry: DataFrame) -> Sources:
+    """Read each registered source in place, from ``<source_path>/<upstream table>.parquet``."""
+    listed = registry.take(MAX_EXPORTS + 1)
+    if len(listed) > MAX_EXPORTS:
+        raise ValueError(f"more than {MAX_EXPORTS} sources are registered; load them as extracts")
+
+    def combined(kind: str, table: Table) -> DataFrame:
+        file = f"{UPSTREAM_TABLES[table.name]}.parquet"
+        games = [
+            from_upstream(spark.read.parquet(f"{source.source_path}/{file}"), table, source.game_id)
+            for source in listed
+            if source.source_kind == kind
+        ]
+        return reduce(DataFrame.unionByName, games, no_rows(spark, table.schema))
+
+    return _sources_from(combined)
+
+
 def inventory(sources: Sources, registry: DataFrame) -> DataFrame:
     """Rows, players and date range of every registered table; zeros where nothing was loaded."""
     parts = []
@@ -119,6 +144,11 @@ def inventory(sources: Sources, registry: DataFrame) -> DataFrame:
     )
 
 
+def _sources_from(read: Callable[[str, Table], DataFrame]) -> Sources:
+    pairs = ((kind, table) for kind, tables in TABLES_BY_KIND.items() for table in tables)
+    return Sources(**{table.name: read(kind, table) for kind, table in pairs})
+
+
 def _scan(spark: SparkSession, folder: str, table: Table, names_game: bool) -> DataFrame:
     pattern = f"{folder}/game=*/table={table.name}"
     if not filesystem.matches_any(spark, pattern):

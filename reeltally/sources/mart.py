@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reeltally.keys import GAME
 from reeltally.sources.parallel import run_together
 from reeltally.sources.schemas import MART_TABLES, STRING, columns
-from reeltally.sources.versions import VersionedFolder
+from reeltally.sources.versions import Version, VersionedFolder
 
 REPLACED_GAMES = "replaced_games"
 
@@ -48,18 +48,7 @@ class Mart:
         versions = self.folder.live()
         if not versions or versions[0].is_patch:
             raise FileNotFoundError(f"no full refresh has been published in {self.folder.path}")
-        tables = {name: self._scan(name, versions[0].path) for name in names or MART_TABLES}
-        for patch in versions[1:]:
-            replaced = self.spark.read.schema(columns(game_id=STRING)).parquet(
-                f"{patch.path}/{REPLACED_GAMES}"
-            )
-            tables = {
-                name: MART_TABLES[name]
-                .conform(rows.join(replaced, GAME, "left_anti"))
-                .unionByName(self._scan(name, patch.path))
-                for name, rows in tables.items()
-            }
-        return tables
+        return {name: self._current(name, *versions) for name in names or MART_TABLES}
 
     def table(self, name: str) -> DataFrame:
         return self.tables(name)[name]
@@ -84,6 +73,20 @@ class Mart:
         ]
         return reduce(DataFrame.unionByName, owners)
 
+    def _current(self, name: str, full: Version, *patches: Version) -> DataFrame:
+        """Each game's rows from the last version that rebuilt it."""
+        if not patches:
+            return self._scan(name, full.path)
+        reader = self.spark.read.schema(columns(game_id=STRING))
+        rebuilt = (
+            _numbered({patch: reader.parquet(f"{patch.path}/{REPLACED_GAMES}") for patch in patches})
+            .groupBy(GAME)
+            .agg(F.max("version").alias("rebuilt_in"))
+        )
+        stored = _numbered({each: self._scan(name, each.path) for each in (full, *patches)})
+        is_current = F.col("version") == F.coalesce("rebuilt_in", F.lit(full.number))
+        return MART_TABLES[name].conform(stored.join(rebuilt, GAME, "left").where(is_current))
+
     def _scan(self, name: str, folder: str) -> DataFrame:
         return self.spark.read.schema(MART_TABLES[name].schema).parquet(f"{folder}/{name}")
 
@@ -107,3 +110,8 @@ class Mart:
         repeated = counted.where(F.col("count") > 1).first()
         if repeated:
             raise DuplicateKeyError(f"{repeated.table_name} holds {repeated.key} more than once")
+
+
+def _numbered(parts: Mapping[Version, DataFrame]) -> DataFrame:
+    tagged = (rows.withColumn("version", F.lit(version.number)) for version, rows in parts.items())
+    return reduce(DataFrame.unionByName, tagged)

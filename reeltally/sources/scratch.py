@@ -4,6 +4,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -24,8 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that no other job uses."""
-    return f"{shared_folder(spark)}/reeltally/{purpose}-{uuid.uuid4().hex}"
+    """A path that no other job uses, in a folder that can expire when the application has ended."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/reeltally/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def no_rows(spark: SparkSession, schema) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from reeltally.keys import PLAYER
+from reeltally.keys import BY_PLAYER, PLAYER
 from reeltally.operators.activity import latest_revisions
 from reeltally.operators.churn import with_cutoff
 from reeltally.operators.entries import describe_spells, join_spells, single_day_spells
@@ -70,7 +70,7 @@ class LiveChurn(LiveTable):
     def merge(self, rows: DataFrame) -> DataFrame:
         # Negated, the lowest balance is the greatest, and a missing one still loses to any other.
         latest = F.max(F.struct("date", (-F.col("exit_balance")).alias("negated")))
-        return rows.groupBy(*PLAYER).agg(
+        return rows.groupBy(*BY_PLAYER).agg(
             latest["date"].alias("date"), (-latest["negated"]).alias("exit_balance")
         )
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.keys import COHORT_CELL, DOMAIN_DAY, GAME, GAME_DAY, PLAYER, PLAYER_DAY
-from reeltally.operators.activity import days_of
+from reeltally.keys import BY_PLAYER, COHORT_CELL, DOMAIN_DAY, GAME, GAME_DAY, PLAYER_DAY
+from reeltally.operators.calendars import days_of
 from reeltally.operators.cohorts import STORED_HORIZON, with_retention_rates
 from reeltally.operators.returns import returns_by_date
 from reeltally.sources.inputs import normal_play
@@ -106,7 +106,7 @@ class LiveEntryRetention(LiveTotals):
     def changes(self, mechanism_stats: DataFrame) -> DataFrame:
         seen = (
             stamped(normal_play(mechanism_stats).select(*PLAYER_DAY))
-            .groupBy(*PLAYER)
+            .groupBy(*BY_PLAYER)
             .agg(F.collect_set(F.struct("date", BATCH_TIME)).alias("seen"))
             .withColumn("now", F.current_timestamp())
         )

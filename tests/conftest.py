@@ -13,6 +13,10 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "6g",
+            # The tests run hundreds of tiny queries, for which the optimizing compiler is too slow.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that a result which depends on the time zone shows it.
             "spark.sql.session.timeZone": "Pacific/Auckland",

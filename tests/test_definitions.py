@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.bins import RTP_BINS, SPIN_BINS, Bins, exit_type
 from reeltally.functions.numbers import percent, round_half_even, round_half_up
 from reeltally.operators import activity, churn, cohorts, entries, first_day, returns, segments
+from reeltally.operators.calendars import active_days
 from reeltally.sources.schemas import PLAYER_DAILY
 from tests.sample_tables import day, frame
 
@@ -119,7 +120,7 @@ def test_the_overview_leaves_out_the_last_date(daily):
 
 
 def test_the_studies_count_the_last_date_as_not_returned(play):
-    by_type = returns.retention_by_player_type(entries.entries_by_gap(activity.active_days(play)))
+    by_type = returns.retention_by_player_type(entries.entries_by_gap(active_days(play)))
     assert table(by_type, "player_type", "entries", "retained") == [("new", 7, 2), ("returning", 1, 0)]
 
 

@@ -4,7 +4,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reeltally.operators import audits, churn, entries, inspection, lookups, quantiles, segments
+from reeltally.operators import (
+    audits,
+    churn,
+    entries,
+    inspection,
+    lookups,
+    quantiles,
+    segments,
+    skew,
+)
 from reeltally.plans import first_day, quality
 from reeltally.plans.segments_sql import BET_CONCENTRATION_SQL
 from reeltally.sources.inputs import read_normal_play, read_player_daily
@@ -14,12 +23,10 @@ MANY_SLICES = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "13",
 }
-EAGER_SKEW_SPLITTING = {
+PLAIN_SHUFFLE_JOINS = {
+    **MANY_SLICES,
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
 }
 
 
@@ -28,7 +35,7 @@ def executed_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("limit", [0, 10**6], ids=["ranked", "builtin"])
+@pytest.mark.parametrize("limit", [0, 100, 10**6], ids=["split_to_the_end", "ranked", "builtin"])
 def test_percentiles_are_exact_either_way(spark, settings, limit):
     settings(MANY_SLICES)
     rng = np.random.default_rng(1)
@@ -55,6 +62,16 @@ def test_percentiles_are_exact_either_way(spark, settings, limit):
         assert found[name] == pytest.approx([len(xs), *np.quantile(xs, [*fractions.values()])], rel=1e-14)
 
 
+@pytest.mark.parametrize("limit", [0, 10**6], ids=["ranked", "builtin"])
+def test_a_weight_counts_like_repeated_rows(spark, limit):
+    values, weights = [-np.inf, -0.0, 0.0, 5.0, 5.001, 9.0, np.inf], [1, 2, 1, 6, 3, 6, 1]
+    rows = spark.createDataFrame([("g", *pair) for pair in zip(values, weights)], ["g", "x", "n"])
+    wanted = {f"p{pct}": ("x", pct / 100) for pct in (0, 10, 50, 65, 100)}
+    summary = quantiles.summarize(rows, ["g"], [F.sum("n")], wanted, "n", limit).first()
+    inner = np.quantile(np.repeat(values, weights), [0.1, 0.5, 0.65])
+    assert list(summary[1:]) == pytest.approx([20, -np.inf, *inner, np.inf], rel=1e-14)
+
+
 def test_top_players_are_exact_across_slices(spark, settings, odd_dir):
     settings(MANY_SLICES)
     top = segments.bet_concentration(read_normal_play(spark, odd_dir))
@@ -72,7 +89,7 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, settings):
 @pytest.mark.parametrize("keep", [True, False])
 def test_a_long_list_of_games_selects_the_same_rows(spark, odd_dir, keep):
     daily = read_player_daily(spark, odd_dir)
-    games = daily.where("game_id < '3'")
+    games = daily.where("game_id < '3'").select("game_id").distinct()
     listed, joined = (daily.transform(lookups.of_games(games, keep, limit)) for limit in (10, 1))
     assert "Join" not in executed_plan(listed) and "Join" in executed_plan(joined)
     assert_same_rows(joined, listed)
@@ -80,17 +97,28 @@ def test_a_long_list_of_games_selects_the_same_rows(spark, odd_dir, keep):
 
 @pytest.mark.parametrize(
     "operator",
-    [entries.entries_by_login_count, churn.last_day_snapshot, churn.final_day_rows, audits.with_verdicts],
+    [
+        entries.entries_by_login_count,
+        churn.last_day_snapshot,
+        churn.final_day_rows,
+        audits.with_verdicts,
+    ],
 )
-def test_joins_of_raw_rows_split_a_hot_player_day(spark, settings, odd_dir, operator):
-    settings(EAGER_SKEW_SPLITTING)
+def test_joins_of_raw_rows_split_a_hot_player_day(spark, settings, monkeypatch, odd_dir, operator):
+    settings(PLAIN_SHUFFLE_JOINS)
     daily = read_player_daily(spark, odd_dir)
-    one_row = daily.where("login_count_d7 = 1").first().asDict()
-    copies = spark.range(0, 20_000, numPartitions=8).select(
-        *(F.lit(value).cast(daily.schema[name].dataType).alias(name) for name, value in one_row.items())
+    hot_row = {**daily.where("login_count_d7 = 1").first().asDict(), "player_id": 999}
+    copies = spark.range(0, 160_000, numPartitions=16).select(
+        *(F.lit(hot_row[column.name]).cast(column.dataType) for column in daily.schema)
     )
-    noise = {name: F.rand(1) for name in ("rtp", "exit_balance")}
-    assert "skew=true" in executed_plan(operator(daily.union(copies.withColumns(noise))))
+    salted = operator(daily.union(copies))
+    placed = salted.withColumn("task", F.spark_partition_id()).where("player_id = 999")
+    per_task = [row["count"] for row in placed.groupBy("task").count().collect()]
+    assert sum(per_task) == 160_000 and max(per_task) < 80_000
+
+    monkeypatch.setattr(skew, "MAX_SALTED_PLAYERS", 0)
+    plain = operator(daily.union(copies))
+    assert_same_rows(*(rows.groupBy(*rows.columns).count() for rows in (salted, plain)))
 
 
 def test_the_copies_of_a_membership_are_numbered_across_tasks(spark):

@@ -17,7 +17,13 @@ from reeltally.operators.activity import daily_metrics
 from reeltally.plans import first_day, quality
 from reeltally.plans.activity import upsert_daily_metrics
 from reeltally.sources import reports, scratch
-from reeltally.sources.extracts import from_upstream, inventory, load_extracts
+from reeltally.sources.extracts import (
+    UPSTREAM_NAMES,
+    from_upstream,
+    inventory,
+    load_exports,
+    load_extracts,
+)
 from reeltally.sources.inputs import read_normal_play, read_table
 from reeltally.sources.schemas import (
     COHORT_BASE,
@@ -194,3 +200,18 @@ def test_upstream_names_and_types_are_translated(spark):
         "SELECT 5 AS PlayerID, TIMESTAMP_NTZ '2026-01-01 23:00:00' AS CohortDay, 3L AS DayIndex"
     )
     assert tuple(from_upstream(export, COHORT_BASE, "007").first()) == ("007", 5, day(1), 3)
+
+
+def test_upstream_exports_are_read_from_their_registered_paths(spark, odd_dir, tmp_path):
+    exports = {"MechanismStats": MECHANISM_STATS, "VariableX": PLAYER_DAILY, "CohortBase": COHORT_BASE}
+    upstream_names = {ours: theirs for theirs, ours in UPSTREAM_NAMES.items()}
+    for name, table in exports.items():
+        rows = read_table(spark, odd_dir, table).drop("loaded_at")
+        rows = rows if table is MECHANISM_STATS else rows.where("game_id = '007'").drop(GAME)
+        rows.withColumnsRenamed(upstream_names).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    listed = [("007", kind, str(tmp_path)) for kind in ("wide", "cohort", "archive")]
+    loaded = load_exports(spark, spark.createDataFrame(listed, GAME_SOURCES.schema))
+    for table in exports.values():
+        expected = read_table(spark, odd_dir, table).where("game_id = '007'").drop("loaded_at")
+        assert_same_rows(getattr(loaded, table.name).drop("loaded_at"), expected, tolerance=0)
