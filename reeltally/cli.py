@@ -89,6 +89,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         for table in live.feeds
     ]
     live.start(*feeds, every=args.every).awaitTermination()
+    if args.compact:
+        live.stored.compact()
     return live.read()
 
 
@@ -145,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--store", required=True, help="folder of the table and its checkpoint")
     stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    stream.add_argument("--compact", action="store_true", help="fold the stored batches afterwards")
 
     superseded = command("superseded", _superseded, "list an output's versions that may be expired")
     superseded.add_argument("path")

@@ -12,6 +12,7 @@ from reeltally.operators.entries import ENTRY_WINDOW
 from reeltally.operators.inspection import first_rows
 from reeltally.operators.lookups import last_dates, lookup
 from reeltally.operators.skew import join_by_player
+from reeltally.sources.scratch import materialize
 
 # Upstream's return flags and the number of days that each looks ahead.
 FLAG_HORIZONS = {"d1": 1, "d7": 7}
@@ -112,11 +113,7 @@ def cohort_base_audit(
         memberships(daily, horizon).withColumn("is_upstream", F.lit(False))
     )
     stored, expected = F.col("stored"), F.col("expected")
-    verdicts = {
-        "matched": stored & expected,
-        "missing": ~stored,
-        "unexpected": ~expected,
-    }
+    verdicts = {"matched": stored & expected, "missing": ~stored, "unexpected": ~expected}
     compared = (
         distinct_memberships(both, stored=F.col("is_upstream"), expected=~F.col("is_upstream"))
         .groupBy(*COHORT)
@@ -135,7 +132,8 @@ def with_verdicts(daily: DataFrame) -> DataFrame:
     telling which is right.
     """
     judged = daily.withColumn("verdict", _row_fault())
-    repeated = (
+    # Once stored, the repeats have a measured size, and few of them spare the rows a shuffle.
+    repeated = materialize(
         judged.where(F.col("verdict").isNull())
         .groupBy(*BY_PLAYER_DAY)
         .count()

@@ -1,4 +1,4 @@
-"""Reference SQL for the activity jobs."""
+"""DuckDB SQL for the activity jobs."""
 
 from reeltally.plans.common_sql import over_sources
 

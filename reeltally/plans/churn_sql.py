@@ -1,4 +1,4 @@
-"""Reference SQL for the churn jobs."""
+"""DuckDB SQL for the churn jobs."""
 
 from reeltally.plans.common_sql import away, even, exit_type_of, over_sources, pct
 

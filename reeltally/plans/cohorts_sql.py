@@ -1,4 +1,4 @@
-"""Reference SQL for the cohort jobs."""
+"""DuckDB SQL for the cohort jobs."""
 
 from reeltally.plans.common_sql import over_sources
 

@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL, which DuckDB runs over views named after the tables.
+"""Building blocks of the jobs' SQL, which DuckDB runs over views named after the tables.
 
 The SQL states each result as literally as it can, with joins and ``EXISTS`` over raw rows, and
 spells out its own constants, so that it shares no logic with the Spark code that it checks.

@@ -1,4 +1,4 @@
-"""Reference SQL for the dashboard's reads."""
+"""DuckDB SQL for the dashboard's reads."""
 
 from reeltally.plans import activity_sql, churn_sql, cohorts_sql, first_day_sql, segments_sql
 from reeltally.plans.common_sql import over_sources

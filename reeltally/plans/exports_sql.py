@@ -1,4 +1,4 @@
-"""Reference SQL for the statements and statement counts of the exports."""
+"""DuckDB SQL for the statements and statement counts of the exports."""
 
 from reeltally.plans.activity_sql import METRICS
 from reeltally.plans.common_sql import over_sources

@@ -1,4 +1,4 @@
-"""Reference SQL for the first-day retention jobs."""
+"""DuckDB SQL for the first-day retention jobs."""
 
 from reeltally.plans.common_sql import (
     GAP_SEGMENTS,

@@ -1,4 +1,4 @@
-"""Reference SQL for the audits and inspections."""
+"""DuckDB SQL for the audits and inspections."""
 
 from reeltally.plans.cohorts_sql import memberships_of
 from reeltally.plans.common_sql import over_sources, pct

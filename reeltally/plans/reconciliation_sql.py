@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs that compare the two sources."""
+"""DuckDB SQL for the jobs that compare the two sources."""
 
 from reeltally.plans.common_sql import away, even, over_sources, pct
 from reeltally.plans.first_day_sql import NEW_PLAYERS, days_with_history

@@ -1,4 +1,4 @@
-"""Reference SQL for the mart's tables and their row counts."""
+"""DuckDB SQL for the mart's tables and their row counts."""
 
 from reeltally.plans import activity_sql, churn_sql, cohorts_sql, first_day_sql, segments_sql
 from reeltally.plans.common_sql import over_sources

@@ -1,4 +1,4 @@
-"""Reference SQL for the segment jobs."""
+"""DuckDB SQL for the segment jobs."""
 
 from reeltally.plans.common_sql import DAY_SEGMENTS, SPIN_SEGMENTS, bins, even, over_sources, pct
 

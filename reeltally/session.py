@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task meets thousands of sketches, and would otherwise sort its input after the first 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+    # Rows that go to a few folders, such as one per verdict, need not be sorted for the write.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A refresh generates more classes than the default cache holds. No session adds artifacts of
     # its own, so all of them, such as those of streams, can share the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -39,6 +39,10 @@ class ChangeLog:
         rows = self._scan(versions)
         return self._merged(rows) if len(versions) > 1 else rows
 
+    def unmerged(self) -> DataFrame:
+        """The rows of all parts as stored, for questions that do not need the merge."""
+        return self._scan(self.folder.live())
+
     def compact(self) -> None:
         """Fold the patches now, so that reads are plain scans until the next batch."""
         versions = self.folder.live()

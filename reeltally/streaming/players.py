@@ -75,9 +75,9 @@ class LiveChurn(LiveTable):
         )
 
     def read(self) -> DataFrame:
-        last_days = self.stored.read()
+        days = self.stored.unmerged()
         return (
-            with_cutoff(last_days, last_days)
+            with_cutoff(self.merge(days), days)
             .where(F.col("date") < F.col("cutoff"))
             .select(
                 *PLAYER,

@@ -1,4 +1,4 @@
-"""Compare Spark results with reference SQL, or with each other, ignoring the order of rows."""
+"""Compare Spark results with DuckDB SQL, or with each other, ignoring the order of rows."""
 
 import math
 from datetime import UTC, datetime

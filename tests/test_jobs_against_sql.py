@@ -1,8 +1,10 @@
-"""Every job against its reference SQL, on realistic, odd and empty tables."""
+"""Every job against its DuckDB SQL, on realistic, odd and empty tables."""
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
+import pyarrow
 import pytest
 
 from reeltally.plans.catalog import all_jobs
@@ -17,20 +19,31 @@ WITHOUT_SQL = {name for name, job in JOBS.items() if job.__module__ == MODELS} |
     "approx_cohort_matrix",
     "profile_tables",
 }
+STEPS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def reference_sql(name: str) -> str:
+class Outcome(NamedTuple):
+    plan: str
+    rows: pyarrow.Table
+
+
+def expected_sql(name: str) -> str:
     return getattr(importlib.import_module(f"{JOBS[name].__module__}_sql"), f"{name.upper()}_SQL")
 
 
 @pytest.fixture(scope="module", params=["given_dir", "odd_dir", "empty_dir"])
 def outcomes(request, spark):
-    """The folder, and each job's result on it. Jobs run side by side to keep the suite short."""
+    """The folder, and each job's plan and rows on it. Jobs run side by side to save time."""
     data_dir = request.getfixturevalue(request.param)
     started = {}
+
+    def run(name: str) -> Outcome:
+        result = JOBS[name](spark, data_dir)
+        return Outcome(result._jdf.queryExecution().executedPlan().toString(), result.toArrow())
+
     with ThreadPoolExecutor(max_workers=6) as pool:
 
-        def result(name: str):
+        def result(name: str) -> Outcome:
             if not started:
                 chosen = {
                     item.callspec.params["name"]
@@ -38,7 +51,7 @@ def outcomes(request, spark):
                     if "outcomes" in item.fixturenames
                 }
                 for each in (each for each in JOBS if each in chosen):
-                    started[each] = pool.submit(lambda job=JOBS[each]: job(spark, data_dir).toArrow())
+                    started[each] = pool.submit(run, each)
             return started[name].result()
 
         yield data_dir, result
@@ -47,7 +60,9 @@ def outcomes(request, spark):
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in WITHOUT_SQL])
 def test_job_matches_its_sql(outcomes, name):
     data_dir, result = outcomes
-    assert_same_rows(result(name), run_sql(reference_sql(name), data_dir))
+    plan, rows = result(name)
+    assert_same_rows(rows, run_sql(expected_sql(name), data_dir))
+    assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan]
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL - {"profile_tables"}))
