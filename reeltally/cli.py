@@ -64,6 +64,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     mart = Mart(spark, args.mart)
     if args.since:
         return refresh.refresh_changed_games(mart, sources, args.since).where("refreshed")
+    if args.stale:
+        return refresh.refresh_stale_games(mart, sources).where("refreshed")
     refresh.refresh(mart, sources)
     return mart.row_counts()
 
@@ -78,7 +80,8 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _ask(spark: SparkSession, args: argparse.Namespace) -> None:
     parameters = (args.game, args.domain, args.date_from, args.date_to, args.max_day)
     rows = dashboard.ask(Mart(spark, args.mart), args.endpoint, *parameters)
-    for (line,) in rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+    lines = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    for (line,) in lines.toLocalIterator():
         print(line)
 
 
@@ -128,7 +131,9 @@ def _parser() -> argparse.ArgumentParser:
     origin = rebuild.add_mutually_exclusive_group()
     origin.add_argument("--extracts", help="take rows from the per-game extracts in this folder")
     origin.add_argument("--exports", action="store_true", help="take rows from each source_path")
-    rebuild.add_argument("--since", type=_instant, help="only games with rows loaded since (UTC)")
+    scope = rebuild.add_mutually_exclusive_group()
+    scope.add_argument("--since", type=_instant, help="only games with rows loaded since (UTC)")
+    scope.add_argument("--stale", action="store_true", help="only games changed since their build")
 
     export = command("export", _export, "publish the summary tables as a SQL script")
     export.add_argument("--mart", required=True)

@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 # steps per last digit, so that a tie falls the same way in every run.
 NOISE_STEPS = 1e6
 
+# Doubles of this size have no decimals left to round, and scaling them could overflow.
+WHOLE_FROM = 2.0**52
+
+# The standard errors on either side of a 95% confidence interval.
+Z_95 = 1.959964
+
 
 def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -25,10 +31,10 @@ def round_half_up(value: Column | str, digits: int) -> Column:
 
 
 def _round(value: Column | str, digits: int, to_whole: Callable[[Column], Column]) -> Column:
-    scale = 10.0**digits
-    scaled = F.rint(as_column(value) * (scale * NOISE_STEPS)) / NOISE_STEPS
+    value, scale = as_column(value), 10.0**digits
+    scaled = F.rint(value * (scale * NOISE_STEPS)) / NOISE_STEPS
     # Adding 0.0 turns a negative zero into zero.
-    return to_whole(scaled) / scale + 0.0
+    return F.when(F.abs(value) < WHOLE_FROM, to_whole(scaled) / scale + 0.0).otherwise(value)
 
 
 def percent(part: Column | str, whole: Column | str, digits: int) -> Column:
@@ -36,6 +42,13 @@ def percent(part: Column | str, whole: Column | str, digits: int) -> Column:
     return round_half_even(F.try_divide(part, whole) * 100, digits)
 
 
+def wilson_interval(successes: Column, trials: Column) -> tuple[Column, Column]:
+    """The 95% bounds of a share. They stay sensible for few trials and for shares near 0 or 1."""
+    centre = successes + Z_95**2 / 2
+    margin = Z_95 * F.sqrt(successes * (1 - successes / trials) + Z_95**2 / 4)
+    return (centre - margin) / (trials + Z_95**2), (centre + margin) / (trials + Z_95**2)
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """An aggregate sum that is 0 rather than null when there are no values."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.bins import GAP_BINS, RTP_BINS, SPIN_BINS
-from reeltally.functions.numbers import clip
+from reeltally.functions.numbers import Z_95, clip
 from reeltally.keys import GAME
 from reeltally.models.classifiers import MAX_AMOUNT, MAX_RATIO
 from reeltally.operators.lookups import lookup
@@ -21,7 +21,6 @@ LAST_STEP = 1e-5
 MAX_PASSES = 100
 
 RTP_STEP = 0.1
-Z_95 = 1.959964
 
 
 def return_odds(entries: DataFrame) -> DataFrame:

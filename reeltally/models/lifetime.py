@@ -7,6 +7,7 @@ from reeltally.functions.bins import EXIT_NAMES, exit_type
 from reeltally.keys import GAME, PLAYER_DAY
 from reeltally.operators.calendars import history
 from reeltally.operators.churn import with_cutoff
+from reeltally.operators.lookups import last_dates
 
 STEPS = 50
 
@@ -25,7 +26,7 @@ def expected_play_days(daily: DataFrame, steps: int = STEPS) -> DataFrame:
         .withColumn("following", following)
     )
     transitions = (
-        with_cutoff(days, daily)
+        with_cutoff(days, last_dates(daily))
         .where(F.col("date") < F.col("cutoff"))
         .groupBy(GAME, "exit_type")
         .agg(

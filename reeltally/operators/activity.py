@@ -36,9 +36,15 @@ def daily_as_play(daily: DataFrame) -> DataFrame:
     )
 
 
-def play_or_daily(play: DataFrame, daily: DataFrame) -> DataFrame:
-    """Every game's activity: its normal play, or its daily rows if it has none on any date."""
-    fallback = daily_as_play(daily.transform(of_games(play.select(GAME).distinct(), keep=False)))
+def play_or_daily(
+    play: DataFrame, daily: DataFrame, games_with_play: DataFrame | None = None
+) -> DataFrame:
+    """Every game's activity: its normal play, or its daily rows if it has none on any date.
+
+    Pass ``games_with_play`` if they are already known, to save a scan.
+    """
+    covered = (games_with_play or play).select(GAME).distinct()
+    fallback = daily_as_play(daily.transform(of_games(covered, keep=False)))
     return play.select(*fallback.columns).unionByName(fallback)
 
 
@@ -157,33 +163,47 @@ def rolling_active_players(rows: DataFrame) -> DataFrame:
 def weighted_rtp_rollup(play: DataFrame) -> DataFrame:
     """Bet-weighted RTP beside the plain mean: by game and domain, by each, and overall.
 
-    Only rows with a positive bet and a plausible RTP take part.
+    Only rows with a positive bet and a plausible RTP take part. For each level, a player is counted
+    in just the first of their cells. That makes distinct players add up like any other amount, so
+    the cube runs over the cells instead of over four copies of every player.
     """
     bet, rtp = F.col("daily_total_bet"), F.col("daily_rtp")
-    per_player = (
+    cell = [GAME, "domain"]
+    amounts = {"total_bet": bet, "total_win": bet * rtp, "rtp_sum": rtp, "n_rows": F.lit(1)}
+    by_player = Window.partitionBy("player_id")
+    previous_game = F.lag(GAME).over(by_player.orderBy(GAME))
+    previous_domain = F.lag(F.struct("domain")).over(by_player.orderBy("domain"))
+    # The levels in the order of the cube's grouping ids.
+    is_first = {
+        "game_domain": F.lit(True),
+        "game": ~previous_game.eqNullSafe(F.col(GAME)),
+        "domain": ~previous_domain.eqNullSafe(F.struct("domain")),
+        "total": previous_game.isNull(),
+    }
+    players = {f"{level}_players": first.cast("int") for level, first in is_first.items()}
+    cells = (
         play.where((bet > 0) & rtp.between(0, RTP_BINS.edges[-1]))
-        .groupBy(GAME, "domain", "player_id")
-        .agg(
-            F.sum(bet).alias("bet"),
-            F.sum(bet * rtp).alias("win"),
-            F.sum(rtp).alias("rtp_sum"),
-            F.count("*").alias("n_rows"),
-        )
-    )
-    level = F.get(F.lit(["game_domain", "game", "domain", "total"]), F.grouping_id().cast("int"))
+        .groupBy("player_id", *cell)
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .withColumns(players)
+        .groupBy(*cell)
+        .agg(*(F.sum(name).alias(name) for name in [*amounts, *players]))
+    )
+    level = F.grouping_id().cast("int")
+    figures = {
+        "players": F.get(F.array(*map(F.sum, players)), level),
+        "total_bet": F.sum("total_bet"),
+        "total_win": F.sum("total_win"),
+        "weighted_rtp": F.sum("total_win") / F.sum("total_bet"),
+        "plain_rtp": F.sum("rtp_sum") / F.sum("n_rows"),
+    }
     return (
-        per_player.cube(GAME, "domain")
+        cells.cube(*cell)
         .agg(
-            level.alias("level"),
-            F.count_distinct("player_id").alias("players"),
-            F.sum("bet").alias("total_bet"),
-            F.sum("win").alias("total_win"),
-            (F.sum("win") / F.sum("bet")).alias("weighted_rtp"),
-            (F.sum("rtp_sum") / F.sum("n_rows")).alias("plain_rtp"),
-        )
-        .select(
-            "level", GAME, "domain", "players", "total_bet", "total_win", "weighted_rtp", "plain_rtp"
+            F.get(F.lit(list(is_first)), level).alias("level"),
+            *(figure.alias(name) for name, figure in figures.items()),
         )
+        .select("level", *cell, *figures)
     )
 
 

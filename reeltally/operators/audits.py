@@ -11,7 +11,7 @@ from reeltally.operators.cohorts import STORED_HORIZON, distinct_memberships, me
 from reeltally.operators.entries import ENTRY_WINDOW
 from reeltally.operators.inspection import first_rows
 from reeltally.operators.lookups import last_dates, lookup
-from reeltally.operators.skew import join_by_player
+from reeltally.operators.skew import join_to_few_players
 from reeltally.sources.scratch import materialize
 
 # Upstream's return flags and the number of days that each looks ahead.
@@ -132,7 +132,6 @@ def with_verdicts(daily: DataFrame) -> DataFrame:
     telling which is right.
     """
     judged = daily.withColumn("verdict", _row_fault())
-    # Once stored, the repeats have a measured size, and few of them spare the rows a shuffle.
     repeated = materialize(
         judged.where(F.col("verdict").isNull())
         .groupBy(*BY_PLAYER_DAY)
@@ -141,7 +140,7 @@ def with_verdicts(daily: DataFrame) -> DataFrame:
         .select(*PLAYER_DAY, F.lit("repeated_day").alias("repeat"))
     )
     verdict = F.coalesce("verdict", "repeat", F.lit(ACCEPTED)).alias("verdict")
-    return join_by_player(judged, repeated, ["date"], "left").select(*daily.columns, verdict)
+    return join_to_few_players(judged, repeated, ["date"], "left").select(*daily.columns, verdict)
 
 
 def _row_fault() -> Column:

@@ -2,6 +2,9 @@
 
 A game's cutoff lies ``inactive_days`` before its own last date. A player whose last date is
 before the cutoff has churned; one seen on the cutoff or later is active. Any row is activity.
+
+``game_ends`` is a lookup from :func:`~reeltally.operators.lookups.last_dates`. Where it is
+optional, passing it saves a scan.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,20 +12,23 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.bins import EXIT_TYPES, UNKNOWN_EXIT, exit_name, exit_order
 from reeltally.functions.numbers import (
+    clip,
     group_total,
     percent,
     round_half_even,
     round_half_up,
     sum_or_zero,
 )
-from reeltally.keys import BY_PLAYER, GAME, PLAYER, PLAYER_DAY
-from reeltally.operators.calendars import history
+from reeltally.keys import BY_PLAYER, GAME, GAME_DAY, PLAYER, PLAYER_DAY
+from reeltally.operators.calendars import active_days, history
 from reeltally.operators.lookups import last_dates
 from reeltally.operators.quantiles import summarize
 from reeltally.operators.skew import join_by_player
 
 INACTIVE_DAYS = 7
 TREND_DAYS = 3
+COMPARED_WAITS = (3, 7, 14, 21, 30)
+FOLLOW_UP_DAYS = 14
 SNAPSHOT_MEASURES = [
     "entry_balance",
     "exit_balance",
@@ -35,21 +41,23 @@ SNAPSHOT_MEASURES = [
 ]
 
 
-def with_cutoff(rows: DataFrame, daily: DataFrame, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
-    """Add ``game_end`` and ``cutoff``, both taken from the game's rows in ``daily``."""
-    return rows.join(last_dates(daily), GAME).withColumn(
-        "cutoff", F.date_sub("game_end", inactive_days)
-    )
+def with_cutoff(
+    rows: DataFrame, game_ends: DataFrame, inactive_days: int = INACTIVE_DAYS
+) -> DataFrame:
+    """Add each row's ``game_end`` and ``cutoff``."""
+    return rows.join(game_ends, GAME).withColumn("cutoff", F.date_sub("game_end", inactive_days))
 
 
-def churn_status(daily: DataFrame, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
+def churn_status(
+    daily: DataFrame, inactive_days: int = INACTIVE_DAYS, game_ends: DataFrame | None = None
+) -> DataFrame:
     """One row per player: first and last date, distinct days, the cutoff and ``is_churned``."""
     spans = daily.groupBy(*BY_PLAYER).agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.size(F.collect_set("date")).cast("long").alias("total_days"),
     )
-    return with_cutoff(spans, daily, inactive_days).withColumn(
+    return with_cutoff(spans, game_ends or last_dates(daily), inactive_days).withColumn(
         "is_churned", F.col("last_date") < F.col("cutoff")
     )
 
@@ -67,7 +75,10 @@ def churn_overview(status: DataFrame) -> DataFrame:
 
 
 def exit_summary(
-    daily: DataFrame, days: int = TREND_DAYS, inactive_days: int = INACTIVE_DAYS
+    daily: DataFrame,
+    days: int = TREND_DAYS,
+    inactive_days: int = INACTIVE_DAYS,
+    game_ends: DataFrame | None = None,
 ) -> DataFrame:
     """Counts and sums by ``exit_type`` over the players' last rows before the cutoff.
 
@@ -89,7 +100,7 @@ def exit_summary(
     before_cutoff = F.col("date") < F.col("cutoff")
     later_rows = F.sum(F.when(before_cutoff, F.col("n_rows"))).over(later)
     return (
-        with_cutoff(per_day, daily, inactive_days)
+        with_cutoff(per_day, game_ends or last_dates(daily), inactive_days)
         .withColumns(
             {
                 "day_rank": F.coalesce(later_rows, F.lit(0)) + 1,
@@ -163,7 +174,7 @@ def last_day_snapshot(daily: DataFrame, inactive_days: int = INACTIVE_DAYS) -> D
     """All rows of each player's last date before the cutoff, and of their last date since."""
     date, cutoff = F.col("date"), F.col("cutoff")
     latest = (
-        with_cutoff(daily, daily, inactive_days)
+        with_cutoff(daily, last_dates(daily), inactive_days)
         .groupBy(*BY_PLAYER)
         .agg(
             F.max(F.when(date < cutoff, date)).alias("before"),
@@ -220,6 +231,39 @@ def balance_study(snapshot: DataFrame) -> DataFrame:
     return summary.select(GAME, "side", "n_rows", *rounded, *shares)
 
 
+def compare_waits(
+    daily: DataFrame, waits: tuple[int, ...] = COMPARED_WAITS, follow_up: int = FOLLOW_UP_DAYS
+) -> DataFrame:
+    """What other values of ``inactive_days`` would report, and how often they would be wrong.
+
+    ``churned_players`` is the count at the game's end. ``judged`` counts the times that a player
+    would have been called churned at least ``follow_up`` days before it, and ``came_back`` those
+    of them after which the player was back within that many days.
+    """
+    # Absences beyond the longest question share one value, which bounds the number of cells.
+    gap = clip(F.datediff("next_date", "date"), 0, max(waits) + follow_up + 2).alias("gap")
+    wait, last_chance = F.col("inactive_days"), F.col("inactive_days") + 1 + follow_up
+    is_last = F.isnull("gap")
+    judged = (is_last | (F.col("gap") > wait + 1)) & (F.col("age") >= last_chance)
+    churned = _rows_where(is_last & (F.col("age") > wait))
+    came_back = _rows_where(judged & (F.col("gap") <= last_chance))
+    return (
+        active_days(daily)
+        .groupBy(*GAME_DAY, gap)
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("age", F.datediff(F.max("date").over(Window.partitionBy(GAME)), "date"))
+        .withColumn("inactive_days", F.explode(F.lit(list(waits))))
+        .groupBy(GAME, "inactive_days")
+        .agg(
+            churned.alias("churned_players"),
+            (churned / _rows_where(is_last)).alias("churn_rate"),
+            _rows_where(judged).alias("judged"),
+            came_back.alias("came_back"),
+            F.try_divide(came_back, _rows_where(judged)).alias("came_back_rate"),
+        )
+    )
+
+
 def churn_migration(status: DataFrame) -> DataFrame:
     """For each game, the other games that its churned players played after leaving it.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions import bitsets
-from reeltally.functions.numbers import group_total
+from reeltally.functions.numbers import group_total, sum_or_zero
 from reeltally.keys import COHORT, COHORT_CELL, GAME, PLAYER
 from reeltally.operators.calendars import active_days, date_lists
 
@@ -24,6 +24,17 @@ def with_retention_rates(cells: DataFrame) -> DataFrame:
     return rated.where(F.col("retention_rate").isNotNull())
 
 
+def played_on() -> Column:
+    """The day number of the play that a membership records."""
+    return (F.unix_date("cohort_day").cast("long") + F.col("day_index")).alias("played_on")
+
+
+def cohort_day() -> Column:
+    """A membership's cohort, from its :func:`played_on` and its index."""
+    number = F.col("played_on") - F.col("day_index")
+    return F.date_from_unix_date(number.cast("int")).alias("cohort_day")
+
+
 def distinct_memberships(members: DataFrame, **marks: Column) -> DataFrame:
     """Each membership once. A mark becomes a flag: whether any of its rows met that condition.
 
@@ -31,27 +42,48 @@ def distinct_memberships(members: DataFrame, **marks: Column) -> DataFrame:
     one word per player-day, they cross the shuffle as a single row.
     """
     index = F.col("day_index")
-    played_on = F.unix_date("cohort_day").cast("long") + index
-    words = members.groupBy(
-        *PLAYER, played_on.alias("played_on"), bitsets.word_of(index).alias("word")
-    ).agg(
+    words = members.groupBy(*PLAYER, played_on(), bitsets.word_of(index).alias("word")).agg(
         bitsets.bits_of(index).alias("bits"),
         *(bitsets.bits_of(F.when(met, index)).alias(name) for name, met in marks.items()),
     )
     return bitsets.unpack(words, "day_index").select(
-        *PLAYER,
-        F.date_from_unix_date((F.col("played_on") - index).cast("int")).alias("cohort_day"),
-        index,
-        *(bitsets.has_bit(name, index).alias(name) for name in marks),
+        *PLAYER, cohort_day(), index, *(bitsets.has_bit(name, index).alias(name) for name in marks)
     )
 
 
+def matrix_of(members: DataFrame) -> DataFrame:
+    """Players and retention rate per cohort and day index, given each membership once."""
+    cells = members.groupBy(*COHORT_CELL).agg(F.count("*").alias("cohort_size"))
+    return with_retention_rates(cells)
+
+
 def cohort_matrix(cohort_base: DataFrame, horizon: int = STORED_HORIZON) -> DataFrame:
-    """Distinct players and retention rate per cohort and day index up to the horizon."""
-    return with_retention_rates(
-        distinct_memberships(cohort_base.where(F.col("day_index") <= horizon))
-        .groupBy(*COHORT_CELL)
-        .agg(F.count("*").alias("cohort_size"))
+    """The matrix of upstream's memberships, which may be repeated, up to the horizon."""
+    return matrix_of(distinct_memberships(cohort_base.where(F.col("day_index") <= horizon)))
+
+
+def retention_curve(matrix: DataFrame, horizon: int = STORED_HORIZON) -> DataFrame:
+    """Each game's matrix as one curve, in which cohorts weigh by their size.
+
+    Averaging a column of the matrix would skip its empty cells. Here a cohort counts at day N even
+    if nobody came, unless that day lies beyond the game's last cohort.
+    """
+    index, size = F.col("day_index"), F.col("cohort_size")
+    reach = F.datediff(F.max("cohort_day").over(Window.partitionBy(GAME)), "cohort_day")
+    cells = matrix.withColumn("reach", F.least(reach, F.lit(horizon)))
+    # A cohort's day-0 cell stands for its members at every index that it has reached.
+    last_index = F.when(index == 0, F.col("reach")).otherwise(index)
+    return (
+        cells.where(index.between(0, F.col("reach")))
+        .withColumn("day", F.explode(F.sequence(index, last_index)))
+        .groupBy(GAME, "day")
+        .agg(
+            F.count_if(index == 0).alias("cohorts"),
+            F.sum(F.when(index == 0, size)).alias("members"),
+            sum_or_zero(F.when(index == F.col("day"), size)).alias("returned"),
+        )
+        .withColumnRenamed("day", "day_index")
+        .withColumn("retention_rate", F.col("returned") / F.col("members"))
     )
 
 

@@ -71,17 +71,24 @@ def cohort_source_outcomes(daily: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_outcomes(play: DataFrame, daily: DataFrame) -> DataFrame:
-    """Entries with a known outcome, from the cohort source or, for games it lacks, the wide one."""
+def entry_sources(play: DataFrame, daily: DataFrame) -> DataFrame:
+    """A lookup of where each game's entries come from: ``wide_only``, and its ``game_end`` there.
+
+    The dashboard prefers the cohort source and takes the wide one for games that it lacks.
+    """
     dates = play.select(*GAME_DAY).unionByName(
         daily.select(GAME, F.col("date").alias("daily_date")), allowMissingColumns=True
     )
-    games = lookup(
+    return lookup(
         dates.groupBy(GAME).agg(
             F.coalesce(F.max("daily_date"), F.max("date")).alias("game_end"),
             F.max("daily_date").isNull().alias("wide_only"),
         )
     )
+
+
+def dashboard_outcomes(play: DataFrame, daily: DataFrame, games: DataFrame) -> DataFrame:
+    """Entries with a known outcome, from the source that :func:`entry_sources` gives each game."""
     columns = [*GAME_DAY, "spins", "rtp", "returned_next_day"]
     preferred = _login_entries(daily).withColumnRenamed("spin_count", "spins")
     fallback = wide_entries(play.transform(of_games(games.where("wide_only"))))

@@ -16,7 +16,13 @@ from reeltally.functions.bins import (
     outcome_label,
 )
 from reeltally.functions.nesting import list_or_empty, ordered_list
-from reeltally.functions.numbers import group_total, percent, round_half_even, sum_or_zero
+from reeltally.functions.numbers import (
+    group_total,
+    percent,
+    round_half_even,
+    sum_or_zero,
+    wilson_interval,
+)
 from reeltally.keys import BY_PLAYER, GAME
 from reeltally.operators.quantiles import summarize
 
@@ -115,6 +121,27 @@ def coverage(entries: DataFrame) -> DataFrame:
     )
 
 
+def by_domain(entries: DataFrame) -> DataFrame:
+    """Retention by the domain of the entry day, with 95% bounds and the game's rate beside it.
+
+    Many domains are small. One differs from its game only if the game's rate is outside its bounds.
+    """
+    size, retained = F.col("entries"), F.col("retained")
+    low, high = wilson_interval(retained, size)
+    return (
+        entries.groupBy(GAME, "domain")
+        .agg(F.count("*").alias("entries"), F.sum("returned_next_day").alias("retained"))
+        .withColumns(
+            {
+                "retention_pct": percent(retained, size, 2),
+                "low_pct": round_half_even(low * 100, 2),
+                "high_pct": round_half_even(high * 100, 2),
+                "game_pct": percent(group_total(retained, GAME), group_total(size, GAME), 2),
+            }
+        )
+    )
+
+
 def stake_profile(entries: DataFrame) -> DataFrame:
     """Spins, RTP and the mean ``avg_bet`` of entries, by outcome."""
     summary = _profile(entries, ["avg_bet"], [F.avg("avg_bet").alias("avg_bet")])

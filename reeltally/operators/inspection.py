@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reeltally.keys import BY_PLAYER, GAME, PLAYER
 from reeltally.operators.lookups import lookup
-from reeltally.operators.skew import join_by_player
+from reeltally.operators.skew import join_to_few_players
 
 COPIES_PER_CHUNK = 100_000
 
@@ -54,7 +54,7 @@ def player_histories(
     )
     chunk = F.sequence("start", F.least(F.col("start") + copies_per_chunk - 1, "last"))
     return (
-        join_by_player(cohort_base, players.select(*PLAYER).distinct())
+        join_to_few_players(cohort_base, players.select(*PLAYER).distinct())
         .groupBy(*PLAYER, *cell)
         .agg(F.count("*").alias("copies"))
         .withColumn("last", last)

@@ -52,17 +52,23 @@ def approx_balance_quantiles(
 ) -> DataFrame:
     """Estimated percentiles of the last-day balances of churned and of active players."""
     keys = [GAME, "is_churned"]
+    measures = ["entry_balance", "exit_balance", "win_ratio"]
     fractions = [pct / 100 for pct in percentiles]
+    summaries = [
+        F.struct(
+            F.count(name).alias("n"),
+            F.percentile_approx(name, fractions, RANK_ACCURACY).alias("estimates"),
+        ).alias(name)
+        for name in measures
+    ]
+    estimate = F.get("summary.estimates", F.col("place")).alias("estimate")
     return (
-        final_rows.unpivot(keys, ["entry_balance", "exit_balance", "win_ratio"], "measure", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy(*keys, "measure")
-        .agg(
-            F.count("*").alias("n"),
-            F.percentile_approx("value", fractions, RANK_ACCURACY).alias("estimates"),
-        )
+        final_rows.groupBy(*keys)
+        .agg(*summaries)
+        .unpivot(keys, measures, "measure", "summary")
+        .where(F.col("summary.n") > 0)
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("place", "pct"))
-        .select(*keys, "measure", "pct", "n", F.get("estimates", F.col("place")).alias("estimate"))
+        .select(*keys, "measure", "pct", "summary.n", estimate)
     )
 
 

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.numbers import sum_or_zero
 from reeltally.keys import BY_PLAYER, PLAYER
-from reeltally.operators.lookups import lookup
+from reeltally.operators.lookups import MAX_BROADCAST_BYTES, lookup
 
 SAMPLE_FRACTION = 0.001
 ROWS_PER_SALT = 10_000
@@ -19,6 +20,9 @@ MAX_SALTS = 20_000
 # Whoever is not among this many heaviest players has too small a share of the rows to matter.
 MAX_SALTED_PLAYERS = 10_000
 
+# What a field takes up in memory, apart from any text.
+FIELD_BYTES = 8
+
 
 def join_by_player(
     rows: DataFrame, facts: DataFrame, also_on: Sequence[str] = (), how: str = "inner"
@@ -42,6 +46,23 @@ def join_by_player(
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+def join_to_few_players(
+    rows: DataFrame, facts: DataFrame, also_on: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
+    """The same join for flat ``facts`` that usually concern few players and are cheap to read.
+
+    If they measure small they are broadcast, and the rows are neither sampled nor shuffled.
+    """
+    if _bytes_in_memory(facts) > MAX_BROADCAST_BYTES:
+        return join_by_player(rows, facts, also_on, how)
+    return rows.join(F.broadcast(facts), [*BY_PLAYER, *also_on], how)
+
+
+def _bytes_in_memory(rows: DataFrame) -> int:
+    text = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
+    return rows.agg(sum_or_zero(F.octet_length(text) + FIELD_BYTES * len(rows.columns))).first()[0]
+
+
 def _heavy_players(rows: DataFrame) -> DataFrame:
     """A lookup of the players whose rows should be split, and into how many ``salts``."""
     salts = F.least(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_SALT), F.lit(MAX_SALTS))

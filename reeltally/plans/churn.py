@@ -1,6 +1,7 @@
 """Jobs on churn, all from the cohort source's daily rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reeltally.keys import PLAYER
 from reeltally.operators import churn, sketches
@@ -44,6 +45,18 @@ def churn_balance_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.balance_study(last_day_snapshot(spark, data_dir))
 
 
+def churned_only_balance_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balance study with each player on one side only, so nobody who came back is a leaver."""
+    side = F.when(F.col("is_churned"), "churned").otherwise("active")
+    final_rows = churn.final_day_rows(read_player_daily(spark, data_dir))
+    return churn.balance_study(final_rows.withColumn("side", side))
+
+
+def churn_wait_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Is a week away enough to call a player churned? Churn and comebacks under five waits."""
+    return churn.compare_waits(read_player_daily(spark, data_dir))
+
+
 def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the final balances of churned and of active players."""
     final_rows = churn.final_day_rows(read_player_daily(spark, data_dir))

@@ -14,6 +14,10 @@ SNAPSHOT = """
     FROM daily JOIN daily_ends USING (game_id)
     QUALIFY date = max(date) OVER (PARTITION BY game_id, player_id, side)"""
 
+FINAL_ROWS = f"""
+    SELECT *, if(is_churned, 'churned', 'active') AS side
+    FROM daily JOIN ({STATUS}) USING (game_id, player_id) WHERE date = last_date"""
+
 LAST_ROWS = f"""
     SELECT *, {exit_type_of("win_ratio")} AS kind FROM ({SNAPSHOT}) WHERE side = 'pre_cutoff'"""
 
@@ -56,7 +60,9 @@ CHURNED_ONLY_EXIT_TYPES_SQL = over_sources(f"""
            churned_rows / nullif(sum(churned_rows) OVER (PARTITION BY game_id), 0) AS churned_share
     FROM ({LAST_ROWS}) JOIN ({STATUS}) USING (game_id, player_id) GROUP BY game_id, kind""")
 
-CHURN_BALANCE_STUDY_SQL = over_sources(f"""
+
+def balance_study_of(rows: str) -> str:
+    return f"""
     SELECT game_id, side, count(*) AS n_rows,
            {even("avg(entry_balance)", 1)} AS avg_entry_balance,
            {even("median(entry_balance)", 1)} AS med_entry_balance,
@@ -67,7 +73,31 @@ CHURN_BALANCE_STUDY_SQL = over_sources(f"""
            {pct("count(*) FILTER (exit_balance = 0)", "n_rows", 1)} AS pct_zero,
            {pct("count(*) FILTER (exit_balance < 1)", "n_rows", 1)} AS pct_below_1,
            {pct("count(*) FILTER (exit_balance < 10)", "n_rows", 1)} AS pct_below_10
-    FROM ({SNAPSHOT}) GROUP BY game_id, side""")
+    FROM ({rows}) GROUP BY game_id, side"""
+
+
+CHURN_BALANCE_STUDY_SQL = over_sources(balance_study_of(SNAPSHOT))
+CHURNED_ONLY_BALANCE_STUDY_SQL = over_sources(balance_study_of(FINAL_ROWS))
+
+CHURN_WAIT_CHECK_SQL = over_sources("""
+    WITH calls AS (
+        SELECT *, date + inactive_days + 1 AS called_on
+        FROM (SELECT *, unnest([3, 7, 14, 21, 30]) AS inactive_days
+              FROM daily_days JOIN daily_ends USING (game_id))),
+    followed AS (
+        SELECT *, (SELECT min(l.date) FROM daily_days l
+                   WHERE l.game_id = c.game_id AND l.player_id = c.player_id
+                     AND l.date > c.date) AS back_on
+        FROM calls c)
+    SELECT game_id, inactive_days,
+           count(*) FILTER (back_on IS NULL AND called_on <= game_end) AS churned_players,
+           churned_players / count(DISTINCT player_id) AS churn_rate,
+           count(*) FILTER (is_judged) AS judged,
+           count(*) FILTER (is_judged AND back_on <= called_on + 14) AS came_back,
+           came_back / nullif(judged, 0) AS came_back_rate
+    FROM (SELECT *, coalesce(back_on > called_on, true) AND called_on + 14 <= game_end AS is_judged
+          FROM followed)
+    GROUP BY game_id, inactive_days""")
 
 CHURN_MIGRATION_SQL = over_sources(f"""
     WITH status AS ({STATUS})
@@ -95,5 +125,5 @@ FINAL_BALANCES_SQL = over_sources(f"""
     FROM (SELECT game_id, is_churned,
                  unnest(['entry_balance', 'exit_balance', 'win_ratio']) AS measure,
                  unnest([entry_balance, exit_balance, win_ratio]) AS x
-          FROM daily JOIN ({STATUS}) USING (game_id, player_id) WHERE date = last_date)
+          FROM ({FINAL_ROWS}))
     WHERE x IS NOT NULL GROUP BY ALL""")

@@ -31,3 +31,13 @@ def cohort_base_from_wide(
     """Store memberships derived from the wide source, so that any game can have a matrix."""
     members = COHORT_BASE.conform(cohorts.memberships(read_normal_play(spark, data_dir)))
     return replace_table(members, output_path(spark, output_dir, "cohort_base_from_wide"))
+
+
+def cohort_matrix_from_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retention matrix of the wide source, without storing or shuffling any membership."""
+    return cohorts.matrix_of(cohorts.memberships(read_normal_play(spark, data_dir)))
+
+
+def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's retention from day 0 to day 30, over all cohorts old enough to show it."""
+    return cohorts.retention_curve(cohorts.cohort_matrix(read_cohort_base(spark, data_dir)))

@@ -3,11 +3,11 @@
 from reeltally.plans.common_sql import over_sources
 
 
-def matrix_of(condition: str) -> str:
+def matrix_of(condition: str, members: str = "members") -> str:
     return f"""
     WITH cells AS (
         SELECT game_id, cohort_day, day_index, count(DISTINCT player_id) AS cohort_size
-        FROM members WHERE {condition} GROUP BY ALL)
+        FROM {members} WHERE {condition} GROUP BY ALL)
     SELECT c.*, c.cohort_size / start.cohort_size AS retention_rate
     FROM cells c JOIN cells start USING (game_id, cohort_day)
     WHERE start.day_index = 0"""
@@ -24,6 +24,20 @@ MATRIX = matrix_of("day_index <= 30")
 
 COHORT_MATRIX_SQL = over_sources(MATRIX)
 COHORT_BASE_FROM_WIDE_SQL = over_sources(memberships_of("wide_days"))
+COHORT_MATRIX_FROM_WIDE_SQL = over_sources(matrix_of("true", f"({memberships_of('wide_days')})"))
+
+RETENTION_CURVE_SQL = over_sources(f"""
+    WITH matrix AS ({MATRIX}),
+    starts AS (
+        SELECT game_id, cohort_day, cohort_size AS at_start,
+               max(cohort_day) OVER (PARTITION BY game_id) AS last_cohort
+        FROM matrix WHERE day_index = 0)
+    SELECT game_id, day_index, count(*) AS cohorts, sum(at_start)::BIGINT AS members,
+           coalesce(sum(cohort_size), 0)::BIGINT AS returned,
+           returned / sum(at_start) AS retention_rate
+    FROM (SELECT *, unnest(range(31))::INT AS day_index FROM starts)
+    LEFT JOIN matrix USING (game_id, cohort_day, day_index)
+    WHERE cohort_day + day_index <= last_cohort GROUP BY game_id, day_index""")
 
 # What the approximate matrix estimates.
 EXACT_LONG_MATRIX_SQL = over_sources(matrix_of("day_index BETWEEN 0 AND 69"))

@@ -68,6 +68,12 @@ def fdr_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_day.coverage(entries.entries_by_login_count(read_player_daily(spark, data_dir)))
 
 
+def fdr_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On which sites do entering players come back? The cohort source's retention by domain."""
+    found = entries.entries_by_login_count(read_player_daily(spark, data_dir))
+    return first_day.by_domain(entries.with_known_outcome(found))
+
+
 def fdr_outcome_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spins, RTP and stakes of the cohort source's entry days, by whether the player came back."""
     outcomes = entries.cohort_source_outcomes(read_player_daily(spark, data_dir))

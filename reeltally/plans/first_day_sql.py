@@ -206,3 +206,22 @@ RETENTION_DECOMPOSITION_SQL = over_sources(f"""
            {pct("entry_returned", "entry_players", 1)} AS entry_pct,
            {pct("regular_returned", "regular_players", 1)} AS regular_pct
     FROM ({WIDE_HISTORY}) GROUP BY game_id, date""")
+
+FDR_BY_DOMAIN_SQL = over_sources(f"""
+    WITH counts AS (
+        SELECT game_id, domain, count(*) AS n,
+               count(*) FILTER ((game_id, player_id, date + 1) IN (FROM daily_days)) AS back
+        FROM daily JOIN daily_ends USING (game_id)
+        WHERE login_count_d7 = 1 AND date < game_end GROUP BY game_id, domain),
+    scored AS (
+        SELECT *, back / n AS p, 1.959964::DOUBLE AS z, 1 + z * z / n AS shrink,
+               (p + z * z / (2 * n)) / shrink AS centre,
+               z * sqrt(p * (1 - p) / n + z * z / (4 * n * n)) / shrink AS margin,
+               sum(back) OVER (PARTITION BY game_id) AS game_back,
+               sum(n) OVER (PARTITION BY game_id) AS game_n
+        FROM counts)
+    SELECT game_id, domain, n AS entries, back AS retained, {pct("back", "n", 2)} AS retention_pct,
+           {even("(centre - margin) * 100", 2)} AS low_pct,
+           {even("(centre + margin) * 100", 2)} AS high_pct,
+           {pct("game_back", "game_n", 2)} AS game_pct
+    FROM scored""")

@@ -9,30 +9,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.keys import GAME
-from reeltally.operators import activity, churn, cohorts, entries, first_day, segments
-from reeltally.operators.lookups import lookup, of_games
+from reeltally.operators import activity, churn, cohorts, entries, first_day, outlines, segments
+from reeltally.operators.lookups import last_dates, lookup, of_games
 from reeltally.sources.extracts import only_registered
 from reeltally.sources.inputs import Sources, read_table
-from reeltally.sources.mart import Mart, TableBuilder
+from reeltally.sources.mart import STORED_TABLES, Mart, TableBuilder
 from reeltally.sources.parallel import run_together
-from reeltally.sources.schemas import GAME_SOURCES, MART_TABLES
+from reeltally.sources.schemas import GAME_SOURCES, INTAKE
 from reeltally.sources.scratch import materialize, output_path
 from reeltally.sources.versions import replace_table
 
 
+@dataclass(frozen=True)
+class Passes:
+    """The passes over the sources from which the summary tables follow.
+
+    ``outline`` answers the questions about whole games. Where only one or two of those come up,
+    it is cheaper to let the sources stand in for it.
+    """
+
+    sources: Sources
+    outline: Sources
+
+    def games(self) -> DataFrame:
+        return activity.game_catalog(
+            self.outline.mechanism_stats, self.outline.player_daily, self.outline.cohort_base
+        )
+
+    def domains(self) -> DataFrame:
+        return activity.domain_catalog(self.outline.play, self.outline.player_daily)
+
+    def daily_metrics(self) -> DataFrame:
+        play, daily = self.sources.play, self.sources.player_daily
+        return activity.daily_metrics(activity.play_or_daily(play, daily, self.outline.play))
+
+    def cohort_matrix(self) -> DataFrame:
+        return cohorts.cohort_matrix(self.sources.cohort_base)
+
+    def player_totals(self) -> DataFrame:
+        return segments.player_totals(self.sources.play)
+
+    def churn_status(self) -> DataFrame:
+        game_ends = last_dates(self.outline.player_daily)
+        return churn.churn_status(self.sources.player_daily, game_ends=game_ends)
+
+    def exit_summary(self) -> DataFrame:
+        game_ends = last_dates(self.outline.player_daily)
+        return churn.exit_summary(self.sources.player_daily, game_ends=game_ends)
+
+    def entry_outcomes(self) -> DataFrame:
+        games = entries.entry_sources(self.outline.play, self.outline.player_daily)
+        return entries.dashboard_outcomes(self.sources.play, self.sources.player_daily, games)
+
+    def intake(self) -> DataFrame:
+        return outlines.intake(self.outline)
+
+
 @dataclass(frozen=True)
 class Recipe:
-    """One pass over the sources, and how each summary table follows from its result."""
+    """One pass, and how each table follows from its result."""
 
-    compute: Callable[[Sources], DataFrame]
+    compute: Callable[[Passes], DataFrame]
     tables: Mapping[str, Callable[[DataFrame], DataFrame]]
 
-    def build(self, sources: Sources, names: Collection[str]) -> dict[str, DataFrame]:
+    def build(self, passes: Passes, names: Collection[str]) -> dict[str, DataFrame]:
         wanted = [name for name in self.tables if name in names]
-        result = self.compute(sources)
+        result = self.compute(passes)
         if len(wanted) > 1:
             result = materialize(result)
-        return {name: MART_TABLES[name].conform(self.tables[name](result)) for name in wanted}
+        return {name: STORED_TABLES[name].conform(self.tables[name](result)) for name in wanted}
 
 
 def _as_is(rows: DataFrame) -> DataFrame:
@@ -40,35 +85,30 @@ def _as_is(rows: DataFrame) -> DataFrame:
 
 
 RECIPES = (
+    Recipe(Passes.games, {"games": _as_is}),
+    Recipe(Passes.domains, {"domains": _as_is}),
+    Recipe(Passes.daily_metrics, {"dau_daily": _as_is, "rtp_daily": _as_is}),
+    Recipe(Passes.cohort_matrix, {"cohort_matrix": _as_is}),
+    Recipe(Passes.player_totals, {"segment_cross": segments.segment_cross}),
+    Recipe(Passes.churn_status, {"churn_overview": churn.churn_overview}),
     Recipe(
-        lambda s: activity.game_catalog(s.mechanism_stats, s.player_daily, s.cohort_base),
-        {"games": _as_is},
-    ),
-    Recipe(lambda s: activity.domain_catalog(s.play, s.player_daily), {"domains": _as_is}),
-    Recipe(
-        lambda s: activity.daily_metrics(activity.play_or_daily(s.play, s.player_daily)),
-        {"dau_daily": _as_is, "rtp_daily": _as_is},
-    ),
-    Recipe(lambda s: s.cohort_base, {"cohort_matrix": cohorts.cohort_matrix}),
-    Recipe(lambda s: segments.player_totals(s.play), {"segment_cross": segments.segment_cross}),
-    Recipe(lambda s: churn.churn_status(s.player_daily), {"churn_overview": churn.churn_overview}),
-    Recipe(
-        lambda s: churn.exit_summary(s.player_daily),
+        Passes.exit_summary,
         {"churn_exit_type": churn.exit_types, "churn_last_days": churn.last_days_trend},
     ),
     Recipe(
-        lambda s: entries.dashboard_outcomes(s.play, s.player_daily),
+        Passes.entry_outcomes,
         {"fdr_overview": first_day.overview, "fdr_segments": first_day.segments},
     ),
+    Recipe(Passes.intake, {INTAKE.name: _as_is}),
 )
 
 
 def table_builders(
-    sources: Sources, names: Collection[str] = tuple(MART_TABLES)
+    passes: Passes, names: Collection[str] = tuple(STORED_TABLES)
 ) -> list[TableBuilder]:
     """Independent pieces of work that together yield the named tables."""
     return [
-        partial(recipe.build, sources, names)
+        partial(recipe.build, passes, names)
         for recipe in RECIPES
         if any(name in names for name in recipe.tables)
     ]
@@ -85,7 +125,8 @@ def store_tables(
             for name, rows in build().items()
         }
 
-    results = run_together(spark, [partial(store, b) for b in table_builders(sources, names)])
+    builders = table_builders(Passes(sources, outline=sources), names)
+    results = run_together(spark, [partial(store, build) for build in builders])
     stored = {name: rows for result in results for name, rows in result.items()}
     return [stored[name] for name in names]
 
@@ -102,25 +143,46 @@ def registered_sources(spark: SparkSession, data_dir: str) -> Sources:
 
 def refresh(mart: Mart, sources: Sources) -> None:
     """Replace everything in the mart."""
-    mart.publish(table_builders(sources))
+    mart.publish(table_builders(Passes(sources, outlines.outline_of(sources))))
 
 
 def refresh_changed_games(mart: Mart, sources: Sources, since: datetime) -> DataFrame:
     """Rebuild the games that have received rows from ``since`` on.
 
-    A late row can move a game's cutoff and so change any of its figures, which is why a game is
-    rebuilt whole. Memberships carry no arrival time and cannot mark a game as changed.
+    Finding them opens only files with such rows. Memberships carry no arrival time and cannot mark
+    a game as changed here; :func:`refresh_stale_games` notices those too.
 
     Returns the stored rows per game and table afterwards, and whether they were ``refreshed``.
     """
-    arrivals = [
+    wide, daily = (
         rows.where(F.col("loaded_at") >= F.lit(since)).select(GAME)
         for rows in (sources.mechanism_stats, sources.player_daily)
-    ]
-    changed = lookup(arrivals[0].union(arrivals[1]).distinct())
-    if not changed.isEmpty():
-        mart.publish(table_builders(sources.transform(of_games(changed))), games=changed)
-    marked = changed.withColumn("refreshed", F.lit(True))
+    )
+    return _rebuild(mart, sources, wide.union(daily).distinct())
+
+
+def refresh_stale_games(mart: Mart, sources: Sources) -> DataFrame:
+    """Rebuild the games whose row counts or last arrivals differ from those the mart recorded.
+
+    This also catches new memberships, withdrawn rows and games that joined or left the registry,
+    but not a row that was edited in place. Returns the same as :func:`refresh_changed_games`.
+    """
+    recorded, outline = mart.table(INTAKE.name), outlines.outline_of(sources)
+    stale = outlines.games_that_differ(recorded, outlines.intake(outline))
+    return _rebuild(mart, sources, stale, outline)
+
+
+def _rebuild(
+    mart: Mart, sources: Sources, games: DataFrame, outline: Sources | None = None
+) -> DataFrame:
+    """Rebuild games whole, since one late row can move the cutoff and so change any figure."""
+    games = lookup(games)
+    if not games.isEmpty():
+        chosen = of_games(games)
+        sources = sources.transform(chosen)
+        outline = outline.transform(chosen) if outline else outlines.outline_of(sources)
+        mart.publish(table_builders(Passes(sources, outline)), games=games)
+    marked = games.withColumn("refreshed", F.lit(True))
     return mart.row_counts_by_game().join(marked, GAME, "left").fillna(False, "refreshed")
 
 

@@ -2,7 +2,7 @@
 
 All tables of a refresh are published as one version, so a reader never sees a mix of two runs.
 A refresh of some games is a patch, which hides those games' earlier rows in every table and
-leaves the files of all other games alone.
+leaves the files of all other games alone. Once patches pile up they are folded into a full version.
 """
 
 from collections.abc import Callable, Iterable, Mapping
@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from reeltally.keys import GAME
 from reeltally.sources.parallel import run_together
-from reeltally.sources.schemas import MART_TABLES, STRING, columns
+from reeltally.sources.schemas import INTAKE, MART_TABLES, STRING, columns
 from reeltally.sources.versions import Version, VersionedFolder
 
+STORED_TABLES = {**MART_TABLES, INTAKE.name: INTAKE}
 REPLACED_GAMES = "replaced_games"
+MAX_PATCHES = 16
 
 TableBuilder = Callable[[], Mapping[str, DataFrame]]
 
@@ -26,9 +28,12 @@ class DuplicateKeyError(ValueError):
 
 
 class Mart:
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    """The summary tables under ``path``. A read opens at most ``max_patches`` patches."""
+
+    def __init__(self, spark: SparkSession, path: str, max_patches: int = MAX_PATCHES) -> None:
         self.spark = spark
         self.folder = VersionedFolder(spark, path)
+        self.max_patches = max_patches
 
     def publish(self, builders: Iterable[TableBuilder], games: DataFrame | None = None) -> None:
         """Build, write and verify tables, then make them visible together.
@@ -36,6 +41,8 @@ class Mart:
         Each builder returns the tables that share a computation; builders run side by side. With
         ``games``, only those games' rows are replaced, otherwise the whole mart is.
         """
+        if games is not None and len(self._versions()) > self.max_patches:
+            self.publish([partial(self.tables, name) for name in STORED_TABLES])
         with self.folder.publish(patch=games is not None) as folder:
             jobs = [partial(self._write, build, folder) for build in builders]
             written = [name for names in run_together(self.spark, jobs) for name in names]
@@ -45,9 +52,7 @@ class Mart:
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """The named tables, or all eleven, as of one moment."""
-        versions = self.folder.live()
-        if not versions or versions[0].is_patch:
-            raise FileNotFoundError(f"no full refresh has been published in {self.folder.path}")
+        versions = self._versions()
         return {name: self._current(name, *versions) for name in names or MART_TABLES}
 
     def table(self, name: str) -> DataFrame:
@@ -73,28 +78,31 @@ class Mart:
         ]
         return reduce(DataFrame.unionByName, owners)
 
+    def _versions(self) -> list[Version]:
+        versions = self.folder.live()
+        if not versions:
+            raise FileNotFoundError(f"no full refresh has been published in {self.folder.path}")
+        return versions
+
     def _current(self, name: str, full: Version, *patches: Version) -> DataFrame:
         """Each game's rows from the last version that rebuilt it."""
         if not patches:
             return self._scan(name, full.path)
         reader = self.spark.read.schema(columns(game_id=STRING))
-        rebuilt = (
-            _numbered({patch: reader.parquet(f"{patch.path}/{REPLACED_GAMES}") for patch in patches})
-            .groupBy(GAME)
-            .agg(F.max("version").alias("rebuilt_in"))
-        )
+        replaced = {patch: reader.parquet(f"{patch.path}/{REPLACED_GAMES}") for patch in patches}
+        rebuilt = _numbered(replaced).groupBy(GAME).agg(F.max("version").alias("rebuilt_in"))
         stored = _numbered({each: self._scan(name, each.path) for each in (full, *patches)})
         is_current = F.col("version") == F.coalesce("rebuilt_in", F.lit(full.number))
-        return MART_TABLES[name].conform(stored.join(rebuilt, GAME, "left").where(is_current))
+        return STORED_TABLES[name].conform(stored.join(rebuilt, GAME, "left").where(is_current))
 
     def _scan(self, name: str, folder: str) -> DataFrame:
-        return self.spark.read.schema(MART_TABLES[name].schema).parquet(f"{folder}/{name}")
+        return self.spark.read.schema(STORED_TABLES[name].schema).parquet(f"{folder}/{name}")
 
     def _write(self, build: TableBuilder, folder: str) -> list[str]:
         """Summary rows are too few for a folder per game; sorted files still let reads skip."""
         tables = build()
         for name, rows in tables.items():
-            stored = MART_TABLES[name].conform(rows).sortWithinPartitions(GAME)
+            stored = STORED_TABLES[name].conform(rows).sortWithinPartitions(GAME)
             stored.write.parquet(f"{folder}/{name}")
         return list(tables)
 
@@ -102,7 +110,7 @@ class Mart:
         keys = [
             self._scan(name, folder).select(
                 F.lit(name).alias("table_name"),
-                F.to_json(F.struct(*MART_TABLES[name].key)).alias("key"),
+                F.to_json(F.struct(*STORED_TABLES[name].key)).alias("key"),
             )
             for name in names
         ]

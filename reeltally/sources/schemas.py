@@ -232,3 +232,10 @@ MART_TABLES = {
         ),
     )
 }
+
+# What each game's summary rows were built from. It is stored with them but never exported.
+INTAKE = Table(
+    "intake",
+    columns(game_id=STRING, table_name=STRING, n_rows=BIGINT, last_loaded_at=TIMESTAMP),
+    key=("game_id", "table_name"),
+)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from reeltally.session import default_settings
 from reeltally.sources.change_log import ChangeLog
 from reeltally.sources.inputs import nan_to_null
 from reeltally.sources.schemas import Table
@@ -16,6 +17,15 @@ from reeltally.sources.versions import VersionedFolder
 FILES_PER_BATCH = 1_000
 BATCH_TIME = "batch_time"
 
+# Rows of any age are accepted, so state grows with the history and belongs on disk, not the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH
@@ -88,14 +98,16 @@ class LiveTable(ABC):
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take in what has arrived and stop, or with ``every`` look for files at that interval."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.changes(*feeds)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .foreachBatch(self.store_batch)
             .trigger(**trigger)
-            .start()
         )
+        # A query takes a copy of the settings when it starts.
+        with default_settings(self.spark, STATE_SETTINGS):
+            return writer.start()
 
     def catch_up(self, *feeds: DataFrame) -> DataFrame:
         """Take in everything that has arrived and return the result."""

@@ -12,6 +12,7 @@ from reeltally.keys import BY_PLAYER, PLAYER
 from reeltally.operators.activity import latest_revisions
 from reeltally.operators.churn import with_cutoff
 from reeltally.operators.entries import describe_spells, join_spells, single_day_spells
+from reeltally.operators.lookups import last_dates
 from reeltally.sources.inputs import normal_play
 from reeltally.sources.schemas import (
     BIGINT,
@@ -77,7 +78,7 @@ class LiveChurn(LiveTable):
     def read(self) -> DataFrame:
         days = self.stored.unmerged()
         return (
-            with_cutoff(self.merge(days), days)
+            with_cutoff(self.merge(days), last_dates(days))
             .where(F.col("date") < F.col("cutoff"))
             .select(
                 *PLAYER,

@@ -1,30 +1,16 @@
-"""Reference SQL for what each live table holds once a whole table has been replayed into it."""
+"""DuckDB SQL for what the live per-player tables hold once all rows have arrived."""
 
-from reeltally.plans.activity_sql import metrics_of
 from reeltally.plans.churn_sql import STATUS
-from reeltally.plans.cohorts_sql import MATRIX
 from reeltally.plans.common_sql import over_sources
-from reeltally.plans.first_day_sql import WIDE_ENTRIES, WIDE_HISTORY
+from reeltally.plans.first_day_sql import WIDE_HISTORY
 
-STREAM_DAILY_METRICS_SQL = over_sources(metrics_of("FROM play"))
-STREAM_COHORT_MATRIX_SQL = over_sources(MATRIX)
-
-STREAM_ENTRY_RETENTION_SQL = over_sources(f"""
-    SELECT game_id, date, count(*) AS entries, count(*) FILTER (gap IS NULL) AS new_entries,
-           sum(back) FILTER (date < game_end)::BIGINT AS retained
-    FROM ({WIDE_ENTRIES}) GROUP BY game_id, date""")
-
-STREAM_SOURCE_MATCH_SQL = over_sources("""
-    SELECT game_id, date, count(*) AS matched_players
-    FROM wide_days JOIN daily_days USING (game_id, player_id, date) GROUP BY ALL""")
-
-STREAM_CHURN_STATUS_SQL = over_sources(f"""
+LIVE_CHURN_SQL = over_sources(f"""
     SELECT game_id, player_id, last_date, (cutoff + 7 - last_date)::INT AS days_absent,
            min(exit_balance) AS exit_balance
     FROM ({STATUS}) JOIN daily USING (game_id, player_id)
     WHERE is_churned AND date = last_date GROUP BY ALL""")
 
-STREAM_PLAY_SPELLS_SQL = over_sources(f"""
+LIVE_PLAY_SPELLS_SQL = over_sources(f"""
     SELECT game_id, player_id, start_date, max(date) AS end_date, count(*) AS play_days,
            sum(spins)::BIGINT AS total_spins
     FROM (SELECT *, max(date) FILTER (is_entry)
@@ -32,11 +18,12 @@ STREAM_PLAY_SPELLS_SQL = over_sources(f"""
           FROM ({WIDE_HISTORY}))
     GROUP BY ALL""")
 
-STREAM_PLAYER_DAILY_UPSERT_SQL = over_sources("""
+LIVE_PLAYER_DAILY_SQL = over_sources("""
     SELECT game_id, player_id, date, domain, spin_count, avg_bet, rtp, win_ratio, exit_balance,
            loaded_at
     FROM daily
     QUALIFY row_number() OVER (
         PARTITION BY game_id, player_id, date, domain
         ORDER BY loaded_at DESC, spin_count DESC NULLS LAST, avg_bet DESC NULLS LAST,
-                 rtp DESC NULLS LAST, win_ratio DESC NULLS LAST, exit_balance DESC NULLS LAST) = 1""")
+                 rtp DESC NULLS LAST, win_ratio DESC NULLS LAST, exit_balance DESC NULLS LAST
+    ) = 1""")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.keys import BY_PLAYER, COHORT_CELL, DOMAIN_DAY, GAME, GAME_DAY, PLAYER_DAY
+from reeltally.keys import BY_PLAYER, COHORT_CELL, DOMAIN_DAY, GAME, GAME_DAY, PLAYER, PLAYER_DAY
 from reeltally.operators.calendars import days_of
-from reeltally.operators.cohorts import STORED_HORIZON, with_retention_rates
+from reeltally.operators.cohorts import STORED_HORIZON, cohort_day, played_on, with_retention_rates
 from reeltally.operators.returns import returns_by_date
 from reeltally.sources.inputs import normal_play
 from reeltally.sources.schemas import (
@@ -27,6 +27,8 @@ from reeltally.streaming.base import (
     stamped,
 )
 
+MEMBERSHIPS_PER_STATE_ROW = 16
+
 
 class LiveDailyMetrics(LiveTotals):
     """Active players and betting per date, game and domain.
@@ -77,16 +79,28 @@ class LiveDailyMetrics(LiveTotals):
 
 
 class LiveCohortMatrix(LiveTotals):
-    """The cohort matrix. Only sizes are stored, so a late day-0 row corrects all of its rates."""
+    """The cohort matrix. Only sizes are stored, so a late day-0 row corrects all of its rates.
+
+    The memberships that one day of play brings arrive together, so they share state rows.
+    """
 
     feeds = (COHORT_BASE,)
     keys = COHORT_CELL
     schema = columns(game_id=STRING, cohort_day=DATE, day_index=INT, cohort_size=BIGINT)
 
     def changes(self, cohort_base: DataFrame) -> DataFrame:
-        members = cohort_base.where(F.col("day_index") <= STORED_HORIZON)
-        new_members = first_sightings(members, [*COHORT_CELL, "player_id"])
-        return new_members.select(*COHORT_CELL, F.lit(1).alias("cohort_size"))
+        index = F.col("day_index")
+        slot = F.pmod(index, F.lit(MEMBERSHIPS_PER_STATE_ROW))
+        stamps = [F.when(slot == i, F.col(BATCH_TIME)) for i in range(MEMBERSHIPS_PER_STATE_ROW)]
+        return (
+            stamped(cohort_base.where(index <= STORED_HORIZON))
+            .groupBy(*PLAYER, played_on(), (index - slot).alias("first_index"))
+            .agg(F.array(*map(first_seen_now, stamps)).alias("slots"))
+            .select("*", F.posexplode("slots").alias("slot", "is_new"))
+            .where("is_new")
+            .withColumn("day_index", F.col("first_index") + F.col("slot"))
+            .select(GAME, cohort_day(), index, F.lit(1).alias("cohort_size"))
+        )
 
     def read(self) -> DataFrame:
         return with_retention_rates(self.stored.read())

@@ -75,6 +75,11 @@ def test_ties_round_the_same_way_whatever_the_summation_noise(spark):
     assert evaluate(spark, percent(F.lit(1), "x", 1), [16, 0]) == [6.2, None]
 
 
+def test_rounding_leaves_absurdly_large_values_alone(spark):
+    values = [1e305, -1e305, float("inf"), None]
+    assert evaluate(spark, round_half_even("x", 4), values) == values
+
+
 def test_a_last_date_on_the_cutoff_is_active(daily):
     overview = churn.churn_overview(churn.churn_status(daily)).drop("game_id")
     assert table(overview, "*") == [(7, 3, 4, 3 / 7, day(13))]
@@ -85,6 +90,12 @@ def test_the_waiting_period_is_a_parameter(daily):
     assert table(churned, "player_id") == [(1,), (2,), (3,), (4,), (5,)]
 
 
+def test_compared_waits_agree_with_the_churn_status(daily):
+    waits = churn.compare_waits(daily, waits=(3, 7), follow_up=2)
+    counts = table(waits, "inactive_days", "churned_players", "judged", "came_back")
+    assert counts == [(3, 5, 7, 1), (7, 3, 2, 0)]
+
+
 def test_exit_types_cover_players_who_came_back_unless_filtered(daily):
     summary = churn.exit_summary(daily)
     assert table(churn.exit_types(summary), "exit_type", "player_count", "pct") == [
@@ -139,6 +150,12 @@ def test_a_cohort_is_everyone_active_that_day(daily):
     assert table(first, "day_index", "cohort_size") == [(0, 3), (1, 1), (6, 1), (13, 1)]
 
 
+def test_the_curve_counts_empty_cells_but_not_young_cohorts(daily):
+    curve = cohorts.retention_curve(cohorts.cohort_matrix(cohorts.memberships(daily)), horizon=2)
+    points = table(curve, "day_index", "cohorts", "members", "returned")
+    assert points == [(0, 8, 11, 11), (1, 7, 9, 2), (2, 6, 8, 0)]
+
+
 def test_unbinned_players_stay_in_the_totals(play):
     cells = segments.segment_cross(segments.player_totals(play))
     assert table(cells.agg(F.count("*"), F.sum("player_count")), "*") == [(5, 6)]

@@ -1,6 +1,7 @@
 """The refresh, the reads that it serves and the scripts that publish it."""
 
 import json
+import shutil
 import sqlite3
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -14,8 +15,9 @@ from reeltally.plans.common_sql import over_sources
 from reeltally.plans.dashboard_sql import GET_CHURN_SQL
 from reeltally.sources import sql_script
 from reeltally.sources.inputs import Sources, read_table
-from reeltally.sources.mart import DuplicateKeyError, Mart
+from reeltally.sources.mart import STORED_TABLES, DuplicateKeyError, Mart
 from reeltally.sources.schemas import DASHBOARD_REQUESTS, MART_TABLES
+from reeltally.sources.scratch import no_rows
 from reeltally.sources.versions import VersionedFolder
 from tests.comparison import assert_same_rows, records, run_sql
 
@@ -67,6 +69,41 @@ def test_refreshing_changed_games_equals_a_full_refresh(spark, sources, odd_dir,
     assert all(file.stat().st_mtime_ns == written for file, written in first_build.items())
 
 
+def test_stale_games_are_found_from_what_the_mart_recorded(spark, sources, odd_dir, tmp_path):
+    game = F.col("game_id")
+    since_withdrawn = sources.player_daily.where(game == "400").withColumn("game_id", F.lit("old"))
+    earlier = Sources(
+        sources.mechanism_stats.where(game != "100"),
+        sources.player_daily.union(since_withdrawn),
+        sources.cohort_base.where((game != "200") | (F.col("day_index") != 3)),
+    )
+    mart = Mart(spark, str(tmp_path))
+    refresh.refresh(mart, earlier)
+
+    report = refresh.refresh_stale_games(mart, sources).collect()
+    assert {row.game_id for row in report if row.refreshed} == {"100", "200"}
+    for name, rows in mart.tables().items():
+        assert_same_rows(rows, expected_table(name, odd_dir))
+    refresh.refresh_stale_games(mart, sources)
+    assert len(mart.folder.live()) == 2
+
+
+def test_patches_are_folded_before_they_pile_up(spark, mart, tmp_path):
+    copy = Mart(spark, str(shutil.copytree(mart.folder.path, tmp_path / "mart")), max_patches=1)
+    nothing = {name: no_rows(spark, table.schema) for name, table in STORED_TABLES.items()}
+    for game in ("007", "100"):
+        copy.publish([lambda: nothing], games=spark.sql("SELECT ? AS game_id", [game]))
+    assert [(v.number, v.is_patch) for v in copy.folder.live()] == [(3, False), (4, True)]
+    remaining = mart.table("dau_daily").where("game_id NOT IN ('007', '100')")
+    assert_same_rows(copy.table("dau_daily"), remaining)
+
+
+def test_a_patch_needs_a_full_refresh_first(spark, tmp_path):
+    games = spark.sql("SELECT 'a' AS game_id")
+    with pytest.raises(FileNotFoundError, match="no full refresh"):
+        Mart(spark, str(tmp_path)).publish(domains(spark, ("a", "x")), games)
+
+
 def test_a_patch_removes_vanished_rows_and_can_be_repeated(spark, tmp_path):
     mart = Mart(spark, str(tmp_path))
     mart.publish(domains(spark, ("a", "x"), ("b", "x"), ("c", "x")))

@@ -106,6 +106,7 @@ def test_a_long_list_of_games_selects_the_same_rows(spark, odd_dir, keep):
 )
 def test_joins_of_raw_rows_split_a_hot_player_day(spark, settings, monkeypatch, odd_dir, operator):
     settings(PLAIN_SHUFFLE_JOINS)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     daily = read_player_daily(spark, odd_dir)
     hot_row = {**daily.where("login_count_d7 = 1").first().asDict(), "player_id": 999}
     copies = spark.range(0, 160_000, numPartitions=16).select(
@@ -121,6 +122,17 @@ def test_joins_of_raw_rows_split_a_hot_player_day(spark, settings, monkeypatch,
     assert_same_rows(*(rows.groupBy(*rows.columns).count() for rows in (salted, plain)))
 
 
+def test_facts_are_broadcast_only_if_they_measure_small(spark, settings, monkeypatch, odd_dir):
+    settings(PLAIN_SHUFFLE_JOINS)
+    daily = read_player_daily(spark, odd_dir)
+    in_place = audits.with_verdicts(daily)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
+    shuffled = audits.with_verdicts(daily)
+    assert "hashpartitioning" not in executed_plan(in_place)
+    assert "Broadcast" not in executed_plan(shuffled)
+    assert_same_rows(shuffled, in_place)
+
+
 def test_the_copies_of_a_membership_are_numbered_across_tasks(spark):
     members = spark.range(1000).selectExpr(
         "'g' AS game_id", "1L AS player_id", "DATE '2026-01-01' AS cohort_day", "int(id >= 995) AS day_index"

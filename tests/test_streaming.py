@@ -7,46 +7,21 @@ import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reeltally.plans.activity_sql import metrics_of
-from reeltally.plans.churn_sql import STATUS
-from reeltally.plans.cohorts_sql import MATRIX
-from reeltally.plans.common_sql import over_sources
-from reeltally.plans.first_day_sql import WIDE_ENTRIES, WIDE_HISTORY
 from reeltally.sources.schemas import MECHANISM_STATS, PLAYER_DAILY
-from reeltally.streaming import players, summaries
-from reeltally.streaming.base import read_feed
+from reeltally.streaming import players, players_sql, summaries, summaries_sql
+from reeltally.streaming.base import STATE_SETTINGS, read_feed
 from tests import sample_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.sample_tables import day
 
 FINAL_RESULTS = {
-    summaries.LiveDailyMetrics: metrics_of("FROM play"),
-    summaries.LiveCohortMatrix: MATRIX,
-    summaries.LiveEntryRetention: f"""
-        SELECT game_id, date, count(*) AS entries, count(*) FILTER (gap IS NULL) AS new_entries,
-               sum(back) FILTER (date < game_end)::BIGINT AS retained
-        FROM ({WIDE_ENTRIES}) GROUP BY game_id, date""",
-    summaries.LiveSourceMatch: """
-        SELECT game_id, date, count(*) AS matched_players
-        FROM wide_days JOIN daily_days USING (game_id, player_id, date) GROUP BY ALL""",
-    players.LiveChurn: f"""
-        SELECT game_id, player_id, last_date, cutoff + 7 - last_date AS days_absent,
-               min(exit_balance) AS exit_balance
-        FROM ({STATUS}) JOIN daily USING (game_id, player_id)
-        WHERE is_churned AND date = last_date GROUP BY ALL""",
-    players.LivePlaySpells: f"""
-        SELECT game_id, player_id, start_date, max(date) AS end_date, count(*) AS play_days,
-               sum(spins)::BIGINT AS total_spins
-        FROM (SELECT *, max(date) FILTER (is_entry)
-                            OVER (PARTITION BY game_id, player_id ORDER BY date) AS start_date
-              FROM ({WIDE_HISTORY}))
-        GROUP BY ALL""",
-    players.LivePlayerDaily: """
-        SELECT DISTINCT ON (game_id, player_id, date, domain) game_id, player_id, date, domain,
-               spin_count, avg_bet, rtp, win_ratio, exit_balance, loaded_at
-        FROM daily
-        ORDER BY loaded_at DESC, spin_count DESC, avg_bet DESC, rtp DESC, win_ratio DESC,
-                 exit_balance DESC""",
+    summaries.LiveDailyMetrics: summaries_sql.LIVE_DAILY_METRICS_SQL,
+    summaries.LiveCohortMatrix: summaries_sql.LIVE_COHORT_MATRIX_SQL,
+    summaries.LiveEntryRetention: summaries_sql.LIVE_ENTRY_RETENTION_SQL,
+    summaries.LiveSourceMatch: summaries_sql.LIVE_SOURCE_MATCH_SQL,
+    players.LiveChurn: players_sql.LIVE_CHURN_SQL,
+    players.LivePlaySpells: players_sql.LIVE_PLAY_SPELLS_SQL,
+    players.LivePlayerDaily: players_sql.LIVE_PLAYER_DAILY_SQL,
 }
 
 
@@ -85,7 +60,7 @@ def test_a_stopped_stream_resumes_to_the_batch_result(spark, odd_dir, tmp_path,
     with pytest.raises(StreamingQueryException, match="stopped"):
         catch_up(StopsAfterStoring(spark, store), tmp_path)
     live = kind(spark, store)
-    expected = run_sql(over_sources(FINAL_RESULTS[kind]), odd_dir)
+    expected = run_sql(FINAL_RESULTS[kind], odd_dir)
     assert_same_rows(catch_up(live, tmp_path), expected)
     if kind.max_parts > 1:
         live.stored.compact()
@@ -122,3 +97,12 @@ def test_a_player_who_comes_back_leaves_the_churn_list(spark, tmp_path):
     assert [tuple(row) for row in catch_up(live, tmp_path).collect()] == [("g", 1, day(1), 8, 5.0)]
     land(tmp_path, PLAYER_DAILY, [played(2)])
     assert catch_up(live, tmp_path).isEmpty()
+
+
+def test_state_goes_to_disk_without_changing_the_session(spark, tmp_path):
+    land(tmp_path, MECHANISM_STATS, [played(1)])
+    feed = read_feed(spark, str(tmp_path / MECHANISM_STATS.name), MECHANISM_STATS)
+    query = summaries.LiveDailyMetrics(spark, str(tmp_path / "store")).start(feed)
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
