@@ -40,7 +40,8 @@ def return_odds(entries: DataFrame) -> DataFrame:
     trials = cells.withColumns({"beta": origin, "best": origin, "best_loss": F.lit(float("inf"))})
     sums, next_state = _newton_sums(), _newton_step()
     for _ in range(MAX_PASSES):
-        fits = lookup(trials.groupBy(GAME, "beta", "best", "best_loss").agg(*sums).select(*next_state))
+        tried = trials.groupBy(GAME, "beta", "best", "best_loss").agg(*sums)
+        fits = lookup(tried.select(*next_state))
         if fits.where(~F.col("converged")).isEmpty():
             odds = (F.exp(F.col("beta")[i]).alias(name) for i, name in enumerate(ODDS))
             return fits.select(GAME, "entries", *odds)
@@ -133,9 +134,13 @@ def rtp_effect(examples: DataFrame) -> DataFrame:
     n, informative = F.sum("n"), F.count_if(spread > 0)
     slope = F.try_divide(F.sum(covariation), F.sum(spread))
     squared_scores = (
-        F.sum(covariation**2) - 2 * slope * F.sum(covariation * spread) + slope**2 * F.sum(spread**2)
+        F.sum(covariation**2)
+        - 2 * slope * F.sum(covariation * spread)
+        + slope**2 * F.sum(spread**2)
+    )
+    variance = F.try_divide(
+        F.abs(squared_scores) * informative, (informative - 1) * F.sum(spread) ** 2
     )
-    variance = F.try_divide(F.abs(squared_scores) * informative, (informative - 1) * F.sum(spread) ** 2)
     raw_spread = F.sum("xx") - F.sum("x") ** 2 / n
     raw_covariation = F.sum("xy") - F.sum("x") * F.sum("y") / n
     margin = Z_95 * F.col("std_error")

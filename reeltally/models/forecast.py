@@ -34,16 +34,18 @@ def dau_forecast(daily: DataFrame, min_span_days: int = MIN_SPAN_DAYS) -> DataFr
     factors = lookup(_weekday_factors(history))
 
     def with_factor(days: DataFrame) -> DataFrame:
-        return days.join(factors, F.weekday("date") == F.col("weekday"), "left").fillna(1.0, "factor")
+        same_weekday = F.weekday("date") == F.col("weekday")
+        return days.join(factors, same_weekday, "left").fillna(1.0, "factor")
 
     by_date = Window.partitionBy(GAME).orderBy("date")
     adjusted = F.col("observed") / F.col("factor")
     means = [F.avg(adjusted).over(by_date.rowsBetween(1 - days, 0)) for days in LEVEL_WINDOWS]
     levels = F.array(*(F.coalesce(*means[i:], F.lit(0.0)) for i in range(len(means))))
+    week_ahead = F.sequence(F.date_add("made_on", 1), F.date_add("made_on", HORIZON))
     outlook = with_factor(
         with_factor(history)
         .select(GAME, "origin", F.col("date").alias("made_on"), levels.alias("levels"))
-        .withColumn("date", F.explode(F.sequence(F.date_add("made_on", 1), F.date_add("made_on", HORIZON))))
+        .withColumn("date", F.explode(week_ahead))
     ).withColumn("terms", F.transform("levels", lambda level: level * F.col("factor")))
 
     training = outlook.join(history.select(*GAME_DAY, "observed").dropna(), GAME_DAY)

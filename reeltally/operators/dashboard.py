@@ -32,7 +32,7 @@ def with_status(requests: DataFrame) -> DataFrame:
 
 
 def list_games(requests: DataFrame, games: DataFrame) -> DataFrame:
-    """The whole catalog by game id. It is one answer, so it is built once and given to each call."""
+    """The whole catalog by game id. The answer is built once and given to each call."""
     catalog = games.agg(ordered_list(games.columns, [GAME])).scalar()
     return (
         _calls(requests, "games")

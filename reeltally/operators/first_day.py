@@ -156,7 +156,10 @@ def volume_profile(entries: DataFrame) -> DataFrame:
     summary = _profile(
         entries.withColumn("is_first", nth == 1),
         ["is_first", "total_bet"],
-        [F.count_if("is_first").alias("unique_players"), sum_or_zero("total_bet").alias("total_bet")],
+        [
+            F.count_if("is_first").alias("unique_players"),
+            sum_or_zero("total_bet").alias("total_bet"),
+        ],
     )
     return summary.select(
         GAME,
@@ -244,7 +247,8 @@ def outcomes_side_by_side(
         lines(rtps, "rtp", rtp_bins, "pct"), allowMissingColumns=True
     )
     keys = [GAME, "seg_type", "seg_order", "seg_label"]
-    suffix = F.when(F.col("outcome") == RETAINED, "ret").when(F.col("outcome") == NOT_RETAINED, "not")
+    outcome = F.col("outcome")
+    suffix = F.when(outcome == RETAINED, "ret").when(outcome == NOT_RETAINED, "not")
     pivoted = (
         both.withColumn("suffix", suffix)
         .groupBy(*keys)

@@ -29,9 +29,8 @@ def compare_retention(play: DataFrame, cohort_base: DataFrame) -> DataFrame:
         {"players": "cohort_players", "returned": "cohort_returned"}
     )
     new_players, members = F.col("wide_new_players"), F.col("cohort_players")
-    days = _shared_period(
-        wide.join(cohorts, COHORT, "full"), "cohort_day", new_players.isNotNull(), members.isNotNull()
-    )
+    both = wide.join(cohorts, COHORT, "full")
+    days = _shared_period(both, "cohort_day", new_players.isNotNull(), members.isNotNull())
     wide_pct = percent("wide_returned", new_players, 1)
     cohort_pct = round_half_up(F.try_divide(F.col("cohort_returned") * 100, members), 1)
     return (

@@ -30,8 +30,8 @@ def retention_by_player_type(entries: DataFrame) -> DataFrame:
 
 def retention_by_gap(entries: DataFrame, gap_bins: Bins = GAP_BINS) -> DataFrame:
     """Retention of returning players by how long they were away."""
-    binned = entries.withColumn("seg_order", gap_bins.order("gap_days")).dropna(subset=["seg_order"])
-    return _retention(binned, "seg_order").select(
+    binned = entries.withColumn("seg_order", gap_bins.order("gap_days"))
+    return _retention(binned.dropna(subset=["seg_order"]), "seg_order").select(
         GAME,
         gap_bins.label("seg_order").alias("gap_seg"),
         "seg_order",

@@ -123,7 +123,9 @@ def segment_crosstab(
     day_seg = F.coalesce(day_bins.label("day_order"), F.lit(MARGIN)).alias("day_seg")
     tables = [
         F.struct(
-            F.lit(measure).alias("measure"), day_seg, *(cell(name).alias(name) for name in in_column)
+            F.lit(measure).alias("measure"),
+            day_seg,
+            *(cell(name).alias(name) for name in in_column),
         )
         for measure, cell in measures.items()
     ]

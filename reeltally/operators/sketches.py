@@ -29,13 +29,12 @@ def active_players_from(sketches: DataFrame) -> DataFrame:
     """
     by_date = Window.partitionBy(GAME).orderBy(F.unix_date("date"))
     per_date = sketches.groupBy(*GAME_DAY).agg(F.hll_union_agg("players").alias("players"))
-    return per_date.select(
-        *GAME_DAY,
-        *(
-            _estimate(F.hll_union_agg("players").over(by_date.rangeBetween(1 - days, 0))).alias(name)
-            for name, days in ACTIVE_WINDOWS.items()
-        ),
-    )
+    merged = F.hll_union_agg("players")
+    estimates = [
+        _estimate(merged.over(by_date.rangeBetween(1 - days, 0))).alias(name)
+        for name, days in ACTIVE_WINDOWS.items()
+    ]
+    return per_date.select(*GAME_DAY, *estimates)
 
 
 def approx_cohort_matrix(cohort_base: DataFrame, horizon: int = LONGEST_HORIZON) -> DataFrame:

@@ -110,7 +110,8 @@ CHURN_MIGRATION_SQL = over_sources(f"""
     WHERE gone.is_churned GROUP BY from_game, to_game, churned_players""")
 
 PLAYER_SURVIVAL_SQL = over_sources(f"""
-    WITH lives AS (SELECT game_id, (last_date - first_date)::INT AS days, is_churned FROM ({STATUS}))
+    WITH lives AS (
+        SELECT game_id, (last_date - first_date)::INT AS days, is_churned FROM ({STATUS}))
     SELECT *, product(1 - churned / at_risk) OVER (PARTITION BY game_id ORDER BY lifetime_days)
               AS survival
     FROM (SELECT game_id, t.days AS lifetime_days, count(*) AS at_risk,

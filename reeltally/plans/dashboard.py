@@ -48,9 +48,8 @@ def ask(
 ) -> DataFrame:
     """Answer one call from the mart, in order. A bad call raises :class:`RefusedCallError`."""
     values = (1, endpoint, game_id, domain, date_from, date_to, max_day)
-    call = mart.spark.range(1).select(
-        *(F.lit(v).cast(c.dataType).alias(c.name) for v, c in zip(values, DASHBOARD_REQUESTS.schema))
-    )
+    row = mart.spark.range(1).select(*map(F.lit, values))
+    call = DASHBOARD_REQUESTS.conform(row.toDF(*DASHBOARD_REQUESTS.schema.names))
     status = dashboard.with_status(call).first().status
     if status != dashboard.ACCEPTED:
         raise RefusedCallError(f"call refused: {status}")

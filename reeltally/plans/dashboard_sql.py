@@ -15,7 +15,8 @@ REQUEST_VALIDATION_SQL = """
 
 
 def calls(endpoint: str) -> str:
-    return f"""(SELECT r.* FROM dashboard_requests r JOIN ({REQUEST_VALIDATION_SQL}) USING (request_id)
+    return f"""(SELECT r.* FROM dashboard_requests r
+                JOIN ({REQUEST_VALIDATION_SQL}) USING (request_id)
                 WHERE endpoint = '{endpoint}' AND status = 'ok') r"""
 
 
@@ -63,8 +64,9 @@ GET_CHURN_SQL = over_sources(f"""
     LEFT JOIN (SELECT game_id, list(struct_pack(exit_type, label, player_count, pct)
                                     ORDER BY pct DESC, exit_type) AS exits
                FROM ({churn_sql.EXIT_TYPES}) GROUP BY game_id) USING (game_id)
-    LEFT JOIN (SELECT game_id, list(struct_pack(day_rank, n_players, avg_win_ratio, avg_exit_balance,
-                                                pct_losing) ORDER BY day_rank) AS trend
+    LEFT JOIN (SELECT game_id,
+                      list(struct_pack(day_rank, n_players, avg_win_ratio, avg_exit_balance,
+                                       pct_losing) ORDER BY day_rank) AS trend
                FROM ({churn_sql.LAST_DAYS}) GROUP BY game_id) USING (game_id)""")
 
 FIRST_DAY_LISTS = first_day_sql.bin_lists(

@@ -22,7 +22,8 @@ def days_with_history(days: str) -> str:
     ASOF LEFT JOIN {days} before
         ON before.game_id = d.game_id AND before.player_id = d.player_id AND before.date < d.date
     LEFT JOIN {days} after
-        ON after.game_id = d.game_id AND after.player_id = d.player_id AND after.date = d.date + 1"""
+        ON after.game_id = d.game_id AND after.player_id = d.player_id
+           AND after.date = d.date + 1"""
 
 
 WIDE_HISTORY = days_with_history("wide_days")

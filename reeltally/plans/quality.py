@@ -32,8 +32,10 @@ def source_quality_gate(
     so the files hold the rows exactly as they came.
     """
     zone = F.when(F.col("verdict") == audits.ACCEPTED, "accepted").otherwise("quarantine")
-    judged = audits.with_verdicts(read_table(spark, data_dir, PLAYER_DAILY)).withColumn("zone", zone)
-    with VersionedFolder(spark, output_path(spark, output_dir, "checked_daily")).publish() as folder:
+    daily = read_table(spark, data_dir, PLAYER_DAILY)
+    judged = audits.with_verdicts(daily).withColumn("zone", zone)
+    path = output_path(spark, output_dir, "checked_daily")
+    with VersionedFolder(spark, path).publish() as folder:
         judged.write.partitionBy("zone", "verdict").parquet(folder)
     stored = spark.read.schema(judged.schema).parquet(folder)
     return stored.groupBy(GAME, "verdict").agg(F.count("*").alias("n_rows"))

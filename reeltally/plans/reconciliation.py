@@ -25,15 +25,17 @@ def new_player_day1_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_day1_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-1 retention as upstream's cohorts have it, with each game's mean and total."""
-    by_date = cohorts.cohort_day1(read_cohort_base(spark, data_dir))
-    return returns.day1_rates(by_date.withColumnRenamed("cohort_day", "date"), rounding=round_half_up)
+    by_cohort = cohorts.cohort_day1(read_cohort_base(spark, data_dir))
+    by_date = by_cohort.withColumnRenamed("cohort_day", "date")
+    return returns.day1_rates(by_date, rounding=round_half_up)
 
 
 def active_day1_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day return of everyone active, in each source, also for games that have only one."""
+    sources = {WIDE: read_normal_play(spark, data_dir), COHORT: read_player_daily(spark, data_dir)}
     wide, daily = (
-        returns.returns_by_date(active_days(read(spark, data_dir))).withColumn("source", F.lit(kind))
-        for kind, read in ((WIDE, read_normal_play), (COHORT, read_player_daily))
+        returns.returns_by_date(active_days(rows)).withColumn("source", F.lit(kind))
+        for kind, rows in sources.items()
     )
     return returns.day1_rates(wide.unionByName(daily), [GAME, "source"])
 

@@ -81,7 +81,8 @@ COMPARE_DAU_SQL = over_sources(f"""
            daily_players - wide_players AS difference,
            {even("daily_players / w.players", 2)} AS ratio,
            {pct("difference", "d.players", 1)} AS difference_pct
-    FROM ({returns_of("wide_days")}) w FULL JOIN ({returns_of("daily_days")}) d USING (game_id, date)
+    FROM ({returns_of("wide_days")}) w
+    FULL JOIN ({returns_of("daily_days")}) d USING (game_id, date)
     WHERE game_id IN (SELECT game_id FROM play INTERSECT SELECT game_id FROM daily)""")
 
 COHORT_VS_DAU_SQL = over_sources("""

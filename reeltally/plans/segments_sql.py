@@ -10,7 +10,8 @@ TOTALS = """
 
 def segmented(top_days: int | None = None, top_spins: int | None = None) -> str:
     return f"""
-    SELECT t.*, d.label AS day_seg, s.label AS spin_seg, d.place AS day_place, s.place AS spin_place,
+    SELECT t.*, d.label AS day_seg, s.label AS spin_seg,
+           d.place AS day_place, s.place AS spin_place,
            count(*) OVER (PARTITION BY game_id) AS game_players,
            coalesce(sum(total_bet) OVER (PARTITION BY game_id), 0) AS game_bet
     FROM ({TOTALS}) t
@@ -66,10 +67,14 @@ SEGMENT_CROSSTAB_SQL = over_sources(f"""
            max(figure) FILTER (col = 5) AS all_spins
     FROM figures GROUP BY ALL""")
 
+PERCENTILES = ", ".join(
+    f"quantile_cont(x, {p / 100}) AS p{p}" for p in (10, 25, 50, 75, 90, 95, 99)
+)
+
 ENGAGEMENT_PROFILE_SQL = over_sources(f"""
     SELECT game_id, measure, count(*) AS total_players, coalesce(sum(bet), 0) AS total_bet,
            count(x) AS n, avg(x) AS mean_value, stddev_samp(x) AS std_value, min(x) AS min_value,
-           {", ".join(f"quantile_cont(x, {p / 100}) AS p{p}" for p in (10, 25, 50, 75, 90, 95, 99))},
+           {PERCENTILES},
            max(x) AS max_value
     FROM (SELECT game_id, total_bet AS bet, unnest(['play_days', 'total_spins']) AS measure,
                  unnest([play_days, total_spins])::DOUBLE AS x

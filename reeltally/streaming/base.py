@@ -53,8 +53,8 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``dropDuplicates`` would shuffle every copy of a key to one task. An aggregate combines the
     copies first, and in update mode it reports only the keys that the batch touched.
     """
-    seen = stamped(stream.select(*keys)).groupBy(*keys)
-    return seen.agg(first_seen_now(F.col(BATCH_TIME)).alias("is_new")).where("is_new").drop("is_new")
+    is_new = first_seen_now(F.col(BATCH_TIME)).alias("is_new")
+    return stamped(stream).groupBy(*keys).agg(is_new).where("is_new").drop("is_new")
 
 
 class LiveTable(ABC):

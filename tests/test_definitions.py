@@ -132,7 +132,8 @@ def test_the_overview_leaves_out_the_last_date(daily):
 
 def test_the_studies_count_the_last_date_as_not_returned(play):
     by_type = returns.retention_by_player_type(entries.entries_by_gap(active_days(play)))
-    assert table(by_type, "player_type", "entries", "retained") == [("new", 7, 2), ("returning", 1, 0)]
+    counts = table(by_type, "player_type", "entries", "retained")
+    assert counts == [("new", 7, 2), ("returning", 1, 0)]
 
 
 def test_retention_by_spin_bin(daily):

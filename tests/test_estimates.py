@@ -24,9 +24,12 @@ def assert_close_windows(estimates, play) -> None:
     exact = activity.rolling_active_players(play).where("dau > 0").collect()
     by_day = {(row.game_id, row.date): row for row in estimates.collect()}
     assert len(by_day) == len(exact)
-    assert_close_counts(
-        [(by_day[row.game_id, row.date][name], row[name]) for row in exact for name in activity.ACTIVE_WINDOWS]
-    )
+    pairs = [
+        (by_day[row.game_id, row.date][name], row[name])
+        for row in exact
+        for name in activity.ACTIVE_WINDOWS
+    ]
+    assert_close_counts(pairs)
 
 
 def test_active_players_from_stored_sketches(spark, odd_dir):
@@ -48,10 +51,13 @@ def test_sketches_stay_small_and_accurate_for_many_players(spark):
 @pytest.mark.parametrize("folder", ["odd_dir", "given_dir"])
 def test_approximate_cohort_matrix(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    exact = {tuple(row.values())[:3]: row for row in records(run_sql(EXACT_LONG_MATRIX_SQL, data_dir))}
+    exact = {
+        tuple(row.values())[:3]: row["cohort_size"]
+        for row in records(run_sql(EXACT_LONG_MATRIX_SQL, data_dir))
+    }
     cells = {tuple(row[:3]): row for row in cohorts.approx_cohort_matrix(spark, data_dir).collect()}
     assert cells.keys() == exact.keys()
-    assert_close_counts([(cell.cohort_size, exact[key]["cohort_size"]) for key, cell in cells.items()])
+    assert_close_counts([(cell.cohort_size, exact[key]) for key, cell in cells.items()])
     for (game, cohort_day, _), cell in cells.items():
         assert cell.retention_rate == cell.cohort_size / cells[game, cohort_day, 0].cohort_size
 
@@ -76,7 +82,10 @@ def test_a_profile_shows_one_real_row_and_survives_an_empty_table(spark):
     rows = spark.createDataFrame([(1, "one"), (2, "two"), (3, None)], "n long, `odd.name` string")
     profile = inspection.profile_tables({"full": rows, "empty": rows.limit(0)})
     described = sorted(map(tuple, profile.collect()), key=lambda row: (row[0], row[2]))
-    assert described[:2] == [("empty", "n", 1, "bigint", None), ("empty", "odd.name", 2, "string", None)]
+    assert described[:2] == [
+        ("empty", "n", 1, "bigint", None),
+        ("empty", "odd.name", 2, "string", None),
+    ]
     assert tuple(row[4] for row in described[2:]) in {("1", "one"), ("2", "two"), ("3", None)}
 
 

@@ -56,7 +56,9 @@ def test_refreshing_changed_games_equals_a_full_refresh(spark, sources, odd_dir,
     since = datetime(2026, 3, 25, tzinfo=UTC)
     on_time = F.col("loaded_at") < F.lit(since)
     earlier = Sources(
-        sources.mechanism_stats.where(on_time), sources.player_daily.where(on_time), sources.cohort_base
+        sources.mechanism_stats.where(on_time),
+        sources.player_daily.where(on_time),
+        sources.cohort_base,
     )
     mart = Mart(spark, str(tmp_path))
     refresh.refresh(mart, earlier)

@@ -27,7 +27,8 @@ def query(body: str, data_dir: str) -> pd.DataFrame:
 
 def auc(labels: pd.Series, scores: pd.Series) -> float:
     positives, negatives = labels.sum(), (1 - labels).sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / positives / negatives
+    rank_sum = scores.rank()[labels == 1].sum()
+    return (rank_sum - positives * (positives + 1) / 2) / positives / negatives
 
 
 def scramble_after(daily, days_before_end: int):
@@ -117,7 +118,8 @@ def test_expected_play_days_equal_plain_value_iteration(spark, odd_dir):
                 for kind, seen in chain.items()
             }
         for kind, seen in chain.items():
-            expected[game, kind] = pytest.approx((seen.total(), seen[None] / seen.total(), value[kind]))
+            quit_rate = seen[None] / seen.total()
+            expected[game, kind] = pytest.approx((seen.total(), quit_rate, value[kind]))
     actual = models.expected_play_days(spark, odd_dir).collect()
     assert {tuple(row[:2]): tuple(row[2:]) for row in actual} == expected
 
@@ -176,7 +178,9 @@ def test_churn_risk_does_not_depend_on_what_happened_afterwards(spark, odd_dir):
     everyone_left = (
         daily.join(last_dates(daily), "game_id").withColumn("player_id", stranger).drop("game_end")
     )
-    risks, blinded = (classifiers.churn_risk(rows).drop("churned") for rows in (daily, everyone_left))
+    risks, blinded = (
+        classifiers.churn_risk(rows).drop("churned") for rows in (daily, everyone_left)
+    )
     assert_same_rows(blinded, risks, tolerance=1e-6)
 
 
@@ -256,7 +260,9 @@ def test_the_adjusted_rtp_effect_finds_a_planted_one_behind_confounding(spark):
     assert game.ci_low < planted < game.ci_high < 0.025 and game.raw_effect > 0.04
 
 
-@pytest.mark.parametrize("job", [models.rtp_effect_on_return, models.player_clusters, models.dau_forecast])
+@pytest.mark.parametrize(
+    "job", [models.rtp_effect_on_return, models.player_clusters, models.dau_forecast]
+)
 def test_odd_rows_yield_finite_estimates(spark, odd_dir, job):
     values = [value for row in job(spark, odd_dir).collect() for value in row]
     assert values and all(math.isfinite(value) for value in values if isinstance(value, float))

@@ -59,7 +59,8 @@ def test_percentiles_are_exact_either_way(spark, settings, limit):
     found = {row[0]: list(row[1:]) for row in summary.collect()}
     assert found.pop("none") == [0] + [None] * len(fractions)
     for name, xs in groups.items():
-        assert found[name] == pytest.approx([len(xs), *np.quantile(xs, [*fractions.values()])], rel=1e-14)
+        expected = [len(xs), *np.quantile(xs, [*fractions.values()])]
+        assert found[name] == pytest.approx(expected, rel=1e-14)
 
 
 @pytest.mark.parametrize("limit", [0, 10**6], ids=["ranked", "builtin"])
@@ -135,7 +136,10 @@ def test_facts_are_broadcast_only_if_they_measure_small(spark, settings, monkeyp
 
 def test_the_copies_of_a_membership_are_numbered_across_tasks(spark):
     members = spark.range(1000).selectExpr(
-        "'g' AS game_id", "1L AS player_id", "DATE '2026-01-01' AS cohort_day", "int(id >= 995) AS day_index"
+        "'g' AS game_id",
+        "1L AS player_id",
+        "DATE '2026-01-01' AS cohort_day",
+        "int(id >= 995) AS day_index",
     )
     history = inspection.player_histories(members, members.limit(2), copies_per_chunk=64)
     rows = history.withColumn("task", F.spark_partition_id()).orderBy("position").collect()

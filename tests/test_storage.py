@@ -3,6 +3,7 @@
 import csv
 import json
 import sqlite3
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -106,7 +107,7 @@ def test_sql_literals_read_back_to_the_same_values(spark):
     assert db.execute("SELECT * FROM t").fetchall() == [(*v[:3], "2026-01-01") for v in values]
 
 
-def test_the_summary_reuses_saved_studies_only_if_both_are_there(spark, odd_dir, empty_dir, tmp_path):
+def test_the_summary_reuses_saved_studies_only_if_both_exist(spark, odd_dir, empty_dir, tmp_path):
     output = str(tmp_path)
     first_day.first_day_spin_csv(spark, empty_dir, output)
     computed = first_day.first_day_summary_json(spark, odd_dir, output).toArrow()
@@ -155,9 +156,10 @@ def test_insert_ignore_keeps_stored_rows_and_is_repeatable(spark):
 
 def test_catalog_merges_commute_and_repeat(spark):
     schema = "game_id string, date_from date, date_to date, has_wide int, has_cohort int"
-    wide = spark.createDataFrame([("a", day(5), day(9), 1, 0), ("b", None, None, 1, 0)], schema)
-    cohort = spark.createDataFrame([("a", day(7), day(12), 0, 1), ("b", day(1), day(2), 0, 1)], schema)
-    expected = spark.createDataFrame([("a", day(5), day(12), 1, 1), ("b", day(1), day(2), 1, 1)], schema)
+    catalog = partial(spark.createDataFrame, schema=schema)
+    wide = catalog([("a", day(5), day(9), 1, 0), ("b", None, None, 1, 0)])
+    cohort = catalog([("a", day(7), day(12), 0, 1), ("b", day(1), day(2), 0, 1)])
+    expected = catalog([("a", day(5), day(12), 1, 1), ("b", day(1), day(2), 1, 1)])
     merged = merges.merge_catalog(wide, cohort)
     for result in (merged, merges.merge_catalog(cohort, wide), merges.merge_catalog(merged, cohort)):
         assert_same_rows(result.drop("action"), expected)
@@ -173,7 +175,10 @@ def test_applying_an_extract_twice_changes_no_metric(spark, odd_dir, tmp_path):
 
 def test_only_registered_extracts_are_opened_and_rows_arrive_unchanged(spark, odd_dir, tmp_path):
     kinds = {MECHANISM_STATS.name: "wide", PLAYER_DAILY.name: "cohort", COHORT_BASE.name: "cohort"}
-    tables = {t.name: read_table(spark, odd_dir, t) for t in (MECHANISM_STATS, PLAYER_DAILY, COHORT_BASE)}
+    tables = {
+        table.name: read_table(spark, odd_dir, table)
+        for table in (MECHANISM_STATS, PLAYER_DAILY, COHORT_BASE)
+    }
     for name, rows in tables.items():
         laid_out = rows.withColumns({"game": F.col(GAME), "table": F.lit(name)})
         laid_out = laid_out if kinds[name] == "wide" else laid_out.drop(GAME)
@@ -203,7 +208,11 @@ def test_upstream_names_and_types_are_translated(spark):
 
 
 def test_upstream_exports_are_read_from_their_registered_paths(spark, odd_dir, tmp_path):
-    exports = {"MechanismStats": MECHANISM_STATS, "VariableX": PLAYER_DAILY, "CohortBase": COHORT_BASE}
+    exports = {
+        "MechanismStats": MECHANISM_STATS,
+        "VariableX": PLAYER_DAILY,
+        "CohortBase": COHORT_BASE,
+    }
     upstream_names = {ours: theirs for theirs, ours in UPSTREAM_NAMES.items()}
     for name, table in exports.items():
         rows = read_table(spark, odd_dir, table).drop("loaded_at")
