@@ -20,6 +20,7 @@ from reeltally.sources.versions import VersionedFolder, replace_table
 from reeltally.streaming import players, summaries
 from reeltally.streaming.base import FILES_PER_BATCH, read_feed
 
+DATA_HELP = "folder of the source tables, or catalog:<database>"
 LIVE_TABLES = {
     "daily_metrics": summaries.LiveDailyMetrics,
     "cohort_matrix": summaries.LiveCohortMatrix,
@@ -122,11 +123,11 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "run one job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
-    run.add_argument("--data", required=True, help="folder of the source tables")
+    run.add_argument("--data", required=True, help=DATA_HELP)
     run.add_argument("--output", help="folder under which to keep the result")
 
     rebuild = command("refresh", _refresh, "rebuild the dashboard's summary tables")
-    rebuild.add_argument("--data", required=True, help="folder of the source tables")
+    rebuild.add_argument("--data", required=True, help=DATA_HELP)
     rebuild.add_argument("--mart", required=True, help="folder of the summary tables")
     origin = rebuild.add_mutually_exclusive_group()
     origin.add_argument("--extracts", help="take rows from the per-game extracts in this folder")

@@ -1,6 +1,7 @@
 """Segments learnt from the data, as alternatives to the hand-picked bins."""
 
 import math
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -12,6 +13,7 @@ from reeltally.functions.numbers import sum_or_zero
 from reeltally.keys import GAME
 from reeltally.operators.lookups import lookup
 from reeltally.operators.segments import player_totals
+from reeltally.sources.parallel import run_together
 from reeltally.sources.scratch import materialize
 
 # A typical total in each of the dashboard's spin segments.
@@ -19,6 +21,9 @@ START_SPINS = (50, 300, 1250, 6000, 20000)
 ITERATIONS = 20
 MEASURES = ("play_days", "total_spins", "total_bet")
 
+# How finely players are gridded before clustering, per standard deviation of each measure.
+CELLS_PER_DEVIATION = 16
+
 
 def spin_cut_points(
     totals: DataFrame, start: tuple[float, ...] = START_SPINS, iterations: int = ITERATIONS
@@ -64,7 +69,7 @@ def spin_cut_points(
     )
 
 
-def player_clusters(play: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
+def player_clusters(play: DataFrame, k: int = 5, attempts: int = 3) -> DataFrame:
     """K-means over all games' players on their standardised log days, spins and bet.
 
     Only positive amounts count. Segments are numbered by rising mean of the bet coordinate.
@@ -77,16 +82,31 @@ def player_clusters(play: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
         return players.withColumn("segment", F.lit(0))
     point = [(log - mean) / (deviation or 1) for log, (mean, deviation) in zip(logs, moments)]
 
-    vectors = players.select(array_to_vector(F.array(*point)).alias("features"))
-    centres = KMeans(k=k, seed=seed, maxIter=100, tol=0.01).fit(vectors).clusterCenters()
-    cluster = _nearest(
-        [sum((x - float(c)) ** 2 for x, c in zip(point, centre)) for centre in centres]
-    )
+    centres = _fit_centres(players, point, k, attempts)
+    cluster = _nearest([sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in centres])
     by_bet = players.groupBy(cluster.alias("cluster")).agg(F.avg(point[-1]).alias("bet"))
     order = [row.cluster for row in by_bet.orderBy("bet", "cluster").take(k)]
     return players.withColumn("segment", (F.array_position(F.lit(order), cluster) - 1).cast("int"))
 
 
+def _fit_centres(rows: DataFrame, point: list[Column], k: int, attempts: int) -> list[list[float]]:
+    """The tightest of several k-means runs.
+
+    All points are first summed up on a fine grid, and each cell enters with its mean and its
+    weight. The passes thus cost about the same for any number of players.
+    """
+    cells = materialize(
+        rows.groupBy(*(F.floor(x * CELLS_PER_DEVIATION) for x in point))
+        .agg(F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("weight"))
+        .select("mean", "weight")
+    ).withColumn("features", array_to_vector("mean"))
+    # Only the row solver copes with fewer distinct points than clusters.
+    k_means = partial(KMeans, k=k, maxIter=100, tol=0.005, weightCol="weight", solver="row")
+    fits = [partial(k_means(seed=seed).fit, cells) for seed in range(attempts)]
+    best = min(run_together(rows.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
 def _nearest(distances: list[Column]) -> Column:
     """The place of the smallest distance, ties going to the lower one."""
     options = F.array(*distances)

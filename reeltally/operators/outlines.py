@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.keys import COHORT, DOMAIN_DAY, GAME
-from reeltally.sources.inputs import NORMAL_MODE, Sources
+from reeltally.sources.inputs import NORMAL_MODE, SOURCE_TABLES, Sources
 from reeltally.sources.parallel import run_together
 from reeltally.sources.scratch import materialize
 
@@ -24,12 +24,12 @@ def outline_of(sources: Sources) -> Sources:
     members = sources.cohort_base.groupBy(*COHORT, _only("day_index", 0))
     parts = [wide.agg(n_rows, last_load), daily.agg(n_rows, last_load), members.agg(n_rows)]
     spark = sources.cohort_base.sparkSession
-    return Sources(*run_together(spark, [partial(materialize, part) for part in parts]))
+    return Sources.of(*run_together(spark, [partial(materialize, part) for part in parts]))
 
 
 def intake(outline: Sources) -> DataFrame:
     """Per game and source table, how many rows there are and when the last of them arrived."""
-    parts = [rows.withColumn("table_name", F.lit(name)) for name, rows in vars(outline).items()]
+    parts = [outline.table(name).withColumn("table_name", F.lit(name)) for name in SOURCE_TABLES]
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         .groupBy(GAME, "table_name")

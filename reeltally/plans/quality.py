@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from reeltally.keys import GAME
 from reeltally.operators import audits, entries, inspection
 from reeltally.sources.inputs import (
+    read_as_stored,
     read_cohort_base,
     read_normal_play,
     read_player_daily,
     read_table,
-    table_path,
 )
 from reeltally.sources.schemas import (
     COHORT_BASE,
@@ -104,5 +104,5 @@ def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types that the source files really have, with a sample row."""
     tables = (MECHANISM_STATS, PLAYER_DAILY, COHORT_BASE, RETENTION_FLAGS)
     return inspection.profile_tables(
-        {table.name: spark.read.parquet(table_path(data_dir, table)) for table in tables}
+        {table.name: read_as_stored(spark, data_dir, table) for table in tables}
     )

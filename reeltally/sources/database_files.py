@@ -1,0 +1,45 @@
+"""Read a table straight from one of upstream's DuckDB files, a range of rows per task.
+
+This needs the optional ``duckdb`` package, which only decodes the rows, and a path under which
+every executor finds the file, such as a network mount. The file is opened read-only.
+"""
+
+import math
+from collections.abc import Iterator
+
+import pyarrow
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+
+DATABASE_SUFFIXES = (".duckdb", ".db")
+ROWS_PER_TASK = 2_000_000
+ROWS_PER_BATCH = 50_000
+
+
+def read_database_table(
+    spark: SparkSession, path: str, table: str, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """All rows and columns of a table. Nothing is pushed down, so store it before reading twice."""
+    quoted = '"' + table.replace('"', '""') + '"'
+    with _connect(path) as db:
+        stored = db.sql(f"FROM {quoted} LIMIT 0").to_arrow_table().schema
+        (end,) = db.sql(f"SELECT coalesce(max(rowid), 0) + 1 FROM {quoted}").fetchone()
+    schema = from_arrow_schema(stored, prefer_timestamp_ntz=True)
+    spark_types = to_arrow_schema(schema)
+
+    def scan(ranges: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        with _connect(path) as db:
+            for start in (start for batch in ranges for start in batch["id"].to_pylist()):
+                stop = start + rows_per_task
+                rows = db.sql(f"FROM {quoted} WHERE rowid >= {start} AND rowid < {stop}")
+                for batch in rows.to_arrow_reader(ROWS_PER_BATCH):
+                    yield batch.cast(spark_types)
+
+    starts = spark.range(0, end, rows_per_task, numPartitions=math.ceil(end / rows_per_task))
+    return starts.mapInArrow(scan, schema)
+
+
+def _connect(path: str):
+    import duckdb
+
+    return duckdb.connect(path, read_only=True, config={"threads": 1})

@@ -9,7 +9,8 @@ Extracts lie in one folder per kind and game, with a Parquet folder for each tab
 Cohort extracts do not name their game, so their rows take it from the folder. A wide extract may
 hold rows of other games, which are left out.
 
-:func:`load_exports` reads upstream's databases instead, exported to Parquet under their own names.
+:func:`load_exports` instead reads what upstream hands over, under upstream's own names: its DuckDB
+files, or their tables exported to Parquet.
 """
 
 from collections.abc import Callable
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructField, StructType
 from reeltally.keys import GAME
 from reeltally.operators.lookups import of_games
 from reeltally.sources import filesystem
+from reeltally.sources.database_files import DATABASE_SUFFIXES, read_database_table
 from reeltally.sources.inputs import COHORT, WIDE, Sources
 from reeltally.sources.schemas import (
     COHORT_BASE,
@@ -30,7 +32,7 @@ from reeltally.sources.schemas import (
     STRING,
     Table,
 )
-from reeltally.sources.scratch import no_rows
+from reeltally.sources.scratch import materialize, no_rows
 
 TABLES_BY_KIND = {WIDE: (MECHANISM_STATS,), COHORT: (PLAYER_DAILY, COHORT_BASE)}
 
@@ -87,7 +89,7 @@ def only_registered(sources: Sources, registry: DataFrame) -> Sources:
     """Keep each table's rows of the games that are registered for its kind of source."""
     in_wide = of_games(registered_games(registry, WIDE))
     in_cohort = of_games(registered_games(registry, COHORT))
-    return Sources(
+    return Sources.of(
         in_wide(sources.mechanism_stats),
         in_cohort(sources.player_daily),
         in_cohort(sources.cohort_base),
@@ -106,19 +108,25 @@ def load_extracts(spark: SparkSession, root: str, registry: DataFrame) -> Source
 
 
 def load_exports(spark: SparkSession, registry: DataFrame) -> Sources:
-    """Read each registered source in place, from ``<source_path>/<upstream table>.parquet``."""
+    """Read each registered ``source_path``: a database file or a folder of ``<table>.parquet``."""
     listed = registry.take(MAX_EXPORTS + 1)
     if len(listed) > MAX_EXPORTS:
         raise ValueError(f"more than {MAX_EXPORTS} sources are registered; load them as extracts")
 
+    def read(path: str, name: str) -> DataFrame:
+        if path.endswith(DATABASE_SUFFIXES):
+            return read_database_table(spark, path, name)
+        return spark.read.parquet(f"{path}/{name}.parquet")
+
     def combined(kind: str, table: Table) -> DataFrame:
-        file = f"{UPSTREAM_TABLES[table.name]}.parquet"
+        paths = {row.game_id: row.source_path for row in listed if row.source_kind == kind}
         games = [
-            from_upstream(spark.read.parquet(f"{source.source_path}/{file}"), table, source.game_id)
-            for source in listed
-            if source.source_kind == kind
+            from_upstream(read(path, UPSTREAM_TABLES[table.name]), table, game_id)
+            for game_id, path in paths.items()
         ]
-        return reduce(DataFrame.unionByName, games, no_rows(spark, table.schema))
+        rows = reduce(DataFrame.unionByName, games, no_rows(spark, table.schema))
+        is_decoded = any(path.endswith(DATABASE_SUFFIXES) for path in paths.values())
+        return materialize(rows) if is_decoded else rows
 
     return _sources_from(combined)
 
@@ -129,7 +137,7 @@ def inventory(sources: Sources, registry: DataFrame) -> DataFrame:
     for kind, tables in TABLES_BY_KIND.items():
         for table in tables:
             day = F.col("date" if "date" in table.schema.names else "cohort_day")
-            loaded = getattr(sources, table.name).select(GAME, "player_id", day.alias("day"))
+            loaded = sources.table(table.name).select(GAME, "player_id", day.alias("day"))
             listed = loaded.unionByName(registered_games(registry, kind), allowMissingColumns=True)
             parts.append(listed.withColumn("table_name", F.lit(table.name)))
     return (
@@ -146,7 +154,7 @@ def inventory(sources: Sources, registry: DataFrame) -> DataFrame:
 
 def _sources_from(read: Callable[[str, Table], DataFrame]) -> Sources:
     pairs = ((kind, table) for kind, tables in TABLES_BY_KIND.items() for table in tables)
-    return Sources(**{table.name: read(kind, table) for kind, table in pairs})
+    return Sources.of(**{table.name: read(kind, table) for kind, table in pairs})
 
 
 def _scan(spark: SparkSession, folder: str, table: Table, names_game: bool) -> DataFrame:

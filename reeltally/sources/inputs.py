@@ -1,17 +1,20 @@
-"""Typed scans of the upstream tables, which lie in one folder as ``<table>.parquet``.
+"""Typed scans of the upstream tables.
+
+``data_dir`` is a folder that holds them as ``<table>.parquet``, or ``catalog:<database>`` for
+tables in the session's catalog. Spark then knows their layout, and tables that are bucketed by
+``player_id`` spare the analyses their shuffles by player.
 
 Upstream writes NaN for a missing measure. Spark would sum it to NaN and sort it above every
 number, so the readers here turn it into null, and every operator expects rows read that way.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.sources import schemas
-from reeltally.sources.schemas import Table
+from reeltally.sources.schemas import COHORT_BASE, DOUBLE, MECHANISM_STATS, PLAYER_DAILY, Table
 
 # Only real-money play in the base game counts in the analyses of the wide source.
 NORMAL_MODE = "Normal"
@@ -19,19 +22,32 @@ NORMAL_MODE = "Normal"
 WIDE = "wide"
 COHORT = "cohort"
 
+CATALOG_PREFIX = "catalog:"
+SOURCE_TABLES = {table.name: table for table in (MECHANISM_STATS, PLAYER_DAILY, COHORT_BASE)}
+
 
 def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A table with the columns and types that it really has."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        return spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{table.name}")
+    return spark.read.parquet(table_path(data_dir, table))
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table exactly as stored, under its declared schema."""
+    """A table's values as stored, under its declared schema."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        return table.conform(read_as_stored(spark, data_dir, table))
     return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
-    doubles = [name for name, kind in rows.dtypes if kind == "double"]
-    return rows.withColumns({name: F.nanvl(name, F.lit(None).cast("double")) for name in doubles})
+    missing = F.lit(None)
+    doubles = [column.name for column in rows.schema if column.dataType == DOUBLE]
+    return rows.withColumns({name: F.nanvl(name, missing) for name in doubles})
 
 
 def normal_play(mechanism_stats: DataFrame) -> DataFrame:
@@ -40,7 +56,7 @@ def normal_play(mechanism_stats: DataFrame) -> DataFrame:
 
 
 def read_mechanism_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nan_to_null(read_table(spark, data_dir, schemas.MECHANISM_STATS))
+    return nan_to_null(read_table(spark, data_dir, MECHANISM_STATS))
 
 
 def read_normal_play(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,28 +64,44 @@ def read_normal_play(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_player_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nan_to_null(read_table(spark, data_dir, schemas.PLAYER_DAILY))
+    return nan_to_null(read_table(spark, data_dir, PLAYER_DAILY))
 
 
 def read_cohort_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, schemas.COHORT_BASE)
+    return read_table(spark, data_dir, COHORT_BASE)
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The three tables from which the summary tables are built."""
+    """The three tables from which the summary tables are built.
 
-    mechanism_stats: DataFrame
-    player_daily: DataFrame
-    cohort_base: DataFrame
+    Each is opened by name when it is first used, so a job lists no files that it does not read.
+    """
+
+    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+        self.table = cache(open_table)
+
+    @classmethod
+    def of(
+        cls, mechanism_stats: DataFrame, player_daily: DataFrame, cohort_base: DataFrame
+    ) -> "Sources":
+        tables = dict(zip(SOURCE_TABLES, (mechanism_stats, player_daily, cohort_base)))
+        return cls(lambda name: tables[name])
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Sources":
-        return cls(
-            read_mechanism_stats(spark, data_dir),
-            read_player_daily(spark, data_dir),
-            read_cohort_base(spark, data_dir),
-        )
+        return cls(lambda name: nan_to_null(read_table(spark, data_dir, SOURCE_TABLES[name])))
+
+    @property
+    def mechanism_stats(self) -> DataFrame:
+        return self.table(MECHANISM_STATS.name)
+
+    @property
+    def player_daily(self) -> DataFrame:
+        return self.table(PLAYER_DAILY.name)
+
+    @property
+    def cohort_base(self) -> DataFrame:
+        return self.table(COHORT_BASE.name)
 
     @property
     def play(self) -> DataFrame:
@@ -77,6 +109,4 @@ class Sources:
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Sources":
         """The same change applied to all three tables."""
-        return Sources(
-            change(self.mechanism_stats), change(self.player_daily), change(self.cohort_base)
-        )
+        return Sources(lambda name: change(self.table(name)))

@@ -55,7 +55,7 @@ def test_stored_table_matches_its_sql(mart, odd_dir, name):
 def test_refreshing_changed_games_equals_a_full_refresh(spark, sources, odd_dir, tmp_path):
     since = datetime(2026, 3, 25, tzinfo=UTC)
     on_time = F.col("loaded_at") < F.lit(since)
-    earlier = Sources(
+    earlier = Sources.of(
         sources.mechanism_stats.where(on_time),
         sources.player_daily.where(on_time),
         sources.cohort_base,
@@ -74,7 +74,7 @@ def test_refreshing_changed_games_equals_a_full_refresh(spark, sources, odd_dir,
 def test_stale_games_are_found_from_what_the_mart_recorded(spark, sources, odd_dir, tmp_path):
     game = F.col("game_id")
     since_withdrawn = sources.player_daily.where(game == "400").withColumn("game_id", F.lit("old"))
-    earlier = Sources(
+    earlier = Sources.of(
         sources.mechanism_stats.where(game != "100"),
         sources.player_daily.union(since_withdrawn),
         sources.cohort_base.where((game != "200") | (F.col("day_index") != 3)),

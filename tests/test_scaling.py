@@ -16,7 +16,8 @@ from reeltally.operators import (
 )
 from reeltally.plans import first_day, quality
 from reeltally.plans.segments_sql import BET_CONCENTRATION_SQL
-from reeltally.sources.inputs import read_normal_play, read_player_daily
+from reeltally.sources.inputs import read_normal_play, read_player_daily, read_table
+from reeltally.sources.schemas import MECHANISM_STATS
 from tests.comparison import assert_same_rows, run_sql
 
 MANY_SLICES = {
@@ -153,6 +154,15 @@ def test_scans_read_only_the_rows_and_columns_in_use(spark, odd_dir):
     assert "struct<game_id:string,player_id:bigint,date:date,mode:string>" in plan
 
 
+def test_a_catalog_table_bucketed_by_player_needs_no_shuffle(spark, odd_dir):
+    spark.sql("CREATE DATABASE by_player")
+    writer = read_table(spark, odd_dir, MECHANISM_STATS).write.bucketBy(4, "player_id")
+    writer.saveAsTable("by_player.mechanism_stats")
+    found = first_day.entries_by_gap(spark, "catalog:by_player")
+    assert "hashpartitioning" not in executed_plan(found)
+    assert_same_rows(found, first_day.entries_by_gap(spark, odd_dir))
+
+
 def test_samples_are_trimmed_before_the_shuffle(spark, odd_dir):
     plan = executed_plan(quality.populated_retention_rows(spark, odd_dir))
     assert "row_number(), 10, Partial" in plan

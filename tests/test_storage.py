@@ -2,12 +2,15 @@
 
 import csv
 import json
+import shutil
 import sqlite3
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +20,9 @@ from reeltally.operators import merges
 from reeltally.operators.activity import daily_metrics
 from reeltally.plans import first_day, quality
 from reeltally.plans.activity import upsert_daily_metrics
+from reeltally.plans.churn import churn_overview
 from reeltally.sources import reports, scratch
+from reeltally.sources.database_files import read_database_table
 from reeltally.sources.extracts import (
     UPSTREAM_NAMES,
     from_upstream,
@@ -161,7 +166,8 @@ def test_catalog_merges_commute_and_repeat(spark):
     cohort = catalog([("a", day(7), day(12), 0, 1), ("b", day(1), day(2), 0, 1)])
     expected = catalog([("a", day(5), day(12), 1, 1), ("b", day(1), day(2), 1, 1)])
     merged = merges.merge_catalog(wide, cohort)
-    for result in (merged, merges.merge_catalog(cohort, wide), merges.merge_catalog(merged, cohort)):
+    swapped, repeated = merges.merge_catalog(cohort, wide), merges.merge_catalog(merged, cohort)
+    for result in (merged, swapped, repeated):
         assert_same_rows(result.drop("action"), expected)
 
 
@@ -190,7 +196,7 @@ def test_only_registered_extracts_are_opened_and_rows_arrive_unchanged(spark, od
     loaded = load_extracts(spark, str(tmp_path), registry)
     for name, rows in tables.items():
         listed = [row.game_id for row in registry.collect() if row.source_kind == kinds[name]]
-        assert_same_rows(getattr(loaded, name), rows.where(F.col(GAME).isin(listed)), tolerance=0)
+        assert_same_rows(loaded.table(name), rows.where(F.col(GAME).isin(listed)), tolerance=0)
     without_data = inventory(loaded, registry).where("game_id = '600'").drop(GAME, "table_name")
     assert [tuple(row) for row in without_data.collect()] == [(0, 0, None, None)] * 3
 
@@ -207,20 +213,41 @@ def test_upstream_names_and_types_are_translated(spark):
     assert tuple(from_upstream(export, COHORT_BASE, "007").first()) == ("007", 5, day(1), 3)
 
 
-def test_upstream_exports_are_read_from_their_registered_paths(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("source_path", ["", "game.duckdb"], ids=["parquet", "database"])
+def test_upstream_exports_are_read_from_their_paths(spark, odd_dir, tmp_path, source_path):
     exports = {
         "MechanismStats": MECHANISM_STATS,
         "VariableX": PLAYER_DAILY,
         "CohortBase": COHORT_BASE,
     }
     upstream_names = {ours: theirs for theirs, ours in UPSTREAM_NAMES.items()}
-    for name, table in exports.items():
-        rows = read_table(spark, odd_dir, table).drop("loaded_at")
-        rows = rows if table is MECHANISM_STATS else rows.where("game_id = '007'").drop(GAME)
-        rows.withColumnsRenamed(upstream_names).write.parquet(f"{tmp_path}/{name}.parquet")
-
-    listed = [("007", kind, str(tmp_path)) for kind in ("wide", "cohort", "archive")]
+    with duckdb.connect(tmp_path / "game.duckdb") as db:
+        for name, table in exports.items():
+            rows = read_table(spark, odd_dir, table).drop("loaded_at")
+            rows = rows if table is MECHANISM_STATS else rows.where("game_id = '007'").drop(GAME)
+            rows.withColumnsRenamed(upstream_names).write.parquet(f"{tmp_path}/{name}.parquet")
+            db.read_parquet(f"{tmp_path}/{name}.parquet/*.parquet").create(name)
+
+    listed = [("007", kind, str(tmp_path / source_path)) for kind in ("wide", "cohort", "archive")]
     loaded = load_exports(spark, spark.createDataFrame(listed, GAME_SOURCES.schema))
     for table in exports.values():
         expected = read_table(spark, odd_dir, table).where("game_id = '007'").drop("loaded_at")
-        assert_same_rows(getattr(loaded, table.name).drop("loaded_at"), expected, tolerance=0)
+        assert_same_rows(loaded.table(table.name).drop("loaded_at"), expected, tolerance=0)
+
+
+def test_a_database_table_is_split_without_losing_or_doubling_rows(spark, tmp_path):
+    path = str(tmp_path / "game.duckdb")
+    with duckdb.connect(path) as db:
+        db.execute("CREATE TABLE t AS SELECT n, TIMESTAMP_NS '2026-01-01' AS d FROM range(99) r(n)")
+        db.execute("DELETE FROM t WHERE n BETWEEN 10 AND 40")
+        db.execute("CREATE TABLE empty AS FROM t LIMIT 0")
+    rows = read_database_table(spark, path, "t", rows_per_task=25)
+    assert rows.select(F.spark_partition_id()).distinct().count() == 4
+    kept = [*range(10), *range(41, 99)]
+    assert sorted(map(tuple, rows.collect())) == [(n, datetime(2026, 1, 1)) for n in kept]
+    assert read_database_table(spark, path, "empty").isEmpty()
+
+
+def test_a_job_needs_only_the_tables_that_it_reads(spark, odd_dir, tmp_path):
+    shutil.copy(Path(odd_dir, "player_daily.parquet"), tmp_path)
+    assert_same_rows(churn_overview(spark, str(tmp_path)), churn_overview(spark, odd_dir))
