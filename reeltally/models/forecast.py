@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.keys import GAME, GAME_DAY
+from reeltally.operators.calendars import players_per_day
 from reeltally.operators.lookups import lookup
 from reeltally.sources.scratch import materialize
 
@@ -64,8 +65,7 @@ def _calendar(daily: DataFrame, min_span_days: int) -> DataFrame:
     game_end = F.max("date").over(by_game)
     until = F.coalesce(F.date_sub(F.lead("date").over(by_game.orderBy("date")), 1), "date")
     return (
-        daily.groupBy(*GAME_DAY)
-        .agg(F.count_distinct("player_id").alias("players"))
+        players_per_day(daily, "players")
         .withColumns(
             {
                 "span": F.datediff(game_end, F.min("date").over(by_game)),

@@ -7,7 +7,7 @@ from reeltally.functions.bins import RTP_BINS
 from reeltally.functions.dates import utc_date
 from reeltally.functions.numbers import sum_or_zero
 from reeltally.keys import BY_PLAYER_DAY, DOMAIN_DAY, GAME, GAME_DAY, PLAYER_DAY
-from reeltally.operators.calendars import active_days
+from reeltally.operators.calendars import active_days, players_per_day
 from reeltally.operators.lookups import of_games
 from reeltally.sources.inputs import NORMAL_MODE
 
@@ -48,10 +48,14 @@ def play_or_daily(
     return play.select(*fallback.columns).unionByName(fallback)
 
 
-def daily_metrics(play: DataFrame) -> DataFrame:
-    """Distinct players, betting totals and unweighted means per date, game and domain."""
+def daily_players(play: DataFrame) -> DataFrame:
+    """Distinct players per date, game and domain."""
+    return players_per_day(play, "player_count", also_by=["domain"])
+
+
+def daily_betting(play: DataFrame) -> DataFrame:
+    """Betting totals and unweighted means per date, game and domain."""
     return play.groupBy(*DOMAIN_DAY).agg(
-        F.count_distinct("player_id").alias("player_count"),
         F.avg("daily_rtp").alias("avg_rtp"),
         F.sum("daily_total_bet").alias("total_bet"),
         F.avg("daily_avg_bet").alias("avg_bet"),
@@ -59,6 +63,20 @@ def daily_metrics(play: DataFrame) -> DataFrame:
     )
 
 
+def players_with_betting(players: DataFrame, betting: DataFrame) -> DataFrame:
+    """Both daily tables side by side. A null domain matches a null domain."""
+    keyed = [rows.withColumn("key", F.struct(*DOMAIN_DAY)) for rows in (players, betting)]
+    return keyed[0].join(keyed[1].drop(*DOMAIN_DAY), "key").drop("key")
+
+
+def daily_metrics(play: DataFrame) -> DataFrame:
+    """Distinct players and betting per date, game and domain.
+
+    In a single aggregate, every player's sums would cross the shuffle of the distinct count.
+    """
+    return players_with_betting(daily_players(play), daily_betting(play))
+
+
 def domain_catalog(play: DataFrame, daily: DataFrame) -> DataFrame:
     """The domains of each game in either source. Text compares exactly and null is a domain."""
     return play.select(GAME, "domain").union(daily.select(GAME, "domain")).distinct()

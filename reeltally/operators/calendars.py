@@ -1,10 +1,12 @@
 """The dates on which each player was active, and how those dates follow one another."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reeltally.functions import bitsets
-from reeltally.keys import BY_PLAYER, PLAYER
+from reeltally.keys import BY_PLAYER, GAME, PLAYER
 from reeltally.operators.skew import join_by_player
 
 
@@ -21,14 +23,23 @@ def with_neighbours(days: DataFrame) -> DataFrame:
     )
 
 
-def day_words(rows: DataFrame, *aggregates: Column) -> DataFrame:
+def day_words(rows: DataFrame, *aggregates: Column, also_by: Sequence[str] = ()) -> DataFrame:
     """Each player's active days as ``bits``, in one row per ``word`` of 64 days."""
     day = F.unix_date("date")
-    return rows.groupBy(*BY_PLAYER, bitsets.word_of(day).alias("word")).agg(
+    return rows.groupBy(*BY_PLAYER, *also_by, bitsets.word_of(day).alias("word")).agg(
         bitsets.bits_of(day).alias("bits"), *aggregates
     )
 
 
+def players_per_day(rows: DataFrame, name: str, also_by: Sequence[str] = ()) -> DataFrame:
+    """The exact number of distinct players per date and game, in a column called ``name``."""
+    return (
+        bitsets.unpack(day_words(rows, also_by=also_by), "day")
+        .groupBy(F.date_from_unix_date("day").alias("date"), GAME, *also_by)
+        .agg(F.count("*").alias(name))
+    )
+
+
 def active_days(rows: DataFrame) -> DataFrame:
     """Distinct player-days with the player's ``first_date``, ``previous_date`` and ``next_date``.
 

@@ -24,17 +24,6 @@ def with_retention_rates(cells: DataFrame) -> DataFrame:
     return rated.where(F.col("retention_rate").isNotNull())
 
 
-def played_on() -> Column:
-    """The day number of the play that a membership records."""
-    return (F.unix_date("cohort_day").cast("long") + F.col("day_index")).alias("played_on")
-
-
-def cohort_day() -> Column:
-    """A membership's cohort, from its :func:`played_on` and its index."""
-    number = F.col("played_on") - F.col("day_index")
-    return F.date_from_unix_date(number.cast("int")).alias("cohort_day")
-
-
 def distinct_memberships(members: DataFrame, **marks: Column) -> DataFrame:
     """Each membership once. A mark becomes a flag: whether any of its rows met that condition.
 
@@ -42,12 +31,16 @@ def distinct_memberships(members: DataFrame, **marks: Column) -> DataFrame:
     one word per player-day, they cross the shuffle as a single row.
     """
     index = F.col("day_index")
-    words = members.groupBy(*PLAYER, played_on(), bitsets.word_of(index).alias("word")).agg(
+    played_on = (F.unix_date("cohort_day").cast("long") + index).alias("played_on")
+    words = members.groupBy(*PLAYER, played_on, bitsets.word_of(index).alias("word")).agg(
         bitsets.bits_of(index).alias("bits"),
         *(bitsets.bits_of(F.when(met, index)).alias(name) for name, met in marks.items()),
     )
     return bitsets.unpack(words, "day_index").select(
-        *PLAYER, cohort_day(), index, *(bitsets.has_bit(name, index).alias(name) for name in marks)
+        *PLAYER,
+        F.date_from_unix_date((F.col("played_on") - index).cast("int")).alias("cohort_day"),
+        index,
+        *(bitsets.has_bit(name, index).alias(name) for name in marks),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import percent, round_half_even, round_half_up, sum_or_zero
 from reeltally.keys import COHORT, GAME, GAME_DAY, PLAYER_DAY
-from reeltally.operators.calendars import active_days
+from reeltally.operators.calendars import active_days, players_per_day
 from reeltally.operators.cohorts import cohort_day1
 from reeltally.operators.returns import returns_by_date
 
@@ -109,8 +109,7 @@ def cohort_vs_dau(cohort_base: DataFrame, daily: DataFrame) -> DataFrame:
         .groupBy(GAME, F.col("cohort_day").alias("date"))
         .agg(F.count("*").alias("cohort_rows"))
     )
-    active = daily.groupBy(*GAME_DAY).agg(F.count_distinct("player_id").alias("active_players"))
-    return cohorts.join(active, GAME_DAY, "full")
+    return cohorts.join(players_per_day(daily, "active_players"), GAME_DAY, "full")
 
 
 def player_day_reconciliation(play: DataFrame, daily: DataFrame) -> DataFrame:

@@ -27,9 +27,8 @@ def player_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store ``dau_daily`` and ``rtp_daily``: players, RTP and betting per date, game and domain."""
     sources = Sources.read(spark, data_dir)
-    dau, rtp = store_tables(spark, sources, output_dir, "dau_daily", "rtp_daily")
-    same_key = [dau[key].eqNullSafe(rtp[key]) for key in DOMAIN_DAY]
-    return dau.join(rtp, same_key).select(dau["*"], *rtp.drop(*DOMAIN_DAY).columns)
+    stored = store_tables(spark, sources, output_dir, "dau_daily", "rtp_daily")
+    return activity.players_with_betting(*stored)
 
 
 def cohort_source_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

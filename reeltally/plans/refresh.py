@@ -39,9 +39,9 @@ class Passes:
     def domains(self) -> DataFrame:
         return activity.domain_catalog(self.outline.play, self.outline.player_daily)
 
-    def daily_metrics(self) -> DataFrame:
+    def play_or_daily(self) -> DataFrame:
         play, daily = self.sources.play, self.sources.player_daily
-        return activity.daily_metrics(activity.play_or_daily(play, daily, self.outline.play))
+        return activity.play_or_daily(play, daily, games_with_play=self.outline.play)
 
     def cohort_matrix(self) -> DataFrame:
         return cohorts.cohort_matrix(self.sources.cohort_base)
@@ -87,7 +87,8 @@ def _as_is(rows: DataFrame) -> DataFrame:
 RECIPES = (
     Recipe(Passes.games, {"games": _as_is}),
     Recipe(Passes.domains, {"domains": _as_is}),
-    Recipe(Passes.daily_metrics, {"dau_daily": _as_is, "rtp_daily": _as_is}),
+    Recipe(Passes.play_or_daily, {"dau_daily": activity.daily_players}),
+    Recipe(Passes.play_or_daily, {"rtp_daily": activity.daily_betting}),
     Recipe(Passes.cohort_matrix, {"cohort_matrix": _as_is}),
     Recipe(Passes.player_totals, {"segment_cross": segments.segment_cross}),
     Recipe(Passes.churn_status, {"churn_overview": churn.churn_overview}),

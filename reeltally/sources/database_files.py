@@ -21,14 +21,20 @@ def read_database_table(
 ) -> DataFrame:
     """All rows and columns of a table. Nothing is pushed down, so store it before reading twice."""
     quoted = '"' + table.replace('"', '""') + '"'
-    with _connect(path) as db:
+
+    def connect():
+        import duckdb
+
+        return duckdb.connect(path, read_only=True, config={"threads": 1})
+
+    with connect() as db:
         stored = db.sql(f"FROM {quoted} LIMIT 0").to_arrow_table().schema
         (end,) = db.sql(f"SELECT coalesce(max(rowid), 0) + 1 FROM {quoted}").fetchone()
     schema = from_arrow_schema(stored, prefer_timestamp_ntz=True)
     spark_types = to_arrow_schema(schema)
 
     def scan(ranges: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
-        with _connect(path) as db:
+        with connect() as db:
             for start in (start for batch in ranges for start in batch["id"].to_pylist()):
                 stop = start + rows_per_task
                 rows = db.sql(f"FROM {quoted} WHERE rowid >= {start} AND rowid < {stop}")
@@ -37,9 +43,3 @@ def read_database_table(
 
     starts = spark.range(0, end, rows_per_task, numPartitions=math.ceil(end / rows_per_task))
     return starts.mapInArrow(scan, schema)
-
-
-def _connect(path: str):
-    import duckdb
-
-    return duckdb.connect(path, read_only=True, config={"threads": 1})
