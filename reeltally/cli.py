@@ -2,18 +2,20 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.plans import dashboard, exports, refresh
+from reeltally.plans import activity, dashboard, exports, refresh
 from reeltally.plans.catalog import all_jobs, stores_output
 from reeltally.session import build_session
 from reeltally.sources.extracts import load_exports, load_extracts
-from reeltally.sources.inputs import nan_to_null, read_table
+from reeltally.sources.inputs import nan_to_null, read_normal_play, read_table
 from reeltally.sources.mart import Mart
+from reeltally.sources.reports import write_csv, write_json
 from reeltally.sources.schemas import GAME_SOURCES
 from reeltally.sources.sql_script import PRESETS
 from reeltally.sources.versions import VersionedFolder, replace_table
@@ -21,6 +23,7 @@ from reeltally.streaming import players, summaries
 from reeltally.streaming.base import FILES_PER_BATCH, read_feed
 
 DATA_HELP = "folder of the source tables, or catalog:<database>"
+WRITERS = {"parquet": replace_table, "csv": write_csv, "json": write_json}
 LIVE_TABLES = {
     "daily_metrics": summaries.LiveDailyMetrics,
     "cohort_matrix": summaries.LiveCohortMatrix,
@@ -38,6 +41,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in all_jobs().items():
             print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = args.handler(build_session(args.master), args)
     except (FileNotFoundError, dashboard.RefusedCallError) as error:
@@ -49,9 +54,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = all_jobs()[args.job]
     if stores_output(job):
-        return job(spark, args.data, args.output)
-    result = job(spark, args.data)
-    return replace_table(result, f"{args.output}/{args.job}") if args.output else result
+        return job(spark, args.data, args.output).where(args.where)
+    result = job(spark, args.data).where(args.where)
+    return WRITERS[args.format](result, f"{args.output}/{args.job}") if args.output else result
+
+
+def _upsert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    play = read_normal_play(spark, args.data)
+    extract = play.where(F.col("date") >= args.date_from) if args.date_from else play
+    return activity.upsert_daily_metrics(extract, args.store).groupBy("action").count()
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -125,6 +136,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help=DATA_HELP)
     run.add_argument("--output", help="folder under which to keep the result")
+    run.add_argument("--where", default="true", help="SQL condition on the result's rows")
+    run.add_argument(
+        "--format", choices=WRITERS, default="parquet", help="for jobs without outputs of their own"
+    )
+
+    upsert = command("upsert", _upsert, "apply a newer wide extract to stored daily metrics")
+    upsert.add_argument("--data", required=True, help=DATA_HELP)
+    upsert.add_argument("--store", required=True, help="folder of the daily metrics")
+    upsert.add_argument("--date-from", type=date.fromisoformat, help="leave earlier dates alone")
 
     rebuild = command("refresh", _refresh, "rebuild the dashboard's summary tables")
     rebuild.add_argument("--data", required=True, help=DATA_HELP)

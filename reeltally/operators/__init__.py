@@ -5,6 +5,7 @@ Arguments are named after what they hold: ``play`` is the wide source's rows in
 ``reeltally.sources.inputs`` leave it.
 
 One game, or even one player-day, may hold much of a table. Raw rows therefore only ever meet an
-aggregate, which combines them before the shuffle, or a join in which heavy players are salted.
-Windows and collected lists run over aggregated rows, whose number per group the calendar bounds.
+aggregate, which combines them before the shuffle, a broadcast whose size has been measured, or a
+join in which heavy players are salted. Windows and collected lists run over aggregated rows, whose
+number per group the calendar bounds.
 """

@@ -15,8 +15,8 @@ from reeltally.sources.inputs import (
     read_normal_play,
     read_player_daily,
 )
-from reeltally.sources.scratch import output_path
-from reeltally.sources.versions import replace_table, update_table
+from reeltally.sources.scratch import no_rows, output_path
+from reeltally.sources.versions import VersionedFolder, read_current, replace_table, update_table
 
 
 def player_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,10 +76,10 @@ def upsert_daily_metrics(play: DataFrame, path: str) -> DataFrame:
 
     The extract must be complete for its dates, because its figures replace the stored ones.
     """
-    metrics = activity.daily_metrics(play)
-    return update_table(
-        play.sparkSession, path, lambda stored: merges.upsert(stored, metrics, DOMAIN_DAY)
-    )
+    spark, metrics = play.sparkSession, activity.daily_metrics(play)
+    is_first = not VersionedFolder(spark, path).exists()
+    stored = no_rows(spark, metrics.schema) if is_first else read_current(spark, path)
+    return replace_table(merges.upsert(stored, metrics, DOMAIN_DAY), path)
 
 
 def rolling_active_players(spark: SparkSession, data_dir: str) -> DataFrame:

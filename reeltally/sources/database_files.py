@@ -29,7 +29,7 @@ def read_database_table(
 
     with connect() as db:
         stored = db.sql(f"FROM {quoted} LIMIT 0").to_arrow_table().schema
-        (end,) = db.sql(f"SELECT coalesce(max(rowid), 0) + 1 FROM {quoted}").fetchone()
+        [(end,)] = db.sql(f"SELECT coalesce(max(rowid), 0) + 1 FROM {quoted}").fetchall()
     schema = from_arrow_schema(stored, prefer_timestamp_ntz=True)
     spark_types = to_arrow_schema(schema)
 

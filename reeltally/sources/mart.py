@@ -5,6 +5,8 @@ A refresh of some games is a patch, which hides those games' earlier rows in eve
 leaves the files of all other games alone. Once patches pile up they are folded into a full version.
 """
 
+import logging
+import time
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial, reduce
 
@@ -16,6 +18,8 @@ from reeltally.sources.parallel import run_together
 from reeltally.sources.schemas import INTAKE, MART_TABLES, STRING, columns
 from reeltally.sources.versions import Version, VersionedFolder
 
+log = logging.getLogger(__name__)
+
 STORED_TABLES = {**MART_TABLES, INTAKE.name: INTAKE}
 REPLACED_GAMES = "replaced_games"
 MAX_PATCHES = 16
@@ -100,10 +104,12 @@ class Mart:
 
     def _write(self, build: TableBuilder, folder: str) -> list[str]:
         """Summary rows are too few for a folder per game; sorted files still let reads skip."""
+        started = time.monotonic()
         tables = build()
         for name, rows in tables.items():
             stored = STORED_TABLES[name].conform(rows).sortWithinPartitions(GAME)
             stored.write.parquet(f"{folder}/{name}")
+        log.info("built %s in %.1f s", " and ".join(tables), time.monotonic() - started)
         return list(tables)
 
     def _verify_keys(self, names: list[str], folder: str) -> None:

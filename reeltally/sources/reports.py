@@ -17,11 +17,12 @@ CSV_DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Publish rows as CSV files that each start with a byte order mark and the header."""
-    first = rows.columns[0]
-    with VersionedFolder(rows.sparkSession, path).publish() as folder:
+def write_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Publish CSV files that each start with a byte order mark and the header; return the rows."""
+    spark, first = rows.sparkSession, rows.columns[0]
+    with VersionedFolder(spark, path).publish() as folder:
         rows.withColumnRenamed(first, BYTE_ORDER_MARK + first).write.csv(folder, **CSV_DIALECT)
+    return read_csv(spark, path, rows.schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -10,6 +10,7 @@ stops midway. So every write goes to a new sub-folder and counts only once its m
 Nothing is deleted, so running readers keep their files. One job writes to a path at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 MARKERS = "_published"
 FULL = "full"
 PATCH = "patch"
@@ -65,6 +68,7 @@ class VersionedFolder:
         name = f"{number:010d}-{PATCH if patch else FULL}-{uuid.uuid4().hex}"
         yield f"{self.path}/{name}"
         filesystem.create_marker(self.spark, f"{self.path}/{MARKERS}/{name}")
+        log.info("published %s/%s", self.path, name)
 
     def superseded(self) -> list[str]:
         """Folders of replaced versions and of stopped attempts, for a retention job to expire.

@@ -7,11 +7,14 @@ import pytest
 
 from reeltally import cli
 from reeltally.plans.catalog import all_jobs
+from reeltally.plans.churn import churn_status
 from reeltally.plans.churn_sql import CHURN_STATUS_SQL
 from reeltally.plans.refresh_sql import MART_REFRESH_SQL
 from reeltally.sources.mart import Mart
+from reeltally.sources.reports import read_csv
 from reeltally.sources.versions import VersionedFolder, read_current
 from reeltally.streaming.players import LiveChurn
+from reeltally.streaming.summaries_sql import LIVE_DAILY_METRICS_SQL
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -41,6 +44,21 @@ def test_a_result_is_kept_and_old_versions_can_expire(spark, command, odd_dir, t
     assert command("superseded", path).splitlines() == [str(min(path.glob("0*")))]
 
 
+def test_a_result_can_be_narrowed_and_kept_as_csv(spark, command, odd_dir, tmp_path):
+    options = ("--where", "game_id = '007'", "--format", "csv", "--output", tmp_path)
+    command("run", "churn_status", "--data", odd_dir, *options)
+    kept = read_csv(spark, str(tmp_path / "churn_status"), churn_status(spark, odd_dir).schema)
+    assert_same_rows(kept, run_sql(f"FROM ({CHURN_STATUS_SQL}) WHERE game_id = '007'", odd_dir))
+
+
+def test_the_first_upsert_creates_the_table(spark, command, odd_dir, tmp_path):
+    assert "inserted" in command("upsert", "--data", odd_dir, "--store", tmp_path)
+    printed = command("upsert", "--data", odd_dir, "--store", tmp_path, "--date-from", "2026-02-01")
+    assert "kept" in printed and "replaced" in printed and "inserted" not in printed
+    stored = read_current(spark, str(tmp_path)).drop("action")
+    assert_same_rows(stored, run_sql(LIVE_DAILY_METRICS_SQL, odd_dir))
+
+
 def test_a_refreshed_mart_can_be_exported(spark, command, odd_dir, tmp_path):
     mart, dump = str(tmp_path / "mart"), str(tmp_path / "dump")
     with pytest.raises(SystemExit, match="no full refresh"):
