@@ -13,8 +13,8 @@ from reeltally.operators import activity, churn, cohorts, entries, first_day, ou
 from reeltally.operators.lookups import last_dates, lookup, of_games
 from reeltally.sources.extracts import only_registered
 from reeltally.sources.inputs import Sources, read_table
-from reeltally.sources.mart import STORED_TABLES, Mart, TableBuilder
-from reeltally.sources.parallel import run_together
+from reeltally.sources.mart import STORED_TABLES, Mart
+from reeltally.sources.parallel import TableBuilder, build_and_store
 from reeltally.sources.schemas import GAME_SOURCES, INTAKE
 from reeltally.sources.scratch import materialize, output_path
 from reeltally.sources.versions import replace_table
@@ -67,15 +67,20 @@ class Passes:
 
 @dataclass(frozen=True)
 class Recipe:
-    """One pass, and how each table follows from its result."""
+    """One pass, and how each table follows from its result.
+
+    A result that several tables need is stored first, unless it ``is_scan`` and so costs no more
+    to read again.
+    """
 
     compute: Callable[[Passes], DataFrame]
     tables: Mapping[str, Callable[[DataFrame], DataFrame]]
+    is_scan: bool = False
 
     def build(self, passes: Passes, names: Collection[str]) -> dict[str, DataFrame]:
         wanted = [name for name in self.tables if name in names]
         result = self.compute(passes)
-        if len(wanted) > 1:
+        if len(wanted) > 1 and not self.is_scan:
             result = materialize(result)
         return {name: STORED_TABLES[name].conform(self.tables[name](result)) for name in wanted}
 
@@ -87,8 +92,11 @@ def _as_is(rows: DataFrame) -> DataFrame:
 RECIPES = (
     Recipe(Passes.games, {"games": _as_is}),
     Recipe(Passes.domains, {"domains": _as_is}),
-    Recipe(Passes.play_or_daily, {"dau_daily": activity.daily_players}),
-    Recipe(Passes.play_or_daily, {"rtp_daily": activity.daily_betting}),
+    Recipe(
+        Passes.play_or_daily,
+        {"dau_daily": activity.daily_players, "rtp_daily": activity.daily_betting},
+        is_scan=True,
+    ),
     Recipe(Passes.cohort_matrix, {"cohort_matrix": _as_is}),
     Recipe(Passes.player_totals, {"segment_cross": segments.segment_cross}),
     Recipe(Passes.churn_status, {"churn_overview": churn.churn_overview}),
@@ -120,15 +128,10 @@ def store_tables(
 ) -> list[DataFrame]:
     """Build some summary tables, keep each as a table of its own and return them as stored."""
 
-    def store(build: TableBuilder) -> dict[str, DataFrame]:
-        return {
-            name: replace_table(rows, output_path(spark, output_dir, name))
-            for name, rows in build().items()
-        }
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return replace_table(rows, output_path(spark, output_dir, name))
 
-    builders = table_builders(Passes(sources, outline=sources), names)
-    results = run_together(spark, [partial(store, build) for build in builders])
-    stored = {name: rows for result in results for name, rows in result.items()}
+    stored = build_and_store(spark, table_builders(Passes(sources, outline=sources), names), store)
     return [stored[name] for name in names]
 
 

@@ -5,27 +5,21 @@ A refresh of some games is a patch, which hides those games' earlier rows in eve
 leaves the files of all other games alone. Once patches pile up they are folded into a full version.
 """
 
-import logging
-import time
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.keys import GAME
-from reeltally.sources.parallel import run_together
+from reeltally.sources.parallel import TableBuilder, build_and_store
 from reeltally.sources.schemas import INTAKE, MART_TABLES, STRING, columns
 from reeltally.sources.versions import Version, VersionedFolder
 
-log = logging.getLogger(__name__)
-
 STORED_TABLES = {**MART_TABLES, INTAKE.name: INTAKE}
 REPLACED_GAMES = "replaced_games"
 MAX_PATCHES = 16
 
-TableBuilder = Callable[[], Mapping[str, DataFrame]]
-
 
 class DuplicateKeyError(ValueError):
     """A table holds a key more than once, so the dashboard's database would refuse it."""
@@ -48,9 +42,7 @@ class Mart:
         if games is not None and len(self._versions()) > self.max_patches:
             self.publish([partial(self.tables, name) for name in STORED_TABLES])
         with self.folder.publish(patch=games is not None) as folder:
-            jobs = [partial(self._write, build, folder) for build in builders]
-            written = [name for names in run_together(self.spark, jobs) for name in names]
-            self._verify_keys(written, folder)
+            _verify_keys(build_and_store(self.spark, builders, partial(self._write, folder)))
             if games is not None:
                 games.select(GAME).write.parquet(f"{folder}/{REPLACED_GAMES}")
 
@@ -102,28 +94,25 @@ class Mart:
     def _scan(self, name: str, folder: str) -> DataFrame:
         return self.spark.read.schema(STORED_TABLES[name].schema).parquet(f"{folder}/{name}")
 
-    def _write(self, build: TableBuilder, folder: str) -> list[str]:
+    def _write(self, folder: str, name: str, rows: DataFrame) -> DataFrame:
         """Summary rows are too few for a folder per game; sorted files still let reads skip."""
-        started = time.monotonic()
-        tables = build()
-        for name, rows in tables.items():
-            stored = STORED_TABLES[name].conform(rows).sortWithinPartitions(GAME)
-            stored.write.parquet(f"{folder}/{name}")
-        log.info("built %s in %.1f s", " and ".join(tables), time.monotonic() - started)
-        return list(tables)
-
-    def _verify_keys(self, names: list[str], folder: str) -> None:
-        keys = [
-            self._scan(name, folder).select(
-                F.lit(name).alias("table_name"),
-                F.to_json(F.struct(*STORED_TABLES[name].key)).alias("key"),
-            )
-            for name in names
-        ]
-        counted = reduce(DataFrame.unionByName, keys).groupBy("table_name", "key").count()
-        repeated = counted.where(F.col("count") > 1).first()
-        if repeated:
-            raise DuplicateKeyError(f"{repeated.table_name} holds {repeated.key} more than once")
+        in_order = STORED_TABLES[name].conform(rows).sortWithinPartitions(GAME)
+        in_order.write.parquet(f"{folder}/{name}")
+        return self._scan(name, folder)
+
+
+def _verify_keys(tables: Mapping[str, DataFrame]) -> None:
+    keys = [
+        rows.select(
+            F.lit(name).alias("table_name"),
+            F.to_json(F.struct(*STORED_TABLES[name].key)).alias("key"),
+        )
+        for name, rows in tables.items()
+    ]
+    counted = reduce(DataFrame.unionByName, keys).groupBy("table_name", "key").count()
+    repeated = counted.where(F.col("count") > 1).first()
+    if repeated:
+        raise DuplicateKeyError(f"{repeated.table_name} holds {repeated.key} more than once")
 
 
 def _numbered(parts: Mapping[Version, DataFrame]) -> DataFrame:

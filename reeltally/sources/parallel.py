@@ -1,13 +1,19 @@
 """Submit independent Spark jobs side by side, so that one's last tasks do not idle the cluster."""
 
-from collections.abc import Callable, Sequence
+import logging
+import time
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
+TableBuilder = Callable[[], Mapping[str, DataFrame]]
 
 
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
@@ -17,3 +23,19 @@ def run_together(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> l
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in running]
+
+
+def build_and_store(
+    spark: SparkSession, builders: Iterable[TableBuilder], store: Callable[[str, DataFrame], Result]
+) -> dict[str, Result]:
+    """Store each builder's tables as soon as it has finished, and return the results by name."""
+
+    def run(build: TableBuilder) -> dict[str, Result]:
+        started = time.monotonic()
+        tables = build()
+        stored = run_together(spark, [partial(store, *table) for table in tables.items()])
+        log.info("built %s in %.1f s", " and ".join(tables), time.monotonic() - started)
+        return dict(zip(tables, stored))
+
+    results = run_together(spark, [partial(run, build) for build in builders])
+    return {name: stored for result in results for name, stored in result.items()}
