@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs are written for."""
 
 import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -25,6 +26,7 @@ SETTINGS = {
 }
 
 _SETTINGS_LOCK = threading.Lock()
+_OPEN_BLOCKS: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(
@@ -37,13 +39,23 @@ def build_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, fill in those of the settings that the session has not chosen itself."""
+    """Within the block, fill in those of the settings that the session has not chosen itself.
+
+    Blocks of several threads may overlap; a setting is taken back when the last of them ends.
+    """
     with _SETTINGS_LOCK:
-        missing = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in missing:
+        filled = [
+            key for key in settings if _OPEN_BLOCKS[spark, key] or spark.conf.get(key, None) is None
+        ]
+        for key in filled:
             spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in missing:
-                spark.conf.unset(key)
+            _OPEN_BLOCKS[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            for key in filled:
+                _OPEN_BLOCKS[spark, key] -= 1
+                if not _OPEN_BLOCKS[spark, key]:
+                    del _OPEN_BLOCKS[spark, key]
+                    spark.conf.unset(key)

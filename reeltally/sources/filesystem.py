@@ -27,3 +27,17 @@ def create_marker(spark: SparkSession, marker: str) -> None:
     """Create an empty file, failing if it is already there."""
     filesystem, path = _resolve(spark, marker)
     filesystem.create(path, False).close()
+
+
+class OwnFolder:
+    """A folder created by this object, which is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._filesystem, self._location = _resolve(spark, path)
+        if self._filesystem.exists(self._location):
+            raise FileExistsError(path)
+        self._filesystem.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._location, True)

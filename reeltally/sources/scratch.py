@@ -6,8 +6,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reeltally.session import default_settings
+from reeltally.sources.filesystem import OwnFolder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Otherwise a finished step's shuffle files fill the executors' disks until a garbage collection.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -36,11 +42,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike an RDD checkpoint, the Parquet copy lets later steps prune columns and tells the
     optimizer its true size.
     """
-    path = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    with default_settings(rows.sparkSession, RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Workspace:
+    """A scope for intermediate tables: they are removed when the ``with`` block ends.
+
+    Whatever is derived from them and needed afterwards must be written or materialized inside it.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = OwnFolder(spark, scratch_folder(spark, "work"))
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._folder.remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, for the length of the block."""
+        return _store(rows, f"{self._folder.path}/step-{uuid.uuid4().hex}")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
