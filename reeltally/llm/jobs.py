@@ -9,15 +9,40 @@ from pyspark.sql import functions as F
 
 from reeltally.llm import bpe, tables
 from reeltally.llm.bpe_vocabulary import load_vocabulary
+from reeltally.llm.decontamination import find_contamination
+from reeltally.llm.embedding_dedup import near_duplicate_vectors
 from reeltally.llm.html_extraction import extract_main_text
+from reeltally.llm.jaccard_join import jaccard_components
 from reeltally.llm.language_id import fit_dictionaries, identify
 from reeltally.llm.licenses import scan_licenses
 from reeltally.llm.quality import fit_quality_model, score_quality
+from reeltally.llm.substring_dedup import remove_repeated_passages
+from reeltally.llm.suffix_dedup import remove_repeated_bytes
 
 # The grades that the two labels of a document amount to.
 TOXIC, LOW_QUALITY, GOOD = range(3)
 
 
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words are benchmark text, and of which items."""
+    docs, benchmark = (tables.read(spark, data_dir, name) for name in ("documents", "benchmark"))
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        _sha256(items).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of exact and near copies."""
+    components = jaccard_components(tables.read(spark, data_dir, "documents"))
+    return components.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def label_grades(labels: DataFrame) -> DataFrame:
     """Ratings from 0/1 labels. Toxic outweighs quality; with neither label there is no grade."""
     grade = (
@@ -36,6 +61,11 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "expected_grade", "tail_probability", "keep")
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates and its group of them."""
+    return near_duplicate_vectors(tables.read(spark, data_dir, "embeddings"))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learnt from two thirds of them so that the rest can test it."""
     docs = tables.read(spark, data_dir, "documents")
@@ -45,6 +75,25 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 13-word passages of earlier documents."""
+    docs = tables.read(spark, data_dir, "documents")
+    return remove_repeated_passages(docs, keep_layout=False).select(
+        "doc_id", "n_words", "n_removed", _sha256("kept_text").alias("kept_sha256")
+    )
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that came before."""
+    return remove_repeated_bytes(tables.read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        _sha256("kept").alias("kept_sha256"),
+    )
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's best-matching licence, and all licences found in it."""
     scanned = scan_licenses(tables.read(spark, data_dir, "documents"))
