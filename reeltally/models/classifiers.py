@@ -1,6 +1,7 @@
 """Predict next-day return and churn with logistic regressions that never look ahead."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -21,10 +22,19 @@ HELD_OUT_DAYS = 14
 RECENT_DAYS = 28
 RIDGE = 1e-3
 
-# Caps that keep absurd values from dominating a linear model.
-MAX_SPINS = 20_000
-MAX_RATIO = 2
-MAX_AMOUNT = 1e7
+
+class Caps(NamedTuple):
+    """Values beyond these count as these, so that absurd ones cannot dominate a linear model.
+
+    No row is dropped. ``ratio`` applies to RTP and win ratio, and ``amount`` to stake and balance.
+    """
+
+    spins: float = 20_000
+    ratio: float = 2
+    amount: float = 1e7
+
+
+DEFAULT_CAPS = Caps()
 
 
 def day_histories(daily: DataFrame) -> DataFrame:
@@ -53,19 +63,21 @@ def entry_examples(daily: DataFrame) -> DataFrame:
     )
 
 
-def next_day_return(daily: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
+def next_day_return(
+    daily: DataFrame, held_out_days: int = HELD_OUT_DAYS, caps: Caps = DEFAULT_CAPS
+) -> DataFrame:
     """Train on each game's earlier entry days and give the latest ones a return probability."""
     features = {
-        "log_spins": _log("spins", MAX_SPINS),
-        "log_spins_squared": _log("spins", MAX_SPINS) ** 2,
+        "log_spins": _log("spins", caps.spins),
+        "log_spins_squared": _log("spins", caps.spins) ** 2,
         "no_spins": F.col("spins") == 0,
         "spins_missing": F.isnull("spins"),
-        "capped_rtp": clip("rtp", 0, MAX_RATIO),
+        "capped_rtp": clip("rtp", 0, caps.ratio),
         "won": F.col("rtp") > 1,
-        "capped_win_ratio": clip("win_ratio", 0, MAX_RATIO),
+        "capped_win_ratio": clip("win_ratio", 0, caps.ratio),
         "busted": F.col("win_ratio") < EXIT_TYPES[0].limit,
-        "log_stake": _log("avg_bet", MAX_AMOUNT),
-        "log_balance": _log("exit_balance", MAX_AMOUNT),
+        "log_stake": _log("avg_bet", caps.amount),
+        "log_balance": _log("exit_balance", caps.amount),
         "is_new": F.isnull("previous_date"),
         "log_gap": F.log1p(F.datediff("date", "previous_date")),
         "log_earlier_days": F.log1p("earlier_days"),
@@ -76,23 +88,19 @@ def next_day_return(daily: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> Dat
     return _fit_and_score(examples, PLAYER_DAY, features, "returned_next_day", "probability")
 
 
-def churn_risk(daily: DataFrame, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
-    """Score each game's recent players as of the last day whose churn can be checked.
-
-    The model learns from the same question asked one waiting period earlier, whose answers were
-    all known by ``as_of``.
-    """
+def churn_examples(
+    daily: DataFrame, inactive_days: int = INACTIVE_DAYS, caps: Caps = DEFAULT_CAPS
+) -> DataFrame:
+    """Recent players' histories one and two waiting periods before the end, and who ``churned``."""
     wait = inactive_days + 1
-    age, spins = F.datediff("as_of", "date"), clip("spin_count", 0, MAX_SPINS)
+    age, spins = F.datediff("as_of", "date"), clip("spin_count", 0, caps.spins)
     is_past = age >= 0
 
     def active_days(within: int) -> Column:
         return F.bit_count(bits_of(F.when(is_past & (age < within), age)))
 
-    # A day outweighs any capped ratio, so the maximum of these is the latest day's.
-    day_weight = 2 * MAX_RATIO
-    dated_ratio = F.when(is_past, clip("win_ratio", 0, MAX_RATIO) - age * day_weight)
-    examples = (
+    dated_ratio = F.when(is_past & F.isnotnull("win_ratio"), F.struct("date", "win_ratio"))
+    return (
         daily.join(last_dates(daily), GAME)
         .withColumn("periods_back", F.explode(F.lit([1, 2])))
         .withColumn("as_of", F.date_sub("game_end", F.col("periods_back") * wait))
@@ -105,10 +113,21 @@ def churn_risk(daily: DataFrame, inactive_days: int = INACTIVE_DAYS) -> DataFram
             active_days(7).alias("days_in_week"),
             active_days(RECENT_DAYS).alias("days_in_month"),
             F.avg(F.when(is_past, F.log1p(spins))).alias("mean_log_spins"),
-            F.pmod(F.max(dated_ratio), day_weight).alias("last_win_ratio"),
+            F.max(dated_ratio)["win_ratio"].alias("last_win_ratio"),
         )
         .where(F.col("days_away") < RECENT_DAYS)
     )
+
+
+def churn_risk(
+    daily: DataFrame, inactive_days: int = INACTIVE_DAYS, caps: Caps = DEFAULT_CAPS
+) -> DataFrame:
+    """Score each game's recent players as of the last day whose churn can be checked.
+
+    The model learns from the same question asked one waiting period earlier, whose answers were
+    all known by ``as_of``.
+    """
+    examples = churn_examples(daily, inactive_days, caps)
     features = {
         "days_away": F.col("days_away"),
         "log_days_away": F.log1p("days_away"),
@@ -117,7 +136,7 @@ def churn_risk(daily: DataFrame, inactive_days: int = INACTIVE_DAYS) -> DataFram
         "log_days_in_month": F.log1p("days_in_month"),
         "single_visit": F.col("tenure") == F.col("days_away"),
         "mean_log_spins": F.col("mean_log_spins"),
-        "capped_win_ratio": F.col("last_win_ratio"),
+        "capped_win_ratio": clip("last_win_ratio", 0, caps.ratio),
         "busted": F.col("last_win_ratio") < EXIT_TYPES[0].limit,
     }
     return _fit_and_score(examples, [*PLAYER, "as_of"], features, "churned", "risk")

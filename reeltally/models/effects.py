@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.bins import GAP_BINS, RTP_BINS, SPIN_BINS
 from reeltally.functions.numbers import Z_95, clip
 from reeltally.keys import GAME
-from reeltally.models.classifiers import MAX_AMOUNT, MAX_RATIO
+from reeltally.models.classifiers import DEFAULT_CAPS, Caps
 from reeltally.operators.lookups import lookup
 from reeltally.sources.scratch import materialize
 
@@ -99,24 +99,25 @@ def _determinant(m: list[list[Column]]) -> Column:
     return total
 
 
-def rtp_effect(examples: DataFrame) -> DataFrame:
+def rtp_effect(examples: DataFrame, caps: Caps = DEFAULT_CAPS) -> DataFrame:
     """How much next-day retention changes with 10 points more RTP on the entry day.
 
     Winners can afford to play on, and keen players both spin more and come back more, so the raw
     slope misleads. Entries are compared only within strata of the same game, spins (half octaves),
     stake (octaves), break and number of earlier days. ``adjusted_effect`` is the pooled slope
     within strata, with errors clustered by stratum. It is causal as far as luck alone sets the RTP
-    within a stratum. RTP is capped, so that a few jackpots do not decide the slope.
+    within a stratum. The slope is that of RTP up to ``caps.ratio``, so that a few jackpots do not
+    decide it; pass an infinite cap for the slope over all values.
 
     One row per game, and one with a null ``game_id`` for all games together.
     """
-    x, y = clip("rtp", 0, MAX_RATIO) / RTP_STEP, F.col("returned_next_day")
+    x, y = clip("rtp", 0, caps.ratio) / RTP_STEP, F.col("returned_next_day")
     strata = (
         examples.where((F.col("spins") > 0) & F.isnotnull("rtp"))
         .groupBy(
             GAME,
             F.floor(2 * F.log2("spins")).alias("spin_class"),
-            F.floor(F.log2(clip("avg_bet", 0, MAX_AMOUNT))).alias("stake_class"),
+            F.floor(F.log2(clip("avg_bet", 0, caps.amount))).alias("stake_class"),
             GAP_BINS.order(F.datediff("date", "previous_date")).alias("gap_class"),
             F.ceil(F.log2(F.col("earlier_days") + 1)).alias("history_class"),
         )

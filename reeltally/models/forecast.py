@@ -5,6 +5,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltally.functions.numbers import group_total
 from reeltally.keys import GAME, GAME_DAY
 from reeltally.operators.calendars import players_per_day
 from reeltally.operators.lookups import lookup
@@ -16,8 +17,9 @@ MIN_SPAN_DAYS = 34
 # A forecast blends the mean levels over these many days.
 LEVEL_WINDOWS = (3, 7, 14, 28)
 
-# Above this usual count, a date without rows is taken for a gap in the feed and not learnt from.
-MAX_PLAYERS_FOR_TRUE_ZERO = 5
+# A date without rows is taken for a gap in the feed, and not learnt from, if no more than this
+# share of the game's dates on that weekday are empty. The number of players plays no part.
+MAX_GAP_SHARE = 0.25
 
 
 def dau_forecast(daily: DataFrame, min_span_days: int = MIN_SPAN_DAYS) -> DataFrame:
@@ -28,18 +30,21 @@ def dau_forecast(daily: DataFrame, min_span_days: int = MIN_SPAN_DAYS) -> DataFr
     """
     calendar = materialize(_calendar(daily, min_span_days))
     history = calendar.where(F.col("date") <= F.col("origin"))
-    usual = F.avg("actual").over(Window.partitionBy(GAME))
-    credible = (F.col("actual") > 0) | (usual <= MAX_PLAYERS_FOR_TRUE_ZERO)
+    empty_share = F.avg((F.col("actual") == 0).cast("int")).over(
+        Window.partitionBy(GAME, F.weekday("date"))
+    )
+    credible = (F.col("actual") > 0) | (F.col("empty_share") > MAX_GAP_SHARE)
+    history = history.withColumn("empty_share", empty_share)
     history = history.withColumn("observed", F.when(credible, F.col("actual")))
 
     factors = lookup(_weekday_factors(history))
 
     def with_factor(days: DataFrame) -> DataFrame:
-        same_weekday = F.weekday("date") == F.col("weekday")
-        return days.join(factors, same_weekday, "left").fillna(1.0, "factor")
+        dated = days.withColumn("weekday", F.weekday("date"))
+        return dated.join(factors, [GAME, "weekday"], "left").fillna(1.0, "factor")
 
     by_date = Window.partitionBy(GAME).orderBy("date")
-    adjusted = F.col("observed") / F.col("factor")
+    adjusted = F.try_divide("observed", "factor")
     means = [F.avg(adjusted).over(by_date.rowsBetween(1 - days, 0)) for days in LEVEL_WINDOWS]
     levels = F.array(*(F.coalesce(*means[i:], F.lit(0.0)) for i in range(len(means))))
     week_ahead = F.sequence(F.date_add("made_on", 1), F.date_add("made_on", HORIZON))
@@ -85,14 +90,23 @@ def _calendar(daily: DataFrame, min_span_days: int) -> DataFrame:
 
 
 def _weekday_factors(history: DataFrame) -> DataFrame:
-    """Each weekday's players relative to the week around it, over all games."""
+    """Each weekday's players relative to the week around it, pooled over all games.
+
+    A game that is always idle on a weekday has the factor 0 there, and says nothing about others.
+    """
     week = Window.partitionBy(GAME).orderBy("date").rowsBetween(-3, 3)
-    around = F.when(F.count("observed").over(week) == 7, F.avg("observed").over(week))
+    is_open = F.col("empty_share") < 1
+    usual = F.avg(F.when(is_open, F.col("observed"))).over(week)
+    around = F.when(is_open & (F.count("observed").over(week) == 7), usual)
+    pooled = F.try_divide(group_total("seen", "weekday"), group_total("around", "weekday"))
     return (
         history.withColumn("around", around)
-        .dropna(subset=["around"])
-        .groupBy(F.weekday("date").alias("weekday"))
-        .agg(((F.sum("observed") + 1) / (F.sum("around") + 1)).alias("factor"))
+        .groupBy(GAME, F.weekday("date").alias("weekday"), "empty_share")
+        .agg(
+            F.sum(F.when(F.isnotnull("around"), F.col("observed"))).alias("seen"),
+            F.sum("around").alias("around"),
+        )
+        .select(GAME, "weekday", F.when(is_open, pooled).otherwise(0.0).alias("factor"))
     )
 
 

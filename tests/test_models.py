@@ -244,6 +244,28 @@ def test_forecast_follows_the_weekly_rhythm_and_never_sees_the_last_week(spark):
     assert [row.forecast for row in week] == pytest.approx([20] * 6 + [30], rel=0.03)
 
 
+@pytest.mark.parametrize("size", [6, 8, 800])
+def test_idle_weekdays_are_forecast_alike_at_every_size(spark, size):
+    rows = [
+        {"game_id": "g", "player_id": player, "date": day(number)}
+        for number in range(1, 50)
+        for player in range(size)
+        if number % 7 not in (2, 3) and number != 20
+    ]
+    week = forecast.dau_forecast(frame(spark, PLAYER_DAILY, rows)).orderBy("date").collect()
+    assert [row.forecast / size for row in week] == pytest.approx([1, 0, 0, 1, 1, 1, 1], abs=0.01)
+
+
+def test_a_last_win_ratio_on_the_edge_of_busted_is_kept_exactly(spark):
+    rows = [
+        {"game_id": "g", "player_id": number, "date": day(number - earlier), "win_ratio": ratio}
+        for number in range(13, 49)
+        for earlier, ratio in ((0, 0.1), (1, 1.5))
+    ]
+    scored = classifiers.churn_examples(frame(spark, PLAYER_DAILY, rows)).where("is_scored")
+    assert [row.last_win_ratio for row in scored.where("player_id <= 40").collect()] == [0.1] * 28
+
+
 def test_the_adjusted_rtp_effect_finds_a_planted_one_behind_confounding(spark):
     rng, planted, rows = random.Random(3), 0.02, []
     for player in range(30_000):
