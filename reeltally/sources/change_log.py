@@ -1,43 +1,64 @@
 """A stored table that takes each batch of changes at a cost in proportion to the batch.
 
 Rewriting the partitions that a batch touches would not do, because late rows touch weeks of
-dates every day. A batch is stored as a patch instead, reads merge the patches into the last full
-version, and when there are too many the next batch folds them into a new full version.
+dates every day. A batch is stored as a patch instead. When patches pile up they are folded among
+themselves, and into the base only once they amount to a good share of it, so a row is rewritten a
+logarithmic number of times. A read merges just the base rows that patches touch.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reeltally.sources import filesystem
 from reeltally.sources.scratch import no_rows
 from reeltally.sources.versions import Version, VersionedFolder
 
+# A part is rewritten only if the parts after it have this share of its size.
+FOLD_SHARE = 0.5
+# Touched keys are broadcast, as 8-byte hashes, only up to this number.
+MAX_TOUCHED_KEYS = 4_000_000
+
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """``merge`` reduces rows of ``schema`` to one state. It must be associative, as sums are."""
+    """``merge`` reduces rows of ``schema`` to one state. It must be associative, as sums are.
+
+    ``scopes`` lists, finest first, sets of columns in which rows must agree to affect each other.
+    """
 
     folder: VersionedFolder
     schema: StructType
     merge: Callable[[DataFrame], DataFrame]
     max_parts: int
+    scopes: Sequence[Sequence[str]] = ()
 
     def apply(self, changes: DataFrame, number: int) -> None:
         """Store batch ``number``. Applying the same batch again leaves the same table."""
         earlier = self.folder.live(before=number)
-        fold = len(earlier) >= self.max_parts
-        if fold:
-            changes = self._scan(earlier).unionByName(changes)
-        with self.folder.publish(patch=not fold, number=number) as path:
-            self._merged(changes).write.parquet(path)
+        folded = self._worth_folding(earlier) if len(earlier) >= self.max_parts else []
+        since = folded[0].since if folded else None
+        with self.folder.publish(folded != earlier, number, since) as path:
+            self._merged(self._scan(folded).unionByName(changes)).write.parquet(path)
 
     def read(self) -> DataFrame:
+        """The current rows. Those of the base that no patch touches pass without a shuffle."""
         versions = self.folder.live()
-        rows = self._scan(versions)
-        return self._merged(rows) if len(versions) > 1 else rows
+        base, patches = self._scan(versions[:1]), self._scan(versions[1:])
+        if len(versions) <= 1:
+            return base
+        for scope in self.scopes:
+            touched = patches.select(F.xxhash64(*scope).alias("touched")).distinct()
+            if touched.count() <= MAX_TOUCHED_KEYS:
+                untouched, affected = (
+                    base.join(F.broadcast(touched), F.xxhash64(*scope) == F.col("touched"), how)
+                    for how in ("left_anti", "left_semi")
+                )
+                return untouched.union(self._merged(affected.union(patches)))
+        return self._merged(base.union(patches))
 
     def unmerged(self) -> DataFrame:
         """The rows of all parts as stored, for questions that do not need the merge."""
@@ -48,7 +69,15 @@ class ChangeLog:
         versions = self.folder.live()
         if len(versions) > 1:
             with self.folder.publish(number=versions[-1].number) as path:
-                self._merged(self._scan(versions)).write.parquet(path)
+                self.read().write.parquet(path)
+
+    def _worth_folding(self, parts: list[Version]) -> list[Version]:
+        """The parts from the oldest that its successors have caught up with, or else the last."""
+        sizes = [filesystem.size_of(self.folder.spark, part.path) for part in parts]
+        caught_up = (
+            at for at, size in enumerate(sizes) if sum(sizes[at + 1 :]) >= FOLD_SHARE * size
+        )
+        return parts[next(caught_up, -1) :]
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows).select(*(F.col(c.name).cast(c.dataType) for c in self.schema))

@@ -29,15 +29,26 @@ def create_marker(spark: SparkSession, marker: str) -> None:
     filesystem.create(path, False).close()
 
 
-class OwnFolder:
-    """A folder created by this object, which is the only kind that the library ever removes."""
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    filesystem, path = _resolve(spark, folder)
+    return filesystem.getContentSummary(path).getLength()
+
+
+def uri_of(spark: SparkSession, path: str) -> str:
+    """A path as a full, escaped URI."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toUri().toString()
+
+
+class OwnPath:
+    """A path that was free when this run claimed it: the only kind that the library removes."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self._filesystem, self._location = _resolve(spark, path)
         if self._filesystem.exists(self._location):
             raise FileExistsError(path)
-        self._filesystem.mkdirs(self._location)
 
     def remove(self) -> None:
         self._filesystem.delete(self._location, True)

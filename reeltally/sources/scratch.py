@@ -2,18 +2,22 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reeltally.session import default_settings
-from reeltally.sources.filesystem import OwnFolder
+from reeltally.sources.filesystem import OwnPath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Otherwise a finished step's shuffle files fill the executors' disks until a garbage collection.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_OPEN_SCOPES: list[list[OwnPath]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -33,7 +37,24 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that no other job uses, in a folder that can expire when the application has ended."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/reeltally/{application}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/reeltally/{application}/{purpose}-{uuid.uuid4().hex}"
+    if _OPEN_SCOPES:
+        _OPEN_SCOPES[-1].append(OwnPath(spark, path))
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that any thread has taken within it.
+
+    Put it around a whole job and the use of its result, while no other job is running.
+    """
+    _OPEN_SCOPES.append([])
+    try:
+        yield
+    finally:
+        for folder in _OPEN_SCOPES.pop():
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -58,7 +79,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        self._folder = OwnFolder(spark, scratch_folder(spark, "work"))
+        self._folder = OwnPath(spark, scratch_folder(spark, "work"))
 
     def __enter__(self) -> "Workspace":
         return self

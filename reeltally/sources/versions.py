@@ -5,13 +5,18 @@ stops midway. So every write goes to a new sub-folder and counts only once its m
 
     <path>/0000000002-full-1f0c.../     everything as of version 2
     <path>/0000000003-patch-9be4.../    changes on top of it
+    <path>/0000000009-patch3-77d1.../   the changes of versions 3 to 9, folded into one
     <path>/_published/<folder name>     one empty marker per finished folder
 
-Nothing is deleted, so running readers keep their files. One job writes to a path at a time.
+The current state and the one before it are always kept, so a running reader outlasts one
+replacement. Older versions are removed by the run that wrote them; those of earlier runs are only
+listed. One job writes to a path at a time.
 """
 
 import logging
+import math
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -26,10 +31,16 @@ MARKERS = "_published"
 FULL = "full"
 PATCH = "patch"
 
+# For each output, the folders that this run has published there, each with its marker.
+_WRITTEN: dict[str, dict[str, list[filesystem.OwnPath]]] = defaultdict(dict)
+
 
 @dataclass(frozen=True)
 class Version:
+    """A folder that stands for the versions from ``since`` to ``number``."""
+
     number: int
+    since: int
     is_patch: bool
     path: str
 
@@ -44,11 +55,12 @@ class VersionedFolder:
 
         A number that was published twice, as by a repeated micro-batch, counts once.
         """
-        published = [v for v in self._published() if before is None or v.number < before]
-        full = [version for version in published if not version.is_patch][-1:]
-        start = full[0].number if full else -1
-        patches = {version.number: version for version in published if version.number > start}
-        return full + list(patches.values())
+        chain, reach = [], math.inf if before is None else before
+        for version in sorted(self._published(), key=lambda v: (-v.number, v.is_patch, v.since)):
+            if version.number < reach:
+                chain.append(version)
+                reach = version.since
+        return chain[::-1]
 
     def exists(self) -> bool:
         return bool(self._published())
@@ -61,14 +73,24 @@ class VersionedFolder:
         return versions[-1].path
 
     @contextmanager
-    def publish(self, patch: bool = False, number: int | None = None) -> Iterator[str]:
-        """Yield a new folder, which readers see once the block ends without an error."""
+    def publish(
+        self, patch: bool = False, number: int | None = None, since: int | None = None
+    ) -> Iterator[str]:
+        """Yield a new folder, which readers see once the block ends without an error.
+
+        A patch with ``since`` takes the place of the patches from that number on.
+        """
         if number is None:
             number = max((version.number for version in self._published()), default=0) + 1
-        name = f"{number:010d}-{PATCH if patch else FULL}-{uuid.uuid4().hex}"
-        yield f"{self.path}/{name}"
-        filesystem.create_marker(self.spark, f"{self.path}/{MARKERS}/{name}")
-        log.info("published %s/%s", self.path, name)
+        kind = f"{PATCH}{'' if since is None else since}" if patch else FULL
+        name = f"{number:010d}-{kind}-{uuid.uuid4().hex}"
+        folder = filesystem.OwnPath(self.spark, f"{self.path}/{name}")
+        marker = filesystem.OwnPath(self.spark, f"{self.path}/{MARKERS}/{name}")
+        yield folder.path
+        filesystem.create_marker(self.spark, marker.path)
+        log.info("published %s", folder.path)
+        self._expire()
+        _WRITTEN[self.path][folder.path] = [marker, folder]
 
     def superseded(self) -> list[str]:
         """Folders of replaced versions and of stopped attempts, for a retention job to expire.
@@ -84,13 +106,21 @@ class VersionedFolder:
         folders = [self._parse(name) for name in names if name[0].isdigit()]
         return [v.path for v in folders if v.number < newest and v.path not in needed]
 
+    def _expire(self) -> None:
+        """Remove this run's superseded versions, each marker before its folder."""
+        if written := _WRITTEN[self.path]:
+            for folder in self.superseded():
+                for own in written.pop(folder, ()):
+                    own.remove()
+
     def _published(self) -> list[Version]:
         names = filesystem.list_names(self.spark, f"{self.path}/{MARKERS}")
         return [self._parse(name) for name in names if name[0].isdigit()]
 
     def _parse(self, name: str) -> Version:
         number, kind, _ = name.split("-")
-        return Version(int(number), kind == PATCH, f"{self.path}/{name}")
+        since = 0 if kind == FULL else int(kind.removeprefix(PATCH) or number)
+        return Version(int(number), since, kind != FULL, f"{self.path}/{name}")
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

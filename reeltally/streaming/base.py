@@ -1,8 +1,9 @@
 """What all live tables share: feeds, first sightings, and exactly-once storage of each batch."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,6 +58,20 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stamped(stream).groupBy(*keys).agg(is_new).where("is_new").drop("is_new")
 
 
+def distinct_rows(stream: DataFrame) -> DataFrame:
+    """Like :func:`first_sightings` of whole rows, in a form that an aggregate may follow.
+
+    Spark allows no two aggregates in a row in update mode, so Arrow combines the copies instead.
+    """
+
+    def without_copies(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        for batch in batches:
+            groups = pyarrow.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates()
+
+
 class LiveTable(ABC):
     """A stored table fed by streams. Its rows and its checkpoint both lie under ``path``.
 
@@ -67,14 +82,15 @@ class LiveTable(ABC):
     feeds: tuple[Table, ...]
     schema: StructType
     # Summary tables are small enough to be rewritten with every batch. Per-player tables raise
-    # this, and are rewritten only once in that many batches.
+    # this, and name the scopes within which their rows merge; see ChangeLog.
     max_parts = 1
+    scopes: Sequence[Sequence[str]] = ()
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
         folder = VersionedFolder(spark, f"{path}/rows")
-        self.stored = ChangeLog(folder, self.schema, self.merge, self.max_parts)
+        self.stored = ChangeLog(folder, self.schema, self.merge, self.max_parts, self.scopes)
 
     @abstractmethod
     def changes(self, *feeds: DataFrame) -> DataFrame:

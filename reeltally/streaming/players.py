@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from reeltally.keys import BY_PLAYER, PLAYER
+from reeltally.keys import BY_PLAYER, GAME, GAME_DAY, PLAYER, PLAYER_DAY
 from reeltally.operators.activity import latest_revisions
 from reeltally.operators.churn import with_cutoff
 from reeltally.operators.entries import describe_spells, join_spells, single_day_spells
@@ -26,14 +26,15 @@ from reeltally.sources.schemas import (
 )
 from reeltally.streaming.base import LiveTable
 
-BATCHES_PER_REWRITE = 16
+MAX_PARTS = 16
 
 
 class LivePlayerDaily(LiveTable):
     """One current row per player, date and domain, from a feed with copies and revisions."""
 
     feeds = (PLAYER_DAILY,)
-    max_parts = BATCHES_PER_REWRITE
+    max_parts = MAX_PARTS
+    scopes = (PLAYER_DAY, GAME_DAY)
     schema = columns(
         game_id=STRING,
         player_id=BIGINT,
@@ -62,7 +63,8 @@ class LiveChurn(LiveTable):
     """
 
     feeds = (PLAYER_DAILY,)
-    max_parts = BATCHES_PER_REWRITE
+    max_parts = MAX_PARTS
+    scopes = (PLAYER, [GAME])
     schema = columns(game_id=STRING, player_id=BIGINT, date=DATE, exit_balance=DOUBLE)
 
     def changes(self, daily: DataFrame) -> DataFrame:
@@ -76,9 +78,8 @@ class LiveChurn(LiveTable):
         )
 
     def read(self) -> DataFrame:
-        days = self.stored.unmerged()
         return (
-            with_cutoff(self.merge(days), last_dates(days))
+            with_cutoff(self.stored.read(), last_dates(self.stored.unmerged()))
             .where(F.col("date") < F.col("cutoff"))
             .select(
                 *PLAYER,
@@ -93,7 +94,8 @@ class LivePlaySpells(LiveTable):
     """Spells of play, each from an entry day until a week away. A late row can join two."""
 
     feeds = (MECHANISM_STATS,)
-    max_parts = BATCHES_PER_REWRITE
+    max_parts = MAX_PARTS
+    scopes = (PLAYER, [GAME])
     schema = columns(
         game_id=STRING,
         player_id=BIGINT,

@@ -22,6 +22,7 @@ from reeltally.sources.schemas import (
 from reeltally.streaming.base import (
     BATCH_TIME,
     LiveTotals,
+    distinct_rows,
     first_seen_now,
     first_sightings,
     stamped,
@@ -97,6 +98,7 @@ class LiveEntryRetention(LiveTotals):
 
     A late row can cancel an entry or change its kind or outcome. So for each player that a batch
     touches, the counts of their calendar before it are withdrawn and those after it are added.
+    A date enters a calendar once, so the state is bounded by the dates and not by the batches.
     """
 
     feeds = (MECHANISM_STATS,)
@@ -105,7 +107,7 @@ class LiveEntryRetention(LiveTotals):
 
     def changes(self, mechanism_stats: DataFrame) -> DataFrame:
         seen = (
-            stamped(normal_play(mechanism_stats).select(*PLAYER_DAY))
+            stamped(distinct_rows(normal_play(mechanism_stats).select(*PLAYER_DAY)))
             .groupBy(*BY_PLAYER)
             .agg(F.collect_set(F.struct("date", BATCH_TIME)).alias("seen"))
             .withColumn("now", F.current_timestamp())

@@ -4,6 +4,7 @@ import pytest
 
 from reeltally.session import build_session
 from tests import sample_tables
+from tests.plan_watch import refuse_steps_that_do_not_scale, watching_plans
 
 
 @pytest.fixture(scope="session")
@@ -19,13 +20,15 @@ def spark(tmp_path_factory):
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC, so that a result which depends on the time zone shows it.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    return session
+    with watching_plans(refuse_steps_that_do_not_scale):
+        yield session
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +61,11 @@ def settings(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def plans(spark):
+    """The physical plan of everything that the test writes or fetches, in order."""
+    seen = []
+    with watching_plans(seen.append):
+        yield seen

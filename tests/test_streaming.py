@@ -1,12 +1,15 @@
 """Live tables end up equal to a batch computation, whatever happens on the way."""
 
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from reeltally.sources import change_log
 from reeltally.sources.schemas import MECHANISM_STATS, PLAYER_DAILY
 from reeltally.streaming import players, players_sql, summaries, summaries_sql
 from reeltally.streaming.base import STATE_SETTINGS, read_feed
@@ -79,6 +82,63 @@ def test_a_late_row_withdraws_an_entry(spark, tmp_path):
     assert [tuple(row) for row in after] == [(day(1), 1, 1, 1)]
 
 
+def test_a_day_that_is_sent_again_and_again_leaves_the_state_as_it_is(spark, tmp_path):
+    for _ in range(5):
+        land(tmp_path, MECHANISM_STATS, [played(1)] * 3)
+    feed = read_feed(spark, str(tmp_path / MECHANISM_STATS.name), MECHANISM_STATS, 1)
+    query = summaries.LiveEntryRetention(spark, str(tmp_path / "store")).start(feed)
+    query.awaitTermination()
+    updates = [
+        [state.numRowsUpdated for state in batch.stateOperators] for batch in query.recentProgress
+    ]
+    assert updates == [[1, 1]] + [[0, 0]] * 4
+
+
+@pytest.mark.parametrize(
+    "kind", [players.LivePlayerDaily, players.LiveChurn, players.LivePlaySpells]
+)
+def test_small_batches_neither_rewrite_nor_reshuffle_a_large_base(spark, plans, tmp_path, kind):
+    (table,) = kind.feeds
+    live = kind(spark, str(tmp_path))
+
+    def batch(n_players: int, number: int):
+        row = sample_tables.frame(spark, table, [played(number)]).first()
+        constants = (
+            F.lit(row[column.name]).cast(column.dataType).alias(column.name)
+            for column in table.schema
+        )
+        rows = spark.range(n_players, numPartitions=1).select("id", *constants)
+        return live.changes(rows.withColumn("player_id", F.xxhash64("id")))
+
+    live.store_batch(batch(100_000, 0), 0)
+    [base] = live.stored.folder.live()
+    for number in range(1, 21):
+        live.store_batch(batch(5, number), number)
+    assert not any(base.path in plan for plan in plans)
+    assert live.stored.folder.live()[0] == base and len(live.stored.folder.live()) < 10
+
+    merged = []
+    watched = replace(
+        live.stored, merge=lambda rows: merged.append(rows.count()) or live.merge(rows)
+    )
+    assert watched.read().count() == live.merge(live.stored.unmerged()).count()
+    assert sum(merged) <= 5 * 21
+
+
+def test_patches_that_have_caught_up_with_the_base_are_folded_into_it(spark, monkeypatch, tmp_path):
+    log = replace(players.LivePlayerDaily(spark, str(tmp_path)).stored, max_parts=3)
+    for number in range(5):
+        rows = sample_tables.frame(
+            spark, PLAYER_DAILY, [played(number), played(9, spin_count=number)]
+        )
+        log.apply(rows.select(*log.schema.names), number)
+    assert [(each.since, each.number) for each in log.folder.live()] == [(0, 3), (4, 4)]
+    by_touched_keys = log.read()
+    monkeypatch.setattr(change_log, "MAX_TOUCHED_KEYS", 1)
+    assert_same_rows(log.read(), by_touched_keys)
+    assert [row.spin_count for row in by_touched_keys.orderBy("date").collect()] == [None] * 5 + [4]
+
+
 def test_a_late_row_joins_two_spells_across_a_rewrite(spark, tmp_path):
     class RewrittenOften(players.LivePlaySpells):
         max_parts = 2
