@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.plans import activity, dashboard, exports, refresh
-from reeltally.plans.catalog import all_jobs, stores_output
+from reeltally.plans.catalog import all_jobs, options_of
 from reeltally.session import build_session
-from reeltally.sources.extracts import load_exports, load_extracts
-from reeltally.sources.inputs import nan_to_null, read_normal_play, read_table
+from reeltally.sources.extracts import Exports, load_extracts
+from reeltally.sources.inputs import OneGame, nan_to_null, read_normal_play, read_table
 from reeltally.sources.mart import Mart
 from reeltally.sources.reports import write_csv, write_json
 from reeltally.sources.schemas import GAME_SOURCES
+from reeltally.sources.scratch import scratch_scope
+from reeltally.sources.sql_restore import MalformedScriptError, restore
 from reeltally.sources.sql_script import PRESETS
 from reeltally.sources.versions import VersionedFolder, replace_table
 from reeltally.streaming import players, summaries
@@ -44,19 +46,25 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        result = args.handler(build_session(args.master), args)
-    except (FileNotFoundError, dashboard.RefusedCallError) as error:
+        with scratch_scope():
+            result = args.handler(build_session(args.master), args)
+            if result is not None:
+                result.show(args.rows, truncate=60)
+    except (FileNotFoundError, MalformedScriptError, dashboard.RefusedCallError) as error:
         raise SystemExit(f"reeltally: {error}") from error
-    if result is not None:
-        result.show(args.rows, truncate=60)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = all_jobs()[args.job]
-    if stores_output(job):
-        return job(spark, args.data, args.output).where(args.where)
-    result = job(spark, args.data).where(args.where)
-    return WRITERS[args.format](result, f"{args.output}/{args.job}") if args.output else result
+    accepted = options_of(job)
+    if (args.date_from or args.date_to) and "date_from" not in accepted:
+        raise SystemExit(f"reeltally: {args.job} takes no period")
+    options = {name: value for name in accepted if (value := getattr(args, name)) is not None}
+    tables = args.data if args.game_id is None else OneGame(args.data, args.game_id)
+    result = job(spark, tables, **options)
+    if args.output_dir and "output_dir" not in accepted:
+        return WRITERS[args.format](result, f"{args.output_dir}/{args.job}")
+    return result
 
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -70,7 +78,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.extracts:
         sources = load_extracts(spark, args.extracts, registry).transform(nan_to_null)
     elif args.exports:
-        sources = load_exports(spark, registry).transform(nan_to_null)
+        sources = Exports(registry)
     else:
         sources = refresh.registered_sources(spark, args.data)
     mart = Mart(spark, args.mart)
@@ -89,6 +97,10 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return counts.orderBy("table_order")
 
 
+def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return restore(Mart(spark, args.mart), {folder: folder for folder in args.scripts})
+
+
 def _ask(spark: SparkSession, args: argparse.Namespace) -> None:
     parameters = (args.game, args.domain, args.date_from, args.date_to, args.max_day)
     rows = dashboard.ask(Mart(spark, args.mart), args.endpoint, *parameters)
@@ -135,8 +147,10 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run one job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help=DATA_HELP)
-    run.add_argument("--output", help="folder under which to keep the result")
-    run.add_argument("--where", default="true", help="SQL condition on the result's rows")
+    run.add_argument("--output", dest="output_dir", help="folder under which to keep the result")
+    run.add_argument("--game", dest="game_id", help="read only this game's rows")
+    for option in ("--date-from", "--date-to"):
+        run.add_argument(option, type=date.fromisoformat, help="for jobs that take a period")
     run.add_argument(
         "--format", choices=WRITERS, default="parquet", help="for jobs without outputs of their own"
     )
@@ -161,6 +175,10 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--output", required=True)
     export.add_argument("--preset", choices=PRESETS, help="only these tables instead of all")
 
+    recover = command("restore", _restore, "recover the summary tables from published SQL scripts")
+    recover.add_argument("scripts", nargs="+", help="folders of a full script and any later ones")
+    recover.add_argument("--mart", required=True)
+
     ask = command("ask", _ask, "answer one dashboard call as JSON lines")
     ask.add_argument("endpoint", choices=dashboard.READS)
     ask.add_argument("--mart", required=True)

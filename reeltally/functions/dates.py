@@ -1,5 +1,7 @@
 """Day arithmetic that does not depend on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,9 @@ def is_next_day(later: Column | str, day: Column | str) -> Column:
 def utc_date(timestamp: Column | str) -> Column:
     """The calendar date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
+
+
+def in_period(column: str, date_from: date | None, date_to: date | None) -> Column:
+    """Whether a date lies within inclusive bounds, either of which may be left open."""
+    since = F.col(column) >= date_from if date_from else F.lit(True)
+    return since & (F.col(column) <= date_to) if date_to else since

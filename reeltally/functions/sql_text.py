@@ -36,3 +36,21 @@ def inserted_tables(script: Column | str) -> Column:
     """The target table of every ``INSERT`` in a script, whatever its quoted values contain."""
     without_text = F.regexp_replace(script, "'[^']*'", "")
     return F.regexp_extract_all(without_text, F.lit(r"INSERT INTO (\w+) VALUES"), 1)
+
+
+def statements_in(script: Column | str) -> Column:
+    """A script's statements without the white space between them. No other text is left out."""
+    return F.regexp_extract_all(script, F.lit(r"(?=\S)(?:[^';]++|'[^']*+'?)*+;?"), 0)
+
+
+def literals_in(statement: Column | str) -> Column:
+    """The values of an ``INSERT`` that :func:`insert_statement` wrote, each as it is spelt."""
+    return F.regexp_extract_all(statement, F.lit(r"[(,] ?((?:'[^']*+')++|[^,)]*+)"), 1)
+
+
+def literal_value(literal: Column, data_type: DataType) -> Column:
+    """The inverse of :func:`sql_literal`; null for a literal that is not of the type."""
+    if sql_type(data_type) == "TEXT":
+        inside = F.substring(literal, 2, F.length(literal) - 2)
+        literal = F.when(literal.startswith("'"), F.replace(inside, F.lit("''"), F.lit("'")))
+    return literal.try_cast(data_type)

@@ -35,7 +35,7 @@ def spin_cut_points(
     """
     points = materialize(
         totals.where(F.col("total_spins").between(1, SPIN_BINS.edges[-1]))
-        .groupBy(GAME, "total_spins")
+        .groupBy(GAME, F.col("total_spins").cast("long").alias("total_spins"))
         .agg(F.count("*").alias("players"))
         .withColumn("log_spins", F.log("total_spins"))
     )
@@ -75,7 +75,7 @@ def player_clusters(play: DataFrame, k: int = 5, attempts: int = 3) -> DataFrame
     Only positive amounts count. Segments are numbered by rising mean of the bet coordinate.
     """
     positive = {name: F.greatest(name, F.lit(0)) for name in ("daily_spin_cnt", "daily_total_bet")}
-    players = materialize(player_totals(play.withColumns(positive)))
+    players = materialize(player_totals(play.withColumns(positive), exact_spins=True))
     logs = [F.log1p(F.least(name, F.lit(1e300))) for name in MEASURES]
     moments = players.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     if not any(deviation for _, deviation in moments):

@@ -1,6 +1,6 @@
 """Who played when and for how much: player-days, daily metrics and the catalogs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.bins import RTP_BINS
@@ -15,16 +15,25 @@ from reeltally.sources.inputs import NORMAL_MODE
 ACTIVE_WINDOWS = {"dau": 1, "wau": 7, "mau": 30}
 
 
-def player_days(play: DataFrame) -> DataFrame:
+def spin_sum(exact: bool) -> Column:
+    """Summed spins. An ``exact`` sum is a bigint, which stops the job if it overflows.
+
+    Sums that are only binned or averaged are doubles, so that absurd rows stop nothing. They are
+    still exact far beyond the last bin.
+    """
+    return F.sum(F.col("daily_spin_cnt").cast("long" if exact else "double"))
+
+
+def player_days(play: DataFrame, exact_spins: bool = False) -> DataFrame:
     """One row per player-day over all domains: summed spins and bet, and the plain mean RTP."""
     return play.groupBy(*PLAYER_DAY).agg(
-        F.sum("daily_spin_cnt").alias("spins"),
+        spin_sum(exact_spins).alias("spins"),
         F.avg("daily_rtp").alias("rtp"),
         F.sum("daily_total_bet").alias("total_bet"),
     )
 
 
-def daily_as_play(daily: DataFrame) -> DataFrame:
+def daily_as_play(daily: DataFrame, *also: str) -> DataFrame:
     """The cohort source under the wide source's names. Its bet is spins times the average bet."""
     return daily.select(
         *PLAYER_DAY,
@@ -33,19 +42,17 @@ def daily_as_play(daily: DataFrame) -> DataFrame:
         (F.col("spin_count") * F.col("avg_bet")).alias("daily_total_bet"),
         F.col("avg_bet").alias("daily_avg_bet"),
         F.col("rtp").alias("daily_rtp"),
+        *also,
     )
 
 
-def play_or_daily(
-    play: DataFrame, daily: DataFrame, games_with_play: DataFrame | None = None
-) -> DataFrame:
-    """Every game's activity: its normal play, or its daily rows if it has none on any date.
+def wide_or_cohort(wide: DataFrame, cohort: DataFrame, games_with_play: DataFrame) -> DataFrame:
+    """Every game's rows from the wide source, or from the cohort source if it has no normal play.
 
-    Pass ``games_with_play`` if they are already known, to save a scan.
+    ``games_with_play`` may be any rows that name exactly those games; the fewer, the cheaper.
     """
-    covered = (games_with_play or play).select(GAME).distinct()
-    fallback = daily_as_play(daily.transform(of_games(covered, keep=False)))
-    return play.select(*fallback.columns).unionByName(fallback)
+    fallback = cohort.transform(of_games(games_with_play.select(GAME).distinct(), keep=False))
+    return wide.unionByName(fallback, allowMissingColumns=True)
 
 
 def daily_players(play: DataFrame) -> DataFrame:
@@ -53,14 +60,19 @@ def daily_players(play: DataFrame) -> DataFrame:
     return players_per_day(play, "player_count", also_by=["domain"])
 
 
-def daily_betting(play: DataFrame) -> DataFrame:
-    """Betting totals and unweighted means per date, game and domain."""
-    return play.groupBy(*DOMAIN_DAY).agg(
+def betting_figures() -> list[Column]:
+    """Aggregates of play: betting totals and unweighted means."""
+    return [
         F.avg("daily_rtp").alias("avg_rtp"),
         F.sum("daily_total_bet").alias("total_bet"),
         F.avg("daily_avg_bet").alias("avg_bet"),
         F.sum("daily_spin_cnt").alias("total_spins"),
-    )
+    ]
+
+
+def daily_betting(play: DataFrame) -> DataFrame:
+    """The betting figures per date, game and domain."""
+    return play.groupBy(*DOMAIN_DAY).agg(*betting_figures())
 
 
 def players_with_betting(players: DataFrame, betting: DataFrame) -> DataFrame:

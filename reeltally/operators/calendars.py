@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from reeltally.functions import bitsets
 from reeltally.keys import BY_PLAYER, GAME, PLAYER
+from reeltally.operators.lookups import lookup
 from reeltally.operators.skew import join_by_player
+from reeltally.sources.scratch import materialize
 
 
 def history(order: Column | str = "date") -> WindowSpec:
@@ -69,13 +71,57 @@ def active_days(rows: DataFrame) -> DataFrame:
 
 def with_activity_on(rows: DataFrame, date: Column, source: DataFrame, name: str) -> DataFrame:
     """Add a 0/1 column: whether ``source`` has the row's player in that game on ``date``."""
+    return _with_activity(rows, date, day_words(source), name)
+
+
+class Calendars:
+    """A source reduced once, and stored, as its players' :func:`day_words` with their ``n_rows``.
+
+    The games' last dates, the heavy players and every question about who was active when follow
+    from these, so none of them costs another scan of the source.
+    """
+
+    def __init__(self, source: DataFrame) -> None:
+        self.words = materialize(day_words(source, F.count("*").alias("n_rows")))
+        self.game_ends = lookup(self.words.groupBy(GAME).agg(latest_date().alias("game_end")))
+
+    def with_activity_on(self, rows: DataFrame, date: Column, name: str) -> DataFrame:
+        """:func:`with_activity_on` for rows of the source itself."""
+        return _with_activity(rows, date, self.words, name, row_counts=self.words)
+
+
+def latest_date(bits: Column | None = None) -> Column:
+    """Aggregate day words to their last date, or to the last of the given ones of their bits."""
+    last_day = bitsets.largest(F.col("word"), F.col("bits") if bits is None else bits)
+    return F.date_from_unix_date(F.max(last_day))
+
+
+def _with_activity(
+    rows: DataFrame, date: Column, words: DataFrame, name: str, row_counts: DataFrame | None = None
+) -> DataFrame:
     day = F.unix_date(date)
     asking = rows.withColumn("word", bitsets.word_of(day))
-    return join_by_player(asking, day_words(source), ["word"], "left").select(
+    return join_by_player(asking, words, ["word"], "left", row_counts).select(
         *rows.columns, bitsets.has_bit("bits", day).cast("int").alias(name)
     )
 
 
+def on_every_date(rows: DataFrame, keys: Sequence[str] = (GAME,)) -> DataFrame:
+    """Fill each key's dates up to its game's last with rows that are null in all other columns."""
+    game_end = F.max("date").over(Window.partitionBy(GAME))
+    following = F.lead("date").over(Window.partitionBy(*keys).orderBy("date"))
+    others = [name for name in rows.columns if name not in (*keys, "date")]
+    return (
+        rows.withColumn("until", F.coalesce(F.date_sub(following, 1), game_end))
+        .withColumn("day", F.explode(F.sequence("date", "until")))
+        .select(
+            *keys,
+            F.col("day").alias("date"),
+            *(F.when(F.col("day") == F.col("date"), F.col(name)).alias(name) for name in others),
+        )
+    )
+
+
 def date_lists(rows: DataFrame) -> DataFrame:
     """Each player's distinct active ``dates`` as a sorted array, which the calendar bounds."""
     return rows.groupBy(*BY_PLAYER).agg(F.sort_array(F.collect_set("date")).alias("dates"))

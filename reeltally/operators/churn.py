@@ -10,6 +10,7 @@ optional, passing it saves a scan.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltally.functions import bitsets
 from reeltally.functions.bins import EXIT_TYPES, UNKNOWN_EXIT, exit_name, exit_order
 from reeltally.functions.numbers import (
     clip,
@@ -20,7 +21,13 @@ from reeltally.functions.numbers import (
     sum_or_zero,
 )
 from reeltally.keys import BY_PLAYER, GAME, GAME_DAY, PLAYER, PLAYER_DAY
-from reeltally.operators.calendars import active_days, history
+from reeltally.operators.calendars import (
+    Calendars,
+    active_days,
+    history,
+    latest_date,
+    on_every_date,
+)
 from reeltally.operators.lookups import last_dates
 from reeltally.operators.quantiles import summarize
 from reeltally.operators.skew import join_by_player
@@ -48,29 +55,78 @@ def with_cutoff(
     return rows.join(game_ends, GAME).withColumn("cutoff", F.date_sub("game_end", inactive_days))
 
 
-def churn_status(
-    daily: DataFrame, inactive_days: int = INACTIVE_DAYS, game_ends: DataFrame | None = None
-) -> DataFrame:
+def churn_status(daily: DataFrame, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
     """One row per player: first and last date, distinct days, the cutoff and ``is_churned``."""
-    spans = daily.groupBy(*BY_PLAYER).agg(
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.size(F.collect_set("date")).cast("long").alias("total_days"),
+    return status_of(Calendars(daily), inactive_days)
+
+
+def status_of(calendars: Calendars, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
+    """:func:`churn_status` from calendars that other analyses share."""
+    first_day = F.min(bitsets.smallest(F.col("word"), F.col("bits")))
+    spans = calendars.words.groupBy(*BY_PLAYER).agg(
+        F.date_from_unix_date(first_day).alias("first_date"),
+        latest_date().alias("last_date"),
+        F.sum(F.bit_count("bits")).alias("total_days"),
     )
-    return with_cutoff(spans, game_ends or last_dates(daily), inactive_days).withColumn(
+    return with_cutoff(spans, calendars.game_ends, inactive_days).withColumn(
         "is_churned", F.col("last_date") < F.col("cutoff")
     )
 
 
-def churn_overview(status: DataFrame) -> DataFrame:
-    """Churned and active players per game."""
-    churned = F.count_if("is_churned")
-    return status.groupBy(GAME).agg(
-        F.count("*").alias("total_players"),
-        churned.alias("churned_players"),
-        (F.count("*") - churned).alias("active_players"),
-        (churned / F.count("*")).alias("churn_rate"),
-        F.max("cutoff").alias("churn_cutoff"),
+def last_seen(daily: DataFrame) -> DataFrame:
+    """Each player's ``last_date``."""
+    return daily.groupBy(*PLAYER).agg(F.max("date").alias("last_date"))
+
+
+def churn_overview(players: DataFrame, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
+    """Churned and active players per game, from one row per player with their ``last_date``."""
+    game_end = F.max("last_date").over(Window.partitionBy(GAME))
+    total, churned = F.sum("n_rows"), _rows_where(F.col("last_date") < F.col("cutoff"))
+    return (
+        players.groupBy(GAME, "last_date")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("cutoff", F.date_sub(game_end, inactive_days))
+        .groupBy(GAME)
+        .agg(
+            total.alias("total_players"),
+            churned.alias("churned_players"),
+            (total - churned).alias("active_players"),
+            (churned / total).alias("churn_rate"),
+            F.max("cutoff").alias("churn_cutoff"),
+        )
+    )
+
+
+def player_flows(daily: DataFrame, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
+    """Active and churned players on every date, with the three flows that change them.
+
+    A player churns on the day after ``inactive_days`` without a row, and is won back by the next.
+    The levels are running sums of the flows, so player-days are never repeated per date.
+    """
+    wait, so_far = inactive_days + 1, Window.partitionBy(GAME).orderBy("date")
+    stays_away = F.coalesce(F.datediff("next_date", "date") > wait, F.lit(True))
+    per_date = (
+        active_days(daily)
+        .groupBy(*GAME_DAY)
+        .agg(
+            F.count_if(F.isnull("previous_date")).alias("new_players"),
+            F.count_if(F.datediff("date", "previous_date") > wait).alias("won_back"),
+            F.count_if(stays_away).alias("leaving"),
+        )
+    )
+    churned = F.sum(F.col("newly_churned") - F.col("won_back")).over(so_far)
+    return (
+        on_every_date(per_date)
+        .fillna(0)
+        .withColumn("newly_churned", F.lag("leaving", wait, 0).over(so_far))
+        .select(
+            *GAME_DAY,
+            (F.sum("new_players").over(so_far) - churned).alias("active_players"),
+            churned.alias("churned_players"),
+            "new_players",
+            "won_back",
+            "newly_churned",
+        )
     )
 
 
@@ -93,14 +149,25 @@ def exit_summary(
         "balance_sum": F.sum("exit_balance"),
         "balance_count": F.count("exit_balance"),
     }
-    per_day = daily.groupBy(*PLAYER_DAY, exit_order("win_ratio").alias("exit_order")).agg(
-        *(amount.alias(name) for name, amount in amounts.items())
-    )
-    later = history(F.unix_date("date").desc()).rangeBetween(Window.unboundedPreceding, -1)
     before_cutoff = F.col("date") < F.col("cutoff")
+    # Rows from the cutoff on only show that the player came back, so they collapse into one.
+    collapsed = {
+        "date": F.least("date", "cutoff"),
+        "exit_order": F.when(before_cutoff, exit_order("win_ratio")),
+    }
+    per_day = (
+        with_cutoff(daily, game_ends or last_dates(daily), inactive_days)
+        .withColumns(collapsed)
+        .groupBy(*PLAYER_DAY, "cutoff", "exit_order")
+        .agg(*(amount.alias(name) for name, amount in amounts.items()))
+    )
+    latest_first = history(F.unix_date("date").desc())
+    later = latest_first.rangeBetween(Window.unboundedPreceding, -1)
     later_rows = F.sum(F.when(before_cutoff, F.col("n_rows"))).over(later)
     return (
-        with_cutoff(per_day, game_ends or last_dates(daily), inactive_days)
+        # A plain rank lets Spark drop most older days before the shuffle by player.
+        per_day.withColumn("nth_date", F.dense_rank().over(latest_first))
+        .where(F.col("nth_date") <= days + 1)
         .withColumns(
             {
                 "day_rank": F.coalesce(later_rows, F.lit(0)) + 1,
@@ -172,18 +239,19 @@ def exit_types_by_fate(summary: DataFrame) -> DataFrame:
 
 def last_day_snapshot(daily: DataFrame, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
     """All rows of each player's last date before the cutoff, and of their last date since."""
-    date, cutoff = F.col("date"), F.col("cutoff")
+    calendars = Calendars(daily)
+    date, word, bits, cutoff = F.col("date"), F.col("word"), F.col("bits"), F.unix_date("cutoff")
+    before = F.when(word < bitsets.word_of(cutoff), bits).when(
+        word == bitsets.word_of(cutoff), bitsets.bits_below(bits, cutoff)
+    )
     latest = (
-        with_cutoff(daily, last_dates(daily), inactive_days)
+        with_cutoff(calendars.words, calendars.game_ends, inactive_days)
         .groupBy(*BY_PLAYER)
-        .agg(
-            F.max(F.when(date < cutoff, date)).alias("before"),
-            F.max(F.when(date >= cutoff, date)).alias("since"),
-        )
+        .agg(latest_date(before).alias("before"), latest_date().alias("last"))
     )
-    side = F.when(date == F.col("before"), "pre_cutoff").when(date == F.col("since"), "active")
+    side = F.when(date == F.col("before"), "pre_cutoff").when(date == F.col("last"), "active")
     return (
-        join_by_player(daily, latest)
+        join_by_player(daily, latest, row_counts=calendars.words)
         .select(*PLAYER, side.alias("side"), "date", *SNAPSHOT_MEASURES)
         .dropna(subset=["side"])
     )
@@ -191,9 +259,10 @@ def last_day_snapshot(daily: DataFrame, inactive_days: int = INACTIVE_DAYS) -> D
 
 def final_day_rows(daily: DataFrame, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
     """All rows of each player's very last date, with ``is_churned``."""
-    status = churn_status(daily, inactive_days).select(*PLAYER, "last_date", "is_churned")
+    calendars = Calendars(daily)
+    status = status_of(calendars, inactive_days).select(*PLAYER, "last_date", "is_churned")
     return (
-        join_by_player(daily, status)
+        join_by_player(daily, status, row_counts=calendars.words)
         .where(F.col("date") >= F.col("last_date"))
         .select(*daily.columns, "is_churned")
     )

@@ -4,13 +4,16 @@ A cohort is everyone active on its day, not only new players, and a membership a
 active on exactly that later day. Rates may therefore rise from one index to the next.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions import bitsets
+from reeltally.functions.bins import RTP_BINS, SPIN_BINS
 from reeltally.functions.numbers import group_total, sum_or_zero
-from reeltally.keys import COHORT, COHORT_CELL, GAME, PLAYER
-from reeltally.operators.calendars import active_days, date_lists
+from reeltally.keys import COHORT, COHORT_CELL, GAME, PLAYER, PLAYER_DAY
+from reeltally.operators.calendars import active_days, date_lists, history, on_every_date
 
 # Days that the stored matrix covers, and the most that the dashboard lets a caller ask for.
 STORED_HORIZON = 30
@@ -31,16 +34,40 @@ def distinct_memberships(members: DataFrame, **marks: Column) -> DataFrame:
     one word per player-day, they cross the shuffle as a single row.
     """
     index = F.col("day_index")
+    marked = (bitsets.bits_of(F.when(met, index)).alias(name) for name, met in marks.items())
+    flags = (bitsets.has_bit(name, index).alias(name) for name in marks)
+    return _through_words(members, *marked).select(*PLAYER, "cohort_day", index, *flags)
+
+
+def _through_words(members: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each membership once, with the ``word``, ``bits`` and aggregates of its player-day."""
+    index = F.col("day_index")
     played_on = (F.unix_date("cohort_day").cast("long") + index).alias("played_on")
     words = members.groupBy(*PLAYER, played_on, bitsets.word_of(index).alias("word")).agg(
-        bitsets.bits_of(index).alias("bits"),
-        *(bitsets.bits_of(F.when(met, index)).alias(name) for name, met in marks.items()),
+        bitsets.bits_of(index).alias("bits"), *aggregates
     )
-    return bitsets.unpack(words, "day_index").select(
-        *PLAYER,
-        F.date_from_unix_date((F.col("played_on") - index).cast("int")).alias("cohort_day"),
-        index,
-        *(bitsets.has_bit(name, index).alias(name) for name in marks),
+    cohort_day = F.date_from_unix_date((F.col("played_on") - index).cast("int"))
+    return bitsets.unpack(words, "day_index").withColumn("cohort_day", cohort_day)
+
+
+def cohort_cells(cohort_base: DataFrame, horizon: int = STORED_HORIZON) -> DataFrame:
+    """The ``cohort_size`` of every cell, and ``n_rows`` that add up to each game's rows.
+
+    A cohort's rows beyond the horizon collapse, before the shuffle, into one cell without a size.
+    """
+    index = F.col("day_index")
+    collapsed = {
+        "player_id": F.when(index <= horizon, F.col("player_id")),
+        "day_index": F.least(index, F.lit(horizon + 1)),
+    }
+    opens_word = index == bitsets.smallest(F.col("word"), F.col("bits"))
+    return (
+        _through_words(cohort_base.withColumns(collapsed), F.count("*").alias("n_rows"))
+        .groupBy(*COHORT_CELL)
+        .agg(
+            F.when(index <= horizon, F.count("*")).alias("cohort_size"),
+            F.sum(F.when(opens_word, F.col("n_rows"))).alias("n_rows"),
+        )
     )
 
 
@@ -84,6 +111,7 @@ def cohort_day1(cohort_base: DataFrame) -> DataFrame:
     """Distinct players at index 0 and at index 1 of every cohort; both 0 without an index 0.
 
     Rows of other indexes only show that the cohort exists, so they collapse before the shuffle.
+    Where cohorts without players do not matter, filter them out at the scan.
     """
     index = F.col("day_index")
     members = cohort_base.groupBy(*COHORT, F.when(index.isin(0, 1), F.col("player_id"))).agg(
@@ -153,3 +181,34 @@ def new_player_matrix(rows: DataFrame, horizon: int = STORED_HORIZON) -> DataFra
         (active / F.col("new_players")).alias("retention_rate"),
         (still_playing / F.col("new_players")).alias("rolling_rate"),
     )
+
+
+def lifetime_value(daily: DataFrame) -> DataFrame:
+    """The bet and house win that each day's first-time players have brought by every later day.
+
+    Only rows with plausible spins, stake and RTP carry money, but any row starts a player's life.
+    """
+    spins, stake, rtp = F.col("spin_count"), F.col("avg_bet"), F.col("rtp")
+    plausible = spins.between(1, SPIN_BINS.edges[-1]) & rtp.between(0, RTP_BINS.edges[-1])
+    bet = F.when(plausible & (stake > 0) & (stake < math.inf), spins * stake)
+    amounts = {"total_bet": bet, "house_win": bet * (1 - rtp)}
+    per_date = (
+        daily.groupBy(*PLAYER_DAY)
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .withColumn("cohort_day", F.min("date").over(history()))
+        .groupBy(*COHORT, "date")
+        .agg(
+            F.count_if(F.col("date") == F.col("cohort_day")).alias("new_players"),
+            *(sum_or_zero(name).alias(name) for name in amounts),
+        )
+    )
+    so_far = Window.partitionBy(*COHORT).orderBy("date")
+    return (
+        on_every_date(per_date, COHORT)
+        .select(
+            *COHORT,
+            F.datediff("date", "cohort_day").alias("day_index"),
+            *(F.sum(name).over(so_far).alias(name) for name in ("new_players", *amounts)),
+        )
+        .withColumn("value_per_player", F.col("house_win") / F.col("new_players"))
+    )

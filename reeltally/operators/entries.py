@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import is_next_day
-from reeltally.keys import BY_PLAYER, GAME, GAME_DAY, PLAYER
+from reeltally.keys import BY_PLAYER, GAME, PLAYER
 from reeltally.operators.activity import player_days
-from reeltally.operators.calendars import history, with_activity_on, with_neighbours
-from reeltally.operators.lookups import last_dates, lookup, of_games
+from reeltally.operators.calendars import Calendars, history, with_neighbours
+from reeltally.operators.lookups import last_dates, of_games
 
 # An entry day is the only active day among this many that end on it.
 ENTRY_WINDOW = 7
@@ -42,9 +42,11 @@ def entries_by_gap(days: DataFrame, window: int = ENTRY_WINDOW) -> DataFrame:
     )
 
 
-def wide_entries(play: DataFrame, window: int = ENTRY_WINDOW) -> DataFrame:
+def wide_entries(
+    play: DataFrame, window: int = ENTRY_WINDOW, exact_spins: bool = False
+) -> DataFrame:
     """The wide source's entry days with their spins, RTP and bet."""
-    return entries_by_gap(with_neighbours(player_days(play)), window)
+    return entries_by_gap(with_neighbours(player_days(play, exact_spins)), window)
 
 
 def censor_last_date(entries: DataFrame, source: DataFrame) -> DataFrame:
@@ -52,12 +54,15 @@ def censor_last_date(entries: DataFrame, source: DataFrame) -> DataFrame:
     return _censor(entries, last_dates(source))
 
 
-def entries_by_login_count(daily: DataFrame) -> DataFrame:
+def entries_by_login_count(daily: DataFrame, calendars: Calendars | None = None) -> DataFrame:
     """Every row with a login count of 1, and whether the player has any row the next day.
 
-    The outcome is null on the game's last date.
+    The outcome is null on the game's last date. Pass the ``calendars`` of ``daily`` if they exist.
     """
-    return censor_last_date(_login_entries(daily), daily)
+    calendars = calendars or Calendars(daily)
+    entries = daily.where(F.col("login_count_d7") == 1)
+    flagged = calendars.with_activity_on(entries, F.date_add("date", 1), "returned_next_day")
+    return _censor(flagged, calendars.game_ends)
 
 
 def with_known_outcome(entries: DataFrame) -> DataFrame:
@@ -71,34 +76,23 @@ def cohort_source_outcomes(daily: DataFrame) -> DataFrame:
     )
 
 
-def entry_sources(play: DataFrame, daily: DataFrame) -> DataFrame:
-    """A lookup of where each game's entries come from: ``wide_only``, and its ``game_end`` there.
+def dashboard_outcomes(
+    play: DataFrame, daily: DataFrame, calendars: Calendars, play_dates: DataFrame
+) -> DataFrame:
+    """Entries with a known outcome from the cohort source, or the wide one for games that it lacks.
 
-    The dashboard prefers the cohort source and takes the wide one for games that it lacks.
+    ``calendars`` are those of ``daily``, and ``play_dates`` any rows with the dates of ``play``.
     """
-    dates = play.select(*GAME_DAY).unionByName(
-        daily.select(GAME, F.col("date").alias("daily_date")), allowMissingColumns=True
-    )
-    return lookup(
-        dates.groupBy(GAME).agg(
-            F.coalesce(F.max("daily_date"), F.max("date")).alias("game_end"),
-            F.max("daily_date").isNull().alias("wide_only"),
-        )
-    )
-
-
-def dashboard_outcomes(play: DataFrame, daily: DataFrame, games: DataFrame) -> DataFrame:
-    """Entries with a known outcome, from the source that :func:`entry_sources` gives each game."""
-    columns = [*GAME_DAY, "spins", "rtp", "returned_next_day"]
-    preferred = _login_entries(daily).withColumnRenamed("spin_count", "spins")
-    fallback = wide_entries(play.transform(of_games(games.where("wide_only"))))
-    entries = preferred.select(*columns).union(fallback.select(*columns))
-    return with_known_outcome(_censor(entries, games)).drop("date", "wide_only")
+    columns = [GAME, "spins", "rtp", "returned_next_day"]
+    preferred = entries_by_login_count(daily, calendars).withColumnRenamed("spin_count", "spins")
+    wide_only = of_games(calendars.game_ends, keep=False)
+    fallback = censor_last_date(wide_entries(wide_only(play)), wide_only(play_dates))
+    return with_known_outcome(preferred.select(*columns).union(fallback.select(*columns)))
 
 
 def single_day_spells(play: DataFrame) -> DataFrame:
     """Each player-day as a spell of its own, ready for :func:`join_spells`."""
-    return player_days(play).select(
+    return player_days(play, exact_spins=True).select(
         *PLAYER,
         F.col("date").alias("start_date"),
         F.col("date").alias("end_date"),
@@ -135,11 +129,6 @@ def describe_spells(spells: DataFrame) -> DataFrame:
     return spells.select(*PLAYER, "start_date", "end_date", play_days, "total_spins")
 
 
-def _login_entries(daily: DataFrame) -> DataFrame:
-    entries = daily.where(F.col("login_count_d7") == 1)
-    return with_activity_on(entries, F.date_add("date", 1), daily, "returned_next_day")
-
-
 def _censor(entries: DataFrame, game_ends: DataFrame) -> DataFrame:
     known = F.when(F.col("date") < F.col("game_end"), F.col("returned_next_day"))
     return entries.join(game_ends, GAME).withColumn("returned_next_day", known).drop("game_end")

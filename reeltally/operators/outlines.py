@@ -1,30 +1,47 @@
-"""Outlines: the source tables without their players and measures.
+"""Outlines: the source tables without their players.
 
-The catalogs, each game's last date and the choice between its sources depend only on which games,
-dates and domains occur. An outline keeps just those, under the source's own column names, so a
-refresh scans each source once for all such questions instead of once for each.
+The catalogs, the betting figures, the cohort matrix, each game's last date and the choice between
+its sources all follow from one row per game, date and domain or day index. An outline keeps those
+under the source's own column names, so a refresh scans each source once for all of them.
 """
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.keys import COHORT, DOMAIN_DAY, GAME
+from reeltally.keys import DOMAIN_DAY, GAME
+from reeltally.operators.activity import betting_figures, daily_as_play
+from reeltally.operators.cohorts import cohort_cells
 from reeltally.sources.inputs import NORMAL_MODE, SOURCE_TABLES, Sources
-from reeltally.sources.parallel import run_together
+from reeltally.sources.parallel import once
 from reeltally.sources.scratch import materialize
 
 
 def outline_of(sources: Sources) -> Sources:
-    """Store each table's outline, in which a row stands for ``n_rows`` rows of the source."""
-    n_rows, last_load = F.count("*").alias("n_rows"), F.max("loaded_at").alias("loaded_at")
-    wide = sources.mechanism_stats.groupBy(*DOMAIN_DAY, _only("mode", NORMAL_MODE))
-    daily = sources.player_daily.groupBy(*DOMAIN_DAY, _only("login_count_d7", 1))
-    members = sources.cohort_base.groupBy(*COHORT, _only("day_index", 0))
-    parts = [wide.agg(n_rows, last_load), daily.agg(n_rows, last_load), members.agg(n_rows)]
-    spark = sources.cohort_base.sparkSession
-    return Sources.of(*run_together(spark, [partial(materialize, part) for part in parts]))
+    """Each table's outline, stored at its first use. A row stands for ``n_rows`` of the source."""
+    figures = [F.count("*").alias("n_rows"), F.max("loaded_at").alias("loaded_at")]
+    figures += betting_figures()
+    # Not all of these sums are published, and the others must not overflow.
+    wide_spins = {"daily_spin_cnt": F.col("daily_spin_cnt").cast("decimal(28)")}
+
+    def wide() -> DataFrame:
+        mode = F.when(F.col("mode") == NORMAL_MODE, F.col("mode")).alias("mode")
+        rows = sources.mechanism_stats.withColumns(wide_spins)
+        return materialize(rows.groupBy(*DOMAIN_DAY, mode).agg(*figures))
+
+    def daily() -> DataFrame:
+        any_entry = F.max(F.when(F.col("login_count_d7") == 1, 1)).alias("login_count_d7")
+        rows = daily_as_play(sources.player_daily, "login_count_d7", "loaded_at")
+        return materialize(
+            rows.withColumns(wide_spins).groupBy(*DOMAIN_DAY).agg(any_entry, *figures)
+        )
+
+    def members() -> DataFrame:
+        return materialize(cohort_cells(sources.cohort_base))
+
+    stored = dict(zip(SOURCE_TABLES, map(once, (wide, daily, members))))
+    return Sources(lambda name: stored[name]())
 
 
 def intake(outline: Sources) -> DataFrame:
@@ -41,8 +58,3 @@ def games_that_differ(recorded: DataFrame, current: DataFrame) -> DataFrame:
     """The games whose :func:`intake` has changed, including those that have come or gone."""
     unmatched = recorded.unionByName(current).groupBy(*current.columns).count().where("count = 1")
     return unmatched.select(GAME).distinct()
-
-
-def _only(column: str, value: str | int) -> Column:
-    """The one value of a column that matters here; all others become null."""
-    return F.when(F.col(column) == value, F.col(column)).alias(column)

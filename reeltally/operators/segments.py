@@ -14,6 +14,7 @@ from reeltally.functions.bins import (
 )
 from reeltally.functions.numbers import group_total, percent, round_half_even, sum_or_zero
 from reeltally.keys import BY_PLAYER, GAME, PLAYER
+from reeltally.operators.activity import spin_sum
 from reeltally.operators.calendars import day_words
 from reeltally.operators.quantiles import ranked_cells, summarize
 from reeltally.sources.scratch import materialize
@@ -23,11 +24,11 @@ TOP_PERCENTS = (1, 5, 10, 50)
 MARGIN = "All"
 
 
-def player_totals(play: DataFrame) -> DataFrame:
+def player_totals(play: DataFrame, exact_spins: bool = False) -> DataFrame:
     """Each player's distinct play days, spins and bet in a game."""
-    sums = {"total_spins": "daily_spin_cnt", "total_bet": "daily_total_bet"}
+    sums = {"total_spins": spin_sum(exact_spins), "total_bet": F.sum("daily_total_bet")}
     return (
-        day_words(play, *(F.sum(measure).alias(name) for name, measure in sums.items()))
+        day_words(play, *(total.alias(name) for name, total in sums.items()))
         .groupBy(*BY_PLAYER)
         .agg(
             F.sum(F.bit_count("bits")).alias("play_days"),

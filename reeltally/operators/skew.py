@@ -25,15 +25,20 @@ FIELD_BYTES = 8
 
 
 def join_by_player(
-    rows: DataFrame, facts: DataFrame, also_on: Sequence[str] = (), how: str = "inner"
+    rows: DataFrame,
+    facts: DataFrame,
+    also_on: Sequence[str] = (),
+    how: str = "inner",
+    row_counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join of raw rows to aggregated ``facts`` about their player.
 
-    The sample decides only where rows are joined; the result is that of the plain join. A row's
-    salt follows from its input partition, so a task that is run again deals its rows out alike.
+    Heavy players are taken from ``row_counts``, any aggregate by player that has ``n_rows``, or
+    else from a sample, which costs a scan. They decide only where rows are joined. A row's salt
+    follows from its input partition, so a task that is run again deals its rows out alike.
     """
     keys = [*BY_PLAYER, *also_on]
-    heavy = _heavy_players(rows)
+    heavy = _heavy_players(row_counts or _estimated_row_counts(rows))
     if heavy.isEmpty():
         return rows.join(facts, keys, how)
 
@@ -63,15 +68,18 @@ def _bytes_in_memory(rows: DataFrame) -> int:
     return rows.agg(sum_or_zero(F.octet_length(text) + FIELD_BYTES * len(rows.columns))).first()[0]
 
 
-def _heavy_players(rows: DataFrame) -> DataFrame:
+def _estimated_row_counts(rows: DataFrame) -> DataFrame:
+    sample = rows.select(*PLAYER).sample(SAMPLE_FRACTION, seed=0)
+    return sample.groupBy(*PLAYER).agg((F.count("*") / SAMPLE_FRACTION).alias("n_rows"))
+
+
+def _heavy_players(row_counts: DataFrame) -> DataFrame:
     """A lookup of the players whose rows should be split, and into how many ``salts``."""
-    salts = F.least(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_SALT), F.lit(MAX_SALTS))
+    salts = F.least(F.sum("n_rows") / ROWS_PER_SALT, F.lit(MAX_SALTS))
     return lookup(
-        rows.select(*PLAYER)
-        .sample(SAMPLE_FRACTION, seed=0)
+        row_counts.where(F.col("n_rows") >= 2 * ROWS_PER_SALT)
         .groupBy(*PLAYER)
         .agg(salts.cast("int").alias("salts"))
-        .where(F.col("salts") > 1)
         .orderBy(F.desc("salts"))
         .limit(MAX_SALTED_PLAYERS)
     )

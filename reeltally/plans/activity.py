@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.keys import DOMAIN_DAY, GAME
-from reeltally.operators import activity, merges, sketches
+from reeltally.operators import activity, alerts, merges, sketches
 from reeltally.plans.refresh import store_table, store_tables
 from reeltally.sources.inputs import (
     COHORT,
     WIDE,
+    Location,
     Sources,
     read_cohort_base,
     read_mechanism_stats,
@@ -19,35 +20,46 @@ from reeltally.sources.scratch import no_rows, output_path
 from reeltally.sources.versions import VersionedFolder, read_current, replace_table, update_table
 
 
-def player_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_days(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The wide source as one row per player and day, the base of its retention analyses."""
-    return activity.player_days(read_normal_play(spark, data_dir))
+    return activity.player_days(read_normal_play(spark, data_dir), exact_spins=True)
 
 
-def daily_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_metrics(
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
+) -> DataFrame:
     """Store ``dau_daily`` and ``rtp_daily``: players, RTP and betting per date, game and domain."""
     sources = Sources.read(spark, data_dir)
     stored = store_tables(spark, sources, output_dir, "dau_daily", "rtp_daily")
     return activity.players_with_betting(*stored)
 
 
-def cohort_source_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_source_daily_metrics(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The daily metrics as the cohort source has them, also for games with a wide source."""
     return activity.daily_metrics(activity.daily_as_play(read_player_daily(spark, data_dir)))
 
 
-def game_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_metric_alerts(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """The days on which a game's players, bet or RTP break from the four weeks before."""
+    return alerts.metric_alerts(_play_or_daily(spark, data_dir))
+
+
+def game_catalog(
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
+) -> DataFrame:
     """Store ``games``: each game's date range and the analyses available for it."""
     return store_table(spark, data_dir, output_dir, "games")
 
 
-def domain_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def domain_catalog(
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
+) -> DataFrame:
     """Store ``domains``: the sites on which each game was played, over both sources."""
     return store_table(spark, data_dir, output_dir, "domains")
 
 
 def game_catalog_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
 ) -> DataFrame:
     """Catalog the wide source's games, then merge the cohort source into the stored catalog."""
     path = output_path(spark, output_dir, "game_ranges")
@@ -57,7 +69,7 @@ def game_catalog_merge(
 
 
 def domain_insert_ignore(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
 ) -> DataFrame:
     """List the wide source's domains, then add those that only the cohort source has seen."""
     keys = [GAME, "domain"]
@@ -82,16 +94,13 @@ def upsert_daily_metrics(play: DataFrame, path: str) -> DataFrame:
     return replace_table(merges.upsert(stored, metrics, DOMAIN_DAY), path)
 
 
-def rolling_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_active_players(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Exact daily, weekly and monthly active players per game, with stickiness."""
-    sources = Sources.read(spark, data_dir)
-    return activity.rolling_active_players(
-        activity.play_or_daily(sources.play, sources.player_daily)
-    )
+    return activity.rolling_active_players(_play_or_daily(spark, data_dir))
 
 
 def approx_active_players(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
 ) -> DataFrame:
     """Store a player sketch per date and domain, and estimate active players from those alone."""
     daily = sketches.player_sketches(read_normal_play(spark, data_dir))
@@ -99,11 +108,16 @@ def approx_active_players(
     return sketches.active_players_from(stored)
 
 
-def weighted_rtp_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_rtp_rollup(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Bet-weighted RTP beside the dashboard's plain mean, by game, by domain and overall."""
     return activity.weighted_rtp_rollup(read_normal_play(spark, data_dir))
 
 
-def late_row_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_row_restatement(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The published daily figures that late rows have changed, before and after."""
     return activity.late_row_restatement(read_normal_play(spark, data_dir))
+
+
+def _play_or_daily(spark: SparkSession, data_dir: Location) -> DataFrame:
+    play, daily = read_normal_play(spark, data_dir), read_player_daily(spark, data_dir)
+    return activity.wide_or_cohort(play, activity.daily_as_play(daily), play)

@@ -96,3 +96,27 @@ LATE_ROW_RESTATEMENT_SQL = over_sources("""
            coalesce(sum(daily_spin_cnt), 0)::BIGINT AS final_spins
     FROM (SELECT *, make_timestamp(epoch_us(loaded_at))::DATE - date AS delay FROM play)
     GROUP BY game_id, date HAVING late_rows > 0""")
+
+DAILY_METRIC_ALERTS_SQL = over_sources(f"""
+    WITH days AS (
+        {metrics_of(f"SELECT * REPLACE (NULL AS domain) FROM ({PLAY_OR_DAILY})")}),
+    calendar AS (
+        SELECT game_id, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+        FROM days GROUP BY game_id),
+    series AS (
+        SELECT game_id, date, unnest(['player_count', 'total_bet', 'avg_rtp']) AS metric,
+               unnest([coalesce(player_count, 0)::DOUBLE, total_bet, avg_rtp]) AS value
+        FROM calendar LEFT JOIN days USING (game_id, date)),
+    earlier AS (
+        SELECT game_id, a.date, metric, b.value AS past, median(b.value) OVER w AS baseline
+        FROM series a JOIN series b USING (game_id, metric)
+        WHERE a.date - b.date BETWEEN 1 AND 28
+        WINDOW w AS (PARTITION BY game_id, a.date, metric) QUALIFY count(b.value) OVER w >= 14),
+    norms AS (
+        SELECT game_id, date, metric, baseline, median(abs(past - baseline)) AS spread
+        FROM earlier GROUP BY game_id, date, metric, baseline)
+    SELECT game_id, date, metric, value, baseline, spread,
+           CASE WHEN value IS NULL OR baseline IS NULL THEN 'unknown'
+                WHEN value - baseline > 5 * spread THEN 'high'
+                WHEN baseline - value > 5 * spread THEN 'low' ELSE 'ok' END AS status
+    FROM series LEFT JOIN norms USING (game_id, date, metric)""")

@@ -17,6 +17,7 @@ from reeltally.plans import (
     reconciliation,
     refresh,
     segments,
+    studies,
 )
 
 MODULES = (
@@ -31,8 +32,8 @@ MODULES = (
     reconciliation,
     quality,
     models,
+    studies,
 )
-JOB_PARAMETERS = (["spark", "data_dir"], ["spark", "data_dir", "output_dir"])
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -45,12 +46,14 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def stores_output(job: Callable[..., DataFrame]) -> bool:
-    return "output_dir" in inspect.signature(job).parameters
+def options_of(job: Callable[..., DataFrame]) -> list[str]:
+    """The names of a job's optional arguments, such as ``output_dir`` or ``date_from``."""
+    return list(inspect.signature(job).parameters)[2:]
 
 
 def _is_job(candidate: object) -> bool:
     if not inspect.isfunction(candidate):
         return False
     signature = inspect.signature(candidate)
-    return list(signature.parameters) in JOB_PARAMETERS and signature.return_annotation is DataFrame
+    required = [name for name, each in signature.parameters.items() if each.default is each.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame

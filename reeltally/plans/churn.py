@@ -6,68 +6,79 @@ from pyspark.sql import functions as F
 from reeltally.keys import PLAYER
 from reeltally.operators import churn, sketches
 from reeltally.plans.refresh import store_table
-from reeltally.sources.inputs import read_player_daily
+from reeltally.sources.inputs import Location, read_player_daily
 
 
-def churn_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_status(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Every player of every game, marked as churned or active."""
     status = churn.churn_status(read_player_daily(spark, data_dir))
     return status.select(*PLAYER, "last_date", "total_days", "is_churned")
 
 
-def churn_overview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def churn_overview(
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
+) -> DataFrame:
     """Store ``churn_overview``: churned and active players per game."""
     return store_table(spark, data_dir, output_dir, "churn_overview")
 
 
-def churn_exit_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_player_flows(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Each day's change in a game's active players, as new, won back and newly churned ones."""
+    return churn.player_flows(read_player_daily(spark, data_dir))
+
+
+def churn_exit_type(
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
+) -> DataFrame:
     """Store ``churn_exit_type``: last days before the cutoff, classed from busted to profit."""
     return store_table(spark, data_dir, output_dir, "churn_exit_type")
 
 
-def churn_last_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def churn_last_days(
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
+) -> DataFrame:
     """Store ``churn_last_days``: wins and balances over the last three days before the cutoff."""
     return store_table(spark, data_dir, output_dir, "churn_last_days")
 
 
-def churned_only_exit_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def churned_only_exit_types(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Exit types of players who really left, beside those of players who came back."""
     return churn.exit_types_by_fate(churn.exit_summary(read_player_daily(spark, data_dir), days=1))
 
 
-def last_day_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_day_snapshot(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each player's balances and play on their last day before the cutoff, and since."""
     return churn.last_day_snapshot(read_player_daily(spark, data_dir))
 
 
-def churn_balance_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_balance_study(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Did leavers run out of money? Their last balances beside those of active players."""
     return churn.balance_study(last_day_snapshot(spark, data_dir))
 
 
-def churned_only_balance_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def churned_only_balance_study(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The balance study with each player on one side only, so nobody who came back is a leaver."""
     side = F.when(F.col("is_churned"), "churned").otherwise("active")
     final_rows = churn.final_day_rows(read_player_daily(spark, data_dir))
     return churn.balance_study(final_rows.withColumn("side", side))
 
 
-def churn_wait_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_wait_check(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Is a week away enough to call a player churned? Churn and comebacks under five waits."""
     return churn.compare_waits(read_player_daily(spark, data_dir))
 
 
-def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_balance_quantiles(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Estimated percentiles of the final balances of churned and of active players."""
     final_rows = churn.final_day_rows(read_player_daily(spark, data_dir))
     return sketches.approx_balance_quantiles(final_rows)
 
 
-def churn_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_migration(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The other games that churned players went on to play."""
     return churn.churn_migration(churn.churn_status(read_player_daily(spark, data_dir)))
 
 
-def player_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_survival(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The survival curve of player lifetimes in each game."""
     return churn.survival_curve(churn.churn_status(read_player_daily(spark, data_dir)))

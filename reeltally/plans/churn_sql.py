@@ -128,3 +128,18 @@ FINAL_BALANCES_SQL = over_sources(f"""
                  unnest([entry_balance, exit_balance, win_ratio]) AS x
           FROM ({FINAL_ROWS}))
     WHERE x IS NOT NULL GROUP BY ALL""")
+
+DAILY_PLAYER_FLOWS_SQL = over_sources("""
+    WITH calendar AS (
+        SELECT game_id, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS day
+        FROM daily GROUP BY game_id),
+    states AS (
+        SELECT game_id, day, player_id, min(date) = day AS is_new, max(date) >= day - 7 AS active,
+               max(date) FILTER (date < day) >= day - 8 AS was_active
+        FROM calendar JOIN daily_days USING (game_id) WHERE date <= day
+        GROUP BY game_id, day, player_id)
+    SELECT game_id, day AS date, count(*) FILTER (active) AS active_players,
+           count(*) FILTER (NOT active) AS churned_players, count(*) FILTER (is_new) AS new_players,
+           count(*) FILTER (active AND NOT was_active) AS won_back,
+           count(*) FILTER (was_active AND NOT active) AS newly_churned
+    FROM states GROUP BY ALL""")

@@ -4,40 +4,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.operators import cohorts, sketches
 from reeltally.plans.refresh import store_table
-from reeltally.sources.inputs import read_cohort_base, read_normal_play, read_player_daily
+from reeltally.sources.inputs import Location, read_cohort_base, read_normal_play, read_player_daily
 from reeltally.sources.schemas import COHORT_BASE
 from reeltally.sources.scratch import output_path
 from reeltally.sources.versions import replace_table
 
 
-def cohort_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cohort_matrix(
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
+) -> DataFrame:
     """Store ``cohort_matrix``: how many of each day's players are active up to 30 days later."""
     return store_table(spark, data_dir, output_dir, "cohort_matrix")
 
 
-def approx_cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cohort_matrix(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Estimated cohort retention over all 69 days that the dashboard accepts."""
     return sketches.approx_cohort_matrix(read_cohort_base(spark, data_dir))
 
 
-def new_player_cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_player_cohort_matrix(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Retention of first-time players only, on exactly day N and on day N or later."""
     return cohorts.new_player_matrix(read_player_daily(spark, data_dir))
 
 
 def cohort_base_from_wide(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
 ) -> DataFrame:
     """Store memberships derived from the wide source, so that any game can have a matrix."""
     members = COHORT_BASE.conform(cohorts.memberships(read_normal_play(spark, data_dir)))
     return replace_table(members, output_path(spark, output_dir, "cohort_base_from_wide"))
 
 
-def cohort_matrix_from_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_matrix_from_wide(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The retention matrix of the wide source, without storing or shuffling any membership."""
     return cohorts.matrix_of(cohorts.memberships(read_normal_play(spark, data_dir)))
 
 
-def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_curve(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each game's retention from day 0 to day 30, over all cohorts old enough to show it."""
     return cohorts.retention_curve(cohorts.cohort_matrix(read_cohort_base(spark, data_dir)))
+
+
+def cohort_lifetime_value(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """What a new player is worth: the cumulative bet and house win of each day's first-timers."""
+    return cohorts.lifetime_value(read_player_daily(spark, data_dir))

@@ -57,3 +57,19 @@ NEW_PLAYER_COHORT_MATRIX_SQL = over_sources("""
     LEFT JOIN daily_days d
         ON d.game_id = g.game_id AND d.player_id = g.player_id AND d.date = cohort_day + day_index
     GROUP BY g.game_id, cohort_day, day_index""")
+
+COHORT_LIFETIME_VALUE_SQL = over_sources("""
+    WITH lives AS (
+        SELECT *, min(date) OVER (PARTITION BY game_id, player_id) AS cohort_day,
+               CASE WHEN spin_count BETWEEN 1 AND 99999999 AND isfinite(avg_bet) AND avg_bet > 0
+                         AND rtp BETWEEN 0 AND 9999 THEN spin_count * avg_bet END AS bet
+        FROM daily),
+    ages AS (
+        SELECT game_id, cohort_day, count(DISTINCT player_id) AS new_players,
+               unnest(range(game_end - cohort_day + 1))::INT AS day_index
+        FROM lives JOIN daily_ends USING (game_id) GROUP BY game_id, cohort_day, game_end)
+    SELECT game_id, cohort_day, day_index, new_players, coalesce(sum(bet), 0) AS total_bet,
+           coalesce(sum(bet * (1 - rtp)), 0) AS house_win,
+           house_win / new_players AS value_per_player
+    FROM ages JOIN lives USING (game_id, cohort_day) WHERE date <= cohort_day + day_index
+    GROUP BY game_id, cohort_day, day_index, new_players""")

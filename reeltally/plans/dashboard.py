@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reeltally.keys import GAME
 from reeltally.operators import dashboard
 from reeltally.plans.refresh import store_tables
-from reeltally.sources.inputs import Sources, read_table
+from reeltally.sources.inputs import Location, Sources, read_table
 from reeltally.sources.mart import Mart
 from reeltally.sources.schemas import DASHBOARD_REQUESTS
 
@@ -61,54 +61,60 @@ def ask(
     return rows.orderBy("position").drop("position") if "position" in rows.columns else rows
 
 
-def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_validation(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Every logged call with the reason for refusing it, or ok."""
     requests = read_table(spark, data_dir, DASHBOARD_REQUESTS)
     return dashboard.with_status(requests).select("request_id", "status")
 
 
-def list_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def list_games(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
     """Answer the calls for all games with their date ranges and feature flags."""
     return _build_and_answer(spark, data_dir, output_dir, "games")
 
 
-def list_domains(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def list_domains(
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
+) -> DataFrame:
     """Answer the calls for a game's sorted domains."""
     return _build_and_answer(spark, data_dir, output_dir, "domains")
 
 
-def get_dau(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def get_dau(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
     """Answer the calls for a game's daily active players, with their domain and date filters."""
     return _build_and_answer(spark, data_dir, output_dir, "dau")
 
 
-def get_rtp(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def get_rtp(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
     """Answer the calls for a game's daily RTP and betting, with their domain and date filters."""
     return _build_and_answer(spark, data_dir, output_dir, "rtp")
 
 
-def get_segment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def get_segment(
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
+) -> DataFrame:
     """Answer the calls for a game's matrix of play-day and spin segments."""
     return _build_and_answer(spark, data_dir, output_dir, "segment")
 
 
-def get_churn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def get_churn(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
     """Answer the calls for a game's churn overview, exit types and last-days trend."""
     return _build_and_answer(spark, data_dir, output_dir, "churn")
 
 
-def get_first_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def get_first_day(
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
+) -> DataFrame:
     """Answer the calls for a game's first-day retention, overall and by spins and RTP."""
     return _build_and_answer(spark, data_dir, output_dir, "first_day")
 
 
-def get_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def get_cohort(spark: SparkSession, data_dir: Location, output_dir: str | None = None) -> DataFrame:
     """Answer the calls for a game's cohort matrix up to the requested day."""
     return _build_and_answer(spark, data_dir, output_dir, "cohort")
 
 
 def _build_and_answer(
-    spark: SparkSession, data_dir: str, output_dir: str | None, endpoint: str
+    spark: SparkSession, data_dir: Location, output_dir: str | None, endpoint: str
 ) -> DataFrame:
     read, names = READS[endpoint]
     tables = store_tables(spark, Sources.read(spark, data_dir), output_dir, *names)

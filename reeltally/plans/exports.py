@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.sql_text import insert_statement
 from reeltally.keys import DOMAIN_DAY
 from reeltally.plans.refresh import refresh, registered_sources, store_table, store_tables
+from reeltally.sources.inputs import Location
 from reeltally.sources.mart import Mart
 from reeltally.sources.parallel import run_together
 from reeltally.sources.reports import write_lines
@@ -22,7 +23,9 @@ def export_script(spark: SparkSession, tables: Mapping[str, DataFrame], path: st
     return count_inserts(spark, write_script(spark, tables, path), list(tables))
 
 
-def sql_dump_full(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sql_dump_full(
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
+) -> DataFrame:
     """Refresh the mart and publish one script that recreates all eleven tables."""
     mart = Mart(spark, output_path(spark, output_dir, "mart"))
     refresh(mart, registered_sources(spark, data_dir))
@@ -30,7 +33,7 @@ def sql_dump_full(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def sql_dump_presets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the partial scripts for churn, retention, the catalog and the segments."""
     names = [name for name in MART_TABLES if any(name in held for held in PRESETS.values())]
@@ -46,7 +49,7 @@ def sql_dump_presets(
 
 
 def sql_insert_statements(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
 ) -> DataFrame:
     """Write daily active players as bare ``INSERT`` statements, and return them with their keys."""
     table = MART_TABLES["dau_daily"]

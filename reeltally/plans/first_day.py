@@ -3,12 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally.keys import GAME, PLAYER_DAY
 from reeltally.operators import calendars, entries, first_day, returns
 from reeltally.plans.refresh import store_table
-from reeltally.sources.inputs import read_normal_play, read_player_daily
+from reeltally.sources.inputs import Location, read_normal_play, read_player_daily
 from reeltally.sources.parallel import run_together
 from reeltally.sources.reports import read_csv, write_csv, write_json
 from reeltally.sources.schemas import BIGINT, DOUBLE, STRING, columns
@@ -34,66 +35,73 @@ CSV_HEADINGS = {"outcome": "group", "entries": "count"}
 DISTRIBUTIONS = {SPIN_STUDY: first_day.spin_distribution, RTP_STUDY: first_day.rtp_distribution}
 
 
-def entries_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def entries_by_gap(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Entry days found from gaps in play, new or returning, each with its next-day outcome."""
     play = read_normal_play(spark, data_dir)
-    return entries.censor_last_date(entries.wide_entries(play), play).drop("total_bet")
+    found = entries.wide_entries(play, exact_spins=True)
+    return entries.censor_last_date(found, play).drop("total_bet")
 
 
-def entries_uncensored(spark: SparkSession, data_dir: str) -> DataFrame:
+def entries_uncensored(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The entry days behind the saved studies, in which a game's last date counts as not back."""
-    found = entries.wide_entries(read_normal_play(spark, data_dir))
+    found = entries.wide_entries(read_normal_play(spark, data_dir), exact_spins=True)
     return found.select(*PLAYER_DAY, "spins", "rtp", "total_bet", "returned_next_day")
 
 
-def entries_by_login_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def entries_by_login_count(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Entry days according to upstream's login count, each with its true next-day outcome."""
     return entries.entries_by_login_count(read_player_daily(spark, data_dir)).select(
         *PLAYER_DAY, "spin_count", "rtp", "win_ratio", "avg_bet", "stay", "returned_next_day"
     )
 
 
-def fdr_overview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fdr_overview(
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
+) -> DataFrame:
     """Store ``fdr_overview``: the share of entry days followed by play, and how both kinds went."""
     return store_table(spark, data_dir, output_dir, "fdr_overview")
 
 
-def fdr_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fdr_segments(
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
+) -> DataFrame:
     """Store ``fdr_segments``: first-day retention by the entry day's spins and by its RTP."""
     return store_table(spark, data_dir, output_dir, "fdr_segments")
 
 
-def fdr_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def fdr_coverage(spark: SparkSession, data_dir: Location) -> DataFrame:
     """How many entry days have a knowable next day, and how many the extract's end hides."""
     return first_day.coverage(entries.entries_by_login_count(read_player_daily(spark, data_dir)))
 
 
-def fdr_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+def fdr_by_domain(spark: SparkSession, data_dir: Location) -> DataFrame:
     """On which sites do entering players come back? The cohort source's retention by domain."""
     found = entries.entries_by_login_count(read_player_daily(spark, data_dir))
     return first_day.by_domain(entries.with_known_outcome(found))
 
 
-def fdr_outcome_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def fdr_outcome_profile(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Spins, RTP and stakes of the cohort source's entry days, by whether the player came back."""
     outcomes = entries.cohort_source_outcomes(read_player_daily(spark, data_dir))
     return first_day.stake_profile(outcomes)
 
 
-def fdr_report_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fdr_report_json(
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
+) -> DataFrame:
     """Write a JSON report per game on the cohort source's first-day retention and its bins."""
     outcomes = materialize(entries.cohort_source_outcomes(read_player_daily(spark, data_dir)))
     reports = first_day.study_report(first_day.overview(outcomes), first_day.segments(outcomes))
     return write_json(reports, output_path(spark, output_dir, "fdr_report"))
 
 
-def first_day_outcome_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_day_outcome_profile(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Spins, RTP and bets of the wide source's entry days, by whether the player came back."""
     return first_day.volume_profile(entries.wide_entries(read_normal_play(spark, data_dir)))
 
 
 def first_day_spin_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
 ) -> DataFrame:
     """Save the wide source's entry days by spins and outcome as CSV, and return what was saved."""
     path = output_path(spark, output_dir, SPIN_STUDY)
@@ -102,22 +110,24 @@ def first_day_spin_csv(
 
 
 def first_day_rtp_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
 ) -> DataFrame:
     """Save the wide source's entry days by RTP and outcome as CSV, and return what was saved."""
     path = output_path(spark, output_dir, RTP_STUDY)
-    _save_study(_bin_counts(spark, data_dir), RTP_STUDY, path)
+    # With a constant in their place, spins are not read.
+    found = entries.wide_entries(read_normal_play(spark, data_dir)).withColumn("spins", F.lit(0))
+    _save_study(first_day.bin_counts(found), RTP_STUDY, path)
     return _load_study(spark, CSV_SCHEMAS[RTP_STUDY], path)
 
 
-def first_day_outcome_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_day_outcome_pivot(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Both studies with one line per bin, retained and other entries side by side."""
     counts = materialize(_bin_counts(spark, data_dir))
     return first_day.outcomes_side_by_side(*(spread(counts) for spread in DISTRIBUTIONS.values()))
 
 
 def first_day_summary_json(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
 ) -> DataFrame:
     """Write a JSON retention report per game from the two saved studies.
 
@@ -133,31 +143,31 @@ def first_day_summary_json(
     return write_json(reports, output_path(spark, output_dir, "first_day_summary"))
 
 
-def retention_by_player_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_by_player_type(spark: SparkSession, data_dir: Location) -> DataFrame:
     """First-day retention of truly new players beside that of players back from a break."""
     return returns.retention_by_player_type(entries.entries_by_gap(_days(spark, data_dir)))
 
 
-def retention_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_by_gap(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Next-day retention of returning players by how long they were away."""
     return returns.retention_by_gap(entries.entries_by_gap(_days(spark, data_dir)))
 
 
-def new_player_daily_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_player_daily_retention(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Day-1 retention of each day's new players, with its range and median per game."""
     return returns.new_player_retention(returns.returns_by_date(_days(spark, data_dir)))
 
 
-def retention_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_decomposition(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each day's next-day retention, split between entering players and regulars."""
     return returns.retention_decomposition(returns.returns_by_date(_days(spark, data_dir)))
 
 
-def _days(spark: SparkSession, data_dir: str) -> DataFrame:
+def _days(spark: SparkSession, data_dir: Location) -> DataFrame:
     return calendars.active_days(read_normal_play(spark, data_dir))
 
 
-def _bin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _bin_counts(spark: SparkSession, data_dir: Location) -> DataFrame:
     return first_day.bin_counts(entries.wide_entries(read_normal_play(spark, data_dir)))
 
 

@@ -4,44 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.models import classifiers, clusters, effects, forecast, lifetime
 from reeltally.operators import entries, segments
-from reeltally.sources.inputs import read_normal_play, read_player_daily
+from reeltally.sources.inputs import Location, read_normal_play, read_player_daily
 
 
-def next_day_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_day_return_model(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The chance that each entry day of the last two weeks is followed by play the next day."""
     return classifiers.next_day_return(read_player_daily(spark, data_dir))
 
 
-def churn_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_risk_model(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The churn risk of recently active players, beside the churn that followed."""
     return classifiers.churn_risk(read_player_daily(spark, data_dir))
 
 
-def next_day_return_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_day_return_odds(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Per game, how playing longer and winning on an entry day go with the odds of returning."""
     return effects.return_odds(entries.cohort_source_outcomes(read_player_daily(spark, data_dir)))
 
 
-def rtp_effect_on_return(spark: SparkSession, data_dir: str) -> DataFrame:
+def rtp_effect_on_return(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The change in next-day retention from 10 points more RTP, among otherwise alike entries."""
     return effects.rtp_effect(classifiers.entry_examples(read_player_daily(spark, data_dir)))
 
 
-def expected_play_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_play_days(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The further active days to expect after a busted, losing or winning day."""
     return lifetime.expected_play_days(read_player_daily(spark, data_dir))
 
 
-def spin_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def spin_cut_points(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The five spin segments, moved to where each game's own players cluster."""
     return clusters.spin_cut_points(segments.player_totals(read_normal_play(spark, data_dir)))
 
 
-def player_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_clusters(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Five player segments learnt from play days, spins and bet."""
     return clusters.player_clusters(read_normal_play(spark, data_dir))
 
 
-def dau_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def dau_forecast(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each game's last week of active players, forecast from the weeks before it."""
     return forecast.dau_forecast(read_player_daily(spark, data_dir))

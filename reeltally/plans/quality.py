@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.keys import GAME
 from reeltally.operators import audits, entries, inspection
 from reeltally.sources.inputs import (
+    Location,
     read_as_stored,
     read_cohort_base,
     read_normal_play,
@@ -24,7 +25,7 @@ from reeltally.sources.versions import VersionedFolder
 
 
 def source_quality_gate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
 ) -> DataFrame:
     """Split the daily rows into accepted ones and a quarantine, and count each verdict.
 
@@ -41,40 +42,40 @@ def source_quality_gate(
     return stored.groupBy(GAME, "verdict").agg(F.count("*").alias("n_rows"))
 
 
-def stay_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stay_confusion(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Upstream's ``stay`` flag against what players really did after an entry day."""
     return audits.stay_confusion(entries.entries_by_login_count(read_player_daily(spark, data_dir)))
 
 
-def stay_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def stay_spot_check(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Five entry days per game and ``stay`` value, beside the player's next-day appearance."""
     return audits.stay_spot_check(read_player_daily(spark, data_dir))
 
 
-def login_stay_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_stay_crosstab(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Rows by weekly login count and ``stay``, for players with at most three logins."""
     return audits.login_stay_crosstab(read_player_daily(spark, data_dir))
 
 
-def login_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_count_audit(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Upstream's weekly login count, on which entry days rest, against the dates in the data."""
     return audits.login_count_audit(read_player_daily(spark, data_dir))
 
 
-def retention_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_flag_audit(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Upstream's day-1 and day-7 flags against the play that the wide source records."""
     flags = read_table(spark, data_dir, RETENTION_FLAGS)
     return audits.retention_flag_audit(flags, read_normal_play(spark, data_dir))
 
 
-def cohort_base_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_base_audit(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Upstream's cohort memberships against those that daily activity implies."""
     return audits.cohort_base_audit(
         read_cohort_base(spark, data_dir), read_player_daily(spark, data_dir)
     )
 
 
-def column_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_distribution(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Frequency tables of the upstream columns that the retention figures rely on."""
     daily = read_player_daily(spark, data_dir)
     return (
@@ -84,23 +85,23 @@ def column_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def player_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_history(spark: SparkSession, data_dir: Location) -> DataFrame:
     """All cohort memberships of the players that ``traced_players`` names."""
     traced = read_table(spark, data_dir, TRACED_PLAYERS)
     return inspection.player_histories(read_cohort_base(spark, data_dir), traced)
 
 
-def sparse_player_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+def sparse_player_histories(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Five short player histories per game, to read how cohort rows are formed."""
     return inspection.sparse_player_histories(read_cohort_base(spark, data_dir))
 
 
-def populated_retention_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def populated_retention_rows(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Ten of upstream's retention rows per game that carry a day-1 or day-7 flag."""
     return inspection.populated_flag_rows(read_table(spark, data_dir, RETENTION_FLAGS))
 
 
-def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_tables(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The columns and types that the source files really have, with a sample row."""
     tables = (MECHANISM_STATS, PLAYER_DAILY, COHORT_BASE, RETENTION_FLAGS)
     return inspection.profile_tables(

@@ -1,8 +1,11 @@
 """Jobs that set the two upstream sources side by side."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally.functions.dates import in_period
 from reeltally.functions.numbers import round_half_up
 from reeltally.keys import GAME
 from reeltally.operators import cohorts, reconciliation, returns
@@ -10,27 +13,73 @@ from reeltally.operators.calendars import active_days
 from reeltally.sources.inputs import (
     COHORT,
     WIDE,
+    Location,
+    OneGame,
     read_cohort_base,
     read_normal_play,
     read_player_daily,
 )
 
+# The period over which the two sources' day-1 retention is compared unless another is given.
+STUDY_FROM = date(2025, 4, 8)
+STUDY_TO = date(2025, 5, 8)
+
 
-def new_player_day1_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day-1 retention as the wide source sees it, among first-time players, with mean and total."""
+def new_player_day1_retention(
+    spark: SparkSession,
+    data_dir: Location,
+    date_from: date | None = None,
+    date_to: date | None = None,
+) -> DataFrame:
+    """Day-1 retention as the wide source sees it, among first-time players, with mean and total.
+
+    Both cover only the period, but who is new and who returned is decided from all dates.
+    """
     by_date = returns.returns_by_date(active_days(read_normal_play(spark, data_dir)))
     first_timers = {"players": F.col("new_players"), "returned": F.col("new_returned")}
-    return returns.day1_rates(by_date.withColumns(first_timers))
+    chosen = by_date.where(in_period("date", date_from, date_to))
+    return returns.day1_rates(chosen.withColumns(first_timers))
 
 
-def cohort_day1_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_day1_retention(
+    spark: SparkSession,
+    data_dir: Location,
+    date_from: date | None = None,
+    date_to: date | None = None,
+) -> DataFrame:
     """Day-1 retention as upstream's cohorts have it, with each game's mean and total."""
-    by_cohort = cohorts.cohort_day1(read_cohort_base(spark, data_dir))
+    wanted = F.col("day_index").isin(0, 1) & in_period("cohort_day", date_from, date_to)
+    by_cohort = cohorts.cohort_day1(read_cohort_base(spark, data_dir).where(wanted))
     by_date = by_cohort.withColumnRenamed("cohort_day", "date")
     return returns.day1_rates(by_date, rounding=round_half_up)
 
 
-def active_day1_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_day1_retention(
+    spark: SparkSession,
+    data_dir: Location,
+    date_from: date | None = STUDY_FROM,
+    date_to: date | None = STUDY_TO,
+    game_id: str | None = None,
+) -> DataFrame:
+    """Day-1 retention in both sources over a period, with that period's mean rate and total."""
+    tables = data_dir if game_id is None else OneGame(data_dir, game_id)
+    wide, cohort = (
+        job(spark, tables, date_from, date_to).withColumn("source", F.lit(kind))
+        for kind, job in ((WIDE, new_player_day1_retention), (COHORT, cohort_day1_retention))
+    )
+    return wide.unionByName(cohort).select(
+        GAME,
+        "source",
+        F.col("date").alias("cohort_day"),
+        "players",
+        "returned",
+        "day1_pct",
+        F.col("total_players").alias("period_players"),
+        F.col("mean_pct").alias("period_mean_pct"),
+    )
+
+
+def active_day1_retention(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Next-day return of everyone active, in each source, also for games that have only one."""
     sources = {WIDE: read_normal_play(spark, data_dir), COHORT: read_player_daily(spark, data_dir)}
     wide, daily = (
@@ -40,30 +89,30 @@ def active_day1_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.day1_rates(wide.unionByName(daily), [GAME, "source"])
 
 
-def compare_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_retention(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Day-1 retention of the wide source's new players and of upstream's cohorts, by day."""
     play, cohort_base = read_normal_play(spark, data_dir), read_cohort_base(spark, data_dir)
     return reconciliation.compare_retention(play, cohort_base)
 
 
-def compare_retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_retention_summary(spark: SparkSession, data_dir: Location) -> DataFrame:
     """One line per game on how far the sources' day-1 retention and cohort sizes differ."""
     return reconciliation.summarize_comparison(compare_retention(spark, data_dir))
 
 
-def compare_dau(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_dau(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Active players per day in both sources, and how many of them are back the next day."""
     play, daily = read_normal_play(spark, data_dir), read_player_daily(spark, data_dir)
     return reconciliation.compare_dau(play, daily)
 
 
-def cohort_vs_dau(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_vs_dau(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Is a cohort all of a day's players? Its day-0 rows beside that day's active players."""
     cohort_base, daily = read_cohort_base(spark, data_dir), read_player_daily(spark, data_dir)
     return reconciliation.cohort_vs_dau(cohort_base, daily)
 
 
-def player_day_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_day_reconciliation(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Where the sources disagree on player-days, and whether logins without spins explain it."""
     play, daily = read_normal_play(spark, data_dir), read_player_daily(spark, data_dir)
     return reconciliation.player_day_reconciliation(play, daily)

@@ -32,12 +32,26 @@ COHORTS = """
            count(DISTINCT player_id) FILTER (day_index = 1) AS came_back
     FROM members GROUP BY ALL HAVING started > 0"""
 
-NEW_PLAYER_DAY1_RETENTION_SQL = over_sources(
-    day1_rates_of(f"SELECT game_id, date, new_players AS players, returned FROM ({NEW_PLAYERS})")
-)
+WIDE_DAY1 = f"SELECT game_id, date, new_players AS players, returned FROM ({NEW_PLAYERS})"
+COHORT_DAY1 = f"FROM ({COHORTS}) c(game_id, date, players, returned)"
+
+NEW_PLAYER_DAY1_RETENTION_SQL = over_sources(day1_rates_of(WIDE_DAY1))
+
+COHORT_DAY1_RETENTION_SQL = over_sources(day1_rates_of(COHORT_DAY1, rounding=away))
+
+
+def study_period_of(source: str, by_date: str, rounding) -> str:
+    chosen = f"FROM ({by_date}) WHERE date BETWEEN '2025-04-08' AND '2025-05-08'"
+    return f"""
+    SELECT game_id, '{source}' AS source, date AS cohort_day, players, returned, day1_pct,
+           total_players AS period_players, mean_pct AS period_mean_pct
+    FROM ({day1_rates_of(chosen, rounding=rounding)})"""
+
 
-COHORT_DAY1_RETENTION_SQL = over_sources(
-    day1_rates_of(f"FROM ({COHORTS}) c(game_id, date, players, returned)", rounding=away)
+PERIOD_DAY1_RETENTION_SQL = over_sources(
+    study_period_of("wide", WIDE_DAY1, even)
+    + " UNION ALL "
+    + study_period_of("cohort", COHORT_DAY1, away)
 )
 
 ACTIVE_DAY1_RETENTION_SQL = over_sources(

@@ -10,26 +10,29 @@ from pyspark.sql import functions as F
 
 from reeltally.keys import GAME
 from reeltally.operators import activity, churn, cohorts, entries, first_day, outlines, segments
+from reeltally.operators.calendars import Calendars
 from reeltally.operators.lookups import last_dates, lookup, of_games
 from reeltally.sources.extracts import only_registered
-from reeltally.sources.inputs import Sources, read_table
+from reeltally.sources.inputs import Location, Sources, read_table
 from reeltally.sources.mart import STORED_TABLES, Mart
-from reeltally.sources.parallel import TableBuilder, build_and_store
+from reeltally.sources.parallel import TableBuilder, build_and_store, once
 from reeltally.sources.schemas import GAME_SOURCES, INTAKE
 from reeltally.sources.scratch import materialize, output_path
 from reeltally.sources.versions import replace_table
 
 
-@dataclass(frozen=True)
 class Passes:
     """The passes over the sources from which the summary tables follow.
 
-    ``outline`` answers the questions about whole games. Where only one or two of those come up,
-    it is cheaper to let the sources stand in for it.
+    Each reads no more than its own tables need, which is cheapest when only a few are built.
     """
 
-    sources: Sources
-    outline: Sources
+    def __init__(self, sources: Sources) -> None:
+        self.sources = sources
+        # Any rows that show which games, dates and domains the sources have.
+        self.outline = sources
+        self.calendars = once(lambda: Calendars(sources.player_daily))
+        self.wide_betting = once(lambda: materialize(activity.daily_betting(sources.play)))
 
     def games(self) -> DataFrame:
         return activity.game_catalog(
@@ -39,9 +42,17 @@ class Passes:
     def domains(self) -> DataFrame:
         return activity.domain_catalog(self.outline.play, self.outline.player_daily)
 
-    def play_or_daily(self) -> DataFrame:
-        play, daily = self.sources.play, self.sources.player_daily
-        return activity.play_or_daily(play, daily, games_with_play=self.outline.play)
+    def daily_players(self) -> DataFrame:
+        fallback = activity.daily_as_play(self.sources.player_daily)
+        play = activity.wide_or_cohort(self.sources.play, fallback, self.wide_betting())
+        return activity.daily_players(play)
+
+    def daily_betting(self) -> DataFrame:
+        wide = self.wide_betting()
+        return activity.wide_or_cohort(wide, self.cohort_betting(), wide)
+
+    def cohort_betting(self) -> DataFrame:
+        return activity.daily_betting(activity.daily_as_play(self.sources.player_daily))
 
     def cohort_matrix(self) -> DataFrame:
         return cohorts.cohort_matrix(self.sources.cohort_base)
@@ -49,17 +60,43 @@ class Passes:
     def player_totals(self) -> DataFrame:
         return segments.player_totals(self.sources.play)
 
-    def churn_status(self) -> DataFrame:
-        game_ends = last_dates(self.outline.player_daily)
-        return churn.churn_status(self.sources.player_daily, game_ends=game_ends)
+    def last_seen(self) -> DataFrame:
+        return churn.last_seen(self.sources.player_daily)
+
+    def game_ends(self) -> DataFrame:
+        return last_dates(self.sources.player_daily)
 
     def exit_summary(self) -> DataFrame:
-        game_ends = last_dates(self.outline.player_daily)
-        return churn.exit_summary(self.sources.player_daily, game_ends=game_ends)
+        return churn.exit_summary(self.sources.player_daily, game_ends=self.game_ends())
 
     def entry_outcomes(self) -> DataFrame:
-        games = entries.entry_sources(self.outline.play, self.outline.player_daily)
-        return entries.dashboard_outcomes(self.sources.play, self.sources.player_daily, games)
+        play, daily = self.sources.play, self.sources.player_daily
+        return entries.dashboard_outcomes(play, daily, self.calendars(), self.outline.play)
+
+    def intake(self) -> DataFrame:
+        counted = self.sources.transform(lambda rows: rows.withColumn("n_rows", F.lit(1)))
+        return outlines.intake(counted)
+
+
+class SharedPasses(Passes):
+    """For building all tables: whatever can is taken from the outlines and the calendars."""
+
+    def __init__(self, sources: Sources) -> None:
+        super().__init__(sources)
+        self.outline = outlines.outline_of(sources)
+        self.wide_betting = lambda: self.outline.play
+
+    def cohort_betting(self) -> DataFrame:
+        return self.outline.player_daily
+
+    def cohort_matrix(self) -> DataFrame:
+        return cohorts.with_retention_rates(self.outline.cohort_base)
+
+    def last_seen(self) -> DataFrame:
+        return churn.status_of(self.calendars())
+
+    def game_ends(self) -> DataFrame:
+        return self.calendars().game_ends
 
     def intake(self) -> DataFrame:
         return outlines.intake(self.outline)
@@ -67,20 +104,18 @@ class Passes:
 
 @dataclass(frozen=True)
 class Recipe:
-    """One pass, and how each table follows from its result.
+    """The name of one pass, and how each table follows from its result.
 
-    A result that several tables need is stored first, unless it ``is_scan`` and so costs no more
-    to read again.
+    A result that several tables need is stored first.
     """
 
-    compute: Callable[[Passes], DataFrame]
+    source: str
     tables: Mapping[str, Callable[[DataFrame], DataFrame]]
-    is_scan: bool = False
 
     def build(self, passes: Passes, names: Collection[str]) -> dict[str, DataFrame]:
         wanted = [name for name in self.tables if name in names]
-        result = self.compute(passes)
-        if len(wanted) > 1 and not self.is_scan:
+        result = getattr(passes, self.source)()
+        if len(wanted) > 1:
             result = materialize(result)
         return {name: STORED_TABLES[name].conform(self.tables[name](result)) for name in wanted}
 
@@ -90,25 +125,21 @@ def _as_is(rows: DataFrame) -> DataFrame:
 
 
 RECIPES = (
-    Recipe(Passes.games, {"games": _as_is}),
-    Recipe(Passes.domains, {"domains": _as_is}),
+    Recipe("games", {"games": _as_is}),
+    Recipe("domains", {"domains": _as_is}),
+    Recipe("daily_players", {"dau_daily": _as_is}),
+    Recipe("daily_betting", {"rtp_daily": _as_is}),
+    Recipe("cohort_matrix", {"cohort_matrix": _as_is}),
+    Recipe("player_totals", {"segment_cross": segments.segment_cross}),
+    Recipe("last_seen", {"churn_overview": churn.churn_overview}),
     Recipe(
-        Passes.play_or_daily,
-        {"dau_daily": activity.daily_players, "rtp_daily": activity.daily_betting},
-        is_scan=True,
-    ),
-    Recipe(Passes.cohort_matrix, {"cohort_matrix": _as_is}),
-    Recipe(Passes.player_totals, {"segment_cross": segments.segment_cross}),
-    Recipe(Passes.churn_status, {"churn_overview": churn.churn_overview}),
-    Recipe(
-        Passes.exit_summary,
+        "exit_summary",
         {"churn_exit_type": churn.exit_types, "churn_last_days": churn.last_days_trend},
     ),
     Recipe(
-        Passes.entry_outcomes,
-        {"fdr_overview": first_day.overview, "fdr_segments": first_day.segments},
+        "entry_outcomes", {"fdr_overview": first_day.overview, "fdr_segments": first_day.segments}
     ),
-    Recipe(Passes.intake, {INTAKE.name: _as_is}),
+    Recipe("intake", {INTAKE.name: _as_is}),
 )
 
 
@@ -131,23 +162,25 @@ def store_tables(
     def store(name: str, rows: DataFrame) -> DataFrame:
         return replace_table(rows, output_path(spark, output_dir, name))
 
-    stored = build_and_store(spark, table_builders(Passes(sources, outline=sources), names), store)
+    stored = build_and_store(spark, table_builders(Passes(sources), names), store)
     return [stored[name] for name in names]
 
 
-def store_table(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
+def store_table(
+    spark: SparkSession, data_dir: Location, output_dir: str | None, name: str
+) -> DataFrame:
     """Build one summary table from all games in ``data_dir`` and return it as stored."""
     return store_tables(spark, Sources.read(spark, data_dir), output_dir, name)[0]
 
 
-def registered_sources(spark: SparkSession, data_dir: str) -> Sources:
+def registered_sources(spark: SparkSession, data_dir: Location) -> Sources:
     """The source tables, each limited to the games that ``game_sources`` lists for it."""
     return only_registered(Sources.read(spark, data_dir), read_table(spark, data_dir, GAME_SOURCES))
 
 
 def refresh(mart: Mart, sources: Sources) -> None:
     """Replace everything in the mart."""
-    mart.publish(table_builders(Passes(sources, outlines.outline_of(sources))))
+    mart.publish(table_builders(SharedPasses(sources)))
 
 
 def refresh_changed_games(mart: Mart, sources: Sources, since: datetime) -> DataFrame:
@@ -171,26 +204,22 @@ def refresh_stale_games(mart: Mart, sources: Sources) -> DataFrame:
     This also catches new memberships, withdrawn rows and games that joined or left the registry,
     but not a row that was edited in place. Returns the same as :func:`refresh_changed_games`.
     """
-    recorded, outline = mart.table(INTAKE.name), outlines.outline_of(sources)
-    stale = outlines.games_that_differ(recorded, outlines.intake(outline))
-    return _rebuild(mart, sources, stale, outline)
+    stale = outlines.games_that_differ(mart.table(INTAKE.name), Passes(sources).intake())
+    return _rebuild(mart, sources, stale)
 
 
-def _rebuild(
-    mart: Mart, sources: Sources, games: DataFrame, outline: Sources | None = None
-) -> DataFrame:
+def _rebuild(mart: Mart, sources: Sources, games: DataFrame) -> DataFrame:
     """Rebuild games whole, since one late row can move the cutoff and so change any figure."""
     games = lookup(games)
     if not games.isEmpty():
-        chosen = of_games(games)
-        sources = sources.transform(chosen)
-        outline = outline.transform(chosen) if outline else outlines.outline_of(sources)
-        mart.publish(table_builders(Passes(sources, outline)), games=games)
+        mart.publish(table_builders(SharedPasses(sources.of_games(of_games(games)))), games=games)
     marked = games.withColumn("refreshed", F.lit(True))
     return mart.row_counts_by_game().join(marked, GAME, "left").fillna(False, "refreshed")
 
 
-def mart_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def mart_refresh(
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild all eleven summary tables from the registered sources and count their rows."""
     mart = Mart(spark, output_path(spark, output_dir, "mart"))
     refresh(mart, registered_sources(spark, data_dir))

@@ -4,49 +4,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.operators import churn, segments
 from reeltally.plans.refresh import store_table
-from reeltally.sources.inputs import read_normal_play, read_player_daily
+from reeltally.sources.inputs import Location, read_normal_play, read_player_daily
 
 
-def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def _totals(spark: SparkSession, data_dir: Location) -> DataFrame:
     return segments.player_totals(read_normal_play(spark, data_dir))
 
 
-def player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_totals(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each player's play days, spins, bet and segment in each game."""
-    return segments.with_segments(_totals(spark, data_dir))
+    totals = segments.player_totals(read_normal_play(spark, data_dir), exact_spins=True)
+    return segments.with_segments(totals)
 
 
-def segment_cross(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def segment_cross(
+    spark: SparkSession, data_dir: Location, output_dir: str | None = None
+) -> DataFrame:
     """Store ``segment_cross``: every segment's share of its game's players and bet."""
     return store_table(spark, data_dir, output_dir, "segment_cross")
 
 
-def segment_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_crosstab(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Cross tables of play days by spins: players, their share, bet share and bet per player."""
     return segments.segment_crosstab(_totals(spark, data_dir))
 
 
-def key_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_segments(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The segments that bring more than one percent of a game's bet."""
     return segments.key_segments(_totals(spark, data_dir))
 
 
-def engagement_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_profile(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The distribution of play days and spins per player, for choosing segment edges."""
     return segments.engagement_profile(_totals(spark, data_dir))
 
 
-def play_days_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def play_days_histogram(spark: SparkSession, data_dir: Location) -> DataFrame:
     """How many players played one day, two days and so on, for the 15 smallest counts."""
     return segments.play_days_histogram(_totals(spark, data_dir))
 
 
-def segment_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_churn(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Churn and lost bet in each segment, joining the wide and the cohort source."""
     status = churn.churn_status(read_player_daily(spark, data_dir))
     return segments.segment_churn(_totals(spark, data_dir), status)
 
 
-def bet_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def bet_concentration(spark: SparkSession, data_dir: Location) -> DataFrame:
     """How much of each game's bet comes from its top 1, 5, 10 and 50 percent of players."""
     return segments.bet_concentration(read_normal_play(spark, data_dir))

@@ -9,22 +9,20 @@ Extracts lie in one folder per kind and game, with a Parquet folder for each tab
 Cohort extracts do not name their game, so their rows take it from the folder. A wide extract may
 hold rows of other games, which are left out.
 
-:func:`load_exports` instead reads what upstream hands over, under upstream's own names: its DuckDB
-files, or their tables exported to Parquet.
+:class:`Exports` instead reads the Parquet tables that upstream hands over, under its own names.
 """
 
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from reeltally.keys import GAME
-from reeltally.operators.lookups import of_games
+from reeltally.operators.lookups import lookup, of_games
 from reeltally.sources import filesystem
-from reeltally.sources.database_files import DATABASE_SUFFIXES, read_database_table
-from reeltally.sources.inputs import COHORT, WIDE, Sources
+from reeltally.sources.inputs import COHORT, SOURCE_TABLES, WIDE, Sources, nan_to_null
 from reeltally.sources.schemas import (
     COHORT_BASE,
     MECHANISM_STATS,
@@ -32,13 +30,10 @@ from reeltally.sources.schemas import (
     STRING,
     Table,
 )
-from reeltally.sources.scratch import materialize, no_rows
+from reeltally.sources.scratch import no_rows
 
 TABLES_BY_KIND = {WIDE: (MECHANISM_STATS,), COHORT: (PLAYER_DAILY, COHORT_BASE)}
 
-# Every export is a scan of its own, so a larger registry needs the layout of the extracts.
-MAX_EXPORTS = 500
-
 # Upstream's names for its tables, and for those columns that are named differently here.
 UPSTREAM_TABLES = {
     "mechanism_stats": "MechanismStats",
@@ -68,17 +63,47 @@ UPSTREAM_NAMES = {
 }
 
 
-def from_upstream(rows: DataFrame, table: Table, game_id: str) -> DataFrame:
-    """Bring one game's export with upstream's column names into a table's schema.
+class Exports(Sources):
+    """The tables ``<source_path>/<upstream name>.parquet`` of a registry, with NaN as null.
 
-    Timestamps in day columns become dates, and rows without an arrival time are stamped now.
+    However many games there are, each table is one scan, in which a row takes its game from its
+    file's path. All exports of a table must have the same column types. Timestamps in day columns
+    become dates, and rows without an arrival time get the time at which their file was written.
     """
-    rows = rows.withColumnsRenamed(UPSTREAM_NAMES)
-    if GAME in rows.columns:
-        rows = rows.where(F.col(GAME).cast("string") == game_id)
-    if "loaded_at" not in rows.columns:
-        rows = rows.withColumn("loaded_at", F.current_timestamp())
-    return table.conform(rows.withColumn(GAME, F.lit(game_id)))
+
+    def __init__(self, registry: DataFrame) -> None:
+        super().__init__(lambda name: nan_to_null(self._read(SOURCE_TABLES[name])))
+        self.registry = registry
+
+    def of_games(self, chosen: Callable[[DataFrame], DataFrame]) -> Sources:
+        """The other games' exports are not opened at all."""
+        return Exports(chosen(self.registry))
+
+    def _read(self, table: Table) -> DataFrame:
+        spark, name = self.registry.sparkSession, f"/{UPSTREAM_TABLES[table.name]}.parquet"
+        kind = WIDE if table in TABLES_BY_KIND[WIDE] else COHORT
+        listed = self.registry.where(F.col("source_kind") == kind).select(GAME, "source_path")
+        paths = {game: path.rstrip("/") + name for game, path in listed.collect()}
+        if not paths:
+            return no_rows(spark, table.schema)
+
+        def export_of(uri: str) -> Column:
+            folder = F.substring_index(uri, name, 1)
+            return F.replace(folder, F.lit(":///"), F.lit(":/")).alias("export")
+
+        uris = [(game, filesystem.uri_of(spark, path)) for game, path in paths.items()]
+        owners = spark.createDataFrame(uris, "owner string, uri string")
+        rows = (
+            spark.read.parquet(*sorted(set(paths.values())))
+            .select("*", export_of("_metadata.file_path"), "_metadata.file_modification_time")
+            .withColumnsRenamed(UPSTREAM_NAMES)
+            .join(lookup(owners.select("owner", export_of("uri"))), "export")
+        )
+        if GAME in rows.columns:
+            rows = rows.where(F.col(GAME).cast("string") == F.col("owner"))
+        if "loaded_at" not in rows.columns:
+            rows = rows.withColumnRenamed("file_modification_time", "loaded_at")
+        return table.conform(rows.withColumn(GAME, F.col("owner")))
 
 
 def registered_games(registry: DataFrame, kind: str) -> DataFrame:
@@ -107,30 +132,6 @@ def load_extracts(spark: SparkSession, root: str, registry: DataFrame) -> Source
     return only_registered(everything, registry)
 
 
-def load_exports(spark: SparkSession, registry: DataFrame) -> Sources:
-    """Read each registered ``source_path``: a database file or a folder of ``<table>.parquet``."""
-    listed = registry.take(MAX_EXPORTS + 1)
-    if len(listed) > MAX_EXPORTS:
-        raise ValueError(f"more than {MAX_EXPORTS} sources are registered; load them as extracts")
-
-    def read(path: str, name: str) -> DataFrame:
-        if path.endswith(DATABASE_SUFFIXES):
-            return read_database_table(spark, path, name)
-        return spark.read.parquet(f"{path}/{name}.parquet")
-
-    def combined(kind: str, table: Table) -> DataFrame:
-        paths = {row.game_id: row.source_path for row in listed if row.source_kind == kind}
-        games = [
-            from_upstream(read(path, UPSTREAM_TABLES[table.name]), table, game_id)
-            for game_id, path in paths.items()
-        ]
-        rows = reduce(DataFrame.unionByName, games, no_rows(spark, table.schema))
-        is_decoded = any(path.endswith(DATABASE_SUFFIXES) for path in paths.values())
-        return materialize(rows) if is_decoded else rows
-
-    return _sources_from(combined)
-
-
 def inventory(sources: Sources, registry: DataFrame) -> DataFrame:
     """Rows, players and date range of every registered table; zeros where nothing was loaded."""
     parts = []

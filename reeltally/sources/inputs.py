@@ -2,7 +2,8 @@
 
 ``data_dir`` is a folder that holds them as ``<table>.parquet``, or ``catalog:<database>`` for
 tables in the session's catalog. Spark then knows their layout, and tables that are bucketed by
-``player_id`` spare the analyses their shuffles by player.
+``player_id`` spare the analyses their shuffles by player. Wrapped in :class:`OneGame`, either kind
+yields only that game's rows.
 
 Upstream writes NaN for a missing measure. Spark would sum it to NaN and sort it above every
 number, so the readers here turn it into null, and every operator expects rows read that way.
@@ -10,10 +11,12 @@ number, so the readers here turn it into null, and every operator expects rows r
 
 from collections.abc import Callable
 from functools import cache
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally.keys import GAME
 from reeltally.sources.schemas import COHORT_BASE, DOUBLE, MECHANISM_STATS, PLAYER_DAILY, Table
 
 # Only real-money play in the base game counts in the analyses of the wide source.
@@ -26,22 +29,42 @@ CATALOG_PREFIX = "catalog:"
 SOURCE_TABLES = {table.name: table for table in (MECHANISM_STATS, PLAYER_DAILY, COHORT_BASE)}
 
 
+class OneGame(NamedTuple):
+    """The tables at ``data_dir``, filtered to one game in the scan, before any other work."""
+
+    data_dir: str
+    game_id: str
+
+
+Location = str | OneGame
+
+
 def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
-def read_as_stored(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def read_as_stored(spark: SparkSession, data_dir: Location, table: Table) -> DataFrame:
     """A table with the columns and types that it really has."""
-    if data_dir.startswith(CATALOG_PREFIX):
-        return spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{table.name}")
-    return spark.read.parquet(table_path(data_dir, table))
+    return _scan(spark.read, data_dir, table)
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: Location, table: Table) -> DataFrame:
     """A table's values as stored, under its declared schema."""
+    return _scan(spark.read, data_dir, table, declared=True)
+
+
+def _scan(
+    reader: DataFrameReader, data_dir: Location, table: Table, declared: bool = False
+) -> DataFrame:
+    if isinstance(data_dir, OneGame):
+        rows = _scan(reader, data_dir.data_dir, table, declared)
+        return rows.where(F.col(GAME) == data_dir.game_id)
     if data_dir.startswith(CATALOG_PREFIX):
-        return table.conform(read_as_stored(spark, data_dir, table))
-    return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+        rows = reader.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{table.name}")
+        return table.conform(rows) if declared else rows
+    return (reader.schema(table.schema) if declared else reader).parquet(
+        table_path(data_dir, table)
+    )
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
@@ -55,19 +78,19 @@ def normal_play(mechanism_stats: DataFrame) -> DataFrame:
     return mechanism_stats.where(F.col("mode") == NORMAL_MODE)
 
 
-def read_mechanism_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_mechanism_stats(spark: SparkSession, data_dir: Location) -> DataFrame:
     return nan_to_null(read_table(spark, data_dir, MECHANISM_STATS))
 
 
-def read_normal_play(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_normal_play(spark: SparkSession, data_dir: Location) -> DataFrame:
     return normal_play(read_mechanism_stats(spark, data_dir))
 
 
-def read_player_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_player_daily(spark: SparkSession, data_dir: Location) -> DataFrame:
     return nan_to_null(read_table(spark, data_dir, PLAYER_DAILY))
 
 
-def read_cohort_base(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_cohort_base(spark: SparkSession, data_dir: Location) -> DataFrame:
     return read_table(spark, data_dir, COHORT_BASE)
 
 
@@ -88,7 +111,7 @@ class Sources:
         return cls(lambda name: tables[name])
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Sources":
+    def read(cls, spark: SparkSession, data_dir: Location) -> "Sources":
         return cls(lambda name: nan_to_null(read_table(spark, data_dir, SOURCE_TABLES[name])))
 
     @property
@@ -110,3 +133,7 @@ class Sources:
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Sources":
         """The same change applied to all three tables."""
         return Sources(lambda name: change(self.table(name)))
+
+    def of_games(self, chosen: Callable[[DataFrame], DataFrame]) -> "Sources":
+        """The games that ``chosen`` keeps of any rows with a ``game_id``."""
+        return self.transform(chosen)

@@ -5,7 +5,7 @@ A refresh of some games is a patch, which hides those games' earlier rows in eve
 leaves the files of all other games alone. Once patches pile up they are folded into a full version.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,16 +33,25 @@ class Mart:
         self.folder = VersionedFolder(spark, path)
         self.max_patches = max_patches
 
-    def publish(self, builders: Iterable[TableBuilder], games: DataFrame | None = None) -> None:
+    def publish(
+        self,
+        builders: Iterable[TableBuilder],
+        games: DataFrame | None = None,
+        verify: Callable[[Mapping[str, DataFrame]], None] | None = None,
+    ) -> None:
         """Build, write and verify tables, then make them visible together.
 
         Each builder returns the tables that share a computation; builders run side by side. With
-        ``games``, only those games' rows are replaced, otherwise the whole mart is.
+        ``games``, only those games' rows are replaced, otherwise the whole mart is. ``verify`` sees
+        the written tables, and can stop them from being published by raising.
         """
         if games is not None and len(self._versions()) > self.max_patches:
             self.publish([partial(self.tables, name) for name in STORED_TABLES])
         with self.folder.publish(patch=games is not None) as folder:
-            _verify_keys(build_and_store(self.spark, builders, partial(self._write, folder)))
+            written = build_and_store(self.spark, builders, partial(self._write, folder))
+            if verify:
+                verify(written)
+            _verify_keys(written)
             if games is not None:
                 games.select(GAME).write.parquet(f"{folder}/{REPLACED_GAMES}")
 

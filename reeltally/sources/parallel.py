@@ -1,10 +1,11 @@
 """Submit independent Spark jobs side by side, so that one's last tasks do not idle the cluster."""
 
 import logging
+import threading
 import time
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import cache, partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,17 @@ Result = TypeVar("Result")
 TableBuilder = Callable[[], Mapping[str, DataFrame]]
 
 
+def once(job: Callable[[], Result]) -> Callable[[], Result]:
+    """A job that runs when the first thread asks for its result, while later ones wait for it."""
+    lock, remembered = threading.Lock(), cache(job)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run all jobs under the caller's job group and return their results in order."""
     if len(jobs) <= 1:

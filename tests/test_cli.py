@@ -10,6 +10,7 @@ from reeltally.plans.catalog import all_jobs
 from reeltally.plans.churn import churn_status
 from reeltally.plans.churn_sql import CHURN_STATUS_SQL
 from reeltally.plans.refresh_sql import MART_REFRESH_SQL
+from reeltally.sources import versions
 from reeltally.sources.mart import Mart
 from reeltally.sources.reports import read_csv
 from reeltally.sources.versions import VersionedFolder, read_current
@@ -39,18 +40,30 @@ def test_every_job_is_listed_and_documented(command):
 def test_a_result_is_kept_and_old_versions_can_expire(spark, command, odd_dir, tmp_path):
     for _ in range(3):
         command("run", "churn_status", "--data", odd_dir, "--output", tmp_path)
+        # Each command is a run of its own.
+        versions._WRITTEN.clear()
     path = tmp_path / "churn_status"
     assert_same_rows(read_current(spark, str(path)), run_sql(CHURN_STATUS_SQL, odd_dir))
     assert command("superseded", path).splitlines() == [str(min(path.glob("0*")))]
 
 
 def test_a_result_can_be_narrowed_and_kept_as_csv(spark, command, odd_dir, tmp_path):
-    options = ("--where", "game_id = '007'", "--format", "csv", "--output", tmp_path)
+    options = ("--game", "007", "--format", "csv", "--output", tmp_path)
     command("run", "churn_status", "--data", odd_dir, *options)
     kept = read_csv(spark, str(tmp_path / "churn_status"), churn_status(spark, odd_dir).schema)
     assert_same_rows(kept, run_sql(f"FROM ({CHURN_STATUS_SQL}) WHERE game_id = '007'", odd_dir))
 
 
+def test_what_is_stored_for_a_game_and_period_is_what_is_shown(spark, command, odd_dir, tmp_path):
+    options = ("--data", odd_dir, "--output", tmp_path, "--game", "007")
+    period = ("--date-from", "2026-01-10", "--date-to", "2026-01-12")
+    for job, more in (("churn_overview", ()), ("cohort_day1_retention", period)):
+        shown = command("run", job, *options, *more).count("007|")
+        assert shown == read_current(spark, str(tmp_path / job)).count() == (3 if more else 1)
+    with pytest.raises(SystemExit, match="takes no period"):
+        command("run", "churn_overview", *options, *period)
+
+
 def test_the_first_upsert_creates_the_table(spark, command, odd_dir, tmp_path):
     assert "inserted" in command("upsert", "--data", odd_dir, "--store", tmp_path)
     printed = command("upsert", "--data", odd_dir, "--store", tmp_path, "--date-from", "2026-02-01")
@@ -59,7 +72,7 @@ def test_the_first_upsert_creates_the_table(spark, command, odd_dir, tmp_path):
     assert_same_rows(stored, run_sql(LIVE_DAILY_METRICS_SQL, odd_dir))
 
 
-def test_a_refreshed_mart_can_be_exported(spark, command, odd_dir, tmp_path):
+def test_a_refreshed_mart_can_be_exported_and_restored(spark, command, odd_dir, tmp_path):
     mart, dump = str(tmp_path / "mart"), str(tmp_path / "dump")
     with pytest.raises(SystemExit, match="no full refresh"):
         command("export", "--mart", mart, "--output", dump)
@@ -67,6 +80,12 @@ def test_a_refreshed_mart_can_be_exported(spark, command, odd_dir, tmp_path):
     assert_same_rows(Mart(spark, mart).row_counts(), run_sql(MART_REFRESH_SQL, odd_dir))
     printed = command("export", "--mart", mart, "--output", dump, "--preset", "segment")
     assert VersionedFolder(spark, dump).current() in printed and "segment_cross" in printed
+    command("export", "--mart", mart, "--output", tmp_path / "full")
+    scripts = [VersionedFolder(spark, path).current() for path in (f"{tmp_path}/full", dump)]
+    command("restore", *scripts, "--mart", tmp_path / "restored")
+    assert_same_rows(
+        Mart(spark, f"{tmp_path}/restored").row_counts(), Mart(spark, mart).row_counts()
+    )
 
 
 def test_a_stream_takes_in_the_landed_files(spark, command, odd_dir, tmp_path):

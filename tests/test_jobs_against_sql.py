@@ -2,12 +2,13 @@
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple
 
 import pyarrow
 import pytest
 
+from reeltally.operators import churn, quantiles
 from reeltally.plans.catalog import all_jobs
+from reeltally.sources.inputs import OneGame
 from tests.comparison import assert_same_rows, run_sql
 
 JOBS = all_jobs()
@@ -19,12 +20,6 @@ WITHOUT_SQL = {name for name, job in JOBS.items() if job.__module__ == MODELS} |
     "approx_cohort_matrix",
     "profile_tables",
 }
-STEPS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-
-
-class Outcome(NamedTuple):
-    plan: str
-    rows: pyarrow.Table
 
 
 def expected_sql(name: str) -> str:
@@ -33,17 +28,16 @@ def expected_sql(name: str) -> str:
 
 @pytest.fixture(scope="module", params=["given_dir", "odd_dir", "empty_dir"])
 def outcomes(request, spark):
-    """The folder, and each job's plan and rows on it. Jobs run side by side to save time."""
+    """The folder, and each job's rows on it. Jobs run side by side to save time."""
     data_dir = request.getfixturevalue(request.param)
     started = {}
 
-    def run(name: str) -> Outcome:
-        result = JOBS[name](spark, data_dir)
-        return Outcome(result._jdf.queryExecution().executedPlan().toString(), result.toArrow())
+    def run(name: str) -> pyarrow.Table:
+        return JOBS[name](spark, data_dir).toArrow()
 
     with ThreadPoolExecutor(max_workers=6) as pool:
 
-        def result(name: str) -> Outcome:
+        def result(name: str) -> pyarrow.Table:
             if not started:
                 chosen = {
                     item.callspec.params["name"]
@@ -60,9 +54,7 @@ def outcomes(request, spark):
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in WITHOUT_SQL])
 def test_job_matches_its_sql(outcomes, name):
     data_dir, result = outcomes
-    plan, rows = result(name)
-    assert_same_rows(rows, run_sql(expected_sql(name), data_dir))
-    assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan]
+    assert_same_rows(result(name), run_sql(expected_sql(name), data_dir))
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL - {"profile_tables"}))
@@ -70,5 +62,46 @@ def test_estimates_of_empty_tables_are_empty(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "bet_concentration",
+        "churn_balance_study",
+        "churned_only_balance_study",
+        "engagement_profile",
+        "fdr_outcome_profile",
+        "fdr_overview",
+        "fdr_report_json",
+        "first_day_outcome_profile",
+    ],
+)
+def test_percentiles_are_the_same_for_groups_beyond_one_task(
+    spark, monkeypatch, plans, odd_dir, job
+):
+    monkeypatch.setattr(quantiles.summarize, "__defaults__", (None, 5))
+    monkeypatch.setattr(quantiles.ranked_cells, "__defaults__", (5,))
+    assert_same_rows(JOBS[job](spark, odd_dir), run_sql(expected_sql(job), odd_dir))
+    assert not any("percentile(" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("job", ["churn_overview", "fdr_segments", "compare_retention"])
+def test_one_game_is_chosen_in_every_scan_and_keeps_its_figures(spark, plans, odd_dir, job):
+    expected = run_sql(f"FROM ({expected_sql(job)}) WHERE game_id = '007'", odd_dir)
+    assert_same_rows(JOBS[job](spark, OneGame(odd_dir, "007")), expected)
+    scans = [line for plan in plans for line in plan.splitlines() if odd_dir in line]
+    assert scans and all("EqualTo(game_id,007)" in scan for scan in scans)
+
+
+def test_a_cross_join_inside_a_job_that_stores_its_result_fails_the_tests(
+    spark, monkeypatch, odd_dir
+):
+    last_seen = churn.last_seen
+    monkeypatch.setattr(
+        churn, "last_seen", lambda daily: last_seen(daily).crossJoin(spark.range(2))
+    )
+    with pytest.raises(AssertionError, match="does not scale"):
+        JOBS["churn_overview"](spark, odd_dir)
+
+
 def test_every_job_says_what_it_does():
     assert all(job.__doc__ for job in JOBS.values())

@@ -15,6 +15,7 @@ from reeltally.operators import (
     skew,
 )
 from reeltally.plans import first_day, quality
+from reeltally.plans.catalog import all_jobs
 from reeltally.plans.segments_sql import BET_CONCENTRATION_SQL
 from reeltally.sources.inputs import read_normal_play, read_player_daily, read_table
 from reeltally.sources.schemas import MECHANISM_STATS
@@ -154,6 +155,31 @@ def test_scans_read_only_the_rows_and_columns_in_use(spark, odd_dir):
     assert "struct<game_id:string,player_id:bigint,date:date,mode:string>" in plan
 
 
+@pytest.mark.parametrize(
+    ("job", "most_scans"),
+    [
+        ("entries_by_login_count", {"player_daily": 2}),
+        ("last_day_snapshot", {"player_daily": 2}),
+        ("churn_overview", {"player_daily": 1}),
+        ("fdr_segments", {"player_daily": 2, "mechanism_stats": 2}),
+        ("daily_metrics", {"player_daily": 2, "mechanism_stats": 2}),
+        ("mart_refresh", {"player_daily": 5, "mechanism_stats": 4, "cohort_base": 1}),
+    ],
+)
+def test_jobs_scan_each_source_few_times(spark, plans, odd_dir, job, most_scans):
+    all_jobs()[job](spark, odd_dir).collect()
+    scans = {table: "".join(plans).count(f"{odd_dir}/{table}.parquet") for table in most_scans}
+    assert all(0 < scans[table] <= most for table, most in most_scans.items()), scans
+
+
+def test_day1_retention_and_the_rtp_study_read_only_what_they_use(spark, plans, odd_dir):
+    all_jobs()["period_day1_retention"](spark, odd_dir).collect()
+    assert "In(day_index, [0,1])" in plans[-1]
+    assert "LessThanOrEqual(cohort_day,2025-05-08)" in plans[-1]
+    first_day.first_day_rtp_csv(spark, odd_dir)
+    assert not any("daily_spin_cnt" in plan for plan in plans)
+
+
 def test_a_catalog_table_bucketed_by_player_needs_no_shuffle(spark, odd_dir):
     spark.sql("CREATE DATABASE by_player")
     writer = read_table(spark, odd_dir, MECHANISM_STATS).write.bucketBy(4, "player_id")

@@ -2,15 +2,15 @@
 
 import csv
 import json
+import os
 import shutil
 import sqlite3
-from datetime import datetime
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
-import duckdb
+import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,16 +21,13 @@ from reeltally.operators.activity import daily_metrics
 from reeltally.plans import first_day, quality
 from reeltally.plans.activity import upsert_daily_metrics
 from reeltally.plans.churn import churn_overview
-from reeltally.sources import reports, scratch
-from reeltally.sources.database_files import read_database_table
-from reeltally.sources.extracts import (
-    UPSTREAM_NAMES,
-    from_upstream,
-    inventory,
-    load_exports,
-    load_extracts,
-)
-from reeltally.sources.inputs import read_normal_play, read_table
+from reeltally.plans.refresh import refresh, refresh_stale_games
+from reeltally.plans.studies import single_game_studies
+from reeltally.sources import reports, scratch, versions
+from reeltally.sources.extracts import UPSTREAM_NAMES, Exports, inventory, load_extracts
+from reeltally.sources.filesystem import OwnPath
+from reeltally.sources.inputs import nan_to_null, read_normal_play, read_table
+from reeltally.sources.mart import Mart
 from reeltally.sources.schemas import (
     COHORT_BASE,
     GAME_SOURCES,
@@ -41,6 +38,8 @@ from reeltally.sources.versions import VersionedFolder, read_current, replace_ta
 from tests.comparison import assert_same_rows, records
 from tests.sample_tables import ODD_TEXT, day
 
+EXPORTS = {"MechanismStats": MECHANISM_STATS, "VariableX": PLAYER_DAILY, "CohortBase": COHORT_BASE}
+
 
 def current_files(spark, path, pattern: str) -> list[Path]:
     return sorted(Path(VersionedFolder(spark, str(path)).current()).glob(pattern))
@@ -56,15 +55,34 @@ def test_a_failed_update_leaves_the_table_as_it_was(spark, tmp_path):
     assert_same_rows(read_current(spark, path), spark.range(1, 3))
 
 
-def test_only_versions_that_nothing_needs_are_superseded(spark, tmp_path):
+@pytest.mark.parametrize("one_run", [True, False])
+def test_a_run_removes_its_own_superseded_versions_and_only_lists_others(spark, tmp_path, one_run):
     folder = VersionedFolder(spark, str(tmp_path))
     written = []
     for patch in (False, True, False, False, True):
         with folder.publish(patch=patch) as path:
             Path(path).mkdir()
         written.append(path)
+        if not one_run:
+            versions._WRITTEN.pop(folder.path)
     assert [version.path for version in folder.live()] == written[3:]
-    assert folder.superseded() == written[:3]
+    assert folder.superseded() == ([] if one_run else written[:3])
+    assert sorted(map(str, tmp_path.glob("0*"))) == (written[3:] if one_run else written)
+
+
+def test_scopes_remove_their_intermediate_tables_and_nothing_else(spark, tmp_path):
+    def file_of(rows) -> Path:
+        return Path(urlparse(rows.inputFiles()[0]).path)
+
+    earlier = file_of(scratch.materialize(spark.range(5)))
+    with scratch.scratch_scope():
+        with scratch.Workspace(spark) as work:
+            step = work.store(spark.range(5))
+            result = scratch.materialize(step)
+        assert not file_of(step).exists() and result.count() == 5
+    assert not file_of(result).exists() and earlier.exists()
+    with pytest.raises(FileExistsError):
+        OwnPath(spark, str(tmp_path))
 
 
 def test_reading_before_anything_is_published_is_an_error(spark, tmp_path):
@@ -206,46 +224,77 @@ def test_missing_extract_folders_load_as_empty_tables(spark, odd_dir, tmp_path):
     assert loaded.cohort_base.isEmpty() and loaded.cohort_base.columns == COHORT_BASE.schema.names
 
 
-def test_upstream_names_and_types_are_translated(spark):
-    export = spark.sql(
-        "SELECT 5 AS PlayerID, TIMESTAMP_NTZ '2026-01-01 23:00:00' AS CohortDay, 3L AS DayIndex"
+def registry_of(spark, rows):
+    return spark.createDataFrame(
+        [(game, kind, str(path)) for game, kind, path in rows], GAME_SOURCES.schema
     )
-    assert tuple(from_upstream(export, COHORT_BASE, "007").first()) == ("007", 5, day(1), 3)
 
 
-@pytest.mark.parametrize("source_path", ["", "game.duckdb"], ids=["parquet", "database"])
-def test_upstream_exports_are_read_from_their_paths(spark, odd_dir, tmp_path, source_path):
-    exports = {
-        "MechanismStats": MECHANISM_STATS,
-        "VariableX": PLAYER_DAILY,
-        "CohortBase": COHORT_BASE,
-    }
+def write_export(spark, odd_dir, folder: Path, game: str) -> None:
     upstream_names = {ours: theirs for theirs, ours in UPSTREAM_NAMES.items()}
-    with duckdb.connect(tmp_path / "game.duckdb") as db:
-        for name, table in exports.items():
-            rows = read_table(spark, odd_dir, table).drop("loaded_at")
-            rows = rows if table is MECHANISM_STATS else rows.where("game_id = '007'").drop(GAME)
-            rows.withColumnsRenamed(upstream_names).write.parquet(f"{tmp_path}/{name}.parquet")
-            db.read_parquet(f"{tmp_path}/{name}.parquet/*.parquet").create(name)
-
-    listed = [("007", kind, str(tmp_path / source_path)) for kind in ("wide", "cohort", "archive")]
-    loaded = load_exports(spark, spark.createDataFrame(listed, GAME_SOURCES.schema))
-    for table in exports.values():
-        expected = read_table(spark, odd_dir, table).where("game_id = '007'").drop("loaded_at")
-        assert_same_rows(loaded.table(table.name).drop("loaded_at"), expected, tolerance=0)
-
-
-def test_a_database_table_is_split_without_losing_or_doubling_rows(spark, tmp_path):
-    path = str(tmp_path / "game.duckdb")
-    with duckdb.connect(path) as db:
-        db.execute("CREATE TABLE t AS SELECT n, TIMESTAMP_NS '2026-01-01' AS d FROM range(99) r(n)")
-        db.execute("DELETE FROM t WHERE n BETWEEN 10 AND 40")
-        db.execute("CREATE TABLE empty AS FROM t LIMIT 0")
-    rows = read_database_table(spark, path, "t", rows_per_task=25)
-    assert rows.select(F.spark_partition_id()).distinct().count() == 4
-    kept = [*range(10), *range(41, 99)]
-    assert sorted(map(tuple, rows.collect())) == [(n, datetime(2026, 1, 1)) for n in kept]
-    assert read_database_table(spark, path, "empty").isEmpty()
+    for name, table in EXPORTS.items():
+        rows = read_table(spark, odd_dir, table).drop("loaded_at")
+        rows = rows if table is MECHANISM_STATS else rows.where(F.col(GAME) == game).drop(GAME)
+        rows.withColumnsRenamed(upstream_names).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_600_exports_are_one_scan_with_names_and_types_translated(spark, plans, tmp_path):
+    export = spark.sql(
+        "SELECT 5 AS PlayerID, TIMESTAMP_NTZ '2026-01-01 23:00:00' AS CohortDay, 3L AS DayIndex"
+    ).toArrow()
+    listed = [
+        (f"{number:03d}", "cohort", tmp_path / f"game {number} 100%館") for number in range(600)
+    ]
+    for _, _, folder in listed:
+        folder.mkdir()
+        pyarrow.parquet.write_table(export, folder / "CohortBase.parquet")
+    loaded = Exports(registry_of(spark, listed)).cohort_base.collect()
+    assert sorted(map(tuple, loaded)) == [(game, 5, day(1), 3) for game, _, _ in listed]
+    assert plans[-1].count("FileScan") == 1
+
+
+def test_upstream_exports_are_read_from_their_paths(spark, odd_dir, tmp_path):
+    write_export(spark, odd_dir, tmp_path, "007")
+    loaded = Exports(
+        registry_of(spark, [("007", kind, tmp_path) for kind in ("wide", "cohort", "archive")])
+    )
+    for table in EXPORTS.values():
+        expected = nan_to_null(read_table(spark, odd_dir, table)).where("game_id = '007'")
+        assert_same_rows(
+            *(rows.drop("loaded_at") for rows in (loaded.table(table.name), expected)), tolerance=0
+        )
+
+
+def test_only_a_rewritten_export_makes_its_game_stale(spark, odd_dir, tmp_path):
+    for game in ("007", "300"):
+        write_export(spark, odd_dir, tmp_path / game, game)
+    registry = registry_of(spark, [(game, "cohort", tmp_path / game) for game in ("007", "300")])
+    mart = Mart(spark, str(tmp_path / "mart"))
+    refresh(mart, Exports(registry))
+
+    def rebuilt() -> set[str]:
+        return {
+            row.game_id
+            for row in refresh_stale_games(mart, Exports(registry)).collect()
+            if row.refreshed
+        }
+
+    assert rebuilt() == set()
+    for file in (tmp_path / "300/VariableX.parquet").glob("*.parquet"):
+        os.utime(file)
+    assert rebuilt() == {"300"}
+
+
+def test_a_rerun_replaces_only_that_games_studies(spark, odd_dir, tmp_path):
+    first, other, again = (
+        single_game_studies(spark, odd_dir, str(tmp_path), game).toArrow() for game in (
+            "007", "5'0", "007"
+        )
+    )
+    assert_same_rows(again, first)
+    assert first["games"].to_pylist() == other["games"].to_pylist() == [1] * 9
+    kept = VersionedFolder(spark, f"{tmp_path}/studies/game-5%270").current()
+    assert spark.read.parquet(f"{kept}/churn_overview").first().game_id == "5'0"
 
 
 def test_a_job_needs_only_the_tables_that_it_reads(spark, odd_dir, tmp_path):
