@@ -18,13 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.arrays import bucket_of
-from reeltally.llm.packets import PACKETS, Sizing, pack, packet_lengths, records, unpack
+from reeltally.llm.packets import PACKETS, Route, Sizing, records, unpack
 
 SHARD_BYTES = 6 << 20
 
-QUESTION = np.dtype([("key", "u4"), ("count", "u4")])
-ANSWER = np.dtype([("total", "u4")])
-SIGNED_PACKETS = f"{PACKETS}, sender long"
+QUESTION = np.dtype([("key", "u4"), ("count", "u4"), ("shard", "u4")])
+ANSWER = np.dtype([("total", "u4"), ("bucket", "u4")])
 
 
 class Shard(Protocol):
@@ -41,30 +40,28 @@ def map_with_counts(
 ) -> DataFrame:
     """The results of all shards. Rows with equal ``deal_by`` lie in the same shard."""
     n_parts = sizing.n_parts(SHARD_BYTES)
+    route = Route(n_parts)
 
     def ask(table: pa.Table) -> pa.Table:
+        shard = table["shard"][0].as_py()
         keys, counts = np.unique(read(table).keys, return_counts=True)
-        questions = records(QUESTION, key=keys.astype(np.uint32), count=counts)
-        return _signed(pack(questions, bucket_of(keys, n_parts)), table["shard"][0])
-
-    def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
-        shard = read(table)
-        _, places = np.unique(shard.keys, return_inverse=True)
-        return shard.result(unpack(answers.sort_by("sender"), ANSWER)["total"][places])
+        questions = records(QUESTION, key=keys.astype(np.uint32), count=counts, shard=shard)
+        return route.send(questions, bucket_of(keys, n_parts), shard)
+
+    def answer(packets: pa.Table) -> pa.Table:
+        bucket, questions = packets["destination"][0].as_py(), unpack(packets, QUESTION)
+        _, places = np.unique(questions["key"], return_inverse=True)
+        totals = np.bincount(places, questions["count"]).clip(max=np.iinfo(np.uint32).max)
+        answers = records(ANSWER, total=totals[places], bucket=bucket)
+        return route.send(answers, questions["shard"], bucket)
+
+    def finish(table: pa.Table, packets: pa.Table) -> pa.Table:
+        shard, answers = read(table), unpack(packets, ANSWER)
+        # In the order of their buckets, the answers are in the order of the sorted keys.
+        totals = answers["total"][np.argsort(answers["bucket"], kind="stable")]
+        return shard.result(totals[np.unique(shard.keys, return_inverse=True)[1]])
 
     shards = rows.withColumn("shard", F.pmod(F.xxhash64(deal_by), F.lit(n_parts))).groupBy("shard")
-    questions = shards.applyInArrow(ask, SIGNED_PACKETS)
-    answers = questions.groupBy("destination").applyInArrow(_answer, SIGNED_PACKETS)
-    return shards.cogroup(answers.groupBy("destination")).applyInArrow(finish, schema)
-
-
-def _answer(packets: pa.Table) -> pa.Table:
-    questions = unpack(packets, QUESTION)
-    _, places = np.unique(questions["key"], return_inverse=True)
-    totals = np.bincount(places, questions["count"]).clip(max=np.iinfo(np.uint32).max)
-    askers = np.repeat(packets["sender"].to_numpy(), packet_lengths(packets, QUESTION))
-    return _signed(pack(records(ANSWER, total=totals[places]), askers), packets["destination"][0])
-
-
-def _signed(packets: pa.Table, sender: pa.Scalar) -> pa.Table:
-    return packets.append_column("sender", pa.repeat(sender, len(packets)))
+    questions = route.deliver(shards.applyInArrow(ask, PACKETS), QUESTION)
+    answers = route.deliver(questions.applyInArrow(answer, PACKETS), ANSWER)
+    return shards.cogroup(answers).applyInArrow(finish, schema)

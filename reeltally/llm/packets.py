@@ -2,6 +2,10 @@
 
 A corpus has about as many word windows as words. As Spark rows they would take many times the
 space of the text, so a task sends all its records for one destination as one compressed row.
+
+With millions of destinations such packets would hold one record each. They then go by way of
+relays, as in a butterfly network: no task writes to more than a few thousand places, and every
+relay gets about as much as one sender had. One relay step is enough for 100 TB.
 """
 
 import math
@@ -12,12 +16,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reeltally.llm.arrays import offsets_of, run_offsets
 
 PACKETS = "destination long, layout long, payload binary"
+MAX_FAN_OUT = 4096
 
 
 class Sizing:
@@ -41,8 +46,65 @@ def records(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
     return result
 
 
-def pack(rows: np.ndarray, destinations: np.ndarray) -> pa.Table:
-    """One packet per destination, with its records in their present order."""
+class Route:
+    """The way from any number of senders to the destinations 0 to ``n_destinations - 1``."""
+
+    def __init__(self, n_destinations: int) -> None:
+        self.n_destinations = n_destinations
+        n_hops = max(1, math.ceil(math.log(n_destinations, MAX_FAN_OUT)))
+        fan_out = math.ceil(n_destinations ** (1 / n_hops))
+        # How many destinations share a packet in each hop.
+        self._strides = [fan_out**hops_left for hops_left in reversed(range(n_hops))]
+
+    def send(
+        self, rows: np.ndarray, destinations: np.ndarray, sender: int, hop: int = 0
+    ) -> pa.Table:
+        """`PACKETS` rows. The records of one call for one destination arrive in their order.
+
+        ``sender`` spreads the calls over the relays, and must be the same when a task is run again.
+        """
+        stride = self._strides[hop]
+        if stride == 1:
+            return _pack(rows, destinations)
+        fields = {name: rows[name] for name in rows.dtype.names}
+        addressed = records(_addressed(rows.dtype), destination=destinations, **fields)
+        lane = zlib.crc32(b"%d" % sender) % stride
+        return _pack(addressed, addressed["destination"] // stride * stride + lane)
+
+    def deliver(self, packets: DataFrame, *layouts: np.dtype) -> GroupedData:
+        """The sent packets of the given layouts, grouped by their ``destination``."""
+        for hop in range(1, len(self._strides)):
+            packets = self._relay(packets, layouts, hop)
+        return packets.groupBy("destination")
+
+    def _relay(self, packets: DataFrame, layouts: tuple[np.dtype, ...], hop: int) -> DataFrame:
+        def forward(held: pa.Table) -> pa.Table:
+            relay, onward = held["destination"][0].as_py(), []
+            for layout in layouts:
+                rows = unpack(held, _addressed(layout))
+                onward.append(self.send(rows[list(layout.names)], rows["destination"], relay, hop))
+            return pa.concat_tables(onward)
+
+        return packets.groupBy("destination").applyInArrow(forward, PACKETS)
+
+
+def unpack(packets: pa.Table, layout: np.dtype) -> np.ndarray:
+    """The records of those packets that have the given layout, in order."""
+    chosen = pc.equal(packets["layout"], _layout_id(layout))
+    payloads = packets["payload"].filter(chosen).to_pylist()
+    sizes = [zstandard.frame_content_size(payload) // layout.itemsize for payload in payloads]
+    result = np.empty(sum(sizes), layout)
+    columns = [(result[name], *layout.fields[name]) for name in layout.names]
+    decompress = zstandard.ZstdDecompressor().decompress
+    for payload, (start, end) in zip(payloads, pairwise(offsets_of(sizes).tolist())):
+        data = decompress(payload)
+        for column, kind, offset in columns:
+            column[start:end] = np.frombuffer(data, kind, end - start, offset * (end - start))
+    return result
+
+
+def _pack(rows: np.ndarray, destinations: np.ndarray) -> pa.Table:
+    """One packet per destination. It holds one field after the other, which compresses best."""
     order = np.argsort(destinations, kind="stable")
     destinations = destinations[order]
     bounds = run_offsets(destinations)
@@ -61,24 +123,8 @@ def pack(rows: np.ndarray, destinations: np.ndarray) -> pa.Table:
     )
 
 
-def packet_lengths(packets: pa.Table, layout: np.dtype) -> list[int]:
-    """How many records each packet holds."""
-    sizes = (zstandard.frame_content_size(payload.as_buffer()) for payload in packets["payload"])
-    return [size // layout.itemsize for size in sizes]
-
-
-def unpack(packets: pa.Table, layout: np.dtype) -> np.ndarray:
-    """The records of those packets that have the given layout, in order."""
-    packets = packets.filter(pc.equal(packets["layout"], _layout_id(layout)))
-    bounds = offsets_of(packet_lengths(packets, layout)).tolist()
-    result = np.empty(bounds[-1], layout)
-    columns = [(result[name], *layout.fields[name]) for name in layout.names]
-    decompress = zstandard.ZstdDecompressor().decompress
-    for payload, (start, end) in zip(packets["payload"], pairwise(bounds)):
-        data = decompress(payload.as_buffer())
-        for column, kind, offset in columns:
-            column[start:end] = np.frombuffer(data, kind, end - start, offset * (end - start))
-    return result
+def _addressed(layout: np.dtype) -> np.dtype:
+    return np.dtype([*((name, layout[name]) for name in layout.names), ("destination", "u4")])
 
 
 def _layout_id(layout: np.dtype) -> int:

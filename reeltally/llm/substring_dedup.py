@@ -25,9 +25,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.arrays import bucket_of, find_sorted, owners_of, run_heads, struct_lists
+from reeltally.llm.arrays import bucket_of, find_sorted, mix, owners_of, run_heads, struct_lists
 from reeltally.llm.documents import doc_rank, per_text, slices, unused_name, utf8, with_fields
-from reeltally.llm.packets import PACKETS, Sizing, pack, records, unpack
+from reeltally.llm.packets import PACKETS, Route, Sizing, records, unpack
 from reeltally.llm.words import AS_WRITTEN, Words
 from reeltally.sources.scratch import materialize
 
@@ -89,27 +89,31 @@ def remove_repeated_passages(
 def _needed_blocks(docs: DataFrame, min_words: int) -> DataFrame:
     """Rows of (doc, source, block) that give each repeated window of a doc an earlier block."""
     n_buckets = Sizing(docs).n_parts(BUCKET_BYTES)
+    route = Route(n_buckets)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(pc.binary_length(batch["text"]).to_numpy(), COMBINED_BYTES):
                 firsts, references = _first_holders(_entries(batch[rows], min_words))
-                yield from pack(firsts, bucket_of(firsts["window"], n_buckets)).to_batches()
-                yield from pack(references, references["doc"] % n_buckets).to_batches()
+                by_doc = mix(references["doc"].astype(np.uint64))
+                sender = batch["doc"][rows.start].as_py()
+                for sent, hashes in ((firsts, firsts["window"]), (references, by_doc)):
+                    yield from route.send(sent, bucket_of(hashes, n_buckets), sender).to_batches()
 
     def look_up(packets: pa.Table) -> pa.Table:
         _, references = _first_holders(unpack(packets, ENTRY))
         references = np.concatenate((references, unpack(packets, REFERENCE)))
         return pa.table({name: np.ascontiguousarray(references[name]) for name in REFERENCE.names})
 
-    return (
+    packets = (
         docs.where(F.col("doc_id").isNotNull())
         .select(doc_rank().alias("doc"), utf8().alias("text"))
+        # A task that is run again must combine the same documents, whatever order they arrive in.
+        .sortWithinPartitions("doc", "text")
         .mapInArrow(index, PACKETS)
-        .groupBy("destination")
-        .applyInArrow(look_up, "doc long, source long, block int")
-        .distinct()
     )
+    buckets = route.deliver(packets, ENTRY, REFERENCE)
+    return buckets.applyInArrow(look_up, "doc long, source long, block int").distinct()
 
 
 def _entries(batch: pa.RecordBatch, min_words: int) -> np.ndarray:
@@ -148,7 +152,9 @@ def _cut_blocks(texts: list[bytes], wanted: pa.ListArray, min_words: int) -> lis
     text, block = text[exists], block[exists]
     first = words.offsets[text] + block * BLOCK_WINDOWS
     end = np.minimum(first + BLOCK_WINDOWS + min_words - 1, words.offsets[text + 1])
-    cuts = [words.buffer[start:stop] for start, stop in zip(words.starts[first], words.ends[end - 1])]
+    cuts = [
+        words.buffer[start:stop] for start, stop in zip(words.starts[first], words.ends[end - 1])
+    ]
     return [struct_lists(text, len(texts), block=block, words=pa.array(cuts, pa.binary()))]
 
 
@@ -188,7 +194,9 @@ def greedy_factors(
         cursor = np.searchsorted(hits, first_straddling)
 
 
-def _parse(texts: list[bytes], dictionaries: pa.ListArray, min_words: int, keep_layout: bool) -> tuple:
+def _parse(
+    texts: list[bytes], dictionaries: pa.ListArray, min_words: int, keep_layout: bool
+) -> tuple:
     words = Words(texts, AS_WRITTEN)
     sources, numbers, block_texts = dictionaries.flatten().flatten()
     owners = owners_of(dictionaries.value_lengths().fill_null(0).to_numpy())
@@ -201,7 +209,8 @@ def _parse(texts: list[bytes], dictionaries: pa.ListArray, min_words: int, keep_
     if not keep_layout:
         kept = [b" ".join(text.split()) for text in kept]
 
-    row, start, length, block, offset = np.array(factors, np.int64).reshape(-1, len(Factor._fields)).T
+    table = np.array(factors, np.int64).reshape(-1, len(Factor._fields))
+    row, start, length, block, offset = table.T
     source_start = numbers.to_numpy()[block] * BLOCK_WINDOWS + offset
     source_id = sources.to_numpy()[block]
     lists = struct_lists(

@@ -34,7 +34,7 @@ from reeltally.llm.arrays import (
 )
 from reeltally.llm.corpus_counts import map_with_counts
 from reeltally.llm.documents import doc_key, join_facts, per_text, utf8, with_fields
-from reeltally.llm.packets import PACKETS, Sizing, pack, records, unpack
+from reeltally.llm.packets import PACKETS, Route, Sizing, records, unpack
 from reeltally.llm.suffix_order import longest_previous_factors
 from reeltally.sources.scratch import Workspace, materialize
 
@@ -109,14 +109,15 @@ class _Search:
         # A piece's windows start in its first columns, and its anchor in the last of those.
         self.n_columns = window_bytes - anchor_bytes + 1
         self.width = self.n_columns - 1 + window_bytes
-        piece_fields = [("group", "u8"), ("split", "?"), ("column", "u1"), ("text", "u1", self.width)]
-        self.piece = np.dtype(SPAN.descr + piece_fields)
+        placement = [("group", "u8"), ("split", "?"), ("column", "u1")]
+        self.piece = np.dtype([*SPAN.descr, *placement, ("text", "u1", self.width)])
 
     def run(self, segments: DataFrame) -> DataFrame:
         sizing = Sizing(segments)
-        read = partial(_AnchoredShard, search=self, n_blocks=sizing.n_parts(BLOCK_BYTES))
+        route = Route(sizing.n_parts(BLOCK_BYTES))
+        read = partial(_AnchoredShard, search=self, route=route)
         packets = map_with_counts(segments, F.struct("rank", "tag", "start"), sizing, read, PACKETS)
-        blocks = packets.groupBy("destination")
+        blocks = route.deliver(packets, self.piece, SPAN)
         return blocks.applyInArrow(lambda block: self._find_repeats(block), FINDINGS)
 
     def _find_repeats(self, packets: pa.Table) -> pa.Table:
@@ -124,7 +125,9 @@ class _Search:
         pieces = pieces.take(np.lexsort((pieces["start"], pieces["tag"], pieces["rank"])))
         first = pieces["column"].astype(np.int32)
         end = first + pieces["end"] - pieces["start"]
-        factors = longest_previous_factors(pieces["text"], pieces["group"], first, end, self.n_columns)
+        factors = longest_previous_factors(
+            pieces["text"], pieces["group"], first, end, self.n_columns
+        )
 
         columns = np.arange(self.n_columns)
         is_window = (first[:, None] <= columns) & (columns <= end[:, None] - self.window_bytes)
@@ -161,8 +164,8 @@ def _findings(spans: np.ndarray, texts: list[bytes] | None = None) -> pa.Table:
 class _AnchoredShard:
     """A shard's segments in corpus order, divided into runs of windows with one anchor."""
 
-    def __init__(self, table: pa.Table, search: _Search, n_blocks: int) -> None:
-        self.search, self.n_blocks = search, n_blocks
+    def __init__(self, table: pa.Table, search: _Search, route: Route) -> None:
+        self.search, self.route = search, route
         rank, tag, start = (table[name].to_numpy() for name in ("rank", "tag", "start"))
         order = np.lexsort((start, tag, rank))
         order = order[run_heads(rank[order], tag[order], start[order])]
@@ -223,8 +226,10 @@ class _AnchoredShard:
             pieces = pieces.compress(~recurs)
             if self.search.crowd:
                 _split_crowds(pieces, totals[runs[~recurs]], self.search.crowd)
-            packets.append(pack(pieces, bucket_of(pieces["group"], self.n_blocks)))
-            packets.append(pack(spans, spans["tag"] % self.n_blocks))
+            by_document = spans["tag"].astype(np.uint64)
+            for sent, hashes in ((pieces, pieces["group"]), (spans, by_document)):
+                blocks = bucket_of(hashes, self.route.n_destinations)
+                packets.append(self.route.send(sent, blocks, sender=self.tag[0]))
         return pa.concat_tables(packets)
 
     def _pieces(self, runs: np.ndarray) -> np.ndarray:
@@ -234,7 +239,8 @@ class _AnchoredShard:
         size = self.n_windows[runs].astype(np.int32) + search.window_bytes - 1
         column = search.n_columns - 1 - self.leads[runs]
         columns = np.arange(search.width, dtype=np.int32)
-        text = sliding_window_view(np.frombuffer(self.buffer, np.uint8), search.width)[firsts - column]
+        data = np.frombuffer(self.buffer, np.uint8)
+        text = sliding_window_view(data, search.width)[firsts - column]
         text *= (column[:, None] <= columns) & (columns < (column + size)[:, None])
         return records(
             search.piece,
