@@ -23,7 +23,7 @@ PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Token spellings by id, merges in order of priority, and the rule that cuts text into words."""
+    """Token spellings by id, merges by priority, and the rule that cuts text into words."""
 
     spellings: list[bytes]
     byte_ids: list[int]

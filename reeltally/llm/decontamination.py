@@ -25,9 +25,12 @@ from reeltally.sources.scratch import Workspace, materialize
 SHINGLE_WORDS = 3
 
 # A filter takes at most 16 MB. A fuller one passes more tokens on to the join, but loses none.
-FILTER_BITS_PER_TOKEN = 2048
+FILTER_BITS_PER_TOKEN = 4096
 MAX_FILTER_BITS = 1 << 27
 
+SHINGLES = (
+    "length int, width int, shingles array<struct<position: long, token: long, window: string>>"
+)
 PROBES = "n_words long, probes array<struct<token: long, position: long, context: string>>"
 
 
@@ -68,7 +71,7 @@ def find_contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows that `find_contamination` does not call contaminated, with their columns unchanged."""
+    """The rows that `find_contamination` does not call contaminated, with all their columns."""
     found = find_contamination(docs, benchmark, **options).where("contaminated")
     # Stored, so that Spark knows the list's true size and leaves the texts in place if it is short.
     return join_facts(docs, materialize(found.select("doc_key").distinct()), "left_anti")[0]
@@ -93,9 +96,8 @@ def _item_shingles(benchmark: DataFrame, window_words: int) -> DataFrame:
         fields = {"position": position, "token": token.view(np.int64), "window": _strings(window)}
         return lengths, widths, struct_lists(item, len(texts), **fields)
 
-    fields = "length int, width int, shingles array<struct<position: long, token: long, window: string>>"
     items = benchmark.select("item_id", "text").distinct()
-    return with_fields(items, per_text(describe, fields, utf8())).select(
+    return with_fields(items, per_text(describe, SHINGLES, utf8())).select(
         "item_id", F.xxhash64("text").alias("version"), "length", "width", F.inline("shingles")
     )
 
@@ -106,7 +108,8 @@ class _TokenFilter:
     def __init__(self, tokens: DataFrame) -> None:
         n_tokens, widths = tokens.agg(F.count("*"), F.collect_set("width")).first()
         self.widths = widths or [SHINGLE_WORDS]
-        self.n_bits = min(2 << max(n_tokens * FILTER_BITS_PER_TOKEN, 64).bit_length(), MAX_FILTER_BITS)
+        wanted_bits = max(n_tokens, 1) * FILTER_BITS_PER_TOKEN
+        self.n_bits = min(1 << wanted_bits.bit_length(), MAX_FILTER_BITS)
         bit = F.pmod("token", F.lit(self.n_bits)).cast("int")
         flags = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64))
         filled = tokens.groupBy(F.shiftright(bit, 6)).agg(flags).toArrow()
@@ -118,8 +121,9 @@ class _TokenFilter:
         return _in_text_order(self._passing(words.windows(width)) for width in self.widths)
 
     def _passing(self, shingles: Windows) -> Windows:
-        bit = shingles.hash.view(np.int64) & self.n_bits - 1
-        return _where(shingles, np.flatnonzero(self.bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1))
+        bit = shingles.hash.view(np.int64) & (self.n_bits - 1)
+        is_set = (self.bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1
+        return _where(shingles, np.flatnonzero(is_set))
 
 
 def _corpus_counts(docs: DataFrame, wanted: _TokenFilter) -> DataFrame:
@@ -138,7 +142,7 @@ def _corpus_counts(docs: DataFrame, wanted: _TokenFilter) -> DataFrame:
 
 
 def _with_prefix_token(shingles: DataFrame, counts: DataFrame, window_words: int) -> DataFrame:
-    """Each window with its rarest shingle and that shingle's ``offset``, unless no document has it."""
+    """Each window with its rarest shingle and its ``offset``, unless no document has that."""
     item = Window.partitionBy("item_id", "version").orderBy("position")
     in_window = item.rowsBetween(0, max(window_words - SHINGLE_WORDS, 0))
     rarest = F.min(F.struct("frequency", "token", "position")).over(in_window)

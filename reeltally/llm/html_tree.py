@@ -120,7 +120,7 @@ class _TreeBuilder:
         self.headlines: list[Node] = []
         self._path = [self.root]
         self._open = [_OpenElement("", self.root, False, 0)]
-        self._n_open: Counter[str] = Counter(a=0)
+        self._n_open: Counter[str] = Counter(a=0, code=0, pre=0)
         self._text: list[str] = []
         self._link_chars = 0
 
@@ -150,7 +150,8 @@ class _TreeBuilder:
         name, furniture, hidden = _read_attributes(attributes) if attributes else ("", "", False)
         parent, node = self._open[-1], None
         # Highlighted source code uses class names such as "comment" for its own ends.
-        inline_furniture = furniture and not (is_block or self._n_open["pre"] or self._n_open["code"])
+        in_code = self._n_open["pre"] or self._n_open["code"]
+        inline_furniture = furniture and not is_block and not in_code
         unseen = bool(parent.unseen or hidden or tag in UNSEEN or inline_furniture)
         if is_block and (tag in CONTAINERS or name) and not unseen and len(self._path) < MAX_DEPTH:
             node = Node(tag, f"{tag}.{name}" if name else tag, len(self.blocks))

@@ -211,7 +211,9 @@ def _prose_paths(page: Page, path: Path) -> Iterator[Path]:
         elif not node.furniture or _wraps_article(page, node):
             yield from _prose_paths(page, (*path, node))
         elif node.furniture == "header" and any(above.tag in ("article", "main") for above in path):
-            yield from (found for found in _prose_paths(page, (*path, node)) if found[-2].tag == "h1")
+            yield from (
+                found for found in _prose_paths(page, (*path, node)) if found[-2].tag == "h1"
+            )
 
 
 def _wraps_article(page: Page, node: Node) -> bool:

@@ -71,7 +71,11 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = tables.read(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     return identify(docs, fit_dictionaries(docs.where(~held_out))).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("margin").alias("score"), "rejected"
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        F.col("margin").alias("score"),
+        "rejected",
     )
 
 
@@ -97,7 +101,9 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's best-matching licence, and all licences found in it."""
     scanned = scan_licenses(tables.read(spark, data_dir, "documents"))
-    return scanned.select("doc_id", "license", "dice", F.array_join("licenses", ",").alias("licenses"))
+    return scanned.select(
+        "doc_id", "license", "dice", F.array_join("licenses", ",").alias("licenses")
+    )
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

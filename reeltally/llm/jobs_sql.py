@@ -72,7 +72,8 @@ WITH split AS (
     FROM documents
 ), passages AS (
     SELECT doc_id, unnest(range(1, len(words) - 11)) AS start,
-        unnest([array_to_string(words[s : s + 12], ' ') FOR s IN range(1, len(words) - 11)]) AS passage
+        unnest([array_to_string(words[s : s + 12], ' ')
+                FOR s IN range(1, len(words) - 11)]) AS passage
     FROM split
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(range(start, start + 13)) AS place

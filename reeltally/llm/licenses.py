@@ -72,7 +72,8 @@ class _Catalog:
         self, spark: SparkSession, templates: Sequence[tuple[str, str]], min_dice: float
     ) -> None:
         texts = _constant([text for _, text in templates], "array<string>")
-        bigram_sets = spark.range(1, numPartitions=1).select(F.transform(texts, _bigrams)).first()[0]
+        one_row = spark.range(1, numPartitions=1)
+        bigram_sets = one_row.select(F.transform(texts, _bigrams)).first()[0]
         records = [
             {"license": identifier, "bigrams": bigrams}
             for (identifier, _), bigrams in zip(templates, bigram_sets)

@@ -38,7 +38,9 @@ def fit_cumulative_link(
         slopes, _ = _score_derivatives(edges, levels, scores)
         for feature, holders in enumerate(rows_with):
             if weights[feature] or abs(slopes[holders].sum()) > penalty:
-                step = _weight_step(weights[feature], edges, levels[holders], scores[holders], penalty)
+                step = _weight_step(
+                    weights[feature], edges, levels[holders], scores[holders], penalty
+                )
                 weights[feature] += step
                 scores[holders] += step
         for edge in range(1, len(edges) - 1):

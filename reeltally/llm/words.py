@@ -64,7 +64,7 @@ class Words:
         return eight_bytes(self.buffer)[starts] & _FIRST_BYTES[sizes]
 
     def _hash_words(self) -> np.ndarray:
-        """64-bit hashes of whole words: a sum over their 8-byte parts, each mixed with its place."""
+        """Hashes of whole words: a sum over their 8-byte parts, each mixed with its place."""
         sizes = self.ends - self.starts
         hashes = mix(self.beginnings(8) - sizes.astype(np.uint64) * GOLDEN)
         long = np.flatnonzero(sizes > 8)

@@ -51,7 +51,10 @@ def components(ids: list[int | None], links: Iterable[tuple[int, int]]) -> list[
             for row in members[other]:
                 members[row] = members[one]
     return [
-        (min((ids[member] for member in group if ids[member] is not None), default=None), n_links[row])
+        (
+            min((ids[member] for member in group if ids[member] is not None), default=None),
+            n_links[row],
+        )
         for row, group in enumerate(members)
     ]
 
@@ -62,7 +65,8 @@ def jaccard(docs: Rows, percent: int = 75, width: int = 5) -> list[tuple]:
     for row, (_, text) in enumerate(docs):
         words = encoded(text).lower().split()
         sets.append(set(windows(words, min(width, len(words)))) if words else set())
-        for other, shared in Counter(other for token in sets[row] for other in holders[token]).items():
+        overlaps = Counter(other for token in sets[row] for other in holders[token])
+        for other, shared in overlaps.items():
             if 100 * shared >= percent * (len(sets[row]) + len(sets[other]) - shared):
                 links.append((other, row))
         for token in sets[row]:

@@ -63,9 +63,13 @@ def overlapping_corpus(seed: int, size: int = 150) -> list[tuple[int, str | None
     return list(zip(rng.sample(range(-50, 10 * len(texts)), len(texts)), texts))
 
 
-def frame(spark: SparkSession, rows: list[tuple], columns: str = "doc_id long, text string") -> DataFrame:
+def frame(
+    spark: SparkSession, rows: list[tuple], columns: str = "doc_id long, text string"
+) -> DataFrame:
     schema = StructType.fromDDL(columns)
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    table = pa.Table.from_pylist(
+        [dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema)
+    )
     return spark.createDataFrame(table, schema).repartition(3)
 
 

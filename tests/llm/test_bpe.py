@@ -13,7 +13,9 @@ from reeltally.llm import bpe
 from reeltally.llm.bpe_vocabulary import DEFAULT_FILE, load_vocabulary
 from tests.llm.corpora import assert_rows, frame, overlapping_corpus, prose, with_clashes
 
-FRAGMENTS = [*" \n\t\xa0\x1c\x85　'!1½éX日🙂", *"s t re ve m ll d aa the <|endoftext|> <| |>".split()]
+FRAGMENTS = [
+    *" \n\t\xa0\x1c\x85　'!1½éX日🙂", *"s t re ve m ll d aa the <|endoftext|> <| |>".split()
+]
 
 
 @pytest.fixture(scope="module")

@@ -18,7 +18,9 @@ def assert_like_brute_force(spark, docs, items, width=13):
 
 def items_from(docs):
     rng = random.Random(1)
-    passages = (text.split()[3 : 3 + rng.choice((1, 2, 3, 7, 12, 13, 14, 40))] for _, text in docs[:40])
+    passages = (
+        text.split()[3 : 3 + rng.choice((1, 2, 3, 7, 12, 13, 14, 40))] for _, text in docs[:40]
+    )
     return [(number, ", ".join(passage)) for number, passage in enumerate(passages)]
 
 

@@ -23,7 +23,9 @@ def unit(vectors):
 def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
     rng = np.random.default_rng(1)
     base = unit(rng.standard_normal((3_000, 48)))
-    vectors = np.vstack([base, turned(rng, base[:2_000], 0.9501), turned(rng, base[2_000:], 0.9499)])
+    vectors = np.vstack(
+        [base, turned(rng, base[:2_000], 0.9501), turned(rng, base[2_000:], 0.9499)]
+    )
     rows = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
     found = near_duplicate_vectors(rows, cell_vectors=100).toArrow().sort_by("vec_id")
     n_links = found["n_links"].to_numpy()

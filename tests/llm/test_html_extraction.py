@@ -24,7 +24,8 @@ MARKED_UP = """<!DOCTYPE html><html><head><title>{title}</title><style>p {{ marg
 # Nothing in this layout says which part is which, and some pages have one more box at the top.
 UNMARKED = """<html><body>{extra}<div>{links}</div>
 <div><div><h1>{title}</h1><div>{body}<div class="q">Like it? Tell a friend.</div></div>
-<div><div class="k"><p>A reader</p><p>{noise}</p></div><div class="k"><p>{noise}</p></div></div></div>
+<div><div class="k"><p>A reader</p><p>{noise}</p></div>
+<div class="k"><p>{noise}</p></div></div></div>
 <div><p>About us</p><p>{about}</p></div></div><div>All the best, the editors</div></body></html>"""
 
 
@@ -51,7 +52,11 @@ def extract_all(documents):
     return list(map(Wrapper(pages).extract, pages))
 
 
-@pytest.mark.parametrize(("layout", "n_pages"), [(MARKED_UP, 1), (MARKED_UP, 20), (UNMARKED, 2), (UNMARKED, 20)], ids=["one marked", "marked", "two unmarked", "unmarked"])
+@pytest.mark.parametrize(
+    ("layout", "n_pages"),
+    [(MARKED_UP, 1), (MARKED_UP, 20), (UNMARKED, 2), (UNMARKED, 20)],
+    ids=["one marked", "marked", "two unmarked", "unmarked"],
+)
 def test_articles_are_extracted_exactly(layout, n_pages):
     documents, articles = zip(*site(layout, n_pages))
     assert extract_all(documents) == list(articles)
@@ -64,7 +69,9 @@ def test_only_other_pages_reveal_an_unmarked_template():
 
 def test_copies_and_common_lines_are_not_template_but_a_line_in_every_article_is():
     pages = site(MARKED_UP.replace("{body}", "{body}<p>Sign up today.</p>"), 12)
-    pages[:6] = [(html.replace("<p>Sign", "<p>Hi.<p>Sign"), f"{text} Hi.") for html, text in pages[:6]]
+    pages[:6] = [
+        (html.replace("<p>Sign", "<p>Hi.<p>Sign"), f"{text} Hi.") for html, text in pages[:6]
+    ]
     documents, articles = zip(*pages, *pages[:1] * 100)
     assert extract_all(documents) == list(articles)
 
@@ -75,9 +82,18 @@ def test_copies_and_common_lines_are_not_template_but_a_line_in_every_article_is
         ("<p>a &amp;amp; b&nbsp;&#x263A;\n\t c<p><b>d<br>e<p>f<i>g</i>", "a &amp; b ☺ c d e fg"),
         ("no markup, and 1 < 2 > 0", "no markup, and 1 < 2 > 0"),
         ("<P title='a>b'>x</P><!-- <p>y</p> --><p hidden>z</p><script>open", "x"),
-        ("<article><p>a</p><ul><li>b<li>c</ul><table><tr><td>d<td>e</table></article>f", "a b c d e"),
-        ("<article><p>see <a href=x>this</a></p><p><a href=y>link</a></p></article>", "see this link"),
-        ("<pre>x <span class='comment'># why</span></pre><p>y<span class='ad'>buy</span>", "x # why y"),
+        (
+            "<article><p>a</p><ul><li>b<li>c</ul><table><tr><td>d<td>e</table></article>f",
+            "a b c d e",
+        ),
+        (
+            "<article><p>see <a href=x>this</a></p><p><a href=y>link</a></p></article>",
+            "see this link",
+        ),
+        (
+            "<pre>x <span class='comment'># why</span></pre><p>y<span class='ad'>buy</span>",
+            "x # why y",
+        ),
     ],
 )
 def test_markup_is_read_as_a_browser_would(html, text):
@@ -95,7 +111,9 @@ def test_any_markup_gives_trimmed_text(documents):
 
 def test_a_large_host_small_hosts_and_odd_rows(spark):
     cases = [("https://big.example/a", *page) for page in site(UNMARKED, 700)]
-    cases += [(f"http://Small{n % 5}.example:80", *page) for n, page in enumerate(site(UNMARKED, 15, 2))]
+    cases += [
+        (f"http://Small{n % 5}.example:80", *page) for n, page in enumerate(site(UNMARKED, 15, 2))
+    ]
     long = prose(random.Random(3), 300_000)
     cases += [(None, None, ""), ("", "", ""), ("http://long.example", f"<p>{long}", long)]
     cases += [("http://deep.example", "<div>" * 20_000 + "deep &#" + "9" * 5_000, "deep �")]

@@ -17,7 +17,8 @@ from tests.llm.corpora import assert_rows
 
 
 def stored(data_dir, table, *columns):
-    return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pydict().values()))
+    rows = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns))
+    return list(zip(*rows.to_pydict().values()))
 
 
 @pytest.mark.parametrize(
@@ -58,7 +59,9 @@ def test_extracted_text_is_that_of_the_article_element(spark, given_dir):
 
 
 def test_held_out_documents_get_their_language(spark, given_dir):
-    found = jobs.language_id(spark, given_dir).join(tables.read(spark, given_dir, "documents"), "doc_id")
+    found = jobs.language_id(spark, given_dir).join(
+        tables.read(spark, given_dir, "documents"), "doc_id"
+    )
     right = (F.col("lang_pred") == F.col("lang")).cast("int")
     assert found.where("held_out").agg(F.avg(right)).first()[0] >= 0.98
 

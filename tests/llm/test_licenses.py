@@ -17,7 +17,9 @@ def bigrams(text):
 def best_of_all_templates(text, min_dice):
     own = bigrams(text)
     others = [(name, bigrams(template)) for name, template in TEMPLATES]
-    worst, name = min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in others)
+    worst, name = min(
+        (-2 * len(own & other) / (len(own) + len(other)), name) for name, other in others
+    )
     return (name, -worst) if -worst >= min_dice else (None, None)
 
 
@@ -29,7 +31,9 @@ def test_pruning_loses_no_match(spark, min_dice):
     texts = [edited(rng, text, rng.randint(0, 1 + len(text) // 40)) for text in plain]
     texts += [text[rng.randrange(len(text) // 2) :] for text in plain]
     found = scan_licenses(frame(spark, list(enumerate(texts))), min_dice=min_dice)
-    expected = [(number, *best_of_all_templates(text, min_dice)) for number, text in enumerate(texts)]
+    expected = [
+        (number, *best_of_all_templates(text, min_dice)) for number, text in enumerate(texts)
+    ]
     assert_rows(found.select("doc_id", "license", "dice"), expected)
 
 
@@ -38,17 +42,24 @@ def test_licences_are_found_within_other_text(spark):
     commented = "\n".join(f"# {line}\n#" for line in MIT_TEXT.splitlines())
     cases = [
         (f"{prose(rng, 300)}\n{commented}\n{prose(rng, 300)}", ["MIT"]),
-        (f"{prose(rng, 200_000)}. LICENCED under the CC BY-NC 4.0! {prose(rng, 9)}", ["CC-BY-NC-4.0"]),
+        (
+            f"{prose(rng, 200_000)}. LICENCED under the CC BY-NC 4.0! {prose(rng, 9)}",
+            ["CC-BY-NC-4.0"],
+        ),
         ("Released under the ISC License.\nSPDX-License-Identifier: GPL-2.0", ["GPL-2.0", "ISC"]),
         ("The licensed driver parked under the bridge, in a reserved space.", []),
     ]
     found = scan_licenses(frame(spark, [(number, text) for number, (text, _) in enumerate(cases)]))
-    expected = [(number, names, min(names, default=None)) for number, (_, names) in enumerate(cases)]
+    expected = [
+        (number, names, min(names, default=None)) for number, (_, names) in enumerate(cases)
+    ]
     assert_rows(found.select("doc_id", "licenses", "license"), expected)
 
 
 def test_odd_and_repeated_rows_and_tied_templates(spark):
-    docs = [*enumerate(ODD_TEXTS), (None, "Free for all"), (1, "free, for all"), (1, "free, for all")]
+    docs = [
+        *enumerate(ODD_TEXTS), (None, "Free for all"), (1, "free, for all"), (1, "free, for all")
+    ]
     templates = [("second", "free for all"), ("first", "Free for all."), ("blank", "")]
     found = scan_licenses(with_clashes(frame(spark, docs)), templates)
     expected = [(number, [], None, None) for number in range(len(ODD_TEXTS))]

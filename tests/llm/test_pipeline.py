@@ -14,7 +14,9 @@ ITEM = prose(random.Random(1), 30)
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
-    frame(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    frame(spark, [(1, ITEM)], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet"
+    )
     return str(tmp_path)
 
 
@@ -24,7 +26,9 @@ def document(doc_id, text, lang="aa"):
 
 def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, data_dir):
     rng = random.Random(2)
-    clean = [document(n, prose(rng, 150, lang), lang) for n, lang in enumerate(list(SYLLABLES) * 15)]
+    clean = [
+        document(n, prose(rng, 150, lang), lang) for n, lang in enumerate(list(SYLLABLES) * 15)
+    ]
     clean += [document(None, prose(rng, 80), None), document(50, prose(rng, 200_000))]
     first, own = clean[0][1], prose(rng, 200)
     unreadable = [document(60, None), document(61, ""), document(62, "Это другой язык", None)]
@@ -46,7 +50,8 @@ def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, data_di
         docs = materialize(stage(spark, docs, data_dir))
         assert docs.dtypes == columns
         assert_rows(docs, [row + extras for row in expected])
-    assert corpus_pipeline.tokenize(spark, docs, data_dir).where("lossless").count() == len(expected)
+    tokens = corpus_pipeline.tokenize(spark, docs, data_dir)
+    assert tokens.where("lossless").count() == len(expected)
 
     frame(spark, given, DOCUMENTS).write.parquet(f"{data_dir}/documents.parquet")
     decoded = bpe.decode(corpus_pipeline.run(spark, data_dir), load_vocabulary())

@@ -15,7 +15,9 @@ def test_long_odd_and_repeated_rows_match_brute_force(spark, min_words):
     docs, long = overlapping_corpus(min_words), prose(rng, 10_000 * min_words)
     docs += [(None, docs[0][1]), (None, docs[1][1]), (docs[90][0], docs[3][1]), *docs[:20]]
     docs += [(9_000, long), (9_001, edited(rng, long, 50)), (9_002, "x" * 2_000_000)]
-    cleaned = remove_repeated_passages(with_clashes(frame(spark, docs)), min_words, keep_layout=False)
+    cleaned = remove_repeated_passages(
+        with_clashes(frame(spark, docs)), min_words, keep_layout=False
+    )
     assert_rows(cleaned.select(*RESULT), brute_force.repeated_passages(docs, min_words))
 
 
@@ -32,11 +34,15 @@ def test_a_match_that_straddles_the_end_of_a_greedy_factor_is_found(spark):
 def test_a_passage_in_a_third_of_all_rows_stays_only_in_the_first(spark):
     rng = random.Random(2)
     passage = prose(rng, 60)
-    docs = [(n, f"{prose(rng, 15)} {passage * (n % 3 == 1)} {prose(rng, 15)}") for n in range(3_000)]
+    docs = [
+        (n, f"{prose(rng, 15)} {passage * (n % 3 == 1)} {prose(rng, 15)}") for n in range(3_000)
+    ]
     cleaned = remove_repeated_passages(frame(spark, docs), keep_layout=False)
     assert_rows(cleaned.select(*RESULT), brute_force.repeated_passages(docs))
 
 
 def test_tables_without_rows_or_without_words(spark):
     assert_rows(remove_repeated_passages(frame(spark, [])), [])
-    assert_rows(remove_repeated_passages(frame(spark, [(1, None)])).select(*RESULT), [(1, 0, 0, "")])
+    assert_rows(
+        remove_repeated_passages(frame(spark, [(1, None)])).select(*RESULT), [(1, 0, 0, "")]
+    )

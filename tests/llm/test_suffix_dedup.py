@@ -27,7 +27,10 @@ def test_factors_are_the_longest_matches_with_earlier_rows(seed, n_rows, n_colum
     text *= (starts[:, None] <= columns) & (columns < ends[:, None])
     factors = longest_previous_factors(text, groups, starts, ends, n_columns)
     for column in range(n_columns):
-        suffixes = [bytes(row[column:end]) * int(start <= column) for row, start, end in zip(text, starts, ends)]
+        suffixes = [
+            bytes(row[column:end]) * int(start <= column)
+            for row, start, end in zip(text, starts, ends)
+        ]
         for row, suffix in enumerate(suffixes):
             earlier = (suffixes[other] for other in range(row) if groups[other] == groups[row])
             longest = max((len(commonprefix([suffix, other])) for other in earlier), default=0)
@@ -46,7 +49,9 @@ def test_very_long_texts_match_brute_force(spark):
     rng = random.Random(1)
     long = prose(rng, 100_000, "cc")
     docs = [(1, long), (2, "shifted " + edited(rng, long, 200)), (3, "x" * 1_000_000)]
-    assert_rows(summary(remove_repeated_bytes(frame(spark, docs))), brute_force.repeated_bytes(docs))
+    assert_rows(
+        summary(remove_repeated_bytes(frame(spark, docs))), brute_force.repeated_bytes(docs)
+    )
 
 
 def test_matches_need_a_whole_window_within_one_document(spark):
@@ -74,4 +79,6 @@ def test_cut_characters_can_go_whole(spark):
 
 def test_tables_without_rows_or_without_repeats(spark):
     for docs in ([], [(1, None), (2, prose(random.Random(6), 50))]):
-        assert_rows(summary(remove_repeated_bytes(frame(spark, docs))), brute_force.repeated_bytes(docs))
+        assert_rows(
+            summary(remove_repeated_bytes(frame(spark, docs))), brute_force.repeated_bytes(docs)
+        )
