@@ -2,7 +2,7 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 
-Each stage is a function of ``(spark, docs, data_dir)`` that works on all that the stage before it
+Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the stage before it
 kept. All but the last return the columns that they were given. Between stages the documents are
 stored as Parquet in the shared checkpoint folder, so a lost executor never repeats a finished one.
 An empty table passes through every stage.
@@ -23,7 +23,7 @@ from reeltally.session import build_session
 from reeltally.sources.scratch import Workspace, materialize
 
 
-def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that have a ``lang``, and drop texts that fit none clearly.
 
     Texts that are null or have no letter go too. Ids and a row's own ``lang`` do not matter.
@@ -31,7 +31,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: st
     return drop_rejected(docs, fit_dictionaries(docs))
 
 
-def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep the one with the smallest id.
 
     A null id counts as the largest. Texts without words all stay, and a repeated row stays once.
@@ -39,7 +39,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     return drop_near_duplicates(docs)
 
 
-def cut_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every later copy of 100 bytes or more, and bring ``n_chars`` up to date.
 
     A document of which only white space is left goes. Rows that lose nothing, such as those with
@@ -55,15 +55,15 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return cut.where(untouched | text.rlike(r"\S")).select(row.alias("row")).select("row.*")
 
 
-def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each row of which a twentieth or more is text of the ``benchmark`` table.
 
     Texts without words stay, and ids do not matter.
     """
-    return drop_contaminated(docs, tables.read(spark, data_dir, "benchmark"))
+    return drop_contaminated(docs, tables.read(spark, sf_dir, "benchmark"))
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and ``token_ids``, and whether they decode to its text.
 
     A null text counts as empty and has no tokens.
