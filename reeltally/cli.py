@@ -57,9 +57,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = all_jobs()[args.job]
     accepted = options_of(job)
-    if (args.date_from or args.date_to) and "date_from" not in accepted:
-        raise SystemExit(f"reeltally: {args.job} takes no period")
     options = {name: value for name in accepted if (value := getattr(args, name)) is not None}
+    if args.date_from or args.date_to:
+        if "date_from" not in accepted:
+            raise SystemExit(f"reeltally: {args.job} takes no period")
+        options |= {"date_from": args.date_from, "date_to": args.date_to}
     tables = args.data if args.game_id is None else OneGame(args.data, args.game_id)
     result = job(spark, tables, **options)
     if args.output_dir and "output_dir" not in accepted:
