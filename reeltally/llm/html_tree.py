@@ -44,6 +44,8 @@ FURNITURE_WORDS = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
     "replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# An article's own header holds its headline, and is no furniture.
+_ARTICLE_HEADER = re.compile(r"(?:article|entry|post|story)[-_]*header", re.IGNORECASE)
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -198,7 +200,7 @@ def _read_attributes(source: str) -> tuple[str, str, bool]:
     """An element's name without numbers, its furniture word if any, and whether it is hidden."""
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(source)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    words = (word.lower() for name in names for word in _NAME_WORD.findall(name))
+    words = map(str.lower, _NAME_WORD.findall(_ARTICLE_HEADER.sub("", " ".join(names))))
     furniture = next((word for word in words if word in FURNITURE_WORDS), "")
     hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     return re.sub(r"\d{2,}|(?<=[-_])\d", "#", names[0]) if names else "", furniture, hidden

@@ -80,6 +80,7 @@ def test_copies_and_common_lines_are_not_template_but_a_line_in_every_article_is
     ("html", "text"),
     [
         ("<p>a &amp;amp; b&nbsp;&#x263A;\n\t c<p><b>d<br>e<p>f<i>g</i>", "a &amp; b ☺ c d e fg"),
+        ("<div class=header>x</div><div class=post-header><h1>a</h1></div><p>b<p>c", "a b c"),
         ("no markup, and 1 < 2 > 0", "no markup, and 1 < 2 > 0"),
         ("<P title='a>b'>x</P><!-- <p>y</p> --><p hidden>z</p><script>open", "x"),
         (

@@ -47,7 +47,7 @@ def test_licences_are_found_within_other_text(spark):
             ["CC-BY-NC-4.0"],
         ),
         ("Released under the ISC License.\nSPDX-License-Identifier: GPL-2.0", ["GPL-2.0", "ISC"]),
-        ("The licensed driver parked under the bridge, in a reserved space.", []),
+        ("The licensed taxi parked under the bridge, in a reserved space.", []),
     ]
     found = scan_licenses(frame(spark, [(number, text) for number, (text, _) in enumerate(cases)]))
     expected = [
