@@ -12,7 +12,7 @@ from statistics import median_high
 import numpy as np
 import regex
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.documents import per_text, utf8, with_fields
@@ -40,27 +40,24 @@ def fit_dictionaries(
     without a language or without a letter teach nothing; if no others exist, the result is empty.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
-    texts = usable.select("lang", F.xxhash64("text").alias("draw"), "text")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = (
-        texts.select("lang", "draw")
-        .distinct()
-        .withColumn("place", place)
-        .where(F.col("place") <= excerpts_per_language)
-        .limit(max_languages * excerpts_per_language + 1)
-        .toArrow()
-    )
-    if len(drawn["lang"].unique()) > max_languages:
+    texts = usable.select("lang", "text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"))
+    sizes = texts.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n_texts"))
+    sizes = sizes.limit(max_languages + 1).toArrow()
+    if len(sizes) > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")
 
     middle = F.greatest(F.lit(0), (F.length("text") - excerpt_chars) / 2).cast("int")
     excerpts = (
-        texts.join(F.broadcast(labelled.sparkSession.createDataFrame(drawn)), ["lang", "draw"])
+        texts.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes)), "lang")
+        .withColumn("place", F.col("draw") * F.col("n_texts"))
+        .where(F.col("place") <= excerpts_per_language)
         .select("lang", "place", utf8(F.substring("text", middle + 1, excerpt_chars)))
         .distinct()
+        .orderBy("place", "lang")
+        .limit(len(sizes) * excerpts_per_language)
     )
     by_language: dict[str, list[bytes]] = {}
-    for language, _, excerpt in sorted(excerpts.collect()):
+    for language, _, excerpt in excerpts.collect():
         by_language.setdefault(language, []).append(excerpt)
     contents = {language: _plain_words(b" ".join(parts)) for language, parts in by_language.items()}
     # A larger dictionary compresses any text better, so common languages are cut to the usual size.

@@ -23,7 +23,8 @@ def dictionaries(spark):
 
 def test_unseen_short_long_and_repeated_texts_get_their_language(spark, dictionaries):
     docs = labelled(2, 200, 25) + labelled(3, 2, 200_000)
-    docs += [(None, text.upper().replace(" ", "!! "), lang) for _, text, lang in docs[:30]] + docs[:5]
+    shouted = [(None, text.upper().replace(" ", "!! "), lang) for _, text, lang in docs[:30]]
+    docs += shouted + docs[:5]
     found = identify(with_clashes(frame(spark, docs, LABELLED)), dictionaries)
     expected = [(doc_id, lang, False) for doc_id, _, lang in docs]
     assert_rows(found.select("doc_id", "lang_pred", "rejected"), expected)
@@ -50,7 +51,9 @@ def test_texts_without_letters_are_undetermined(spark, dictionaries):
 def test_an_unknown_language_is_a_tie_and_is_rejected(spark, dictionaries):
     docs = [(1, "Это совсем другой язык"), (2, None), (None, prose(random.Random(4), 30))]
     given = with_clashes(frame(spark, docs))
-    assert_rows(identify(given, dictionaries).where("doc_id = 1").select(*VERDICT), [("aa", 0.0, True)])
+    assert_rows(
+        identify(given, dictionaries).where("doc_id = 1").select(*VERDICT), [("aa", 0.0, True)]
+    )
     for known in (dictionaries, {"aa": dictionaries["aa"]}):
         kept = drop_rejected(given, known)
         assert kept.columns == given.columns
