@@ -1,14 +1,20 @@
 """Connected components of a graph that no single machine needs to hold."""
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.sources.scratch import Workspace
 
 LINKED_NODES = "node long, root long, n_links long"
 
+# Edges that a task contracts at a time, which take some 100 MB.
+CONTRACTED_EDGES = 1_000_000
+
 
 def summarize_links(
     linked: np.ndarray, nodes: tuple[np.ndarray, np.ndarray], copies: tuple[np.ndarray, np.ndarray]
@@ -24,14 +30,7 @@ def summarize_links(
     left, right = places[rows], places[len(linked) + columns]
     n_links = np.bincount(left, copies[1][columns], len(names))
     n_links += np.bincount(right, copies[0][rows], len(names))
-    roots = np.arange(len(names))
-    while len(left):
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        apart = roots[left] != roots[right]
-        left, right = roots[left[apart]], roots[right[apart]]
-    used = n_links > 0
+    roots, used = _smallest_reachable(left, right, len(names)), n_links > 0
     return pa.record_batch(
         {"node": names[used], "root": names[roots[used]], "n_links": n_links[used].astype(np.int64)}
     )
@@ -40,24 +39,37 @@ def summarize_links(
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """From links (node, root) with root <= node, each component's other nodes with its smallest.
 
-    Alternates the large-star and small-star steps of Kiveris et al. (2014), which never add edges
-    and end after a number of steps that is polylogarithmic in the size of a component. A node's
-    neighbours are only aggregated or joined, never gathered.
+    Each task first contracts its share of the links, which should be stored, into stars. Then the
+    large-star and small-star steps of Kiveris et al. (2014) alternate. They never add edges, and
+    end after a number of steps that is polylogarithmic in the size of a component.
     """
-    edges = work.store(links.where("root < node").select("node", "root").distinct())
+    n_tasks = math.ceil((links.count() + 1) / CONTRACTED_EDGES)
+    edges = links.where("root < node").select("node", "root").coalesce(n_tasks)
+    edges = work.store(edges.mapInArrow(_contract, edges.schema))
+    lowest = F.min("root").alias("lowest")
     while not _is_all_stars(edges):
-        parents = _lowest_neighbours(edges).withColumnRenamed("node", "root")
+        parents = per_key(edges, "node", lowest).withColumnRenamed("node", "root")
         edges = edges.join(parents, "root", "left").select(
             "node", F.coalesce("lowest", "root").alias("root")
         )
         moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-        edges = edges.join(_lowest_neighbours(edges), "node").select(
+        edges = edges.join(per_key(edges, "node", lowest), "node").select(
             moved.alias("node"), F.col("lowest").alias("root")
         )
         edges = work.store(edges.distinct())
     return edges
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """An aggregate that can be joined back to its rows although one key holds many of them.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. Grouping by a
+    wrapped key makes it shuffle the small side once more, rather than join it where it lies.
+    """
+    groups = rows.groupBy(F.struct(key).alias("wrapped")).agg(*aggregates)
+    return groups.withColumn(key, F.col("wrapped")[key]).drop("wrapped")
+
+
 def with_root(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the ``root`` of each row's ``node``, which is the node itself if none is smaller."""
     return rows.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -70,8 +82,32 @@ def with_link_count(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.join(found, "node", "left").withColumn("n_links", n_links)
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+def _smallest_reachable(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+    roots = np.arange(n_nodes)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stars(edges: pa.Table) -> pa.RecordBatch:
+        ends = np.stack([column.to_numpy() for column in edges.columns])
+        names, places = np.unique(ends, return_inverse=True)
+        roots = names[_smallest_reachable(*places, len(names))]
+        return pa.record_batch({"node": names[roots < names], "root": roots[roots < names]})
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= CONTRACTED_EDGES:
+            yield stars(pa.Table.from_batches(held))
+            held = []
+    if held:
+        yield stars(pa.Table.from_batches(held))
 
 
 def _is_all_stars(edges: DataFrame) -> bool:

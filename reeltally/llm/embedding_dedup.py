@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from reeltally.llm.components import (
     LINKED_NODES,
     connected_components,
+    per_key,
     summarize_links,
     with_link_count,
     with_root,
@@ -64,7 +65,8 @@ class SearchPlan:
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's cell in each table. Vectors of different lengths never share one."""
         sides = vectors @ self._directions(1, vectors, self.n_tables * self.n_hyperplanes) > 0
-        codes = sides.reshape(len(vectors), self.n_tables, -1) @ (1 << np.arange(self.n_hyperplanes))
+        bits = 1 << np.arange(self.n_hyperplanes)
+        codes = sides.reshape(len(vectors), self.n_tables, -1) @ bits
         return codes + (vectors.shape[1] << self.n_hyperplanes)
 
     def collisions(self, queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -120,11 +122,16 @@ def near_duplicate_vectors(
         tiles = _tiles(nodes, 2 * cell_vectors, work).groupBy("table", "cell", "low", "high")
         links = work.store(tiles.applyInArrow(lambda tile: _search_tile(tile, plan), LINKED_NODES))
         nodes = with_root(with_link_count(nodes, links), connected_components(links, work))
-        firsts = nodes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-        linked = rows.where(usable).select("vec_id", digest).join(nodes.join(firsts, "root"), "digest")
+        firsts = per_key(nodes, "root", F.min("first_id").alias("component_id"))
+        linked = (
+            rows.where(usable)
+            .select("vec_id", digest)
+            .join(nodes.join(firsts, "root"), "digest")
+            .select("vec_id", "n_links", "component_id")
+        )
         alone = rows.where(~usable).select("vec_id", F.lit(0), "vec_id")
-        result = linked.select("vec_id", "n_links", "component_id").union(alone)
-        return materialize(result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
+        kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
+        return materialize(linked.union(alone).withColumn("kept", kept))
 
 
 def _is_usable(vector: Column) -> Column:
@@ -146,7 +153,8 @@ def _cells(plan: SearchPlan) -> Column:
             lengths = vectors.value_lengths().to_numpy()
             found = np.empty((len(vectors), plan.n_tables), np.int64)
             for length in np.unique(lengths):
-                found[lengths == length] = plan.cells(_unit_vectors(vectors.filter(lengths == length)))
+                alike = lengths == length
+                found[alike] = plan.cells(_unit_vectors(vectors.filter(alike)))
             offsets = np.arange(len(vectors) + 1, dtype=np.int32) * plan.n_tables
             yield pa.ListArray.from_arrays(offsets, found.ravel())
 

@@ -29,6 +29,7 @@ from reeltally.llm.arrays import find_sorted, offsets_of, owners_of, run_heads
 from reeltally.llm.components import (
     LINKED_NODES,
     connected_components,
+    per_key,
     summarize_links,
     with_link_count,
     with_root,
@@ -69,7 +70,9 @@ def jaccard_components(
     """
     if not 0 < min_percent <= 100 or shingle_words < 1:
         raise ValueError("min_percent must be 1 to 100, and shingle_words at least 1")
-    texts = docs.select(F.col("doc_id").cast("long"), doc_key().alias("doc_key"), utf8().alias("text"))
+    texts = docs.select(
+        F.col("doc_id").cast("long"), doc_key().alias("doc_key"), utf8().alias("text")
+    )
     read = partial(_ShingleSets, shingle_words=shingle_words, min_percent=min_percent)
     with Workspace(docs.sparkSession) as work:
         sets = map_with_counts(texts, F.col("doc_key"), Sizing(docs), read, SETS)
@@ -84,13 +87,14 @@ def jaccard_components(
         components = connected_components(links, work)
 
         settled = components.limit(0) if count_links else components
-        remaining = _candidate_pairs(matrix, settled).join(opened, ["queries", "group"], "left_anti")
-        more_links = work.store(_compare_groups(work.store(remaining), groups, min_percent))
-        if not more_links.isEmpty():
-            components = connected_components(components.union(more_links.drop("n_links")), work)
+        candidates = _candidate_pairs(matrix, settled)
+        remaining = work.store(candidates.join(opened, ["queries", "group"], "left_anti"))
+        if remaining.count():
+            links = links.union(work.store(_compare_groups(remaining, groups, min_percent)))
+            components = connected_components(links, work)
 
         if count_links:
-            nodes = with_link_count(nodes, links.union(more_links))
+            nodes = with_link_count(nodes, links)
         return materialize(_per_document(sets, with_root(nodes, components), count_links))
 
 
@@ -120,7 +124,7 @@ class _ShingleSets:
         self.keys = np.concatenate(self.sets)
 
     def result(self, totals: np.ndarray) -> pa.Table:
-        """A digest for each set that could link, and once per digest its shared tokens by rarity."""
+        """A digest for each set that could link, and per digest its shared tokens by rarity."""
         sizes = np.array([len(tokens) for tokens in self.sets])
         offsets = offsets_of(sizes)
         n_shared = np.diff(offsets_of(totals > 1)[offsets])
@@ -158,7 +162,7 @@ def _grouped_nodes(sets: DataFrame) -> DataFrame:
         )
     )
     n_groups = F.ceil(F.greatest(F.count("*") / GROUP_NODES, F.sum("size") / GROUP_TOKENS))
-    families = nodes.groupBy("family").agg(n_groups.alias("n_groups"))
+    families = per_key(nodes, "family", n_groups.alias("n_groups"))
     group = F.xxhash64("family", F.pmod(F.xxhash64("digest"), "n_groups")).bitwiseOR(-(2**63))
     return nodes.join(families, "family").select(
         "digest", "node", "copies", "size", group.alias("group")
@@ -193,7 +197,9 @@ def _shared_rare_tokens(groups: DataFrame, min_percent: int) -> DataFrame:
         .select("group", "node", "size", "n_shared", F.posexplode("rarest").alias("rank", "token"))
         .select("token", "group", "node", "size", reach.alias("reach"))
     )
-    centres = entries.groupBy("token").agg(
+    centres = per_key(
+        entries,
+        "token",
         F.max_by("group", F.col("reach") / F.col("size")).alias("centre"),
         (F.min("group") < F.max("group")).alias("in_several"),
     )
@@ -210,7 +216,8 @@ def _candidate_pairs(matrix: DataFrame, components: DataFrame) -> DataFrame:
     A large component counts as one party and is matched as a whole, so that the pairs of its own
     groups are never formed. The other nodes of a group are a party too.
     """
-    large = components.groupBy("root").count().where(F.col("count") >= GROUP_NODES)
+    sizes = per_key(components, "root", F.count("*").alias("count"))
+    large = sizes.where(F.col("count") >= GROUP_NODES)
     party = F.when(F.col("count").isNull(), F.col("group")).otherwise(F.col("root"))
     extremes = F.min("size").alias("size"), F.max("reach").alias("reach")
     cells = (
@@ -291,12 +298,14 @@ def _open_group(
 def _per_document(sets: DataFrame, nodes: DataFrame, count_links: bool) -> DataFrame:
     rows = sets.select("doc_id", "doc_key", "n_shingles", "digest")
     linked = rows.join(nodes, "digest")
-    firsts = linked.groupBy("root").agg(
-        F.min("doc_id").alias("component_id"), F.min("doc_key").alias("first")
+    firsts = per_key(
+        linked, "root", F.min("doc_id").alias("component_id"), F.min("doc_key").alias("first")
     )
     linked = linked.join(firsts, "root").withColumn("kept", F.col("doc_key") == F.col("first"))
     alone = rows.where(F.col("digest").isNull()).withColumns(
         {"component_id": F.col("doc_id"), "kept": F.lit(True), "n_links": F.lit(0).cast("long")}
     )
-    columns = ["doc_id", "doc_key", "n_shingles", "component_id", "kept", *["n_links"] * count_links]
+    columns = [
+        "doc_id", "doc_key", "n_shingles", "component_id", "kept", *["n_links"] * count_links
+    ]
     return linked.select(columns).union(alone.select(columns))

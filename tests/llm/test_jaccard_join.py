@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from reeltally.llm import jaccard_join
+from reeltally.llm import components, jaccard_join
 from reeltally.llm.components import connected_components
 from reeltally.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from reeltally.sources.scratch import Workspace
@@ -47,7 +47,9 @@ def test_work_on_a_cluster_grows_with_its_groups_and_not_their_pairs(spark, monk
 
     monkeypatch.setattr(jaccard_join, "_compare_groups", counting)
     base = prose(random.Random(3), 100)
-    found = jaccard_components(frame(spark, [(number, f"{base} {number}") for number in range(800)]))
+    found = jaccard_components(
+        frame(spark, [(number, f"{base} {number}") for number in range(800)])
+    )
     assert_rows(found.groupBy("component_id").agg(F.count_if("kept"), F.count("*")), [(0, 1, 800)])
     assert sum(compared) <= 2 * 800 / 4
 
@@ -65,7 +67,9 @@ def test_empty_table(spark):
     assert_rows(jaccard_components(frame(spark, [])), [])
 
 
-def test_components_of_a_long_path_and_a_star(spark):
+@pytest.mark.parametrize("edges_per_task", [1, 1_000])
+def test_components_of_a_long_path_and_a_star(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "CONTRACTED_EDGES", edges_per_task)
     path = random.Random(5).sample(range(100), 100)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(200, 300)), (500, 500)]
     edges = frame(spark, [(max(link), min(link)) for link in links], "node long, root long")
