@@ -105,7 +105,8 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """
     key = unused_name(docs, "doc_key")
     kept = jaccard_components(docs, **options).where("kept").select(F.col("doc_key").alias(key))
-    keyed = docs.withColumn(key, doc_key())
+    # With the stored key's very type, the join's shuffle serves the removal of repeats too.
+    keyed = docs.withColumn(key, doc_key().cast(kept.schema[key].dataType))
     return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
 
 

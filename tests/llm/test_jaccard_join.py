@@ -54,13 +54,16 @@ def test_work_on_a_cluster_grows_with_its_groups_and_not_their_pairs(spark, monk
     assert sum(compared) <= 2 * 800 / 4
 
 
-def test_one_row_of_each_component_stays_with_all_its_columns(spark):
+def test_one_row_of_each_component_stays_with_all_its_columns(spark, settings, capsys):
     text = prose(random.Random(4), 60)
     kept = [(2, text), (2, "other words"), (7, None), (8, None), (None, "no id")]
     given = with_clashes(frame(spark, [*kept, (2, text), (5, f"{text} more"), (None, text)]))
     left = drop_near_duplicates(given)
     assert left.columns == given.columns
     assert_rows(left.select("doc_id", "text"), kept)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    left.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
 
 
 def test_empty_table(spark):
