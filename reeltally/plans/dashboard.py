@@ -50,6 +50,8 @@ def ask(
     values = (1, endpoint, game_id, domain, date_from, date_to, max_day)
     row = mart.spark.range(1).select(*map(F.lit, values))
     call = DASHBOARD_REQUESTS.conform(row.toDF(*DASHBOARD_REQUESTS.schema.names))
+    # As data rather than literals, the call is joined on its game and not by a nested loop.
+    call = mart.spark.createDataFrame(call.toArrow(), DASHBOARD_REQUESTS.schema)
     status = dashboard.with_status(call).first().status
     if status != dashboard.ACCEPTED:
         raise RefusedCallError(f"call refused: {status}")
