@@ -23,6 +23,9 @@ LETTER = r"\p{L}"
 # Texts are compressed in parts of this size. In one long frame a text would soon be its own best
 # dictionary, and all margins would fade.
 FRAME_BYTES = 8192
+# Zstandard stores a frame as it is unless compression saves more than its own headers, so a text of
+# a few words would have one size in all languages. A run that compresses alike in all avoids that.
+FILLER = bytes(64)
 
 _ASCII_SIGNS_TO_SPACES = re.sub(rb"[^a-z\x80-\xFF]", b" ", bytes(range(256)))
 
@@ -122,7 +125,7 @@ class _Classifier:
 
     def _compressed_sizes(self, text: bytes) -> list[int]:
         self.compressors = self.compressors or [*map(self._compressor, self.contents)]
-        frames = [text[start : start + FRAME_BYTES] for start in range(0, len(text), FRAME_BYTES)]
+        frames = [text[at : at + FRAME_BYTES] + FILLER for at in range(0, len(text), FRAME_BYTES)]
         return [sum(len(each.compress(frame)) for frame in frames) for each in self.compressors]
 
     def _compressor(self, content: bytes) -> zstandard.ZstdCompressor:

@@ -63,7 +63,7 @@ def test_held_out_documents_get_their_language(spark, given_dir):
         tables.read(spark, given_dir, "documents"), "doc_id"
     )
     right = (F.col("lang_pred") == F.col("lang")).cast("int")
-    assert found.where("held_out").agg(F.avg(right)).first()[0] >= 0.98
+    assert found.where("held_out").agg(F.avg(right)).first()[0] >= 0.99
 
 
 def test_held_out_good_documents_are_kept_and_bad_ones_are_not(spark, given_dir):

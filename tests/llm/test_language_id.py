@@ -30,6 +30,11 @@ def test_unseen_short_long_and_repeated_texts_get_their_language(spark, dictiona
     assert_rows(found.select("doc_id", "lang_pred", "rejected"), expected)
 
 
+def test_texts_of_three_words_are_identified_and_kept(spark, dictionaries):
+    found = identify(frame(spark, labelled(5, 300, 3), LABELLED), dictionaries)
+    assert found.where("lang_pred = lang AND NOT rejected").count() >= 0.98 * 300
+
+
 def test_ids_copies_and_useless_rows_do_not_change_the_dictionaries(spark, dictionaries):
     rows = [(None, text, lang) for _, text, lang in reversed(labelled(1, 300, 80))]
     assert fit_dictionaries(frame(spark, rows + rows[:1] * 500, LABELLED)) == dictionaries
