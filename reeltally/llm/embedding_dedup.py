@@ -7,8 +7,12 @@ that reach a calibrated count have their cosine checked.
 Such a window holds a fixed share of all vectors, which would make the count quadratic. It is
 therefore taken within cells of bounded size, cut by random hyperplanes, in enough independent
 tables that a close pair shares a cell in one of them. A cell that a dense cluster overfills is
-split into chunks, with a tile of work for each two chunks; exact link counts need them all.
-Identical vectors are one node, and a tile reports one row per node, never pairs.
+split into chunks, with a tile of work for each two chunks. A tile reports one row per node, never
+pairs.
+
+Identical vectors are one node. The near copies in a large cluster form a ball whose radius is half
+the threshold's angle. By the triangle inequality they all link, so their links are counted from
+the ball's size, and they are only searched against vectors outside it.
 """
 
 import math
@@ -17,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.llm.components import (
@@ -34,6 +38,12 @@ N_LINES = 32
 # Half the width of a window, in standard deviations of the gap of a pair at the threshold.
 WINDOW_DEVIATIONS = 1.75
 
+# Bounds the centres that are collected and sent to tasks. Further clusters are searched in tiles.
+MAX_BALLS = 256
+NO_BALL = -1
+# Keeps rounding from widening a ball.
+SLACK = 1e-9
+
 
 @dataclass(frozen=True)
 class SearchPlan:
@@ -118,9 +128,13 @@ def near_duplicate_vectors(
             .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
             .select("*", digest, _cells(plan).alias("cells"))
             .withColumn("node", F.monotonically_increasing_id())
-        )
-        tiles = _tiles(nodes, 2 * cell_vectors, work).groupBy("table", "cell", "low", "high")
-        links = work.store(tiles.applyInArrow(lambda tile: _search_tile(tile, plan), LINKED_NODES))
+        ).withColumn("ball", F.lit(NO_BALL))
+        chunk_vectors = 2 * cell_vectors
+        if centres := _crowded_directions(nodes, chunk_vectors):
+            nodes = work.store(nodes.withColumn("ball", _ball(centres, min_cosine)))
+        tiles = _tiles(nodes, chunk_vectors, work).groupBy("table", "cell", "low", "high")
+        searched = tiles.applyInArrow(lambda tile: _search_tile(tile, plan), LINKED_NODES)
+        links = work.store(searched.union(_links_within_balls(nodes)))
         nodes = with_root(with_link_count(nodes, links), connected_components(links, work))
         firsts = per_key(nodes, "root", F.min("first_id").alias("component_id"))
         linked = (
@@ -146,46 +160,116 @@ def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, which of the vectors have it, and those as unit vectors."""
+    lengths = vectors.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        alike = lengths == length
+        yield alike, _unit_vectors(vectors.filter(alike))
+
+
 def _cells(plan: SearchPlan) -> Column:
     @F.arrow_udf("array<long>")
     def cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
-            lengths = vectors.value_lengths().to_numpy()
             found = np.empty((len(vectors), plan.n_tables), np.int64)
-            for length in np.unique(lengths):
-                alike = lengths == length
-                found[alike] = plan.cells(_unit_vectors(vectors.filter(alike)))
+            for alike, units in _by_length(vectors):
+                found[alike] = plan.cells(units)
             offsets = np.arange(len(vectors) + 1, dtype=np.int32) * plan.n_tables
             yield pa.ListArray.from_arrays(offsets, found.ravel())
 
     return cells("embedding")
 
 
+def _crowded_directions(nodes: DataFrame, chunk_vectors: int) -> list[np.ndarray]:
+    """The mean direction of each of the first table's most overfull cells, the fullest first."""
+    placed = nodes.select(F.col("cells")[0].alias("cell"), "embedding")
+    overfull = placed.groupBy("cell").count().where(F.col("count") > chunk_vectors)
+    fullest = [row.cell for row in overfull.orderBy(F.desc("count"), "cell").take(MAX_BALLS)]
+    if not fullest:
+        return []
+    scale = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    means = (
+        placed.where(F.col("cell").isin(fullest))
+        .withColumn("scale", scale)
+        .select("cell", "scale", F.posexplode("embedding").alias("axis", "value"))
+        .groupBy("cell", "axis")
+        .agg(F.avg(F.col("value") / F.col("scale")).alias("mean"))
+        .toArrow()
+        .sort_by("axis")
+    )
+    cells, values = means["cell"].to_numpy(), means["mean"].to_numpy()
+    centres = (values[cells == cell] for cell in fullest)
+    return [centre / norm for centre in centres if (norm := np.linalg.norm(centre)) > SLACK]
+
+
+def _ball(centres: list[np.ndarray], min_cosine: float) -> Column:
+    """The number of the first centre within half the threshold's angle of a vector, if any."""
+    min_inside = math.cos(math.acos(min_cosine) / 2) + SLACK
+
+    @F.arrow_udf("int")
+    def ball(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in batches:
+            inside = np.zeros((len(vectors), len(centres)), bool)
+            for alike, units in _by_length(vectors):
+                for number, centre in enumerate(centres):
+                    if len(centre) == units.shape[1]:
+                        inside[alike, number] = units @ centre >= min_inside
+            yield pa.array(np.where(inside.any(axis=1), inside.argmax(axis=1), NO_BALL), pa.int32())
+
+    return ball("embedding")
+
+
+def _links_within_balls(nodes: DataFrame) -> DataFrame:
+    members = nodes.where(F.col("ball") != NO_BALL)
+    balls = members.groupBy("ball").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+    n_links = (F.col("size") - F.col("copies")).alias("n_links")
+    return members.join(F.broadcast(balls), "ball").select("node", "root", n_links)
+
+
 def _tiles(nodes: DataFrame, chunk_vectors: int, work: Workspace) -> DataFrame:
-    """Each node once for each tile that it is in: a cell of a table, and two chunks of that."""
+    """Each node once for each tile that it is in: a cell of a table, and two chunks of that.
+
+    In an overfull cell each ball has chunks of its own, and no tile holds two of the same ball.
+    """
     placed = nodes.select(
-        "node", "copies", "embedding", "cells", F.posexplode("cells").alias("table", "cell")
+        "node", "copies", "ball", "embedding", "cells", F.posexplode("cells").alias("table", "cell")
     )
-    n_chunks = F.ceil(F.count("*") / chunk_vectors).alias("n_chunks")
-    overfull = work.store(placed.groupBy("table", "cell").agg(n_chunks).where("n_chunks > 1"))
+    in_cell = Window.partitionBy("table", "cell")
+    n_own = F.ceil(F.col("count") / chunk_vectors)
+    layout = {
+        "n_own": n_own,
+        "first_own": F.sum(n_own).over(in_cell.orderBy("ball")) - n_own,
+        "n_chunks": F.sum(n_own).over(in_cell),
+        "is_overfull": F.sum("count").over(in_cell) > chunk_vectors,
+    }
+    counts = placed.groupBy("table", "cell", "ball").count().withColumns(layout)
+    overfull = work.store(counts.where("is_overfull").drop("count", "is_overfull"))
+
+    n_skipped = F.coalesce(F.when(F.col("ball") != NO_BALL, F.col("n_own")), F.lit(0))
+    n_tiles = F.coalesce("n_chunks", F.lit(1)) - n_skipped
+    chunk = F.coalesce(F.col("first_own") + F.pmod(F.xxhash64("node"), "n_own"), F.lit(0))
+    other = F.col("turn") + F.when(F.col("turn") >= F.col("first_own"), n_skipped).otherwise(0)
     return (
-        placed.join(overfull, ["table", "cell"], "left")
-        .fillna({"n_chunks": 1})
-        .withColumn("chunk", F.pmod(F.xxhash64("node"), "n_chunks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
-        .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
-        .drop("n_chunks", "other")
+        placed.join(overfull, ["table", "cell", "ball"], "left")
+        .withColumn("turn", F.explode(F.when(n_tiles > 0, F.sequence(F.lit(0), n_tiles - 1))))
+        .withColumn("chunk", chunk)
+        .withColumns({"low": F.least("chunk", other), "high": F.greatest("chunk", other)})
+        .drop("n_own", "first_own", "n_chunks", "turn")
     )
 
 
 def _search_tile(tile: pa.Table, plan: SearchPlan) -> pa.Table:
-    node, copies, chunk = (tile[name].to_numpy() for name in ("node", "copies", "chunk"))
+    node, copies, ball, chunk = (
+        tile[name].to_numpy() for name in ("node", "copies", "ball", "chunk")
+    )
     table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
     vectors = _unit_vectors(tile["embedding"].combine_chunks())
     cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
 
     queries, targets = np.flatnonzero(chunk == low), np.flatnonzero(chunk == high)
     passed = plan.collisions(vectors[queries], vectors[targets]) >= plan.min_collisions
+    passed &= (ball[queries, None] != ball[targets]) | (ball[targets] == NO_BALL)
     if low == high:
         passed &= node[queries, None] < node[targets]
     rows, columns = passed.any(axis=1), passed.any(axis=0)

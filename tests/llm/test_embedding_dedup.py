@@ -1,7 +1,9 @@
 import math
 
 import numpy as np
+import pytest
 
+from reeltally.llm import embedding_dedup
 from reeltally.llm.embedding_dedup import SearchPlan, near_duplicate_vectors
 from tests.llm import brute_force
 from tests.llm.corpora import assert_rows, frame, with_clashes
@@ -48,6 +50,38 @@ def test_a_cluster_that_overfills_its_cells_counts_each_link_once(spark):
     )
 
 
+@pytest.mark.parametrize("max_balls", [1, embedding_dedup.MAX_BALLS])
+def test_tight_clusters_keep_their_links_with_each_other_and_with_their_fringe(
+    spark, monkeypatch, max_balls
+):
+    monkeypatch.setattr(embedding_dedup, "MAX_BALLS", max_balls)
+    rng = np.random.default_rng(3)
+    base = unit(rng.standard_normal((200, 32)))
+    centres = np.vstack([base[:2], turned(rng, base[:1], 0.951)])
+    clusters = turned(rng, np.repeat(centres, 150, axis=0), 0.9995)
+    fringe = turned(rng, np.repeat(centres, 20, axis=0), 0.97)
+    vectors = np.vstack([base, clusters, fringe, clusters[::10]])
+    ids = rng.permutation(len(vectors)).tolist()
+    rows = frame(spark, list(zip(ids, vectors.tolist())), VECTORS)
+    expected = zip(ids, brute_force.components(ids, brute_force.cosine_links(vectors)))
+    assert_rows(
+        near_duplicate_vectors(rows, recall=1 - 1e-9, cell_vectors=30),
+        [(vec_id, n_links, first, vec_id == first) for vec_id, (first, n_links) in expected],
+    )
+
+
+def test_the_near_copies_of_large_clusters_are_not_searched_pair_by_pair(spark, monkeypatch):
+    def refuse(tile, plan):
+        raise AssertionError("a tile was searched")
+
+    monkeypatch.setattr(embedding_dedup, "_search_tile", refuse)
+    rng = np.random.default_rng(4)
+    short, long = (1 + 0.01 * rng.standard_normal((5_000, length)) for length in (8, 12))
+    rows = frame(spark, list(enumerate([*short.tolist(), *(long * -1e300).tolist()])), VECTORS)
+    expected = [(n, 4_999, n - n % 5_000, n % 5_000 == 0) for n in range(10_000)]
+    assert_rows(near_duplicate_vectors(rows), expected)
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = list(enumerate(unusable))
