@@ -19,6 +19,7 @@ from reeltally.plans.catalog import all_jobs
 from reeltally.plans.segments_sql import BET_CONCENTRATION_SQL
 from reeltally.sources.inputs import read_normal_play, read_player_daily, read_table
 from reeltally.sources.schemas import MECHANISM_STATS
+from reeltally.sources.scratch import materialize
 from tests.comparison import assert_same_rows, run_sql
 
 MANY_SLICES = {
@@ -143,6 +144,8 @@ def test_the_copies_of_a_membership_are_numbered_across_tasks(spark):
         "DATE '2026-01-01' AS cohort_day",
         "int(id >= 995) AS day_index",
     )
+    # Stored, because Spark would fold literal keys away and leave a join without a condition.
+    members = materialize(members)
     history = inspection.player_histories(members, members.limit(2), copies_per_chunk=64)
     rows = history.withColumn("task", F.spark_partition_id()).orderBy("position").collect()
     assert [(row.position, row.day_index) for row in rows] == [(n, n > 995) for n in range(1, 1001)]
