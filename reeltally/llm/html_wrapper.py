@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 from reeltally.llm.html_tree import PROSE, Node, Page
+from reeltally.llm.tree_matching import Call, Matcher, Shape, run
 
 # Text is constant if this share of the pages, and two at least, have it in the same slot.
 CONSTANT_SHARE = 0.8
@@ -19,8 +20,6 @@ MIN_PAGES_FOR_PROSE = 8
 MENU_LINK_SHARE = 0.8
 # How much more a slot counts that lies in an article element, and one that holds the headline.
 ARTICLE_BONUS = 3
-# Longer lists of children are paired in order, which keeps matching from growing quadratically.
-MAX_MATCHED_CHILDREN = 48
 
 # Elements that come in series even without a class, and those that are only parts of a text.
 RECORDS = frozenset(("article", "section", "tr"))
@@ -31,7 +30,7 @@ TEXT_PARTS = frozenset((PROSE, *"dl figure h1 ol table tbody tfoot thead tr ul".
 class Slot:
     """A place in the site's layout, with totals over the nodes that fill it."""
 
-    label: str
+    shape: Shape
     children: list["Slot"] = field(default_factory=list)
     pages_by_text: Counter[str] = field(default_factory=Counter)
     n_nodes: int = 0
@@ -49,9 +48,10 @@ class Wrapper:
 
     def __init__(self, pages: Sequence[Page]) -> None:
         self._slots: dict[Node, Slot] = {}
-        root = Slot("body")
+        self._matcher = Matcher()
+        root = Slot(self._matcher.shape("body"))
         for page in pages:
-            self._merge(root, page.root)
+            run(self._merge(root, page.root, self._shapes(page)))
         self._prose = {page.root: list(_prose_paths(page, (page.root,))) for page in pages}
         stories = _distinct_stories(pages)
         self._min_pages = max(2, CONSTANT_SHARE * len(stories))
@@ -75,25 +75,35 @@ class Wrapper:
         content = [text for text, constant in zip(texts, template) if not constant]
         return " ".join(content or texts)
 
-    def _merge(self, slot: Slot, node: Node) -> None:
+    def _shapes(self, page: Page) -> dict[Node, Shape]:
+        """Each node's shape, in which the first record of a series stands for all."""
+        nodes, shapes = [page.root], {}
+        for node in nodes:
+            nodes.extend(node.children)
+        for node in reversed(nodes):
+            children = [shapes[series[0]] for series in _series(node)]
+            shapes[node] = self._matcher.shape(node.label, children)
+        return shapes
+
+    def _merge(self, slot: Slot, node: Node, shapes: dict[Node, Shape]) -> Call:
         """Fill a slot with a node, adding slots for the children that match none."""
         self._slots[node] = slot
         slot.n_nodes += 1
         slot.most_blocks = max(slot.most_blocks, node.end - node.first)
         if not node.children:
             return
-        series = _series(node)
-        partners = dict(_match_children(slot.children, series)[1])
+        partners = self._matcher.partners(slot.shape, shapes[node])
         merged, taken = [], 0
-        for index, nodes in enumerate(series):
+        for index, nodes in enumerate(_series(node)):
             if index in partners:
                 merged += slot.children[taken : partners[index] + 1]
                 taken = partners[index] + 1
             else:
-                merged.append(Slot(nodes[0].label))
+                merged.append(Slot(self._matcher.shape(nodes[0].label)))
             for child in nodes:
-                self._merge(merged[-1], child)
+                yield self._merge(merged[-1], child, shapes)
         slot.children = merged + slot.children[taken:]
+        slot.shape = self._matcher.shape(node.label, [child.shape for child in slot.children])
 
     def _count_texts(self, page: Page) -> None:
         found = {
@@ -177,32 +187,6 @@ def _series(node: Node) -> list[list[Node]]:
     return series
 
 
-def _match_children(
-    slots: list[Slot], series: list[list[Node]]
-) -> tuple[int, tuple[tuple[int, int], ...]]:
-    """Simple tree matching: the order-keeping pairing that matches the most nodes below.
-
-    Returns that number and the pairs, each as the index of a series and of its slot.
-    """
-    if max(len(slots), len(series)) > MAX_MATCHED_CHILDREN:
-        alike = (slot.label == nodes[0].label for slot, nodes in zip(slots, series))
-        pairs = tuple((index, index) for index, same in enumerate(alike) if same)
-        return len(pairs), pairs
-    above = [(0, ())] * (len(slots) + 1)
-    for row, (node, *_) in enumerate(series):
-        best, children = [(0, ())], _series(node)
-        for column, slot in enumerate(slots):
-            choice = best[column] if best[column][0] >= above[column + 1][0] else above[column + 1]
-            if slot.label == node.label:
-                matched, pairs = above[column]
-                matched += 1 + _match_children(slot.children, children)[0]
-                if matched > choice[0]:
-                    choice = matched, (*pairs, (row, column))
-            best.append(choice)
-        above = best
-    return above[-1]
-
-
 def _prose_paths(page: Page, path: Path) -> Iterator[Path]:
     """The paths to all leaves outside of furniture, in page order."""
     for node in path[-1].children:

@@ -76,6 +76,18 @@ def test_copies_and_common_lines_are_not_template_but_a_line_in_every_article_is
     assert extract_all(documents) == list(articles)
 
 
+@pytest.mark.parametrize("n_figures", [24, 2_000])
+def test_wide_pages_amid_short_ones_keep_their_template_in_one_slot(n_figures):
+    rng, documents, articles = random.Random(4), [], []
+    for number in range(20):
+        n_parts = n_figures + number if number % 4 == 1 else 2 + number % 3
+        title, *paragraphs = (prose(rng, 12) for _ in range(1 + n_parts))
+        body = "".join(f"<p>{text}</p><figure><img></figure>" for text in paragraphs)
+        documents.append(f'<div><h1>{title}</h1>{body}<div class="q">Tell a friend.</div></div>')
+        articles.append(" ".join([title, *paragraphs]))
+    assert extract_all(documents) == articles
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
