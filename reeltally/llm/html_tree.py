@@ -12,8 +12,6 @@ from html import unescape
 from typing import NamedTuple
 
 PROSE = "#prose"
-# Deeper elements leave no node. Their text is kept.
-MAX_DEPTH = 100
 
 # HTML elements by the part that they play here.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -155,7 +153,7 @@ class _TreeBuilder:
         in_code = self._n_open["pre"] or self._n_open["code"]
         inline_furniture = furniture and not is_block and not in_code
         unseen = bool(parent.unseen or hidden or tag in UNSEEN or inline_furniture)
-        if is_block and (tag in CONTAINERS or name) and not unseen and len(self._path) < MAX_DEPTH:
+        if is_block and (tag in CONTAINERS or name) and not unseen:
             node = Node(tag, f"{tag}.{name}" if name else tag, len(self.blocks))
             node.furniture = tag if tag in FURNITURE_TAGS else furniture
             self._path[-1].children.append(node)

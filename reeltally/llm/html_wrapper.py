@@ -40,7 +40,13 @@ class Slot:
     varying_chars: int = 0
 
 
-Path = tuple[Node, ...]
+@dataclass(slots=True, eq=False)
+class Path:
+    """The way down to a node. It is ``declared`` once it has met an article or main element."""
+
+    node: Node
+    above: "Path | None" = None
+    declared: bool = False
 
 
 class Wrapper:
@@ -48,11 +54,12 @@ class Wrapper:
 
     def __init__(self, pages: Sequence[Page]) -> None:
         self._slots: dict[Node, Slot] = {}
+        self._holders: dict[Path, Path] = {}
         self._matcher = Matcher()
         root = Slot(self._matcher.shape("body"))
         for page in pages:
             run(self._merge(root, page.root, self._shapes(page)))
-        self._prose = {page.root: list(_prose_paths(page, (page.root,))) for page in pages}
+        self._prose = {page.root: list(_prose_paths(page)) for page in pages}
         stories = _distinct_stories(pages)
         self._min_pages = max(2, CONSTANT_SHARE * len(stories))
         for page in stories:
@@ -67,7 +74,7 @@ class Wrapper:
         main, first, end = self._article(page, paths)
         texts, template = [], []
         for path in paths:
-            leaf = path[-1]
+            leaf = path.node
             if first <= leaf.first < end and not self._is_menu(path, main):
                 for block in page.blocks[leaf.first : leaf.end]:
                     texts.append(block.text)
@@ -107,17 +114,17 @@ class Wrapper:
 
     def _count_texts(self, page: Page) -> None:
         found = {
-            (self._slots[leaf], block.text)
-            for *_, leaf in self._prose[page.root]
-            for block in page.blocks[leaf.first : leaf.end]
+            (self._slots[path.node], block.text)
+            for path in self._prose[page.root]
+            for block in page.blocks[path.node.first : path.node.end]
         }
         for slot, text in found:
             slot.pages_by_text[text] += 1
 
     def _weigh_slots(self, page: Page) -> None:
         for path in self._prose[page.root]:
-            leaf = path[-1]
-            slot, holder = self._slots[leaf], self._slots[self._holder(path)[-1]]
+            leaf = path.node
+            slot, holder = self._slots[leaf], self._slots[self._holder(path).node]
             for text, link_chars in page.blocks[leaf.first : leaf.end]:
                 slot.chars += len(text)
                 slot.link_chars += link_chars
@@ -126,34 +133,40 @@ class Wrapper:
 
     def _holder(self, path: Path) -> Path:
         """The path to the innermost element of which a leaf's blocks are the paragraphs."""
-        while len(path) > 1 and (
-            path[-1].tag in TEXT_PARTS
-            or (path[-1].tag not in ("article", "main") and self._slots[path[-1]].most_blocks < 2)
-        ):
-            path = path[:-1]
-        return path
+        passed = []
+        while path.above and path not in self._holders and self._is_text_part(path.node):
+            passed.append(path)
+            path = path.above
+        holder = self._holders.get(path, path)
+        self._holders.update(dict.fromkeys(passed, holder))
+        return holder
+
+    def _is_text_part(self, node: Node) -> bool:
+        return node.tag in TEXT_PARTS or (
+            node.tag not in ("article", "main") and self._slots[node].most_blocks < 2
+        )
 
     def _article(self, page: Page, paths: list[Path]) -> tuple[Node, int, int]:
         """The node in the slot that varies most, and the range of blocks of its article."""
         headlines = [
             leaf.first
-            for *_, parent, leaf in paths
-            if parent.tag == "h1"
-            and self._slots[leaf].pages_by_text[page.blocks[leaf.first].text] < self._min_pages
+            for leaf in (path.node for path in paths if path.above.node.tag == "h1")
+            if self._slots[leaf].pages_by_text[page.blocks[leaf.first].text] < self._min_pages
         ]
 
         def promise(path: Path) -> float:
-            node, slot = path[-1], self._slots[path[-1]]
-            declared = any(above.tag in ("article", "main") for above in path)
+            node, slot, declared = path.node, self._slots[path.node], path.declared
             headed = any(node.first <= headline < node.end for headline in headlines[:1])
             return (1 + slot.varying_chars / slot.n_nodes) * ARTICLE_BONUS ** (declared + headed)
 
         path = max(dict.fromkeys(map(self._holder, paths)), key=promise)
-        main = path[-1]
-        if article := next((node for node in reversed(path) if node.tag == "article"), None):
-            first, end = article.first, article.end
+        main, article = path.node, path
+        while article and article.node.tag != "article":
+            article = article.above
+        if article:
+            first, end = article.node.first, article.node.end
         else:
-            siblings = path[-2].children if len(path) > 1 else [main]
+            siblings = path.above.node.children if path.above else [main]
             parts = [node for node in siblings if self._slots[node] is self._slots[main]]
             first, end = parts[0].first, parts[-1].end
         if not any(first <= headline < end for headline in headlines):
@@ -161,13 +174,13 @@ class Wrapper:
         return main, first, end
 
     def _is_menu(self, path: Path, main: Node) -> bool:
-        *_, parent, leaf = path
+        parent, leaf = path.above.node, path.node
         slot = self._slots[leaf]
         apart = parent.tag != "h1" and self._slots[parent] is not self._slots[main]
         return apart and slot.link_chars >= MENU_LINK_SHARE * slot.chars
 
     def _is_template(self, path: Path, main: Node, text: str) -> bool:
-        *_, parent, leaf = path
+        parent, leaf = path.above.node, path.node
         n_pages = self._slots[leaf].pages_by_text[text]
         if n_pages < self._min_pages or parent.tag == "th":
             return False
@@ -187,17 +200,20 @@ def _series(node: Node) -> list[list[Node]]:
     return series
 
 
-def _prose_paths(page: Page, path: Path) -> Iterator[Path]:
+def _prose_paths(page: Page) -> Iterator[Path]:
     """The paths to all leaves outside of furniture, in page order."""
-    for node in path[-1].children:
-        if node.tag == PROSE:
-            yield (*path, node)
-        elif not node.furniture or _wraps_article(page, node):
-            yield from _prose_paths(page, (*path, node))
-        elif node.furniture == "header" and any(above.tag in ("article", "main") for above in path):
-            yield from (
-                found for found in _prose_paths(page, (*path, node)) if found[-2].tag == "h1"
-            )
+    top = Path(page.root)
+    waiting = [(node, top, False) for node in reversed(page.root.children)]
+    while waiting:
+        node, above, headlines_only = waiting.pop()
+        if node.furniture and not _wraps_article(page, node):
+            if node.furniture != "header" or not above.declared:
+                continue
+            headlines_only = True
+        path = Path(node, above, above.declared or node.tag in ("article", "main"))
+        if node.tag == PROSE and (not headlines_only or above.node.tag == "h1"):
+            yield path
+        waiting += [(child, path, headlines_only) for child in reversed(node.children)]
 
 
 def _wraps_article(page: Page, node: Node) -> bool:

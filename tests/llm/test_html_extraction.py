@@ -88,6 +88,14 @@ def test_wide_pages_amid_short_ones_keep_their_template_in_one_slot(n_figures):
     assert extract_all(documents) == articles
 
 
+@pytest.mark.parametrize("depth", [100, 3_000])
+@pytest.mark.parametrize("layout", [MARKED_UP, UNMARKED], ids=["marked", "unmarked"])
+def test_articles_are_told_from_their_surroundings_at_any_depth(layout, depth):
+    start = layout.index(">", layout.index("<body")) + 1
+    documents, articles = zip(*site(layout[:start] + "<div>" * depth + layout[start:], 10))
+    assert extract_all(documents) == list(articles)
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
