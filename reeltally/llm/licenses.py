@@ -1,11 +1,11 @@
 """Licence detection by the Dice coefficient over word bigrams, in Spark SQL functions only.
 
 A licence is usually a small part of a document, so the parts are compared as well as the whole:
-every sentence, line and paragraph, and every run of lines that are worded like a licence. A part
-with ``a`` bigrams can reach a Dice coefficient ``t`` with a template of ``b`` bigrams only if they
-share at least ``t / (2 - t)`` times the larger of ``a`` and ``b``. That bound discards most
-documents by their words, most parts by their bigrams and most templates by their size, and it
-never discards a match.
+every sentence, line and paragraph, every run of lines that are worded like a licence, and every
+window of a template's length that starts at one of its bigrams. A part with ``a`` bigrams can reach
+a Dice coefficient ``t`` with a template of ``b`` bigrams only if they share at least
+``t / (2 - t)`` times the larger of ``a`` and ``b``. That bound discards most documents by their
+words, most parts by their bigrams and most templates by their size, and it never discards a match.
 
 The templates are constants of the plan, so the scan is one pass with no join and no shuffle.
 """
@@ -29,8 +29,9 @@ SENTENCE_BREAK = r"\n|[.!?]\s"
 IGNORED_WORDS = ("a", "an", "the")
 SPELLINGS = ("licenc", "licens")
 
-TEMPLATES_TYPE = "array<struct<license: string, bigrams: array<string>>>"
+TEMPLATES_TYPE = "array<struct<license: string, bigrams: array<string>, length: int>>"
 MATCHES_TYPE = "array<struct<license: string, dice: double>>"
+WINDOWS_TYPE = "array<struct<start: int, end: int, license: string, dice: double>>"
 # Keeps rounding from tightening a bound.
 SLACK = 1e-9
 
@@ -42,7 +43,8 @@ def scan_licenses(
 
     ``templates`` are (identifier, text) pairs. Case, punctuation and articles are ignored. Each
     part of a text counts for its most similar template, if that reaches ``min_dice``; ties go to
-    the first identifier by name.
+    the first identifier by name. A window counts for its own template, unless a better window
+    covers most of it, so that a licence does not bring in those that are worded nearly alike.
 
     Every row is scanned on its own and whole, whatever its id. Without a match, as for a null or
     empty text, the list is empty and the other two columns are null.
@@ -73,10 +75,11 @@ class _Catalog:
     ) -> None:
         texts = _constant([text for _, text in templates], "array<string>")
         one_row = spark.range(1, numPartitions=1)
-        bigram_sets = one_row.select(F.transform(texts, _bigrams)).first()[0]
+        sequences = one_row.select(F.transform(texts, _bigram_sequence)).first()[0]
+        bigram_sets = [list(dict.fromkeys(sequence)) for sequence in sequences]
         records = [
-            {"license": identifier, "bigrams": bigrams}
-            for (identifier, _), bigrams in zip(templates, bigram_sets)
+            {"license": identifier, "bigrams": bigrams, "length": len(sequence)}
+            for (identifier, _), bigrams, sequence in zip(templates, bigram_sets, sequences)
         ]
         self.min_dice = min_dice
         self.min_share = min_dice / (2 - min_dice) - SLACK
@@ -113,9 +116,46 @@ class _Catalog:
             self._runs_of_legal_lines(text),
         )
         promising = F.filter(F.array_distinct(parts), lambda part: self.may_match(part))
-        return F.array_compact(
-            F.transform(promising, lambda part: _let(_bigrams(part), self._best_template))
-        )
+        best = F.transform(promising, lambda part: _let(_bigrams(part), self._best_template))
+        windows = _let(_bigram_sequence(text), self._matching_windows)
+        return F.concat(F.array_compact(best), _unbeaten(windows))
+
+    def _matching_windows(self, sequence: Column) -> Column:
+        """The windows in a text's sequence of bigrams that match their template."""
+
+        def search(known: Column) -> Column:
+            def is_possible(template: Column) -> Column:
+                shared = F.size(F.array_intersect(template["bigrams"], known))
+                return (shared > 0) & (shared >= self.min_share * F.size(template["bigrams"]))
+
+            def search_at(places: Column) -> Column:
+                possible = F.filter(self.templates, is_possible)
+                return F.transform(possible, lambda each: self._windows(each, sequence, places))
+
+            places = F.transform(sequence, lambda own, at: F.when(F.array_contains(known, own), at))
+            return F.flatten(_let(F.array_compact(places), search_at))
+
+        return _let(F.array_intersect(self.all_bigrams, sequence), search)
+
+    def _windows(self, template: Column, sequence: Column, places: Column) -> Column:
+        """One template's matching windows. One that would overrun the text is moved back."""
+        length = F.least(template["length"], F.size(sequence))
+
+        def window(start: Column) -> Column:
+            # Read by index, since a slice may copy the whole text's sequence first.
+            inside = F.sequence(start, start + length - 1)
+            bigrams = F.array_distinct(F.transform(inside, lambda at: sequence[at]))
+            return F.struct(
+                start.alias("start"),
+                (start + length).alias("end"),
+                template["license"].alias("license"),
+                _let(bigrams, lambda own: _dice(own, template["bigrams"])).alias("dice"),
+            )
+
+        shared = F.filter(places, lambda at: F.array_contains(template["bigrams"], sequence[at]))
+        starts = F.transform(shared, lambda at: F.least(at, F.size(sequence) - length))
+        windows = F.transform(F.array_distinct(starts), window)
+        return F.filter(windows, lambda each: each["dice"] >= self.min_dice)
 
     def _runs_of_legal_lines(self, text: Column) -> Column:
         """The passages between those lines of which under half of the bigrams are in templates."""
@@ -139,8 +179,7 @@ class _Catalog:
             return F.size(template["bigrams"]).between(size * self.min_share, size / self.min_share)
 
         def compare(template: Column) -> Column:
-            shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
-            dice = 2 * shared / (size + F.size(template["bigrams"]))
+            dice = _dice(bigrams, template["bigrams"])
             return F.struct(template["license"].alias("license"), dice.alias("dice"))
 
         compared = F.transform(F.filter(self.templates, fits), compare)
@@ -153,13 +192,52 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(respelt, F.lit(WORD), 0)
 
 
-def _bigrams(text: Column) -> Column:
+def _bigram_sequence(text: Column) -> Column:
     def pairs(words: Column) -> Column:
         following = F.slice(words, 2, F.size(words))
         return F.transform(following, lambda word, at: F.concat_ws(" ", F.get(words, at), word))
 
     words = F.filter(_words(text), lambda word: ~word.isin(*IGNORED_WORDS))
-    return F.array_distinct(_let(words, pairs))
+    return _let(words, pairs)
+
+
+def _bigrams(text: Column) -> Column:
+    return F.array_distinct(_bigram_sequence(text))
+
+
+def _dice(one: Column, other: Column) -> Column:
+    return 2 * F.size(F.array_intersect(one, other)) / (F.size(one) + F.size(other))
+
+
+def _unbeaten(windows: Column) -> Column:
+    """The matches of the windows that no better one mostly covers, in one sweep along the text."""
+
+    def rank(window: Column) -> Column:
+        keys = {"rank": -window["dice"], "license": window["license"], "window": window}
+        return F.struct(*(key.alias(name) for name, key in keys.items()))
+
+    def beats(one: Column, other: Column) -> Column:
+        overlap = F.least(one["end"], other["end"]) - F.greatest(one["start"], other["start"])
+        return (2 * overlap > other["end"] - other["start"]) & (rank(one) < rank(other))
+
+    def as_match(window: Column) -> Column:
+        return F.struct(window["license"].alias("license"), window["dice"].alias("dice"))
+
+    def settle(state: Column, passed: Column) -> Column:
+        return F.array_union(state["found"], F.transform(passed, as_match))
+
+    def meet(state: Column, new: Column) -> Column:
+        passed = F.filter(state["open"], lambda old: old["end"] <= new["start"])
+        left = F.filter(state["open"], lambda old: (old["end"] > new["start"]) & ~beats(new, old))
+        onward = F.struct(
+            settle(state, passed).alias("found"), F.concat(left, F.array(new)).alias("open")
+        )
+        return F.when(F.exists(state["open"], lambda old: beats(old, new)), state).otherwise(onward)
+
+    nothing = F.struct(
+        F.array().cast(MATCHES_TYPE).alias("found"), F.array().cast(WINDOWS_TYPE).alias("open")
+    )
+    return F.aggregate(F.sort_array(windows), nothing, meet, lambda end: settle(end, end["open"]))
 
 
 def _best(matches: Column) -> Column:

@@ -11,14 +11,22 @@ from tests.llm.corpora import ODD_TEXTS, assert_rows, edited, frame, prose, with
 
 def bigrams(text):
     words = re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
-    return set(pairwise(word for word in words if word not in ("a", "an", "the")))
+    return list(pairwise(word for word in words if word not in ("a", "an", "the")))
+
+
+def whole_and_windows(own, template):
+    last = max(0, len(own) - len(template))
+    starts = {min(at, last) for at, bigram in enumerate(own) if bigram in template}
+    return [set(own), *(set(own[start : start + len(template)]) for start in starts)]
 
 
 def best_of_all_templates(text, min_dice):
     own = bigrams(text)
     others = [(name, bigrams(template)) for name, template in TEMPLATES]
     worst, name = min(
-        (-2 * len(own & other) / (len(own) + len(other)), name) for name, other in others
+        (-2 * len(part & set(other)) / (len(part) + len(set(other))), name)
+        for name, other in others
+        for part in whole_and_windows(own, other)
     )
     return (name, -worst) if -worst >= min_dice else (None, None)
 
@@ -26,7 +34,7 @@ def best_of_all_templates(text, min_dice):
 @pytest.mark.parametrize("min_dice", [0.5, 0.8])
 def test_pruning_loses_no_match(spark, min_dice):
     rng = random.Random(1)
-    # Damaged licence texts, made up for the test, each of one sentence so that it has one part.
+    # Damaged licence texts, made up for the test, each one sentence: only windows divide it.
     plain = [" ".join(re.findall(r"\w+", text)) for _, text in TEMPLATES]
     texts = [edited(rng, text, rng.randint(0, 1 + len(text) // 40)) for text in plain]
     texts += [text[rng.randrange(len(text) // 2) :] for text in plain]
@@ -56,6 +64,26 @@ def test_licences_are_found_within_other_text(spark):
     assert_rows(found.select("doc_id", "licenses", "license"), expected)
 
 
+def test_licences_within_one_line_are_found_without_their_near_relatives(spark):
+    rng = random.Random(3)
+
+    def buried(*texts):
+        return " ".join(" ".join([prose(rng, 300), *texts, prose(rng, 300)]).split())
+
+    cases = [(buried(text), [name]) for name, text in TEMPLATES]
+    cases += [
+        (buried(one, other), sorted({first, second}))
+        for (first, one), (second, other) in pairwise(TEMPLATES[:14])
+    ]
+    cases += [
+        ("This project is licensed under the MIT License.", ["MIT"]),
+        ("It is released under the ISC License and " * 3_000, ["ISC"]),
+    ]
+    found = scan_licenses(frame(spark, [(number, text) for number, (text, _) in enumerate(cases)]))
+    expected = [(number, names, 1.0) for number, (_, names) in enumerate(cases)]
+    assert_rows(found.select("doc_id", "licenses", "dice"), expected)
+
+
 def test_odd_and_repeated_rows_and_tied_templates(spark):
     docs = [
         *enumerate(ODD_TEXTS), (None, "Free for all"), (1, "free, for all"), (1, "free, for all")
