@@ -26,6 +26,9 @@ FRAME_BYTES = 8192
 # Zstandard stores a frame as it is unless compression saves more than its own headers, so a text of
 # a few words would have one size in all languages. A run that compresses alike in all avoids that.
 FILLER = bytes(64)
+# A language is well filled if its sample has this many bytes, and this share of the largest sample.
+WELL_FILLED_BYTES = 8192
+WELL_FILLED_SHARE = 1 / 16
 
 _ASCII_SIGNS_TO_SPACES = re.sub(rb"[^a-z\x80-\xFF]", b" ", bytes(range(256)))
 
@@ -41,6 +44,10 @@ def fit_dictionaries(
     The three arguments bound what is collected and sent to tasks; more languages raise ValueError.
     The sample is drawn by a hash of the text, so ids, row order and copies do not affect it. Rows
     without a language or without a letter teach nothing; if no others exist, the result is empty.
+
+    A larger dictionary compresses any text better, so all are cut to the median size of the
+    well-filled languages. Rarer ones keep their whole sample and have no say in that size, however
+    many they are. If no language is well filled, nothing is cut.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     texts = usable.select("lang", "text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"))
@@ -63,8 +70,9 @@ def fit_dictionaries(
     for language, _, excerpt in excerpts.collect():
         by_language.setdefault(language, []).append(excerpt)
     contents = {language: _plain_words(b" ".join(parts)) for language, parts in by_language.items()}
-    # A larger dictionary compresses any text better, so common languages are cut to the usual size.
-    size = median_high([*map(len, contents.values())] or [0])
+    largest = max(map(len, contents.values()), default=0)
+    enough = max(WELL_FILLED_BYTES, WELL_FILLED_SHARE * largest)
+    size = median_high([n for n in map(len, contents.values()) if n >= enough] or [largest])
     return {language: content[:size] for language, content in contents.items()}
 
 

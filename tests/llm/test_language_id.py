@@ -40,6 +40,15 @@ def test_ids_copies_and_useless_rows_do_not_change_the_dictionaries(spark, dicti
     assert fit_dictionaries(frame(spark, rows + rows[:1] * 500, LABELLED)) == dictionaries
 
 
+@pytest.mark.parametrize("n_texts", [15, 300])
+def test_rare_labels_do_not_shrink_the_other_dictionaries(spark, n_texts):
+    rows = labelled(1, n_texts, 80)
+    rare = [(None, f"stray {letter * 4}", f"x{letter}") for letter in "abcde"]
+    alone = fit_dictionaries(frame(spark, rows, LABELLED))
+    mixed = fit_dictionaries(frame(spark, rows + rare, LABELLED))
+    assert mixed == alone | {lang: f" {text} ".encode() for _, text, lang in rare}
+
+
 def test_the_sample_is_bounded(spark):
     rows = frame(spark, labelled(1, 300, 80), LABELLED)
     small = fit_dictionaries(rows, excerpts_per_language=3, excerpt_chars=20)
