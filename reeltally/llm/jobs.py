@@ -38,9 +38,9 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of exact and near copies."""
-    components = jaccard_components(tables.read(spark, data_dir, "documents"))
-    return components.select("doc_id", "n_shingles", "component_id", "kept")
+    """Each document's number of exact and near copies, and its group of them."""
+    components = jaccard_components(tables.read(spark, data_dir, "documents"), count_links=True)
+    return components.select("doc_id", "n_shingles", "component_id", "kept", "n_links")
 
 
 def label_grades(labels: DataFrame) -> DataFrame:

@@ -56,13 +56,15 @@ WITH RECURSIVE split AS (
     FROM tokens a JOIN tokens b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
     GROUP BY one, other, a.size, b.size
     HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+), link_counts AS (
+    SELECT one AS doc_id, count(*) AS n FROM links GROUP BY one
 ), reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, links.other FROM reached JOIN links ON reached.other = links.one
 )
 SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id,
-    doc_id = min(other) AS kept
-FROM shingle_sets JOIN reached USING (doc_id)
+    doc_id = min(other) AS kept, coalesce(any_value(n), 0) AS n_links
+FROM shingle_sets JOIN reached USING (doc_id) LEFT JOIN link_counts USING (doc_id)
 GROUP BY doc_id
 """
 

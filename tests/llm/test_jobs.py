@@ -1,6 +1,7 @@
 """The jobs on realistic tables, against SQL, brute force or their labels."""
 
 import html
+import random
 import re
 from hashlib import sha256
 
@@ -13,7 +14,7 @@ from reeltally.llm import jobs, jobs_sql, tables
 from reeltally.llm.quality import fit_quality_model, score_quality
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpora import assert_rows
+from tests.llm.corpora import assert_rows, frame, prose
 
 
 def stored(data_dir, table, *columns):
@@ -37,6 +38,14 @@ def test_job_matches_its_sql(spark, given_dir, job, sql):
         assert_same_rows(job(spark, given_dir), db.sql(sql).to_arrow_table())
 
 
+def test_the_jaccard_join_counts_every_link_of_a_large_cluster(spark, tmp_path):
+    text = prose(random.Random(1), 80)
+    docs = [*((number, f"{text} {number}") for number in range(400)), (400, "on its own")]
+    frame(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.jaccard_join(spark, str(tmp_path)).select("doc_id", "component_id", "n_links")
+    assert_rows(found, [*((number, 0, 399) for number in range(400)), (400, 400, 0)])
+
+
 def test_suffix_dedup_matches_brute_force(spark, given_dir):
     expected = brute_force.repeated_bytes(stored(given_dir, "documents", "doc_id", "text"))
     digests = [(*counts, sha256(kept).hexdigest()) for *counts, kept in expected]
